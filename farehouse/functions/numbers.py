@@ -53,6 +53,11 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return rounded_ratio(as_column(part) * 100.0, whole, 2)
 
 
+def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
+    """The value, or the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, with null as zero."""
     return F.coalesce(value, F.lit(0))

@@ -85,10 +85,20 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(as_column(time).cast("date"), "month")
 
 
-def in_year(time: ColumnOrName, year: int) -> Column:
-    """Whether a time lies in the year, as a half-open range that Parquet statistics can answer."""
-    time = as_column(time)
-    return (time >= clock_time(datetime(year, 1, 1))) & (time < clock_time(datetime(year + 1, 1, 1)))
+def in_period(time: str, start: date, end: date) -> Column:
+    """Whether a time lies from ``start`` until before ``end``, in a form that Parquet statistics can answer."""
+    return F.expr(f"{time} >= TIMESTAMP_NTZ '{start.isoformat()}' AND {time} < TIMESTAMP_NTZ '{end.isoformat()}'")
+
+
+def in_year(time: str, year: int) -> Column:
+    """Whether a time lies in the year."""
+    return in_period(time, date(year, 1, 1), date(year + 1, 1, 1))
+
+
+def in_month(time: str, day: date) -> Column:
+    """Whether a time lies in the calendar month of that day."""
+    first = day.replace(day=1)
+    return in_period(time, first, (first + timedelta(days=31)).replace(day=1))
 
 
 def is_weekend(day: ColumnOrName) -> Column:

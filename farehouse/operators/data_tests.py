@@ -18,30 +18,32 @@ class ExpectationError(Exception):
 
 @dataclass(frozen=True)
 class ColumnTests:
-    """The tests of one column. ``references`` names the table and column that hold its valid values."""
+    """The tests of one column. ``listed_in`` names the table and column that hold its valid values."""
 
     model: str
     column: str
     unique: bool = False
     not_null: bool = False
-    references: tuple[str, str] | None = None
+    listed_in: tuple[str, str] | None = None
 
 
 def run_data_tests(tables: Mapping[str, DataFrame], declared: Sequence[ColumnTests]) -> DataFrame:
     """One row per test, with its number of ``failures``. A failing test stops no other.
 
     ``unique`` counts the values that occur more than once, ``not_null`` the rows with null, and
-    ``relationships`` the rows whose value is missing from the referenced column.
+    ``relationships`` the rows whose value is missing from the column that should list it.
     """
     results = reduce(DataFrame.unionByName, [_test_column(tables, tests) for tests in declared])
     return results.withColumn("passed", F.col("failures") == 0)
 
 
-def expect_rows(df: DataFrame, what: str, at_least: int = 0, at_most: int | None = None) -> None:
-    """Raise :class:`ExpectationError` unless the number of rows is within the bounds."""
+def expect_rows(df: DataFrame, what: str, *, exactly: int | None = None, at_most: int | None = None) -> None:
+    """Raise :class:`ExpectationError` unless the number of rows is as expected."""
     rows = df.count()
-    if rows < at_least or (at_most is not None and rows > at_most):
-        raise ExpectationError(f"{what}: expected from {at_least} to {at_most} rows, found {rows}")
+    if exactly is not None and rows != exactly:
+        raise ExpectationError(f"{what}: expected {exactly} rows, found {rows}")
+    if at_most is not None and rows > at_most:
+        raise ExpectationError(f"{what}: expected at most {at_most} rows, found {rows}")
 
 
 def _test_column(tables: Mapping[str, DataFrame], tests: ColumnTests) -> DataFrame:
@@ -53,8 +55,8 @@ def _test_column(tables: Mapping[str, DataFrame], tests: ColumnTests) -> DataFra
         failures["unique"] = F.count_if(value.isNotNull() & (rows > 1))
     if tests.not_null:
         failures["not_null"] = F.sum(F.when(value.isNull(), rows))
-    if tests.references:
-        parent, parent_column = tests.references
+    if tests.listed_in:
+        parent, parent_column = tests.listed_in
         valid = tables[parent].select(F.col(parent_column).alias("value"), F.lit(True).alias("listed")).distinct()
         counts = counts.join(valid, "value", "left")
         failures["relationships"] = F.sum(F.when(value.isNotNull() & F.col("listed").isNull(), rows))

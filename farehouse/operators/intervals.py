@@ -73,17 +73,27 @@ def running_at_moments(
     )
 
 
-def cut_into_slots(spans: DataFrame, length: timedelta, first_slot: int, last_slot: int) -> DataFrame:
-    """One row for each clock slot that a span (``start``, ``end``) runs in, within the given slots.
+def time_per_slot(spans: DataFrame, keys: Sequence[str], length: timedelta, first: int, last: int) -> DataFrame:
+    """How many ``micros`` the spans (``start``, ``end``) of each key run in each ``slot`` that they touch.
 
-    ``slot`` numbers the slots as :func:`ticks` does; ``micros`` is the running time inside it.
+    Slots are numbered as by :func:`ticks`, and only those from ``first`` to ``last`` count. Spans that
+    start in the same slot and end in the same slot are added up before they are cut.
     """
     width = length // MICROSECOND
-    start = F.greatest(ticks("start", MICROSECOND), F.lit(first_slot * width))
-    end = F.least(ticks("end", MICROSECOND), F.lit((last_slot + 1) * width))
-    clipped = spans.withColumns({"_from": start, "_to": end}).where(F.col("_from") < F.col("_to"))
-    slots = clipped.withColumn("slot", F.explode(F.expr(f"sequence(_from div {width}, (_to - 1) div {width})")))
-    slot_start = F.col("slot") * width
-    return slots.withColumn("micros", F.least("_to", slot_start + width) - F.greatest("_from", slot_start)).drop(
-        "_from", "_to"
+    clipped = spans.select(
+        *keys,
+        F.greatest(ticks("start", MICROSECOND), F.lit(first * width)).alias("_from"),
+        F.least(ticks("end", MICROSECOND), F.lit((last + 1) * width)).alias("_to"),
     )
+    bundles = (
+        clipped.where("_from < _to")
+        .groupBy(*keys, F.expr(f"_from div {width} AS _first"), F.expr(f"(_to - 1) div {width} AS _last"))
+        .agg(
+            F.expr(f"count(*) * {width}D AS _whole"),
+            F.expr(f"sum(double(_from % {width})) AS _before_start"),
+            F.expr(f"sum(double(pmod(-_to, {width}))) AS _after_end"),
+        )
+    )
+    micros = F.expr("_whole - if(slot = _first, _before_start, 0) - if(slot = _last, _after_end, 0)")
+    slots = bundles.withColumn("slot", F.explode(F.sequence("_first", "_last")))
+    return slots.groupBy(*keys, "slot").agg(F.sum(micros).alias("micros"))

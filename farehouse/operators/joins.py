@@ -1,19 +1,17 @@
-"""Joining many rows, however skewed, with a table that has about one row per key."""
+"""Joining many rows, however skewed, with a table that has few rows per key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-SALTS = 32
+from farehouse.session import estimated_bytes, materialize
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size, from the files read. It ignores filters and so errs high."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+SALTS = 64
 
 
 def lookup_join(
@@ -25,13 +23,21 @@ def lookup_join(
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that a hot key cannot stall.
 
-    A small lookup is broadcast and the rows stay where they are. A larger one is copied once per
-    salt, and the rows of each key are dealt over the copies.
+    A small lookup is broadcast and the rows stay where they are. One that may be large is first
+    written out, to learn its size. If it is large, it is copied once per salt, and the rows of each
+    key are dealt over the copies.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined with {how!r}")
+    if estimated_bytes(lookup) > broadcast_limit:
+        lookup = materialize(lookup, "lookup")
     if estimated_bytes(lookup) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with columns matched by name. A column that a part lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)

@@ -6,9 +6,9 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from farehouse.operators.joins import estimated_bytes
+from farehouse.session import estimated_bytes
 
 FILE_BYTES = 128 * 1024 * 1024
 BLOOM_FILTER_MAX_BYTES = 16 * 1024 * 1024
@@ -39,24 +39,25 @@ def equality_index(column: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class ScanCost:
-    """What reading a filtered table took: its size, the rows decoded, and the rows that matched."""
+    """What a filtered read took: the size of the table, the rows decoded, and the rows that matched."""
 
     files: int
     file_bytes: int
+    rows: int
     rows_scanned: int
     rows_matched: int
 
 
-def measure_scan(filtered: DataFrame) -> ScanCost:
+def measure_scan(table: DataFrame, condition: Column) -> ScanCost:
     """Run a filter over Parquet files and take its cost from the metrics of the executed plan."""
-    counting = filtered.groupBy().count()
+    counting = table.where(condition).groupBy().count()
     ((matched,),) = counting.collect()
     scans = list(_file_scans(counting._jdf.queryExecution().executedPlan()))
     files, file_bytes, scanned = (
         sum(scan.metrics().apply(metric).value() for scan in scans)
         for metric in ("numFiles", "filesSize", "numOutputRows")
     )
-    return ScanCost(files, file_bytes, scanned, matched)
+    return ScanCost(files, file_bytes, table.count(), scanned, matched)
 
 
 def _file_scans(node) -> Iterator:

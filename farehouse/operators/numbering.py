@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.times import MICROSECOND, ticks
-from farehouse.operators.sampling import row_ticket
+from farehouse.functions.times import EPOCH, MICROSECOND, ticks
+from farehouse.operators.sampling import TICKET, sample_rows, with_tickets
+from farehouse.session import cut_lineage
 
 ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 100_000
@@ -24,27 +26,47 @@ def number_by_time(df: DataFrame, time: str, name: str, first: int = 1) -> DataF
     column alone, so whole rows are shuffled once, and they come out sorted. A row's block depends
     on nothing but the row, so a task that runs again gives the same numbers.
 
-    ``time`` must not be null. ``df`` is read several times and must give the same rows each time.
+    ``time`` must not be null.
     """
-    placed = df.withColumns({"_micros": ticks(time, MICROSECOND), "_ticket": row_ticket(df)})
+    placed = with_tickets(df).withColumn("_micros", ticks(time, MICROSECOND))
     rows, earliest = placed.agg(F.count("*"), F.min("_micros")).first()
     blocks = min(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
 
-    # A random fraction of a microsecond keeps the order, and lets a cut split one crowded instant.
-    jitter = F.col("_ticket") / 2.0**64 + 0.5
-    placed = placed.withColumn("_position", F.col("_micros") - (earliest or 0) + jitter)
+    # Adding the ticket keeps the order of the microseconds, and lets a cut split one crowded instant.
+    placed = placed.withColumn("_position", F.col("_micros") - (earliest or 0) + F.col(TICKET))
     sample = placed.select("_position").sample(min(1.0, SAMPLES_PER_BLOCK * blocks / max(rows, 1)), seed=0)
     cuts = sample.approxQuantile("_position", [cut / blocks for cut in range(1, blocks)], 0.05 / blocks)
+    blocked = _with_blocks(placed, cuts).select(*df.columns, TICKET, "_block")
+    numbered = _number(blocked.repartitionById(blocks, "_block"), blocked, time)
+    return numbered.select((F.col("_number") + (first - 1)).alias(name), *df.columns)
+
+
+def numbered_sample(df: DataFrame, time: str, name: str, size: int) -> DataFrame:
+    """A uniform sample of the rows that :func:`number_by_time` gives, without sorting the others.
+
+    Every time in the sample opens a block, and the other rows are only counted. Drawn rows have the
+    lowest tickets, so they are the first of their instant. Times must lie in the years 1700 to 2200.
+    """
+    if size > MAX_BLOCKS:
+        return sample_rows(number_by_time(df, time, name), size, seed=1).drop(TICKET)
+    placed = df.withColumn("_position", ticks(time, MICROSECOND, EPOCH).cast("double"))
+    drawn = cut_lineage(sample_rows(placed, size))
+    (cuts,) = drawn.agg(F.collect_set("_position")).first()
+    numbered = _number(_with_blocks(drawn, cuts), _with_blocks(placed, cuts), time)
+    return numbered.select(F.col("_number").alias(name), *df.columns)
+
+
+def _with_blocks(placed: DataFrame, cuts: Iterable[float]) -> DataFrame:
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     blocked = Bucketizer(splits=splits, inputCol="_position", outputCol="_block").transform(placed)
-    blocked = blocked.select(*df.columns, "_ticket", F.col("_block").cast("int"))
+    return blocked.withColumn("_block", F.col("_block").cast("int"))
+
 
+def _number(rows: DataFrame, all_rows: DataFrame, time: str) -> DataFrame:
     # One row per block, so at most MAX_BLOCKS rows pass through this window and the broadcast.
     size = F.count("*")
     rows_before = F.sum(size).over(Window.orderBy("_block")) - size
-    offsets = blocked.groupBy("_block").agg(rows_before.alias("_rows_before"))
+    offsets = all_rows.groupBy("_block").agg(rows_before.alias("_rows_before"))
 
-    rank = F.row_number().over(Window.partitionBy("_block").orderBy(time, "_ticket"))
-    ranked = blocked.repartitionById(len(splits) - 1, "_block").withColumn("_rank", rank)
-    number = F.col("_rows_before") + F.col("_rank") + (first - 1)
-    return ranked.join(F.broadcast(offsets), "_block", "left").select(number.alias(name), *df.columns)
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_block").orderBy(time, TICKET)))
+    return ranked.join(F.broadcast(offsets), "_block", "left").withColumn("_number", F.expr("_rows_before + _rank"))

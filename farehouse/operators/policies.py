@@ -6,43 +6,58 @@ restricted users should be given governed views and no access to the storage.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import lookup_join
+from farehouse.operators.joins import lookup_join, union_all
 
 ROLE = "role_name"
 MASK = "MASKED"
 
 
+@dataclass(frozen=True)
+class RowAccess:
+    """A row is visible to a role if ``grants`` has a row of that ``role_name`` and its ``column``.
+
+    The grants are fetched for every read, so a new one counts at once.
+    """
+
+    column: str
+    grants: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class Policies:
     """What the roles outside ``privileged`` may see of a table.
 
-    ``masked`` columns show a fixed text, even where null is stored. For each column of ``row_access``
-    a row is visible only if the pair of role and value is among the grants, which are rows of
-    ``role_name`` and that column. They are fetched for every read, so a new grant counts at once.
+    ``masked`` columns show them a fixed text, even where null is stored.
     """
 
-    privileged: Collection[str]
+    privileged: Sequence[str]
     masked: Sequence[str] = ()
-    row_access: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    row_access: RowAccess | None = None
 
     def read_as(self, df: DataFrame, role: str) -> DataFrame:
         """The rows and values that one role sees."""
-        return self._enforce(df.withColumn(ROLE, F.lit(role).cast("string"))).select(df.columns)
-
-    def read_as_each(self, df: DataFrame, roles: Sequence[str]) -> DataFrame:
-        """What each of some roles sees, in one pass, with the role in ``role_name``."""
-        return self._enforce(df.withColumn(ROLE, F.explode(F.lit(list(roles))))).select(ROLE, *df.columns)
-
-    def _enforce(self, rows: DataFrame) -> DataFrame:
-        privileged = F.col(ROLE).isin(list(self.privileged))
-        for column, fetch_grants in self.row_access.items():
-            grants = fetch_grants().select(ROLE, column).distinct().withColumn("_granted", F.lit(True))
-            rows = lookup_join(rows, grants, [ROLE, column], "left")
-            rows = rows.where(privileged | F.col("_granted")).drop("_granted")
-        return rows.withColumns({name: F.when(privileged, F.col(name).cast("string")).otherwise(MASK) for name in self.masked})
+        return self.read_as_each(df, [role]).drop(ROLE)
+
+    def read_as_each(self, df: DataFrame, roles: Sequence[str] | None = None) -> DataFrame:
+        """What each of the roles sees, with the role in ``role_name``.
+
+        By default these are the privileged roles and every role that holds a grant.
+        """
+        named = self.privileged if roles is None else roles
+        unfiltered = [role for role in named if role in self.privileged or not self.row_access]
+        views = [df.withColumn(ROLE, F.explode(F.lit(unfiltered)))] if unfiltered else []
+        if self.row_access and (roles is None or len(unfiltered) < len(roles)):
+            column = self.row_access.column
+            grants = self.row_access.grants().where(~F.col(ROLE).isin(*self.privileged))
+            if roles is not None:
+                grants = grants.where(F.col(ROLE).isin(*roles))
+            views.append(lookup_join(df, grants.select(ROLE, column).distinct(), [column]))
+        readable = F.col(ROLE).isin(*self.privileged)
+        shown = {name: F.when(readable, F.col(name).cast("string")).otherwise(MASK) for name in self.masked}
+        return union_all(views).withColumns(shown).select(ROLE, *df.columns)

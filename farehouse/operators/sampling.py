@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.joins import lookup_join
 from farehouse.operators.ranking import top_per_group
+from farehouse.session import materialize
 
-DRAW_LANES = 64
+TICKET = "_ticket"
 
 
-def row_ticket(df: DataFrame, seed: int = 0) -> Column:
-    """A random 64-bit number for each row that, unlike ``rand()``, is the same in every pass.
+def with_tickets(df: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows with a random ``TICKET`` from 0 to 1 that, unlike ``rand()``, is the same in every pass.
 
-    Rows that come straight from Parquet files draw it from their place in the file, so that exact
-    copies of a row get different tickets. Other rows draw it from their values.
+    The ticket is drawn from a row's place in its Parquet file, so exact copies get different ones.
+    Rows that have no such place, like those of a union or an aggregate, are written out first.
     """
     try:
         place = df.metadataColumn("_metadata")
+        number = F.xxhash64(F.lit(seed), place["file_name"], place["file_size"], place["row_index"])
+        return df.withColumn(TICKET, number / 2.0**64 + 0.5)
     except AnalysisException:
-        return F.xxhash64(F.lit(seed), *df.columns)
-    return F.xxhash64(F.lit(seed), place["file_name"], place["file_size"], place["row_index"])
+        return with_tickets(materialize(df, "tickets"), seed)
 
 
 def sample_rows(df: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
-    Every task keeps only its lowest tickets, so nothing is sorted and few rows are moved.
+    They are the rows with the lowest tickets, and keep them in the column ``TICKET``.
     """
-    return df.withColumn("_ticket", row_ticket(df, seed)).orderBy("_ticket").limit(size).drop("_ticket")
+    entries = with_tickets(df, seed).where(F.col(TICKET) * df.count() <= _shortlist(size))
+    return entries.orderBy(TICKET).limit(size)
 
 
 def sample_per_group(df: DataFrame, groups: Sequence[str], size: int, seed: int = 0) -> DataFrame:
-    """``size`` rows of every group, or all if it has fewer, drawn uniformly without replacement.
+    """Like :func:`sample_rows` within every group, with the size of the group in ``group_rows``."""
+    grouped = with_tickets(df, seed).withColumn("_group", F.struct(*groups))
+    sizes = df.groupBy(*groups).count().select(F.struct(*groups).alias("_group"), F.col("count").alias("group_rows"))
+    entries = lookup_join(grouped, sizes, ["_group"]).where(F.col(TICKET) * F.col("group_rows") <= _shortlist(size))
+    return top_per_group(entries, groups, [TICKET], size).select(*df.columns, "group_rows")
 
-    Every task passes on its lowest tickets of each group. These meet in several lanes per group,
-    and only the winners of the lanes meet in one task.
+
+def _shortlist(size: int) -> float:
+    """How many rows to let through on average, so that only those need to be moved and sorted.
+
+    By the Chernoff bound, the chance that fewer than ``size`` get through is below e ** -50.
     """
-    entries = df.withColumns({"_ticket": row_ticket(df, seed), "_lane": F.spark_partition_id() % DRAW_LANES})
-    finalists = top_per_group(entries, [*groups, "_lane"], ["_ticket"], size)
-    return top_per_group(finalists, groups, ["_ticket"], size).select(df.columns)
+    return size + 50 + math.sqrt(50**2 + 100 * size)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farehouse.sources.schemas import INPUTS
+from farehouse.sources.schemas import INPUTS, STAGED_TRIP
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -22,9 +22,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, schema: StructType = STAGED_TRIP) -> DataFrame:
+    """A folder of delivered Parquet files in the shape of ``staged_trips``.
+
+    Name and arrival time are the files' own, so a filter on either leaves the other files unopened.
+    """
+    return (
+        spark.read.schema(schema)
+        .parquet(str(folder))
+        .selectExpr("_metadata.file_name", "CAST(_metadata.file_modification_time AS timestamp_ntz) AS staged_at", "*")
+    )
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(INPUTS[name])
     if files_per_batch:

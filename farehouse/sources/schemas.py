@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-BIGINT, DOUBLE, STRING, TIME = LongType(), DoubleType(), StringType(), TimestampNTZType()
+INT, BIGINT, DOUBLE, STRING, TIME = IntegerType(), LongType(), DoubleType(), StringType(), TimestampNTZType()
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -54,6 +55,10 @@ STAGED_TRIP_COLUMNS = TRIP_COLUMNS | {
     "passenger_count": DOUBLE,
     "ratecodeid": DOUBLE,
 }
+STAGED_TRIP = schema_of(**STAGED_TRIP_COLUMNS)
+
+# The raw table that all loaders write: the trip, and as much as the loader knows of where it came from.
+RAW_TRIP = schema_of(file_name=STRING, record_no=BIGINT, staged_at=TIME, load_run=INT, **TRIP_COLUMNS)
 
 LICENSED_TRIP_VALUES = {
     "pickup_zone_id": BIGINT,

@@ -30,8 +30,9 @@ from farehouse.sources.inputs import constant_rows
 
 log = logging.getLogger(__name__)
 
-# A writer's name and the rising number of its batch. A table takes each batch once.
-Batch = tuple[str, int]
+# How far a job has come, such as its last batch. Marks are committed together with the rows, so a
+# job that starts again can tell exactly what the table already holds.
+Marks = Mapping[str, int]
 
 PARTITION = "partition_label"
 
@@ -58,13 +59,9 @@ class Version:
     committed_at: str = ""
     schema: dict | None = None
     parts: list[Part] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
     metrics: dict[str, object] = field(default_factory=dict)
 
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether the batch is already in the table."""
-        return batch is not None and self.batches.get(batch[0], -1) >= batch[1]
-
 
 class Table:
     """A stored table.
@@ -95,11 +92,10 @@ class Table:
         """Whether the table has been written and is not dropped."""
         return self.version().schema is not None
 
-    def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the latest; of all partitions or only the given ones."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later commits do not change the result."""
         state = self._existing(version)
-        parts = [part for part in state.parts if partitions is None or part.partition in partitions]
-        return self._scan(StructType.fromJson(state.schema), parts)
+        return self._scan(StructType.fromJson(state.schema), state.parts)
 
     def read_as_of(self, moment: datetime) -> DataFrame:
         """The rows as they were at a moment. One without a time zone is taken as system time."""
@@ -108,41 +104,61 @@ class Table:
             state = self.version(state.number - 1)
         return self.read(state.number)
 
-    def create(self, schema: StructType) -> None:
-        """Declare an empty table, unless it exists."""
+    def create(self, schema: StructType, files: str | None = None) -> None:
+        """Declare the table, unless it exists: empty, or over Parquet ``files`` that stay where they are."""
         state = self.version()
         if state.schema is None:
-            self._commit(state, "create", schema=schema.jsonValue(), parts=[])
+            parts = [Part(Folder(self.spark, files).path)] if files else []
+            self._commit(Version(state.number, schema=schema.jsonValue(), parts=parts), "create")
 
     def replace(
         self,
         df: DataFrame,
         *,
-        batch: Batch | None = None,
+        marks: Marks | None = None,
         options: Mapping[str, str] | None = None,
         check: Callable[[DataFrame], None] | None = None,
         observed: Observation | None = None,
     ) -> DataFrame:
-        """Make ``df`` the whole table, and return the stored rows.
+        """Make ``df`` the whole table, and return the stored rows. Earlier marks are forgotten.
 
         ``check`` sees the written rows before anybody else does, and rejects them by raising.
         ``observed`` names metrics of ``df`` to record with the version. ``options`` go to Parquet.
         """
-        state = self.version()
-        parts = self._write(df, options)
-        written = self._scan(df.schema, parts)
+        state = Version(self.version().number, schema=df.schema.jsonValue(), parts=self._write(df, options))
+        written = self._scan(df.schema, state.parts)
         if check:
             check(written)
-        batches = dict([batch]) if batch else {}
-        self._commit(state, "replace", observed, schema=df.schema.jsonValue(), parts=parts, batches=batches)
+        self._commit(state, "replace", marks, observed)
         return written
 
-    def append(self, df: DataFrame, *, batch: Batch | None = None, observed: Observation | None = None) -> None:
-        """Add rows and rewrite none. A batch that the table already holds is skipped."""
+    def append(self, df: DataFrame, *, marks: Marks | None = None, observed: Observation | None = None) -> DataFrame:
+        """Add rows without rewriting any, and return the added rows as stored."""
+        state = self._accepting(df)
+        written = self._write(df)
+        self._commit(replace(state, parts=state.parts + written), "append", marks, observed)
+        return self._scan(df.schema, written)
+
+    def append_unseen(self, df: DataFrame, *, marks: Marks | None = None) -> None:
+        """Add the distinct rows that the table does not hold yet. Only their partitions are read."""
         state = self._accepting(df)
-        if not state.holds(batch):
-            parts = state.parts + self._write(df)
-            self._commit(state, "append", observed, batch, parts=parts)
+        arriving = self._write(df.distinct())
+        if met := _meeting(arriving, state.parts):
+            unseen = self._scan(df.schema, met).subtract(self._scan(df.schema, _meeting(state.parts, met)))
+            arriving = _without(arriving, met) + self._write(unseen)
+        self._commit(replace(state, parts=state.parts + arriving), "append", marks)
+
+    def upsert(self, df: DataFrame, combine: Callable[[DataFrame], DataFrame], *, marks: Marks | None = None) -> None:
+        """Bring in rows with one row per key; ``combine`` makes one row of a stored and a new one.
+
+        Only the partitions that hold both stored and new rows are read and rewritten.
+        """
+        state = self._accepting(df)
+        arriving = self._write(df)
+        parts = state.parts + arriving
+        if met := _meeting(parts, _meeting(arriving, state.parts)):
+            parts = _without(parts, met) + self._write(combine(self._scan(df.schema, met)))
+        self._commit(replace(state, parts=parts), "upsert", marks)
 
     def replace_partitions(self, df: DataFrame, partitions: Collection[str]) -> None:
         """Make ``df`` the whole content of the given partitions, and leave the others alone."""
@@ -151,57 +167,36 @@ class Table:
         if strays := {part.partition for part in written} - set(partitions):
             raise ValueError(f"Rows for {self.path} fall outside the partitions to replace: {strays}")
         kept = [part for part in state.parts if part.partition not in partitions]
-        self._commit(state, "replace partitions", parts=kept + written)
-
-    def upsert(
-        self,
-        df: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        *,
-        batch: Batch | None = None,
-    ) -> None:
-        """Bring in rows that may meet stored ones; ``merge(stored, arriving)`` decides what stays.
-
-        Only partitions that hold both stored and arriving rows are merged and rewritten, so ``df``
-        itself must have one row per key. A batch that the table already holds is skipped.
-        """
-        state = self._accepting(df)
-        if state.holds(batch):
-            return
-        arriving = self._write(df)
-        shared = {part.partition for part in arriving} & {part.partition for part in state.parts}
-        parts = [part for part in state.parts + arriving if part.partition not in shared]
-        if shared:
-            sides = ([part for part in side if part.partition in shared] for side in (state.parts, arriving))
-            parts += self._write(merge(*(self._scan(df.schema, side) for side in sides)))
-        self._commit(state, "upsert", batch=batch, parts=parts)
+        self._commit(replace(state, parts=kept + written), "replace partitions")
 
     def delete(self, condition: str) -> None:
         """Hide the present rows for which a SQL condition on their values is true (not null)."""
         state = self._existing()
-        self.read(state.number).where(condition)
         parts = [replace(part, deleted=[*part.deleted, condition]) for part in state.parts]
-        self._commit(state, "delete", parts=parts)
+        # Spark analyses the scan at once, so a faulty condition fails here and not in every later read.
+        self.read(state.number).where(condition)
+        self._commit(replace(state, parts=parts), "delete")
 
     def compact(self) -> None:
         """Rewrite the rows into one set of files, without those that deletes have hidden."""
         state = self._existing()
-        self._commit(state, "compact", parts=self._write(self.read(state.number)))
+        self._commit(replace(state, parts=self._write(self.read(state.number))), "compact")
 
     def clone(self, source: Table) -> None:
         """Start over with the rows of another table, by naming its folders."""
         origin = source._existing()
-        self._commit(self.version(), "clone", schema=origin.schema, parts=origin.parts, batches={})
+        parts = [replace(part, folder=source._locate(part)) for part in origin.parts]
+        self._commit(Version(self.version().number, schema=origin.schema, parts=parts), "clone")
 
     def drop(self) -> None:
         """Make reads fail from now on. The files stay, for :meth:`restore` and for clones."""
-        self._commit(self._existing(), "drop", schema=None, parts=[], batches={})
+        self._commit(Version(self._existing().number), "drop")
 
     def restore(self, version: int | None = None) -> None:
         """Go back to a version, by default the one before the last commit (which undoes a drop)."""
-        state = self.version()
-        past = self._existing(max(state.number - 1, 0) if version is None else version)
-        self._commit(state, "restore", schema=past.schema, parts=past.parts, batches=past.batches)
+        latest = self.version().number
+        past = self._existing(max(latest - 1, 0) if version is None else version)
+        self._commit(replace(past, number=latest), "restore")
 
     def _existing(self, number: int | None = None) -> Version:
         state = self.version(number)
@@ -222,23 +217,26 @@ class Table:
         return state
 
     def _write(self, df: DataFrame, options: Mapping[str, str] | None = None) -> list[Part]:
-        name = f"data/{uuid.uuid4().hex}"
-        folder = f"{self.path}/{name}"
+        folder = f"data/{uuid.uuid4().hex}"
         if self.partition_by is None:
-            df.write.options(**options or {}).parquet(folder)
+            df.write.options(**options or {}).parquet(f"{self.path}/{folder}")
             return [Part(folder)]
         labelled = df.withColumn(PARTITION, self.partition_by)
-        labelled.write.options(**options or {}).partitionBy(PARTITION).parquet(folder)
+        labelled.write.options(**options or {}).partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
         return [
             Part(f"{folder}/{child}", child.removeprefix(f"{PARTITION}="))
-            for child in self._folder.names(name)
+            for child in self._folder.names(folder)
             if child.startswith(f"{PARTITION}=")
         ]
 
+    def _locate(self, part: Part) -> str:
+        """A table names its own folders relative to itself, so that it can be moved; others by URI."""
+        return part.folder if ":" in part.folder else f"{self.path}/{part.folder}"
+
     def _scan(self, schema: StructType, parts: Iterable[Part]) -> DataFrame:
         folders = defaultdict(list)
         for part in parts:
-            folders[tuple(part.deleted)].append(part.folder)
+            folders[tuple(part.deleted)].append(self._locate(part))
         scans = []
         for deleted, paths in folders.items():
             rows = self.spark.read.schema(schema).parquet(*paths)
@@ -248,22 +246,27 @@ class Table:
         return reduce(DataFrame.unionByName, scans) if scans else constant_rows(self.spark, schema)
 
     def _commit(
-        self,
-        state: Version,
-        action: str,
-        observed: Observation | None = None,
-        batch: Batch | None = None,
-        **changes: object,
+        self, state: Version, action: str, marks: Marks | None = None, observed: Observation | None = None
     ) -> None:
-        if batch:
-            changes["batches"] = state.batches | dict([batch])
+        """Record ``state`` as the version after its number. This fails if another job got there first."""
         version = replace(
             state,
             number=state.number + 1,
             action=action,
             committed_at=datetime.now(timezone.utc).isoformat(),
+            marks={**state.marks, **(marks or {})},
             metrics=observed.get if observed else {},
-            **changes,
         )
         self._folder.publish_text(f"versions/{version.number:08d}.json", json.dumps(asdict(version), default=str))
         log.info("%s: version %d (%s) %s", self.path, version.number, action, version.metrics or "")
+
+
+def _meeting(parts: list[Part], others: list[Part]) -> list[Part]:
+    """The parts that share a partition with one of the others."""
+    partitions = {part.partition for part in others}
+    return [part for part in parts if part.partition in partitions]
+
+
+def _without(parts: list[Part], others: list[Part]) -> list[Part]:
+    folders = {part.folder for part in others}
+    return [part for part in parts if part.folder not in folders]

@@ -1,15 +1,18 @@
-"""A warehouse: stored tables in three layers under one root folder."""
+"""A warehouse: stored tables in layers under one root folder."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from farehouse.session import scratch_folder
+from farehouse.session import run_together, scratch_folder
 from farehouse.sources.folders import Folder
 from farehouse.sources.tables import Table
 
-# Rows as they were delivered, cleaned rows, and tables that are ready for analysis.
-LAYERS = ("raw", "staging", "marts")
+# Rows as they were delivered, cleaned rows, tables that are ready for analysis, and findings about them.
+LAYERS = ("raw", "staging", "marts", "audit")
 
 
 class Warehouse:
@@ -27,6 +30,11 @@ class Warehouse:
         """The stored table of that name, whether or not it has been written yet."""
         return Table(self.spark, "/".join([self.root, *_split(name)]), partition_by)
 
+    def replace_tables(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables of a layer side by side, and return their stored rows by name."""
+        writes = [partial(self.table(f"{layer}.{name}").replace, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, *writes), strict=True))
+
     def table_names(self) -> list[str]:
         """The names of the tables that exist, layer by layer."""
         folder = Folder(self.spark, self.root)
