@@ -1,4 +1,7 @@
-"""The command line: ``python -m farehouse JOB DATA_DIR [options]``, with one option per argument of the job."""
+"""The command line: ``python -m farehouse NAME ARGUMENTS``, for every command and every job.
+
+The arguments and options of a name are those of its Python function, and its help is the docstring.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from farehouse.commands import COMMANDS
 from farehouse.jobs import Job, all_jobs
 from farehouse.session import build_session
 
@@ -18,40 +22,43 @@ PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="farehouse", description="Run a job of the trip warehouse.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job)
-        _add_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+    """A parser with one subcommand for each command and each job."""
+    parser = argparse.ArgumentParser(prog="farehouse", description="Run a command or a job of the trip warehouse.")
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for function in (*COMMANDS, *all_jobs().values()):
+        description = inspect.getdoc(function)
+        subcommand = names.add_parser(function.__name__, help=description.splitlines()[0], description=description)
+        _add_arguments(subcommand, function)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and print the start of its result or write all of it."""
+    """Run one command or job, and print the start of its result or write all of it."""
     options = vars(build_parser().parse_args(arguments))
-    job, output, rows = options.pop("job"), options.pop("output"), options.pop("show")
+    function, output, rows = options.pop("function"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(SparkSession.getActiveSession() or build_session(job.__name__), **options)
+    result = function(SparkSession.getActiveSession() or build_session(function.__name__), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(rows, truncate=60)
 
 
-def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
-    command.set_defaults(job=job)
-    command.add_argument("data_dir", help="the folder of input tables")
-    command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
-    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print otherwise (default: 20)")
-    hints = typing.get_type_hints(job)
-    for name, default in (job.__kwdefaults__ or {}).items():
+def _add_arguments(subcommand: argparse.ArgumentParser, function: Job) -> None:
+    subcommand.set_defaults(function=function)
+    _session, *required = inspect.getfullargspec(function).args
+    for name in required:
+        subcommand.add_argument(name)
+    hints = typing.get_type_hints(function)
+    for name, default in (function.__kwdefaults__ or {}).items():
         kind, *_ = typing.get_args(hints[name]) or [hints[name]]
-        command.add_argument(
+        subcommand.add_argument(
             f"--{name.replace('_', '-')}",
             type=PARSERS.get(kind, kind),
             nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
             default=default,
             help="(default: %(default)s)",
         )
+    subcommand.add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
+    subcommand.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")

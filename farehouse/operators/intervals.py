@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero
-from farehouse.functions.times import MICROSECOND, interval, tick_start, ticks
+from farehouse.functions.times import HOUR, MICROSECOND, interval, tick_start, ticks
 
 
 def merge_into_periods(
@@ -97,3 +97,24 @@ def time_per_slot(spans: DataFrame, keys: Sequence[str], length: timedelta, firs
     micros = F.expr("_whole - if(slot = _first, _before_start, 0) - if(slot = _last, _after_end, 0)")
     slots = bundles.withColumn("slot", F.explode(F.sequence("_first", "_last")))
     return slots.groupBy(*keys, "slot").agg(F.sum(micros).alias("micros"))
+
+
+def peak_overlap(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the ``peak`` number of spans with start <= moment < end, and the first ``peak_at``.
+
+    The running count is kept hour by hour, each from zero, and only one row per hour meets the key's
+    other hours. So a busy key is spread over as many groups as it has hours.
+    """
+    steps = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("peak_at", "_step")
+    instants = spans.select(*keys, steps).groupBy(*keys, "peak_at").agg(F.sum("_step").alias("_step"))
+    highest = F.max("peak").alias("peak"), F.min_by("peak_at", F.struct(-F.col("peak"), "peak_at")).alias("peak_at")
+
+    within_hour = Window.partitionBy(*keys, "_hour").orderBy("peak_at")
+    hours = (
+        instants.withColumn("_hour", ticks("peak_at", HOUR))
+        .withColumn("peak", F.sum("_step").over(within_hour))
+        .groupBy(*keys, "_hour")
+        .agg(F.sum("_step").alias("_step"), *highest)
+    )
+    running_before = F.sum("_step").over(Window.partitionBy(*keys).orderBy("_hour")) - F.col("_step")
+    return hours.withColumn("peak", running_before + F.col("peak")).groupBy(*keys).agg(*highest)

@@ -1,12 +1,19 @@
-"""Gap-free row numbers in time order, without sending all rows through one task."""
+"""Gap-free row numbers in time order, without sending all rows through one task.
+
+``row_number()`` over a whole table runs in a single task. Here the rows are cut into blocks of
+consecutive times instead, and a row's number is its rank in its block plus the size of all earlier
+blocks. Rows of the same time are ordered by their tickets (see :mod:`farehouse.operators.sampling`).
+A row's block and rank depend on nothing but the data, so a task that runs again gives the same numbers.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import EPOCH, MICROSECOND, ticks
@@ -16,27 +23,31 @@ from farehouse.session import cut_lineage
 ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 100_000
 SAMPLES_PER_BLOCK = 500
+MAX_SAMPLES = 2_000_000
 
 
-def number_by_time(df: DataFrame, time: str, name: str, first: int = 1) -> DataFrame:
+def number_by_time(df: DataFrame, time: str, name: str, first: int = 1, rows: int | None = None) -> DataFrame:
     """Put the numbers from ``first`` on in a new leading column, an earlier time before a later.
 
-    The rows are cut into blocks of consecutive times and about equal size. A row's number is its
-    rank in its block plus the size of all earlier blocks. The blocks are counted from the time
-    column alone, so whole rows are shuffled once, and they come out sorted. A row's block depends
-    on nothing but the row, so a task that runs again gives the same numbers.
-
-    ``time`` must not be null.
+    The blocks are found and counted from the time column alone, so whole rows are shuffled once, and
+    they come out sorted. ``time`` must not be null. A caller that knows the number of ``rows`` saves
+    a pass by giving it; it only sets the size of the blocks.
     """
-    placed = with_tickets(df).withColumn("_micros", ticks(time, MICROSECOND))
-    rows, earliest = placed.agg(F.count("*"), F.min("_micros")).first()
-    blocks = min(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
-
-    # Adding the ticket keeps the order of the microseconds, and lets a cut split one crowded instant.
-    placed = placed.withColumn("_position", F.col("_micros") - (earliest or 0) + F.col(TICKET))
-    sample = placed.select("_position").sample(min(1.0, SAMPLES_PER_BLOCK * blocks / max(rows, 1)), seed=0)
-    cuts = sample.approxQuantile("_position", [cut / blocks for cut in range(1, blocks)], 0.05 / blocks)
-    blocked = _with_blocks(placed, cuts).select(*df.columns, TICKET, "_block")
+    rows = df.count() if rows is None else rows
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    blocks = min(max(tasks, math.ceil(rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
+    boundaries = _block_boundaries(df, time, rows, blocks)
+
+    # An instant that holds many rows is the boundary of several blocks. With the ticket as the fraction
+    # of its microsecond, it can be cut as often. Counting from a nearby origin leaves bits for that.
+    origin = boundaries[len(boundaries) // 2] if boundaries else 0.0
+    position = _epoch_micros(time) - origin + F.col(TICKET)
+    cuts = [
+        instant - origin + (index + 0.5) / repeats
+        for instant, repeats in Counter(boundaries).items()
+        for index in range(repeats)
+    ]
+    blocked = _with_blocks(with_tickets(df), position, cuts)
     numbered = _number(blocked.repartitionById(blocks, "_block"), blocked, time)
     return numbered.select((F.col("_number") + (first - 1)).alias(name), *df.columns)
 
@@ -45,21 +56,36 @@ def numbered_sample(df: DataFrame, time: str, name: str, size: int) -> DataFrame
     """A uniform sample of the rows that :func:`number_by_time` gives, without sorting the others.
 
     Every time in the sample opens a block, and the other rows are only counted. Drawn rows have the
-    lowest tickets, so they are the first of their instant. Times must lie in the years 1700 to 2200.
+    lowest tickets, so they are the first of their instant.
     """
     if size > MAX_BLOCKS:
         return sample_rows(number_by_time(df, time, name), size, seed=1).drop(TICKET)
-    placed = df.withColumn("_position", ticks(time, MICROSECOND, EPOCH).cast("double"))
-    drawn = cut_lineage(sample_rows(placed, size))
-    (cuts,) = drawn.agg(F.collect_set("_position")).first()
-    numbered = _number(_with_blocks(drawn, cuts), _with_blocks(placed, cuts), time)
+    position = _epoch_micros(time)
+    drawn = cut_lineage(sample_rows(df, size))
+    (cuts,) = drawn.agg(F.collect_set(position)).first()
+    numbered = _number(_with_blocks(drawn, position, cuts), _with_blocks(df, position, cuts), time)
     return numbered.select(F.col("_number").alias(name), *df.columns)
 
 
-def _with_blocks(placed: DataFrame, cuts: Iterable[float]) -> DataFrame:
+def _epoch_micros(time: str) -> Column:
+    """A time as a double, which is exact for the years 1700 to 2200."""
+    return ticks(time, MICROSECOND, EPOCH).cast("double")
+
+
+def _block_boundaries(df: DataFrame, time: str, rows: int, blocks: int) -> list[float]:
+    """The sorted instants that cut the rows into blocks of about equal size, estimated from a sample."""
+    samples = min(SAMPLES_PER_BLOCK * blocks, MAX_SAMPLES)
+    sample = df.select(_epoch_micros(time).alias("micros")).sample(min(1.0, samples / max(rows, 1)), seed=0)
+    shares = [block / blocks for block in range(1, blocks)]
+    return sample.approxQuantile("micros", shares, 0.05 / blocks)
+
+
+def _with_blocks(df: DataFrame, position: Column, cuts: Iterable[float]) -> DataFrame:
+    """The rows with their ``_block``: the number of cuts at or below their position."""
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    blocked = Bucketizer(splits=splits, inputCol="_position", outputCol="_block").transform(placed)
-    return blocked.withColumn("_block", F.col("_block").cast("int"))
+    bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
+    placed = bucketizer.transform(df.withColumn("_position", position))
+    return placed.select(*df.columns, F.col("_bucket").cast("int").alias("_block"))
 
 
 def _number(rows: DataFrame, all_rows: DataFrame, time: str) -> DataFrame:

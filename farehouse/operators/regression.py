@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero
 from farehouse.session import cut_lineage
 
+# The solver stops once no coefficient moves by more than this. It converges quadratically, so the
+# error that remains is far smaller.
+LAST_STEP = 0.01
+
 
 def fit_additive(
-    estimator: LinearRegression | LogisticRegression,
-    cells: DataFrame,
-    categories: Sequence[str],
-    numbers: Sequence[Column],
-    penalty: float,
+    cells: DataFrame, categories: Sequence[str], numbers: Sequence[Column], family: str, penalty: float
 ) -> Column | None:
     """Fit one coefficient for each number and each value of a category, and return their weighted sum.
 
     ``cells`` have a ``label`` and stand for ``weight`` rows each; without any, the result is None.
+    In the ``gaussian`` family the sum predicts the label, and in the ``binomial`` one its log-odds.
     Categories must have few values, since each becomes a feature. A null or unseen value adds
     nothing. The ridge ``penalty`` counts as so many rows, and thus fades as the data grows.
     """
@@ -33,8 +33,8 @@ def fit_additive(
         return None
     levels = {name: seen for name, seen in zip(categories, values, strict=True) if seen}
     features = F.concat(F.array(*numbers), *[_one_hot(name, seen) for name, seen in levels.items()])
-    settings = {estimator.weightCol: "weight", estimator.regParam: penalty / rows}
-    model = estimator.fit(cells.withColumn("features", array_to_vector(features)), settings)
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty / rows, tol=LAST_STEP)
+    model = regression.fit(cut_lineage(cells.select("label", "weight", array_to_vector(features).alias("features"))))
 
     coefficients = iter(model.coefficients.toArray().tolist())
     terms = [number * next(coefficients) for number in numbers]

@@ -19,5 +19,6 @@ def drill_down(leaves: DataFrame, levels: Mapping[str, str], count: str, *aggreg
     columns = list(levels.values())
     nothing = leaves.sparkSession.sql(f"SELECT 0L AS {count}")
     level = F.lit([*reversed(levels), "total"])[F.bit_count(F.grouping_id())]
-    tree = union_all([leaves, nothing]).rollup(columns).agg(level.alias("level"), F.sum(count).alias(count), *aggregates)
+    groups = union_all([leaves, nothing]).rollup(columns)
+    tree = groups.agg(level.alias("level"), F.sum(count).alias(count), *aggregates)
     return tree.where(f"{count} > 0 OR level = 'total'").select("level", *tree.drop("level").columns)

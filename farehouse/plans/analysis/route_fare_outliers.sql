@@ -1,5 +1,6 @@
 WITH RECURSIVE passes AS (
-    SELECT pulocationid, dolocationid, pickup_at, fare_amount, 0 AS flagged_round, NULL::DOUBLE AS route_mean, false AS is_far
+    SELECT pulocationid, dolocationid, pickup_at, fare_amount,
+           0 AS flagged_round, NULL::DOUBLE AS route_mean, false AS is_far
     FROM valid_trips
     WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL
     UNION ALL

@@ -10,5 +10,6 @@ WITH week AS (
 SELECT g.borough, day_name, g.pickup_hour, is_weekend, count(pickup_at) AS trips, trips / days AS trips_per_day
 FROM grid g
 LEFT JOIN located t
-       ON t.borough IS NOT DISTINCT FROM g.borough AND strftime(pickup_at, '%a') = day_name AND t.pickup_hour = g.pickup_hour
+       ON t.borough IS NOT DISTINCT FROM g.borough
+      AND strftime(pickup_at, '%a') = day_name AND t.pickup_hour = g.pickup_hour
 GROUP BY g.borough, day_name, g.pickup_hour, is_weekend, days

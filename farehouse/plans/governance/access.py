@@ -19,7 +19,7 @@ from farehouse.plans.model.fact import read_facts
 from farehouse.session import cut_lineage
 from farehouse.sources.inputs import constant_rows, read_input
 from farehouse.sources.schemas import INPUTS
-from farehouse.sources.warehouse import Warehouse
+from farehouse.sources.warehouse import Warehouse, publish_view
 
 # The roles that see every row and every value.
 PRIVILEGED_ROLES = ("ACCOUNTADMIN", "DATA_ENGINEER")
@@ -40,7 +40,8 @@ def build_secure_sample(
 ) -> DataFrame:
     """Publish a random sample of fact rows with a made-up licence, as a table to try policies on."""
     columns = ["pickup_zone_id", "payment_type_id", "fare_amount", "total_amount"]
-    drawn = numbered_sample(read_facts(spark, data_dir, year).select("pickup_at", *columns), "pickup_at", "trip_id", rows)
+    facts = read_facts(spark, data_dir, year).select("pickup_at", *columns)
+    drawn = numbered_sample(facts, "pickup_at", "trip_id", rows)
     seven_digits = F.pmod(F.xxhash64("trip_id"), 9_000_000) + 1_000_000
     licensed = drawn.select("trip_id", *columns, F.format_string("DL-%d", seven_digits).alias(LICENSE))
     return Warehouse(spark, warehouse_dir).table("marts.trips_secure").replace(licensed)
@@ -59,7 +60,7 @@ def governed_trips_analyst(spark: SparkSession, data_dir: str, *, role: str = "A
     zones = read_input(spark, data_dir, "zone_lookup")
     policies = trip_policies(lambda: read_input(spark, data_dir, "role_borough_map"), zones)
     visible = policies.read_as(read_input(spark, data_dir, "licensed_trips"), role)
-    return Warehouse(spark).publish_view("marts.governed_trips", visible)
+    return publish_view("marts.governed_trips", visible)
 
 
 def role_visibility_proof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def role_visibility_proof(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     visible = trip_policies(lambda: entitlements, zones).read_as_each(cut_lineage(groups))
     visible = join_zones(visible, zones, "pickup_zone_id", "left", borough="borough")
-    leaks = lookup_join(visible.where(~F.col(ROLE).isin(*PRIVILEGED_ROLES)), entitlements, [ROLE, "borough"], "left_anti")
+    restricted = visible.where(~F.col(ROLE).isin(*PRIVILEGED_ROLES))
+    leaks = lookup_join(restricted, entitlements, [ROLE, "borough"], "left_anti")
     expect_rows(leaks, "zones seen without a grant", exactly=0)
 
     built_in = constant_rows(spark, entitlements.schema, [(role, None) for role in (*PRIVILEGED_ROLES, "PUBLIC")])
@@ -118,3 +120,23 @@ def grant_borough_access(
         .groupBy("stage", "borough")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
+
+
+def masked_trip_exposure(spark: SparkSession, data_dir: str, *, crowd: int = 5) -> DataFrame:
+    """Show per borough how many trips can be singled out by the columns that the mask leaves readable.
+
+    Whoever holds a receipt knows zone, payment and amounts, and can find the trip if no other looks
+    the same. ``unique_trips`` have no lookalike, and ``exposed_trips`` are fewer than ``crowd`` alike.
+    """
+    readable = "pickup_zone_id", "payment_type_id", "fare_amount", "total_amount"
+    lookalikes = read_input(spark, data_dir, "licensed_trips").groupBy(*readable).count()
+    zones, size = read_input(spark, data_dir, "zone_lookup"), F.col("count")
+    return (
+        join_zones(lookalikes, zones, "pickup_zone_id", borough="borough")
+        .groupBy("borough")
+        .agg(
+            F.sum(size).alias("trips"),
+            F.count_if(size == 1).alias("unique_trips"),
+            or_zero(F.sum(F.when(size < crowd, size))).alias("exposed_trips"),
+        )
+    )

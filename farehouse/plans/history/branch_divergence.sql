@@ -9,7 +9,9 @@ WITH sandbox AS (
     )
 )
 SELECT trip_id,
-       CASE WHEN s.trip_id IS NULL THEN 'only_main' WHEN m.trip_id IS NULL THEN 'only_sandbox' ELSE 'changed' END AS difference,
+       CASE WHEN s.trip_id IS NULL THEN 'only_main'
+            WHEN m.trip_id IS NULL THEN 'only_sandbox'
+            ELSE 'changed' END AS difference,
        CASE WHEN difference = 'changed' THEN concat_ws(',',
            CASE WHEN m.pickup_zone_id IS DISTINCT FROM s.pickup_zone_id THEN 'pickup_zone_id' END,
            CASE WHEN m.payment_type_id IS DISTINCT FROM s.payment_type_id THEN 'payment_type_id' END,

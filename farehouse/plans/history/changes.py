@@ -11,8 +11,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.times import clock_time
-from farehouse.operators.changelog import apply_changes, compare_branches, deleted_rows, expire_changes, version_history
+from farehouse.functions.times import MICROSECOND, clock_time, interval
+from farehouse.operators.changelog import (
+    apply_changes,
+    compare_branches,
+    deleted_rows,
+    expire_changes,
+    is_delete,
+    version_history,
+)
 from farehouse.plans import MID_YEAR
 from farehouse.sources.inputs import input_path, read_input
 from farehouse.sources.warehouse import Warehouse
@@ -38,6 +45,18 @@ def merge_trip_changes(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     return table.replace(apply_changes(stored, changes.where(_on_main()), KEY))
 
 
+def bulk_delete_commits(spark: SparkSession, data_dir: str, *, min_trips: int = 10) -> DataFrame:
+    """Find the commits that deleted many trips at once, each with the last moment to read them as they were."""
+    return (
+        read_input(spark, data_dir, "trip_changes")
+        .where(is_delete())
+        .groupBy("branch_name", "committed_at")
+        .agg(F.count_distinct(KEY).alias("deleted_trips"))
+        .where(F.col("deleted_trips") >= min_trips)
+        .withColumn("read_as_of", F.col("committed_at") - interval(MICROSECOND))
+    )
+
+
 def restore_deleted_trips(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Recover the deleted trips into a table, as they stood just before they were removed."""
     trips, changes = _trips_and_changes(spark, data_dir)

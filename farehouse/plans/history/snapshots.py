@@ -29,10 +29,15 @@ def delete_time_travel_restore(
 
     def figures(stage: str, read: Callable[[], DataFrame] = table.read) -> DataFrame:
         try:
-            rows = read().selectExpr("true AS table_exists", "count(*) AS row_count", "sum(total_amount) AS total_amount")
+            rows = read()
         except TableNotFoundError:
-            rows = spark.sql("SELECT false AS table_exists")
-        return rows.select(F.lit(stage).alias("stage"), "*")
+            return spark.sql("SELECT :stage AS stage, false AS table_exists", {"stage": stage})
+        return rows.agg(
+            F.lit(stage).alias("stage"),
+            F.lit(True).alias("table_exists"),
+            F.count("*").alias("row_count"),
+            F.sum("total_amount").alias("total_amount"),
+        )
 
     table.replace(read_input(spark, data_dir, "licensed_trips"))
     stages = [figures("created")]

@@ -1,5 +1,6 @@
 WITH commits AS (
-    SELECT *, CASE WHEN op <> 'D' THEN (pickup_zone_id, payment_type_id, fare_amount, total_amount, driver_license) END AS state
+    SELECT *, CASE WHEN op <> 'D'
+                   THEN (pickup_zone_id, payment_type_id, fare_amount, total_amount, driver_license) END AS state
     FROM main_events
     QUALIFY step = max(step) OVER (PARTITION BY trip_id, committed_at)
 ), effective AS (

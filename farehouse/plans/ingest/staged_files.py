@@ -1,7 +1,7 @@
 """Loading delivered Parquet files into the raw table: all of them afresh, or only the new ones.
 
-The loaders take rows in the shape of ``staged_trips``, which
-:func:`farehouse.sources.inputs.read_landing` also makes of any folder of delivered files.
+The jobs take the files from the input table ``staged_trips``, or with ``landing_dir`` from a folder
+of delivered Parquet files.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from farehouse.functions.times import clock_time, epoch_unit, from_epoch_of_any_
 from farehouse.operators.joins import lookup_join
 from farehouse.plans import MID_YEAR, YEAR
 from farehouse.session import materialize
-from farehouse.sources.conversion import conform
-from farehouse.sources.inputs import read_input
+from farehouse.sources.conversion import conform, conform_tolerantly
+from farehouse.sources.inputs import read_input, read_landing
 from farehouse.sources.schemas import DROPOFF, PICKUP, RAW_TRIP, TRIP
 from farehouse.sources.warehouse import Warehouse
 
@@ -71,37 +71,59 @@ def load_new_files(staged: DataFrame, warehouse: Warehouse, landed_before: datet
     return count
 
 
-def reload_trips_forced(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def validate_staged_files(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
+    """List the staged files as a load would find them, without loading any.
+
+    Each comes with its arrival, its rows and pickups, and the rows that would abort a strict load.
+    """
+    typed = conform_tolerantly(_staged(spark, data_dir, landing_dir), TRIP, keep=["file_name", "staged_at"])
+    bad_rows = F.count_if(F.col("bad_columns") != "").alias("bad_rows")
+    return typed.groupBy("file_name").agg(F.max("staged_at").alias("landed_at"), *pickup_span(), bad_rows)
+
+
+def reload_trips_forced(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Reload every staged file into the raw table, loaded before or not, without doubling a row.
 
     A warehouse that has no raw table yet first gets its initial load.
     """
-    staged, warehouse = read_input(spark, data_dir, "staged_trips"), Warehouse(spark, warehouse_dir)
+    staged, warehouse = _staged(spark, data_dir, landing_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.table(RAW_TABLE).exists():
         reload_all(staged, warehouse)
     return reload_all(staged, warehouse).select("file_name", *TRIP.names)
 
 
 def load_trips_incremental(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, first_run_at: datetime = MID_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    first_run_at: datetime = MID_YEAR,
 ) -> DataFrame:
     """Load each staged file once, and list the files of the raw table with the run that brought them.
 
     The first run takes the files that landed before ``first_run_at``. More runs follow until one
     finds nothing new.
     """
-    staged, warehouse = read_input(spark, data_dir, "staged_trips"), Warehouse(spark, warehouse_dir)
+    staged, warehouse = _staged(spark, data_dir, landing_dir), Warehouse(spark, warehouse_dir)
     load_new_files(staged, warehouse, first_run_at)
     while load_new_files(staged, warehouse):
-        staged = read_input(spark, data_dir, "staged_trips")
+        staged = _staged(spark, data_dir, landing_dir)
     return _summarise_files(warehouse.table(RAW_TABLE).read())
 
 
 def repair_staged_times(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    year: int = YEAR,
 ) -> DataFrame:
     """Write a copy of the staged trips with times of any epoch unit repaired, and report the units found."""
-    staged = read_input(spark, data_dir, "staged_trips").withColumn("unit", epoch_unit(PICKUP))
+    staged = _staged(spark, data_dir, landing_dir).withColumn("unit", epoch_unit(PICKUP))
     repaired = staged.withColumns({time: from_epoch_of_any_unit(time) for time in (PICKUP, DROPOFF)})
     stored = Warehouse(spark, warehouse_dir).table("raw.repaired_trips").replace(repaired)
     outside = F.count_if(~in_year(PICKUP, year)).alias(f"outside_{year}")
@@ -113,5 +135,9 @@ def preview_raw_trips(spark: SparkSession, data_dir: str, *, rows: int = 20) ->
     return read_input(spark, data_dir, "raw_trips").select(TRIP.names).limit(rows)
 
 
+def _staged(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    return read_landing(spark, landing_dir) if landing_dir else read_input(spark, data_dir, "staged_trips")
+
+
 def _summarise_files(raw: DataFrame) -> DataFrame:
     return raw.groupBy("file_name", "load_run").agg(*pickup_span(), rounded_sum("total_amount").alias("total_amount"))

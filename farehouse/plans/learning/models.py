@@ -11,8 +11,6 @@ import math
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +46,7 @@ def predict_durations(staged: DataFrame, zones: DataFrame, scored_from: datetime
     plausible = F.col("trip_distance").between(*MILES) & F.col("trip_duration_min").between(*MINUTES)
     cells = _cells(training.where(plausible), categories, label=F.avg(F.log("trip_duration_min")))
     curve = [F.col("log_miles"), *[F.greatest("log_miles", F.lit(math.log(miles))) for miles in BENDS]]
-    log_minutes = fit_additive(LinearRegression(), cells, categories, curve, penalty=1)
+    log_minutes = fit_additive(cells, categories, curve, "gaussian", penalty=1)
     minutes = F.col("trip_distance") * DEFAULT_MINUTES_PER_MILE if log_minutes is None else F.exp(log_minutes)
     return scored.select(*staged.columns, clamp(minutes, *MINUTES).alias("predicted_minutes"))
 
@@ -59,11 +57,11 @@ def predict_no_tip(staged: DataFrame, zones: DataFrame, scored_from: datetime) -
     Only card payments record their tips. Neither the tip nor the total is among the features.
     """
     categories = ["pickup_hour", "pickup_borough", VENDORS.name, RATE_CODES.name]
-    by_card = staged.where(f"payment_type = {CARD} AND tip_amount IS NOT NULL").selectExpr("*", "tip_amount <= 0 AS no_tip")
+    tip = F.col("tip_amount")
+    by_card = staged.where((F.col("payment_type") == CARD) & tip.isNotNull()).withColumn("no_tip", tip <= 0)
     training, scored = _split(_with_features(by_card, zones), scored_from)
-    cells = _cells(training, [*categories, "no_tip"], label=F.col("no_tip").cast("double"))
-    regression = LogisticRegression(family="binomial", tol=1e-4)
-    log_odds = fit_additive(regression, cells, categories, [F.col("log_miles")], penalty=10)
+    cells = _cells(training, categories, label=F.avg(F.col("no_tip").cast("double")))
+    log_odds = fit_additive(cells, categories, [F.col("log_miles")], "binomial", penalty=10)
     probability = F.lit(DEFAULT_PROBABILITY) if log_odds is None else 1 / (1 + F.exp(-log_odds))
     return scored.select(*by_card.columns, probability.alias("probability"))
 
@@ -72,7 +70,8 @@ def trip_duration_model(
     spark: SparkSession, data_dir: str, *, scored_from: datetime = SCORED_FROM, year: int = YEAR
 ) -> DataFrame:
     """Learn how long trips take, and show the prediction beside the true minutes of every later trip."""
-    scored = predict_durations(read_clean(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"), scored_from)
+    zones = read_input(spark, data_dir, "zone_lookup")
+    scored = predict_durations(read_clean(spark, data_dir, year), zones, scored_from)
     minutes = "trip_duration_min AS actual_minutes", "predicted_minutes"
     return scored.selectExpr("pickup_at", "pulocationid", "dolocationid", "trip_distance", *minutes)
 
@@ -81,7 +80,8 @@ def untipped_trip_model(
     spark: SparkSession, data_dir: str, *, scored_from: datetime = SCORED_FROM, year: int = YEAR
 ) -> DataFrame:
     """Learn which card-paid trips end without a tip, and give that chance for every later one."""
-    scored = predict_no_tip(read_clean(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"), scored_from)
+    zones = read_input(spark, data_dir, "zone_lookup")
+    scored = predict_no_tip(read_clean(spark, data_dir, year), zones, scored_from)
     return scored.select("pickup_at", "pulocationid", "dolocationid", "fare_amount", "no_tip", "probability")
 
 

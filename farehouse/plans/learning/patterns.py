@@ -26,7 +26,9 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str, *, clusters: int =
     return k_means(profiles, "profile", "trips", clusters).drop("profile")
 
 
-def suspicious_trip_scores(spark: SparkSession, data_dir: str, *, threshold: float = 6.0, year: int = YEAR) -> DataFrame:
+def suspicious_trip_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = 6.0, year: int = YEAR
+) -> DataFrame:
     """Score every clean trip by how unusual its fare, distance, duration and tip are together.
 
     A high fare is ordinary on a long trip and suspicious on a short one, which no rule on a single

@@ -8,7 +8,8 @@ WITH lines AS (
     FROM lines
     GROUP BY ALL
 ), predictions AS (
-    SELECT zone_id, day::DATE AS forecast_date, intercept + slope * (forecast_date - DATE '2024-01-01') + effect AS trips
+    SELECT zone_id, day::DATE AS forecast_date,
+           intercept + slope * (forecast_date - DATE '2024-01-01') + effect AS trips
     FROM effects
     JOIN range(DATE '2025-01-01', DATE '2025-01-31', INTERVAL 1 DAY) AS days (day) ON isodow(day) = weekday
 )

@@ -20,7 +20,7 @@ from farehouse.session import run_together
 from farehouse.sources.conversion import conform
 from farehouse.sources.inputs import read_input
 from farehouse.sources.schemas import RAW_TRIP
-from farehouse.sources.warehouse import Warehouse
+from farehouse.sources.warehouse import Warehouse, publish_view
 
 KEY_TESTS = (
     ColumnTests("fct_trips", "trip_id", unique=True, not_null=True),
@@ -91,8 +91,8 @@ def build_models_and_test(
 ) -> DataFrame:
     """Build the star schema over a staging view, which stores no rows, and run the key tests."""
     warehouse = Warehouse(spark, warehouse_dir)
-    raw = warehouse.publish_view(RAW_TABLE, read_input(spark, data_dir, "raw_trips"))
-    staged = warehouse.publish_view(STAGING_TABLE, stage_trips(raw, year))
+    raw = publish_view(RAW_TABLE, read_input(spark, data_dir, "raw_trips"))
+    staged = publish_view(STAGING_TABLE, stage_trips(raw, year))
     star = publish_star(staged, read_input(spark, data_dir, "zone_lookup"), warehouse, year)
     return record_key_tests(star, warehouse)
 

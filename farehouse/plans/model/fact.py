@@ -37,15 +37,16 @@ def read_facts(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFram
     return fact_rows(read_clean(spark, data_dir, year))
 
 
-def number_trips(staged: DataFrame, first: int = 1) -> DataFrame:
+def number_trips(staged: DataFrame, first: int = 1, rows: int | None = None) -> DataFrame:
     """The fact rows with a ``trip_id`` that counts from ``first`` in pickup order, without gaps."""
-    return number_by_time(fact_rows(staged), "pickup_at", "trip_id", first)
+    return number_by_time(fact_rows(staged), "pickup_at", "trip_id", first, rows)
 
 
 def publish_fact(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the fact table, provided that it has as many rows as staging."""
+    trips = staged.count()
     return warehouse.table(FACT_TABLE).replace(
-        number_trips(staged), check=lambda rows: expect_rows(rows, FACT_TABLE, exactly=staged.count())
+        number_trips(staged, rows=trips), check=lambda rows: expect_rows(rows, FACT_TABLE, exactly=trips)
     )
 
 

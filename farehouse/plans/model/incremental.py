@@ -29,9 +29,10 @@ def append_new_trips(fact: Table, raw: DataFrame, year: int = YEAR) -> None:
     before = fact.version().marks
     staged, marks = _unseen_trips(raw, before, year)
     if marks != before:
-        rows = number_trips(staged, before.get("trips", 0) + 1).withColumn("load_run", F.lit(marks["load_run"]))
+        stored = before.get("trips", 0)
+        numbered = number_trips(staged, first=stored + 1, rows=marks["trips"] - stored)
         write = fact.append if before else fact.replace
-        write(rows, marks=marks)
+        write(numbered.withColumn("load_run", F.lit(marks["load_run"])), marks=marks)
 
 
 def merge_new_trips(daily: Table, raw: DataFrame, year: int = YEAR) -> None:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.numbers import hundredths, or_zero, round_half_away
-from farehouse.functions.times import month_start
+from farehouse.functions.numbers import hundredths, or_zero, round_half_away, rounded_sum
+from farehouse.functions.times import in_year, month_start
 from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import CODE_LISTS, PAYMENT_TYPES, all_dimensions, join_zones
@@ -63,10 +63,8 @@ def report_totals_check(
     star = {"fct_trips": facts, **all_dimensions(zones, year)}
     reports = publish_reports(star, Warehouse(spark, warehouse_dir), year)
     tables = {"fct_trips": facts.selectExpr("1L AS trips", "total_amount AS revenue"), **reports}
-    covered = union_all(
-        rows.agg(F.lit(name).alias("table_name"), *[or_zero(F.sum(total)).alias(total) for total in ("trips", "revenue")])
-        for name, rows in tables.items()
-    )
+    totals = [or_zero(F.sum(total)).alias(total) for total in ("trips", "revenue")]
+    covered = union_all(rows.agg(F.lit(name).alias("table_name"), *totals) for name, rows in tables.items())
 
     has_zone = F.col("zone_id").isNotNull()
     has_payment = F.col(PAYMENT_TYPES.key).isin(*PAYMENT_TYPES.codes).eqNullSafe(True)
@@ -112,15 +110,39 @@ def match_reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_input(spark, data_dir, "raw_trips")
         .where(total != 0)
-        .groupBy(
-            "vendorid",
-            F.col(PICKUP).alias("pickup_at"),
-            F.col(DROPOFF).alias("dropoff_at"),
-            "pulocationid",
-            "dolocationid",
-            F.abs(total).alias("amount"),
-        )
+        .groupBy(_same_ride())
         .agg(F.count_if(total < 0).alias("reversals"), F.count_if(total > 0).alias("originals"))
         .where("reversals > 0")
         .withColumn("matched", F.least("reversals", "originals"))
     )
+
+
+def net_daily_revenue(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+    """Correct each day's reported revenue for rides that were sent twice or paid back.
+
+    ``reported`` is the revenue of the daily table. ``resent`` is the part of it that comes from
+    further records of the same ride, ``refunded`` that of rides with a reversal, and ``net`` the rest.
+    """
+    is_reversal = in_year(PICKUP, year) & (F.col("total_amount") < 0)
+    rides = (
+        read_input(spark, data_dir, "raw_trips")
+        .where(is_valid(year) | is_reversal)
+        .groupBy(_same_ride())
+        .agg(F.count_if(~is_reversal).alias("records"), F.bool_or(is_reversal).cast("int").alias("reversed"))
+        .where("records > 0")
+    )
+    times_counted = {"reported": "records", "resent": "records - 1", "refunded": "reversed", "net": "1 - reversed"}
+    sums = [rounded_sum(F.col("amount") * F.expr(times)).alias(name) for name, times in times_counted.items()]
+    return rides.groupBy(F.col("pickup_at").cast("date").alias("trip_date")).agg(F.count("*").alias("rides"), *sums)
+
+
+def _same_ride() -> list[Column]:
+    """The values that the record of a ride, its copies and its reversal have in common."""
+    return [
+        F.col("vendorid"),
+        F.col(PICKUP).alias("pickup_at"),
+        F.col(DROPOFF).alias("dropoff_at"),
+        F.col("pulocationid"),
+        F.col("dolocationid"),
+        F.abs("total_amount").alias("amount"),
+    ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import or_zero, percentage
 from farehouse.functions.sketches import distinct_sketch
 from farehouse.functions.times import month_start
-from farehouse.operators.joins import union_all
+from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans import YEAR
 from farehouse.plans.ingest.staged_files import pickup_span
 from farehouse.plans.model.staging import is_valid, validity_rules
@@ -96,9 +96,15 @@ def raw_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trip records that were loaded more than once, within a file or across files."""
+    """Find the trip records that were loaded more than once, within a file or across files.
+
+    Few records have copies, so their 8-byte hashes are counted first. Only the records whose hash
+    repeats are then compared column by column, which also sorts out hashes that merely collide.
+    """
+    records = read_input(spark, data_dir, "raw_trips").withColumn("record_hash", F.xxhash64(*TRIP.names))
+    repeated = records.groupBy("record_hash").count().where("count > 1").select("record_hash")
     return (
-        read_input(spark, data_dir, "raw_trips")
+        lookup_join(records, repeated, ["record_hash"], "left_semi")
         .groupBy(TRIP.names)
         .agg(
             F.count("*").alias("copies"),

@@ -94,7 +94,8 @@ def dashboard_revenue_drilldown(spark: SparkSession, data_dir: str, *, year: int
     tree = drill_down(named, {"borough": "borough", "zone": "zone_name"}, "trips", F.sum("revenue").alias("revenue"))
     level = F.col("level")
     siblings = Window.partitionBy(level, F.when(level == "zone", F.col("borough")))
-    return tree.withColumn("share_of_parent", F.when(level != "total", ratio("revenue", F.sum("revenue").over(siblings))))
+    share = ratio("revenue", F.sum("revenue").over(siblings))
+    return tree.withColumn("share_of_parent", F.when(level != "total", share))
 
 
 def _sliced(spark: SparkSession, data_dir: str, where: str, year: int) -> DataFrame:

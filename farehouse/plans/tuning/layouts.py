@@ -46,7 +46,8 @@ def clustered_zone_monthly(
 ) -> DataFrame:
     """Store the fact table plainly and clustered by pickup zone, and report on one zone from both."""
     layouts = _fact_layouts(read_clean(spark, data_dir, year), Warehouse(spark, warehouse_dir))
-    return union_all(zone_monthly(rows, zone).select(F.lit(name).alias("layout"), "*") for name, rows in layouts.items())
+    reports = {name: zone_monthly(facts, zone) for name, facts in layouts.items()}
+    return union_all(report.select(F.lit(name).alias("layout"), "*") for name, report in reports.items())
 
 
 def trip_point_lookup(

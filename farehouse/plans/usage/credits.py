@@ -14,7 +14,7 @@ from farehouse.functions.numbers import or_zero
 from farehouse.functions.times import HOUR, ticks
 from farehouse.operators.intervals import time_per_slot
 from farehouse.plans.usage import YEAR_END, started_within
-from farehouse.plans.usage.statements import statement_spans
+from farehouse.plans.usage.statements import WAREHOUSE_KEY, statement_spans
 from farehouse.sources.inputs import read_input
 
 # An account's credits per calendar month, and what happens at each percentage of them.
@@ -66,19 +66,18 @@ def credit_quota_alerts(spark: SparkSession, data_dir: str, *, quota: int = MONT
 
 def query_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge each metered hour to the roles whose statements ran in it, by running time, or to idleness."""
-    warehouse = ["account_id", "warehouse_name"]
     metering = read_input(spark, data_dir, "warehouse_metering").withColumn("slot", ticks("start_time", HOUR))
-    metered = metering.groupBy(*warehouse, "slot").agg(or_zero(F.sum("credits_used")).alias("credits"))
+    metered = metering.groupBy(*WAREHOUSE_KEY, "slot").agg(or_zero(F.sum("credits_used")).alias("credits"))
     first, last = metering.agg(or_zero(F.min("slot")), or_zero(F.max("slot"))).first()
     statements = statement_spans(read_input(spark, data_dir, "query_history"))
-    running = time_per_slot(statements, [*warehouse, "role_name"], HOUR, first, last)
+    running = time_per_slot(statements, [*WAREHOUSE_KEY, "role_name"], HOUR, first, last)
 
     micros = F.col("micros")
-    share = F.coalesce(micros / F.sum(micros).over(Window.partitionBy(*warehouse, "slot")), F.lit(1))
+    share = F.coalesce(micros / F.sum(micros).over(Window.partitionBy(*WAREHOUSE_KEY, "slot")), F.lit(1))
     return (
-        metered.join(running, [*warehouse, "slot"], "left")
+        metered.join(running, [*WAREHOUSE_KEY, "slot"], "left")
         .withColumn("credits", F.col("credits") * share)
-        .groupBy(*warehouse, "role_name", micros.isNull().alias("is_idle"))
+        .groupBy(*WAREHOUSE_KEY, "role_name", micros.isNull().alias("is_idle"))
         .agg(F.sum("credits").alias("credits"))
     )
 

@@ -3,7 +3,9 @@ WITH metered AS (
     FROM warehouse_metering
     GROUP BY ALL
 ), statements AS (
-    SELECT *, start_time + to_milliseconds(total_elapsed_time) AS end_time FROM query_history WHERE total_elapsed_time > 0
+    SELECT *, start_time + to_milliseconds(total_elapsed_time) AS end_time
+    FROM query_history
+    WHERE total_elapsed_time > 0
 ), shares AS (
     SELECT m.*, role_name, query_id IS NULL AS is_idle,
            epoch_us(least(end_time, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(start_time, hour)) AS micros,

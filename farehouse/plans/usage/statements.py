@@ -1,9 +1,9 @@
-"""What the statement log tells: slow and repeated statements, waking hours, and misuse of warehouses."""
+"""What the statement log tells: slow and repeated statements, and misuse of warehouses."""
 
 from __future__ import annotations
 
 import operator
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import rounded_ratio
 from farehouse.functions.text import ascii_lower, blank_out_constants
 from farehouse.functions.times import MILLISECOND, interval
-from farehouse.operators.intervals import merge_into_periods
 from farehouse.operators.ranking import top_rows
 from farehouse.plans.usage import YEAR_END, started_within
 from farehouse.sources.inputs import read_input
@@ -22,6 +21,9 @@ COMPUTE_WAREHOUSES = ("LOAD_WH", "TRANSFORM_WH", "BI_WH")
 ADMINISTRATOR = "ACCOUNTADMIN"
 WAREHOUSE_GRANTS = {"DATA_ENGINEER": ("TRANSFORM_WH",), "ANALYST": ("BI_WH",)}
 
+# Accounts use the same names, so it takes both columns to tell a compute warehouse.
+WAREHOUSE_KEY = ("account_id", "warehouse_name")
+
 SNIPPET_LENGTH = 60
 
 
@@ -65,13 +67,6 @@ def repeated_query_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_busy_periods(spark: SparkSession, data_dir: str, *, suspend_after_seconds: int = 60) -> DataFrame:
-    """Merge statements into the periods in which a warehouse was never idle long enough to suspend."""
-    statements = statement_spans(read_input(spark, data_dir, "query_history"))
-    sums = {"statements": F.lit(1), "elapsed_ms": F.col("elapsed_ms")}
-    return merge_into_periods(statements, ["account_id", "warehouse_name"], timedelta(seconds=suspend_after_seconds), sums)
-
-
 def warehouse_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the statements that ran on a warehouse that their role was not granted."""
     role, warehouse = F.col("role_name"), F.col("warehouse_name")

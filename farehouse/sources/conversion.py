@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,15 +52,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(columns)
 
 
-def conform_tolerantly(df: DataFrame, schema: StructType, keep: Mapping[str, Column] | None = None) -> DataFrame:
+def conform_tolerantly(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`conform`, but a misfit becomes null and its column is named in ``bad_columns``.
 
-    ``bad_columns`` is sorted and joined by commas, and is empty for a good row. ``keep`` gives
+    ``bad_columns`` is sorted and joined by commas, and is empty for a good row. ``keep`` names
     further columns to carry along.
     """
-    matched, keep = _match(df, schema), keep or {}
+    matched = _match(df, schema)
     converted = df.select(
-        *[column.alias(name) for name, column in keep.items()],
+        *keep,
         *[column.alias(name) for name, (_, column) in matched.items()],
         *[column.isNotNull().alias(f"_has_{name}") for name, (column, _) in matched.items()],
     )

@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(str(path), wholetext=True)
     lines = F.split(F.regexp_replace("value", r"\A\uFEFF|\r?\n\z", ""), r"\r?\n")
     numbered = files.select(F.col("_metadata.file_name"), F.posexplode(lines))
-    return numbered.select("file_name", (F.col("pos") + 1).cast(BIGINT).alias("line_no"), F.col("col").alias("line_text"))
+    return numbered.selectExpr("file_name", "pos + 1L AS line_no", "col AS line_text")
 
 
 def split_fields(line: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farehouse.sources.schemas import INPUTS, STAGED_TRIP
+from farehouse.sources.schemas import INPUTS, STAGED_TRIP_COLUMNS, schema_of
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -22,13 +22,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType = STAGED_TRIP) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, column_types: str | None = None) -> DataFrame:
     """A folder of delivered Parquet files in the shape of ``staged_trips``.
 
-    Name and arrival time are the files' own, so a filter on either leaves the other files unopened.
+    Columns match by name in any case. ``column_types`` declares those that the files store in another
+    type, as in ``"passenger_count bigint, ratecodeid bigint"``. Name and arrival time are the files'
+    own, so a filter on either leaves the other files unopened.
     """
+    others = StructType.fromDDL(column_types) if column_types else []
+    types = STAGED_TRIP_COLUMNS | {column.name.lower(): column.dataType for column in others}
     return (
-        spark.read.schema(schema)
+        spark.read.schema(schema_of(**types))
         .parquet(str(folder))
         .selectExpr("_metadata.file_name", "CAST(_metadata.file_modification_time AS timestamp_ntz) AS staged_at", "*")
     )

@@ -17,6 +17,7 @@ def top_level_fields(payload: ColumnOrName) -> Column:
     # from_json ignores whatever follows the first value, but not inside a list that has to go on.
     wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
     items = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
+    # As the argument of a lambda, the list is parsed once although it is used twice.
     return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0])), 0)
 
 
@@ -26,18 +27,29 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     ``reason`` is null for a record that can be loaded, else ``not_an_object`` or ``bad_value``;
     for the latter, ``bad_columns`` names the columns at fault.
     """
-    # Behind a generator the payload is parsed once; later filters cannot copy the parse into themselves.
-    parsed = records.select("*", F.explode(F.array(top_level_fields("payload"))).alias("_fields"))
-    split = parsed.withColumns(
-        {"_names": F.transform(F.map_keys("_fields"), lambda name: F.lower(name)), "_values": F.map_values("_fields")}
-    )
-    texts = split.selectExpr(
+    parsed = records.withColumn("_fields", _computed_once(top_level_fields("payload")))
+    # The names in one text stand in for a map by lower-case name, which would refuse a field that comes twice.
+    names = F.transform(F.map_keys("_fields"), lambda name: F.replace(name, F.lit(","), F.lit(";")))
+    split = parsed.select(
         *records.columns,
-        "_fields IS NOT NULL AS _is_object",
-        *[f"get(_values, int(array_position(_names, '{name.lower()}')) - 1) AS `{name}`" for name in schema.names],
+        F.col("_fields").isNotNull().alias("_is_object"),
+        F.lower(F.array_join(names, ",")).alias("_names"),
+        F.map_values("_fields").alias("_values"),
     )
-    typed = conform_tolerantly(texts, schema, {name: F.col(name) for name in [*records.columns, "_is_object"]})
-    bad_columns = F.nullif("bad_columns", F.lit(""))
+    texts = [f"get(_values, find_in_set('{name.lower()}', _names) - 1) AS `{name}`" for name in schema.names]
+    carried = [*records.columns, "_is_object"]
+    typed = conform_tolerantly(split.selectExpr(*carried, *texts), schema, keep=carried)
+
+    bad_columns = F.nullif("_bad_columns", F.lit(""))
     reason = F.when(~F.col("_is_object"), "not_an_object").when(bad_columns.isNotNull(), "bad_value")
-    row = F.struct(*schema.names, reason.alias("reason"), bad_columns.alias("bad_columns"))
-    return typed.select(*records.columns, F.inline(F.array(row)))
+    checked = typed.withColumn("_bad_columns", _computed_once(F.col("bad_columns")))
+    return checked.select(*records.columns, *schema.names, reason.alias("reason"), bad_columns.alias("bad_columns"))
+
+
+def _computed_once(value: Column) -> Column:
+    """The value behind a generator, so that a later filter on it cannot compute it all over again.
+
+    The lambda ends Spark's generated method here. Otherwise it grows past the 8,000 bytes that the
+    JVM compiles to machine code, and the load takes twice as long.
+    """
+    return F.explode(F.transform(F.array(value), lambda same: same))

@@ -55,7 +55,6 @@ STAGED_TRIP_COLUMNS = TRIP_COLUMNS | {
     "passenger_count": DOUBLE,
     "ratecodeid": DOUBLE,
 }
-STAGED_TRIP = schema_of(**STAGED_TRIP_COLUMNS)
 
 # The raw table that all loaders write: the trip, and as much as the loader knows of where it came from.
 RAW_TRIP = schema_of(file_name=STRING, record_no=BIGINT, staged_at=TIME, load_run=INT, **TRIP_COLUMNS)
@@ -86,12 +85,8 @@ INPUTS = {
         op=STRING,
         **LICENSED_TRIP_VALUES,
     ),
-    "warehouse_metering": schema_of(
-        account_id=BIGINT, warehouse_name=STRING, start_time=TIME, credits_used=DOUBLE
-    ),
-    "service_metering": schema_of(
-        account_id=BIGINT, service_type=STRING, start_time=TIME, credits_used=DOUBLE
-    ),
+    "warehouse_metering": schema_of(account_id=BIGINT, warehouse_name=STRING, start_time=TIME, credits_used=DOUBLE),
+    "service_metering": schema_of(account_id=BIGINT, service_type=STRING, start_time=TIME, credits_used=DOUBLE),
     "query_history": schema_of(
         query_id=BIGINT,
         account_id=BIGINT,

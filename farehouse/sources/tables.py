@@ -49,6 +49,11 @@ class Part:
     partition: str | None = None
     deleted: list[str] = field(default_factory=list)
 
+    @property
+    def kept_rows(self) -> str:
+        """The SQL condition of the rows that still count."""
+        return " AND ".join(f"({condition}) IS NOT TRUE" for condition in self.deleted) or "true"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -104,6 +109,17 @@ class Table:
             state = self.version(state.number - 1)
         return self.read(state.number)
 
+    def as_sql(self) -> str:
+        """A Spark SQL query for the latest rows. Any session can run it, with or without this library."""
+        state = self._existing()
+        schema = StructType.fromJson(state.schema)
+        columns = ", ".join(f"`{name}`" for name in schema.names)
+        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+        scans = [f"SELECT {nulls} WHERE false"]
+        for part in state.parts:
+            scans.append(f"SELECT {columns} FROM parquet.`{self._locate(part)}` WHERE {part.kept_rows}")
+        return " UNION ALL ".join(scans)
+
     def create(self, schema: StructType, files: str | None = None) -> None:
         """Declare the table, unless it exists: empty, or over Parquet ``files`` that stay where they are."""
         state = self.version()
@@ -177,11 +193,6 @@ class Table:
         self.read(state.number).where(condition)
         self._commit(replace(state, parts=parts), "delete")
 
-    def compact(self) -> None:
-        """Rewrite the rows into one set of files, without those that deletes have hidden."""
-        state = self._existing()
-        self._commit(replace(state, parts=self._write(self.read(state.number))), "compact")
-
     def clone(self, source: Table) -> None:
         """Start over with the rows of another table, by naming its folders."""
         origin = source._existing()
@@ -236,13 +247,8 @@ class Table:
     def _scan(self, schema: StructType, parts: Iterable[Part]) -> DataFrame:
         folders = defaultdict(list)
         for part in parts:
-            folders[tuple(part.deleted)].append(self._locate(part))
-        scans = []
-        for deleted, paths in folders.items():
-            rows = self.spark.read.schema(schema).parquet(*paths)
-            for condition in deleted:
-                rows = rows.where(~F.expr(condition).eqNullSafe(True))
-            scans.append(rows)
+            folders[part.kept_rows].append(self._locate(part))
+        scans = [self.spark.read.schema(schema).parquet(*paths).where(kept) for kept, paths in folders.items()]
         return reduce(DataFrame.unionByName, scans) if scans else constant_rows(self.spark, schema)
 
     def _commit(

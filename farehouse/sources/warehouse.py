@@ -16,7 +16,7 @@ LAYERS = ("raw", "staging", "marts", "audit")
 
 
 class Warehouse:
-    """Tables and views named ``<layer>.<name>``.
+    """Tables named ``<layer>.<name>``.
 
     Without a root, the warehouse is a new folder under ``spark.checkpoint.dir``: good for a trial
     run, since it touches nothing that exists.
@@ -41,16 +41,22 @@ class Warehouse:
         names = [f"{layer}.{name}" for layer in LAYERS for name in folder.names(layer)]
         return [name for name in names if self.table(name).exists()]
 
-    def publish_view(self, name: str, df: DataFrame) -> DataFrame:
-        """Offer ``df`` to the SQL of this session as ``<layer>_<name>``, storing no rows."""
-        view = "_".join(_split(name))
-        df.createOrReplaceTempView(view)
-        return df.alias(view)
+    def register(self) -> None:
+        """Enter every table in Spark's catalog, so that SQL can name it as ``marts.fct_trips``.
 
-    def publish_tables(self) -> None:
-        """Offer every stored table, in its present version, to the SQL of this session."""
+        Each layer becomes a schema, and each table a view of its present version. Readers keep
+        seeing that version, whatever is written meanwhile, until this is called again.
+        """
         for name in self.table_names():
-            self.publish_view(name, self.table(name).read())
+            layer, _ = _split(name)
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.table(name).as_sql()}")
+
+
+def publish_view(name: str, df: DataFrame) -> DataFrame:
+    """Offer ``df`` as ``<layer>.<name>`` without storing rows. The session's SQL calls it ``<layer>_<name>``."""
+    df.createOrReplaceTempView("_".join(_split(name)))
+    return df
 
 
 def _split(name: str) -> tuple[str, str]:

@@ -32,4 +32,5 @@ def stream_credit_spend(
         .agg(or_zero(credit_sum()).cast("double").alias("credits"), F.max("start_time").alias("last_hour"))
         .withColumn("status", status)
     )
-    return store_updates(spend, Warehouse(spark, warehouse_dir).table("marts.live_credit_spend"), ["account_id", "month"])
+    table = Warehouse(spark, warehouse_dir).table("marts.live_credit_spend")
+    return store_updates(spend, table, ["account_id", "month"])

@@ -22,6 +22,7 @@ ZONES = [
     (132, "Corvenna", "Airfield", "Airfield"),
 ]
 ZONE_IDS = [1, 1, 1, 2, 3, 4, 5, 6, 132, 132, 999, None]
+ROLES = ["ANALYST", "analyst", "DESK", "DATA_ENGINEER", None]
 
 # The edges of the year, the hours that daylight saving time skips and repeats, and fractions of a second.
 PICKUPS = [
@@ -43,7 +44,8 @@ DELIVERIES += [("b/c d=%", "2025-01-09")]
 
 # Corrupted on purpose for these tests.
 BROKEN_PAYLOADS = [None, "", " ", "null", "7", '"text"', "[]", "[{}]", '{"extra": 1', "{} {}", "{},{}", "{'extra': 1}"]
-ODD_VALUES = ["", "two", "12,50", "NaN", "1d", True, [1], {"id": 1}, 2**63, -(2**63), 1e19, "1e2", "-2.5", 1.5, 0.49, None]
+NOT_NUMBERS = ["", "two", "12,50", "NaN", "1d", True, [1], {"id": 1}]
+ODD_VALUES = [*NOT_NUMBERS, 2**63, -(2**63), 1e19, "1e2", "-2.5", 1.5, 0.49, None]
 
 
 def write_awkward_inputs(folder, seed):
@@ -55,9 +57,7 @@ def write_awkward_inputs(folder, seed):
         staged_trips=[_staged(draw, row) for row in _trips(draw, 150)],
         staged_records=_records(draw),
         zone_lookup=ZONES,
-        role_borough_map=[
-            (draw.choice(["ANALYST", "analyst", "DESK", "DATA_ENGINEER", None]), draw.choice(ZONES)[1]) for _ in range(16)
-        ],
+        role_borough_map=[(draw.choice(ROLES), draw.choice(ZONES)[1]) for _ in range(16)],
         licensed_trips=[{"trip_id": key} | _licensed_values(draw) for key in [*range(-3, 40), 37083436, 2**40]],
         trip_changes=_changes(draw),
         warehouse_metering=_metering(draw, ["BI_WH", "bi_wh", "LOAD_WH", None]),
@@ -90,7 +90,8 @@ def _trips(draw, count):
             staged_at=at(staged_at),
         )
         rows.append(row)
-    resent = [row | {"source_file": "again", "staged_at": at("2025-02-01")} for row in draw.choices(rows, k=count // 10)]
+    again = {"source_file": "again", "staged_at": at("2025-02-01")}
+    resent = [row | again for row in draw.choices(rows, k=count // 10)]
     refunds = [row | {"total_amount": -row["total_amount"]} for row in rows[:: count // 30] if row["total_amount"]]
     return rows + resent + refunds + [trip()] * (count // 2)
 
@@ -127,6 +128,10 @@ def _licensed_values(draw):
     return dict(zip(LICENSED_TRIP_VALUES, draw.choice(rows + rows[-1:]), strict=True))
 
 
+def _commit_time(draw):
+    return at("2024-07-01") + timedelta(minutes=draw.choice([7, 60, 90_000]) * draw.randrange(-12, 12))
+
+
 def _changes(draw):
     changes = []
     for change_id in draw.sample(range(10_000), 600):
@@ -134,7 +139,7 @@ def _changes(draw):
         change = {
             "change_id": change_id,
             "trip_id": draw.choice([7, draw.randrange(10), draw.randrange(120)]),
-            "committed_at": at("2024-07-01") + timedelta(minutes=draw.choice([7, 60, 90_000]) * draw.randrange(-12, 12)),
+            "committed_at": _commit_time(draw),
             "branch_name": draw.choice(["main", "main", "main", "sandbox", "Main"]),
             "op": op,
         }
@@ -146,12 +151,13 @@ def _usage_time(draw):
     return at(draw.choice(["2024-11-03 02:00", "2024-12-01", "2024-12-18", "2024-12-25", "2025-01-01"]))
 
 
+def _metered_hour(draw):
+    return _usage_time(draw) + timedelta(hours=draw.randrange(-3, 3))
+
+
 def _metering(draw, names):
     credits = [None, 0.0, -20.0, 0.1, 0.2, 0.0005, 0.000000001, 9.7, 10.0, 25.0, 25.0]
-    return [
-        (draw.randrange(3), draw.choice(names), _usage_time(draw) + timedelta(hours=draw.randrange(-3, 3)), draw.choice(credits))
-        for _ in range(300)
-    ]
+    return [(draw.randrange(3), draw.choice(names), _metered_hour(draw), draw.choice(credits)) for _ in range(300)]
 
 
 def _statement(draw, number):

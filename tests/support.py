@@ -83,7 +83,7 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, job, data_dir):
     """A result has the columns, types and rows that the job's SQL gives on the same input."""
     actual, expected = result.toArrow(), pa.table(connect(data_dir).sql(sql_definition(job)))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
