@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,23 +28,32 @@ def score_anomalies(df: DataFrame, features: Mapping[str, Column], threshold: fl
 
 
 def _score(rows: DataFrame, names: Sequence[str], ordinary: DataFrame) -> DataFrame:
-    means, precision = _fit(ordinary, [f"_value_{name}" for name in names])
-    offsets = [f"(_value_{name} - {mean!r}D)" for name, mean in zip(names, means, strict=True)]
-    # A feature's pull is proportional to how far it lies from the value that the others suggest.
-    pulls = [" + ".join(map("{!r}D * {}".format, factors, offsets)) for factors in precision]
-    pulled = rows.selectExpr("*", *map("{} AS _pull_{}".format, pulls, names))
-    squared = " + ".join(map("_pull_{} * {}".format, names, offsets))
-    misfits = [f"abs(_pull_{name}) / sqrt({precision[axis][axis]!r}D)" for axis, name in enumerate(names)]
-    causes = " ".join(map("WHEN {} THEN '{}'".format, misfits, names))
-    cause = f"CASE greatest(0D, {', '.join(misfits)}) {causes} END"
-    return pulled.selectExpr("*", f"sqrt(greatest({squared}, 0D)) AS score", f"{cause} AS main_cause")
-
-
-def _fit(rows: DataFrame, columns: Sequence[str]) -> tuple[list[float], list[list[float]]]:
+    columns = [f"_value_{name}" for name in names]
+    means, precision = _fit(ordinary, columns)
+    offsets = [F.col(column) - mean for column, mean in zip(columns, means.tolist(), strict=True)]
+
+    # A feature's misfit is how many standard deviations it lies from the value that the others suggest.
+    scales = np.sqrt(precision.diagonal())
+    weights = (precision / scales[:, None]).tolist()
+    misfits = {f"_misfit_{name}": _dot(offsets, factors) for name, factors in zip(names, weights, strict=True)}
+    scaled_offsets = [offset * scale for offset, scale in zip(offsets, scales.tolist(), strict=True)]
+    squared_distance = F.greatest(_dot(scaled_offsets, map(F.col, misfits)), F.lit(0.0))
+
+    sizes = [F.abs(misfit) for misfit in misfits]
+    largest = F.greatest(F.lit(0.0), *sizes)
+    cause = F.coalesce(*[F.when(size == largest, name) for name, size in zip(names, sizes, strict=True)])
+    return rows.withColumns(misfits).withColumns({"score": F.sqrt(squared_distance), "main_cause": cause})
+
+
+def _fit(rows: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The means of the columns, and the inverse of their covariance matrix."""
     products = [f"{min(first, second)} * {max(first, second)}" for first in columns for second in columns]
     moments = np.array(rows.selectExpr([f"zeroifnull(avg({term}))" for term in [*columns, *products]]).first())
     size = len(columns)
     means = moments[:size]
     covariances = moments[size:].reshape(size, size) - np.outer(means, means)
-    return means.tolist(), np.linalg.inv(covariances + VARIANCE_FLOOR * np.eye(size)).tolist()
+    return means, np.linalg.inv(covariances + VARIANCE_FLOOR * np.eye(size))
+
+
+def _dot(values: Iterable[Column], factors: Iterable[Column | float]) -> Column:
+    return sum(value * factor for value, factor in zip(values, factors, strict=True))

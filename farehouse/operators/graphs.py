@@ -1,11 +1,13 @@
 """Iterative jobs on a directed graph, given as rows of ``source``, ``target`` and ``weight``.
 
 Both expect one row per pair of nodes, so their cost follows the graph and not the events behind it.
-Every few steps are cut off by a checkpoint, so losing an executor costs only those.
+Every few steps are stored in the shared folder, so losing an executor costs only those.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,32 +15,20 @@ from farehouse.session import cut_lineage, materialize
 
 STEPS_PER_CHECKPOINT = 10
 
+# The same weights added in another order differ in their last bits. That makes no shorter path.
+SMALLEST_GAIN = 1e-13
+
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """The least total ``weight`` from every node to every other that it can reach.
 
-    Weights must not be negative. Each pass joins the paths found so far to one another, which
-    doubles the number of links covered: a chain of n links needs about log2(n) passes.
+    Weights must not be negative. Each pass joins the paths found so far end to start, which doubles
+    the number of links covered: a chain of n links needs about log2(n) passes.
     """
-    paths = materialize(links.where(F.col("source") != F.col("target")).withColumn("_new", F.lit(True)), "paths")
-    tasks = links.sparkSession.sparkContext.defaultParallelism
-    while not paths.where("_new").isEmpty():
-        first = paths.toDF("source", "_via", "_first", "_first_new").repartition(tasks, "source")
-        second = paths.toDF("_via", "target", "_second", "_second_new")
-        chained = (
-            first.join(second, "_via")
-            .where((F.col("_first_new") | F.col("_second_new")) & (F.col("source") != F.col("target")))
-            .select("source", "target", (F.col("_first") + F.col("_second")).alias("_chained"))
-        )
-        best = (
-            paths.unionByName(chained, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(F.min("weight").alias("_known"), F.min("_chained").alias("_chained"))
-        )
-        weight = F.least("_known", "_chained")
-        improved = ~weight.eqNullSafe(F.col("_known"))
-        paths = materialize(best.select("source", "target", weight.alias("weight"), improved.alias("_new")), "paths")
-    return paths.drop("_new")
+    paths = materialize(links.where("source <> target").withColumn("is_new", F.lit(True)), "paths")
+    while not paths.where("is_new").isEmpty():
+        paths = materialize(_extend(paths), "paths")
+    return paths.drop("is_new")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -46,30 +36,60 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
     With probability ``1 - damping``, and always from a node without links, the walker jumps to any
     node. The scores add up to 1, and their errors to at most ``tolerance``.
+
+    Handing out the jumps would take a sum over all nodes in every step. Instead, walkers that jump
+    are let go, and every step puts one new walker on each node. The number of walkers that a node
+    holds in the end is proportional to its score.
     """
-    source, weight = F.col("source"), F.col("weight")
-    followed = links.withColumn("weight", damping * weight / F.sum(weight).over(Window.partitionBy(source)))
-    # A link of no weight from every node to itself keeps the nodes that nothing leads to.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight"))
-    moves = materialize(followed.unionByName(loops), "moves")
-
-    # Every step puts one new walker on each node, and ``jump`` is the share that a node lets go.
-    # The steady number of walkers on a node is then proportional to its score.
-    jump, walkers = F.col("jump"), F.col("walkers")
-    state = moves.groupBy(source.alias("node")).agg((1 - F.sum(weight)).alias("jump"), F.lit(1.0).alias("walkers"))
-    state = cut_lineage(state.withColumn("change", F.lit(float("inf"))))
-    shrink = damping**STEPS_PER_CHECKPOINT
+    if not 0 <= damping < 1:
+        raise ValueError(f"The damping must be at least 0 and below 1, got {damping}")
+    moves = materialize(_moves(nodes, links, damping), "moves")
+    jumps = moves.groupBy(F.col("source").alias("node")).agg((1 - F.sum("weight")).alias("jump_share"))
+    state = cut_lineage(jumps.withColumns({"walkers": F.lit(1.0), "change": F.lit(math.inf)}))
+
+    walkers, shrink = F.col("walkers"), damping**STEPS_PER_CHECKPOINT
+    progress = F.sum(walkers), F.sum("change"), F.avg(walkers * F.col("jump_share"))
     while True:
-        total, change, jumping = state.agg(F.sum(walkers), F.sum("change"), F.avg(walkers * jump)).first()
+        total, change, jumps_per_node = state.agg(*progress).first()
+        # Each walk shrinks the change by at least ``shrink``, which bounds the sum of all changes to come.
         if total is None or 2 * change * shrink / (1 - shrink) <= tolerance * total:
             return state.select("node", (walkers / total).alias("score"))
-        # Starting from as many jumps as new walkers spares the steps that would only fill the graph.
-        start = state.withColumn("walkers", walkers / jumping)
-        spread = start.select(F.col("node").alias("source"), walkers)
-        for _ in range(STEPS_PER_CHECKPOINT):
-            arrivals = moves.join(spread, "source").groupBy("target").agg(F.sum(weight * walkers) + 1)
-            spread = arrivals.toDF("source", "walkers")
-        moved = start.join(spread.toDF("node", "after"), "node")
-        state = cut_lineage(
-            moved.select("node", jump, F.col("after").alias("walkers"), F.abs(F.col("after") - walkers).alias("change"))
-        )
+        # With as many walkers jumping as are put in, no steps are spent on merely filling the graph.
+        state = cut_lineage(_walk(state.withColumn("walkers", walkers / jumps_per_node), moves))
+
+
+def _extend(paths: DataFrame) -> DataFrame:
+    """The best paths once each may be followed by another. Two old ones have been tried before."""
+    tasks = paths.sparkSession.sparkContext.defaultParallelism
+    first = paths.toDF("source", "via", "first", "first_is_new").repartition(tasks, "source")
+    second = paths.toDF("via", "target", "second", "second_is_new")
+    chained = (
+        first.join(second, "via")
+        .where("(first_is_new OR second_is_new) AND source <> target")
+        .selectExpr("source", "target", "first + second AS chained")
+    )
+    known, found = F.min("weight"), F.min("chained")
+    is_new = known.isNull() | (found < known * (1 - SMALLEST_GAIN)).eqNullSafe(True)
+    return (
+        paths.unionByName(chained, allowMissingColumns=True)
+        .groupBy("source", "target")
+        .agg(F.least(known, found).alias("weight"), is_new.alias("is_new"))
+    )
+
+
+def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The links with the chance that a walker on their source takes them as their ``weight``."""
+    weight = F.col("weight")
+    followed = links.withColumn("weight", damping * weight / F.sum(weight).over(Window.partitionBy("source")))
+    # A link of no weight from every node to itself keeps the nodes that nothing leads to.
+    return followed.unionByName(nodes.selectExpr("node AS source", "node AS target", "0D AS weight"))
+
+
+def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
+    """The state some steps later, with the ``change`` in the walkers of each node."""
+    spread = state.selectExpr("node AS source", "walkers")
+    for _ in range(STEPS_PER_CHECKPOINT):
+        arrivals = moves.join(spread, "source").groupBy("target").agg(F.expr("sum(weight * walkers) + 1"))
+        spread = arrivals.toDF("source", "walkers")
+    both = state.join(spread.toDF("node", "after"), "node")
+    return both.selectExpr("node", "jump_share", "after AS walkers", "abs(after - walkers) AS change")

@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame
 from farehouse.session import estimated_bytes
 
 FILE_BYTES = 128 * 1024 * 1024
-BLOOM_FILTER_MAX_BYTES = 16 * 1024 * 1024
+BLOOM_FILTER_MAX_BYTES = 4 * 1024 * 1024
+
+# Parquet write options for tables that are read selectively: a row group is read or skipped as a whole.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 
 def cluster_by(df: DataFrame, column: str, tie_break: str, files: int | None = None) -> DataFrame:

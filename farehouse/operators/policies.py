@@ -49,15 +49,22 @@ class Policies:
 
         By default these are the privileged roles and every role that holds a grant.
         """
-        named = self.privileged if roles is None else roles
-        unfiltered = [role for role in named if role in self.privileged or not self.row_access]
-        views = [df.withColumn(ROLE, F.explode(F.lit(unfiltered)))] if unfiltered else []
-        if self.row_access and (roles is None or len(unfiltered) < len(roles)):
-            column = self.row_access.column
-            grants = self.row_access.grants().where(~F.col(ROLE).isin(*self.privileged))
-            if roles is not None:
-                grants = grants.where(F.col(ROLE).isin(*roles))
-            views.append(lookup_join(df, grants.select(ROLE, column).distinct(), [column]))
-        readable = F.col(ROLE).isin(*self.privileged)
-        shown = {name: F.when(readable, F.col(name).cast("string")).otherwise(MASK) for name in self.masked}
-        return union_all(views).withColumns(shown).select(ROLE, *df.columns)
+        privileged = [role for role in roles or self.privileged if role in self.privileged]
+        restricted = roles and [role for role in roles if role not in self.privileged]
+        views = [_for_each(df, privileged)] if privileged else []
+        if restricted or (roles is None and self.row_access):
+            views.append(self._permitted_rows(df, restricted).withColumns(dict.fromkeys(self.masked, F.lit(MASK))))
+        as_text = {name: F.col(name).cast("string") for name in self.masked}
+        return union_all(view.withColumns(as_text) for view in views).select(ROLE, *df.columns)
+
+    def _permitted_rows(self, df: DataFrame, roles: Sequence[str] | None) -> DataFrame:
+        """The rows of each of the restricted roles, by default of all that hold a grant."""
+        if not self.row_access:
+            return _for_each(df, roles)
+        role, column = F.col(ROLE), self.row_access.column
+        grants = self.row_access.grants().where(role.isin(*roles) if roles else ~role.isin(*self.privileged))
+        return lookup_join(df, grants.select(ROLE, column).distinct(), [column])
+
+
+def _for_each(df: DataFrame, roles: Sequence[str]) -> DataFrame:
+    return df.withColumn(ROLE, F.explode(F.lit(list(roles))))

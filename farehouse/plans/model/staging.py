@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions import ColumnOrName
 from farehouse.functions.numbers import hundredths, percentage
 from farehouse.functions.text import names_where
 from farehouse.functions.times import in_year, seconds_between
@@ -30,6 +31,7 @@ def validity_rules(year: int) -> dict[str, Column]:
     }
 
 
+@cache
 def is_valid(year: int) -> Column:
     """Whether a raw trip meets all rules."""
     return reduce(operator.and_, validity_rules(year).values())
@@ -37,27 +39,7 @@ def is_valid(year: int) -> Column:
 
 def stage_trips(raw: DataFrame, year: int = YEAR) -> DataFrame:
     """The clean trips, with date parts, duration and tip percentage. Zero passengers means unknown."""
-    return raw.where(is_valid(year)).select(
-        "vendorid",
-        "ratecodeid",
-        "payment_type",
-        "pulocationid",
-        "dolocationid",
-        "store_and_fwd_flag",
-        F.col(PICKUP).alias("pickup_at"),
-        F.col(DROPOFF).alias("dropoff_at"),
-        F.col(PICKUP).cast("date").alias("pickup_date"),
-        F.hour(PICKUP).alias("pickup_hour"),
-        F.dayname(PICKUP).alias("pickup_dow"),
-        F.nullifzero("passenger_count").alias("passenger_count"),
-        "trip_distance",
-        (seconds_between(PICKUP, DROPOFF) / 60).alias("trip_duration_min"),
-        "fare_amount",
-        "tip_amount",
-        "tolls_amount",
-        "total_amount",
-        percentage(hundredths("tip_amount"), hundredths("fare_amount")).alias("tip_pct"),
-    )
+    return raw.where(is_valid(year)).select(*_staging_columns())
 
 
 def read_clean(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -78,3 +60,29 @@ def quarantine_dropped_trips(
     dropped = read_input(spark, data_dir, "raw_trips").where(~is_valid(year).eqNullSafe(True))
     explained = dropped.select(broken.alias("broken_rules"), "source_file", *TRIP.names)
     return Warehouse(spark, warehouse_dir).table("audit.dropped_trips").replace(explained)
+
+
+@cache
+def _staging_columns() -> tuple[ColumnOrName, ...]:
+    """Built once, since nearly every job starts here and each part of an expression is a call into the JVM."""
+    return (
+        "vendorid",
+        "ratecodeid",
+        "payment_type",
+        "pulocationid",
+        "dolocationid",
+        "store_and_fwd_flag",
+        F.col(PICKUP).alias("pickup_at"),
+        F.col(DROPOFF).alias("dropoff_at"),
+        F.col(PICKUP).cast("date").alias("pickup_date"),
+        F.hour(PICKUP).alias("pickup_hour"),
+        F.dayname(PICKUP).alias("pickup_dow"),
+        F.nullifzero("passenger_count").alias("passenger_count"),
+        "trip_distance",
+        (seconds_between(PICKUP, DROPOFF) / 60).alias("trip_duration_min"),
+        "fare_amount",
+        "tip_amount",
+        "tolls_amount",
+        "total_amount",
+        percentage(hundredths("tip_amount"), hundredths("fare_amount")).alias("tip_pct"),
+    )

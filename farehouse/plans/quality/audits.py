@@ -13,6 +13,7 @@ from farehouse.plans.model.dimensions import CODE_LISTS, PAYMENT_TYPES, all_dime
 from farehouse.plans.model.fact import read_facts
 from farehouse.plans.model.staging import is_valid
 from farehouse.plans.reporting.tables import publish_reports
+from farehouse.session import cut_lineage
 from farehouse.sources.inputs import read_input
 from farehouse.sources.schemas import BIGINT, DROPOFF, PICKUP
 from farehouse.sources.warehouse import Warehouse
@@ -45,9 +46,10 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str, *, year: int = YEAR) ->
     keys = [*ZONE_KEYS, *[codes.key for codes in CODE_LISTS]]
     used = (
         read_facts(spark, data_dir, year)
-        .unpivot("total_amount", keys, "foreign_key", "key_value")
-        .groupBy("foreign_key", "key_value")
+        .select("total_amount", F.posexplode(F.array(keys)).alias("position", "key_value"))
+        .groupBy("position", "key_value")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+        .select(F.get(F.lit(keys), "position").alias("foreign_key"), "key_value", "trips", "revenue")
     )
     zones = read_input(spark, data_dir, "zone_lookup").select(F.explode(F.lit(ZONE_KEYS)), "zone_id")
     dimensions = [zones, *[codes.rows(spark).select(F.lit(codes.key), codes.key) for codes in CODE_LISTS]]
@@ -62,24 +64,27 @@ def report_totals_check(
     facts, zones = read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup")
     star = {"fct_trips": facts, **all_dimensions(zones, year)}
     reports = publish_reports(star, Warehouse(spark, warehouse_dir), year)
-    tables = {"fct_trips": facts.selectExpr("1L AS trips", "total_amount AS revenue"), **reports}
-    totals = [or_zero(F.sum(total)).alias(total) for total in ("trips", "revenue")]
-    covered = union_all(rows.agg(F.lit(name).alias("table_name"), *totals) for name, rows in tables.items())
 
     has_zone = F.col("zone_id").isNotNull()
     has_payment = F.col(PAYMENT_TYPES.key).isin(*PAYMENT_TYPES.codes).eqNullSafe(True)
-    losses = {"lost_to_zone": F.count_if(~has_zone), "lost_to_payment": F.count_if(has_zone & ~has_payment)}
-    per_table = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            *[(lost if reason in reasons else F.lit(0).cast(BIGINT)).alias(reason) for reason, lost in losses.items()],
-            F.count("*").alias("clean_trips"),
-        )
-        for name, reasons in LOSSES.items()
-    ]
-    expected = join_zones(facts, zones, "pickup_zone_id", "left", zone_id="zone_id").agg(F.inline(F.array(per_table)))
+    fact_totals = join_zones(facts, zones, "pickup_zone_id", "left", zone_id="zone_id").agg(
+        F.count("*").alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.count_if(~has_zone).alias("lost_to_zone"),
+        F.count_if(has_zone & ~has_payment).alias("lost_to_payment"),
+    )
+    tables = {"fct_trips": cut_lineage(fact_totals), **reports}
+
+    # A table's account has its own rows on one side, and the clean trips and its losses on the other.
+    entries = []
+    for name, losses in LOSSES.items():
+        table_name = F.lit(name).alias("table_name")
+        entries.append(tables[name].select(table_name, "trips", "revenue"))
+        entries.append(tables["fct_trips"].select(table_name, F.col("trips").alias("clean_trips"), *losses))
+    figures = "trips", "revenue", "lost_to_zone", "lost_to_payment", "clean_trips"
+    accounts = union_all(entries).groupBy("table_name").agg(*[or_zero(F.sum(name)).alias(name) for name in figures])
     balanced = F.expr("trips + lost_to_zone + lost_to_payment = clean_trips")
-    return covered.join(expected, "table_name").withColumn("balanced", balanced).drop("clean_trips")
+    return accounts.withColumn("balanced", balanced).drop("clean_trips")
 
 
 def fare_component_audit(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import percentage, rounded_mean
 from farehouse.functions.times import month_start
 from farehouse.operators.joins import union_all
-from farehouse.operators.layout import ScanCost, cluster_by, equality_index, measure_scan
+from farehouse.operators.layout import SMALL_ROW_GROUPS, ScanCost, cluster_by, equality_index, measure_scan
 from farehouse.plans import AIRFIELD_ZONE, YEAR
 from farehouse.plans.model.fact import FACT_TABLE, publish_fact
 from farehouse.plans.model.staging import read_clean
@@ -28,7 +28,7 @@ INDEXED_TRIPS = "marts.licensed_trips_indexed"
 
 def publish_clustered(trips: DataFrame, table: Table, indexed: bool = False) -> DataFrame:
     """Replace a table by the trips in order of pickup zone, with or without an index on ``trip_id``."""
-    options = equality_index("trip_id") if indexed else None
+    options = SMALL_ROW_GROUPS | (equality_index("trip_id") if indexed else {})
     return table.replace(cluster_by(trips, "pickup_zone_id", "trip_id"), options=options)
 
 

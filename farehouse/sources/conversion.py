@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, NumericType, StructType
 
+from farehouse.functions import computed_once
 from farehouse.functions.numbers import round_half_away
 from farehouse.functions.text import names_where
 from farehouse.functions.times import from_epoch
@@ -59,13 +60,10 @@ def conform_tolerantly(df: DataFrame, schema: StructType, keep: Sequence[str] =
     further columns to carry along.
     """
     matched = _match(df, schema)
-    converted = df.select(
-        *keep,
-        *[column.alias(name) for name, (_, column) in matched.items()],
-        *[column.isNotNull().alias(f"_has_{name}") for name, (column, _) in matched.items()],
-    )
-    misfits = {name: F.expr(f"`_has_{name}` AND `{name}` IS NULL") for name in sorted(matched)}
-    return converted.select(*keep, *matched, names_where(misfits).alias("bad_columns"))
+    typed = F.struct(*[converted.alias(name) for name, (_, converted) in matched.items()])
+    misfits = {name: matched[name][0].isNotNull() & F.col(f"_typed.{name}").isNull() for name in sorted(matched)}
+    bad_columns = names_where(misfits).alias("bad_columns")
+    return df.withColumn("_typed", computed_once(typed)).select(*keep, "_typed.*", bad_columns)
 
 
 def _match(df: DataFrame, schema: StructType) -> dict[str, tuple[Column, Column]]:

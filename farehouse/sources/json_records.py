@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.functions import ColumnOrName
+from farehouse.functions import ColumnOrName, computed_once
 from farehouse.sources.conversion import conform_tolerantly
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -27,7 +27,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     ``reason`` is null for a record that can be loaded, else ``not_an_object`` or ``bad_value``;
     for the latter, ``bad_columns`` names the columns at fault.
     """
-    parsed = records.withColumn("_fields", _computed_once(top_level_fields("payload")))
+    parsed = records.withColumn("_fields", computed_once(top_level_fields("payload")))
     # The names in one text stand in for a map by lower-case name, which would refuse a field that comes twice.
     names = F.transform(F.map_keys("_fields"), lambda name: F.replace(name, F.lit(","), F.lit(";")))
     split = parsed.select(
@@ -40,16 +40,6 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     carried = [*records.columns, "_is_object"]
     typed = conform_tolerantly(split.selectExpr(*carried, *texts), schema, keep=carried)
 
-    bad_columns = F.nullif("_bad_columns", F.lit(""))
+    bad_columns = F.nullif("bad_columns", F.lit(""))
     reason = F.when(~F.col("_is_object"), "not_an_object").when(bad_columns.isNotNull(), "bad_value")
-    checked = typed.withColumn("_bad_columns", _computed_once(F.col("bad_columns")))
-    return checked.select(*records.columns, *schema.names, reason.alias("reason"), bad_columns.alias("bad_columns"))
-
-
-def _computed_once(value: Column) -> Column:
-    """The value behind a generator, so that a later filter on it cannot compute it all over again.
-
-    The lambda ends Spark's generated method here. Otherwise it grows past the 8,000 bytes that the
-    JVM compiles to machine code, and the load takes twice as long.
-    """
-    return F.explode(F.transform(F.array(value), lambda same: same))
+    return typed.select(*records.columns, *schema.names, reason.alias("reason"), bad_columns.alias("bad_columns"))

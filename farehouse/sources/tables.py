@@ -22,7 +22,6 @@ from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.sources.folders import Folder

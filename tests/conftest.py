@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from farehouse.session import build_session
+from farehouse.sources.folders import Folder
 from farehouse.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
-from tests.support import write_inputs
+from tests.support import Stopped, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -16,12 +17,16 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The inputs are too small for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time shows up any step that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session("farehouse-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # Eight threads, and two attempts for every task.
+    session = build_session("farehouse-tests", "local[8,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -51,6 +56,31 @@ def empty(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["medium", "awkward", "empty"])
+def data_dir(request):
+    """Ordinary inputs, inputs made of edge cases, and inputs without a row, one after the other."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Arrange that a job stops once, just before or just after it commits a version of a table."""
+    publish = Folder.publish_text
+
+    def arrange(table, version, when="before"):
+        def publish_or_stop(folder, name, text):
+            if not (folder.path.endswith(table.replace(".", "/")) and int(Path(name).stem) == version):
+                return publish(folder, name, text)
+            monkeypatch.setattr(Folder, "publish_text", publish)
+            if when == "after":
+                publish(folder, name, text)
+            raise Stopped
+
+        monkeypatch.setattr(Folder, "publish_text", publish_or_stop)
+
+    return arrange

@@ -1,6 +1,9 @@
 """Building small inputs, and comparing results whatever the order of their rows."""
 
+import contextlib
+import io
 import math
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,9 +13,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farehouse.jobs import sql_definition
+from farehouse.plans.model.staging import clean_trips
 from farehouse.sources.schemas import DROPOFF, INPUTS, PICKUP
 
 
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
 def at(text):
     """A time from its ISO form."""
     return datetime.fromisoformat(text)
@@ -63,6 +71,25 @@ def connect(data_dir):
     return database
 
 
+def ask(data_dir, statement):
+    """The rows of a DuckDB query over the input tables, in which ``clean`` names the clean trips."""
+    database = connect(data_dir)
+    database.execute(f"CREATE VIEW clean AS {sql_definition(clean_trips)}")
+    return database.sql(statement).fetchall()
+
+
+def plan_of(df, mode="formatted"):
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def parquet_files(folder):
+    """All Parquet files below a local folder."""
+    return set(Path(str(folder).removeprefix("file:")).rglob("part-*.parquet"))
+
+
 def rows_of(result):
     """The rows of a DataFrame, an Arrow table or a list, as tuples."""
     if hasattr(result, "toArrow"):
@@ -80,6 +107,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def assert_drawn_from(drawn, population):
+    """No row is drawn more often than the population holds it."""
+    assert not Counter(rows_of(drawn)) - Counter(rows_of(population))
+
+
 def assert_matches_sql(result, job, data_dir):
     """A result has the columns, types and rows that the job's SQL gives on the same input."""
     actual, expected = result.toArrow(), pa.table(connect(data_dir).sql(sql_definition(job)))

@@ -8,8 +8,7 @@ from tests.support import assert_matches_sql
 DEFINED = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
-@pytest.mark.parametrize("inputs", ["medium", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_sql(spark, request, name, inputs):
-    job, data_dir = DEFINED[name], request.getfixturevalue(inputs)
+def test_job_matches_its_sql(spark, name, data_dir):
+    job = DEFINED[name]
     assert_matches_sql(job(spark, data_dir), job, data_dir)
