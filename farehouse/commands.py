@@ -15,7 +15,8 @@ from farehouse.plans.ingest.zones import HEADER_NAMES, publish_zones
 from farehouse.plans.model.build import build_from_raw
 from farehouse.sources import event_logs
 from farehouse.sources.csv_lines import parse_by_header, read_lines
-from farehouse.sources.inputs import constant_rows, input_path, read_input, read_landing
+from farehouse.sources.inputs import input_path, read_input, read_landing
+from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import INT, STRING, ZONE, schema_of
 from farehouse.sources.warehouse import Warehouse
 
@@ -38,7 +39,8 @@ def refresh(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     load_new_files(read_landing(spark, landing_dir, column_types), warehouse)
-    zones = publish_zones(parse_by_header(read_lines(spark, zone_csv), ZONE, HEADER_NAMES), warehouse)
+    zone_lines = parse_by_header(read_lines(spark, zone_csv), ZONE, HEADER_NAMES)
+    zones = publish_zones(zone_lines, warehouse.table("raw.zones"))
     tables = build_from_raw(warehouse, zones.select(ZONE.names), year)
     warehouse.register()
     return tables

@@ -27,12 +27,14 @@ def sorted_list(values: ColumnOrName) -> Column:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and every other character as it was."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # ``lower`` is many times faster than ``translate``, and gives the same for a text of one-byte characters.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def blank_out_constants(statement: ColumnOrName) -> Column:
     """A SQL text with ``?`` for each string, number or list of them, and with single spaces."""
     marked = F.regexp_replace(statement, r"'[^']*'|[0-9]+", "?")
-    spaced = F.trim(F.regexp_replace(marked, r"[ \t\r\n]+", " "))
+    spaced = F.trim(F.regexp_replace(marked, r"[ \t\r\n]{2,}|[\t\r\n]", " "))
     # A character class, unlike a repeated group, does not overflow the stack on very long lists.
     return F.regexp_replace(spaced, r"\?[?,. ]*\?", "?")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from farehouse.session import estimated_bytes
+from farehouse.session import estimated_bytes, full_waves
 
 FILE_BYTES = 128 * 1024 * 1024
 BLOOM_FILTER_MAX_BYTES = 4 * 1024 * 1024
@@ -17,12 +16,12 @@ BLOOM_FILTER_MAX_BYTES = 4 * 1024 * 1024
 SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 
-def cluster_by(df: DataFrame, column: str, tie_break: str, files: int | None = None) -> DataFrame:
+def cluster_by(df: DataFrame, column: str, tie_break: str) -> DataFrame:
     """The rows in order of ``column``, so that each file and page covers a narrow range of it.
 
     ``tie_break`` should be unique: it lets the rows of one hot value spread over several files.
     """
-    files = files or max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(estimated_bytes(df) / FILE_BYTES))
+    files = full_waves(df.sparkSession, estimated_bytes(df) / FILE_BYTES)
     return df.repartitionByRange(files, column, tie_break).sortWithinPartitions(column, tie_break)
 
 

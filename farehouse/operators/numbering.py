@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.times import EPOCH, MICROSECOND, ticks
 from farehouse.operators.sampling import TICKET, sample_rows, with_tickets
-from farehouse.session import cut_lineage
+from farehouse.session import cut_lineage, full_waves
 
 ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 100_000
@@ -34,8 +34,7 @@ def number_by_time(df: DataFrame, time: str, name: str, first: int = 1, rows: in
     a pass by giving it; it only sets the size of the blocks.
     """
     rows = df.count() if rows is None else rows
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    blocks = min(max(tasks, math.ceil(rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
+    blocks = min(full_waves(df.sparkSession, rows / ROWS_PER_BLOCK), MAX_BLOCKS)
     boundaries = _block_boundaries(df, time, rows, blocks)
 
     # An instant that holds many rows is the boundary of several blocks. With the ticket as the fraction

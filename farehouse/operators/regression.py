@@ -16,6 +16,11 @@ from farehouse.session import cut_lineage
 # error that remains is far smaller.
 LAST_STEP = 0.01
 
+# A cell weighs at most so many rows plus this share of all rows. More rows tell little more about the
+# cell, and a flood of copies would otherwise bend every coefficient towards one of them.
+FULL_WEIGHT_ROWS = 10
+FULL_WEIGHT_SHARE = 0.001
+
 
 def fit_additive(
     cells: DataFrame, categories: Sequence[str], numbers: Sequence[Column], family: str, penalty: float
@@ -33,8 +38,10 @@ def fit_additive(
         return None
     levels = {name: seen for name, seen in zip(categories, values, strict=True) if seen}
     features = F.concat(F.array(*numbers), *[_one_hot(name, seen) for name, seen in levels.items()])
+    weight = F.least("weight", F.lit(FULL_WEIGHT_ROWS + FULL_WEIGHT_SHARE * rows))
+    examples = cells.select("label", weight.alias("weight"), array_to_vector(features).alias("features"))
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty / rows, tol=LAST_STEP)
-    model = regression.fit(cut_lineage(cells.select("label", "weight", array_to_vector(features).alias("features"))))
+    model = regression.fit(cut_lineage(examples))
 
     coefficients = iter(model.coefficients.toArray().tolist())
     terms = [number * next(coefficients) for number in numbers]

@@ -17,7 +17,8 @@ from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import join_zones
 from farehouse.plans.model.fact import read_facts
 from farehouse.session import cut_lineage
-from farehouse.sources.inputs import constant_rows, read_input
+from farehouse.sources.inputs import STORED_AS, has_input, read_input
+from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import INPUTS
 from farehouse.sources.warehouse import Warehouse, publish_view
 
@@ -25,6 +26,10 @@ from farehouse.sources.warehouse import Warehouse, publish_view
 PRIVILEGED_ROLES = ("ACCOUNTADMIN", "DATA_ENGINEER")
 LICENSE = "driver_license"
 
+SECURE_TABLE = STORED_AS["licensed_trips"]
+ENTITLEMENT_TABLE = STORED_AS["role_borough_map"]
+ENTITLEMENT = INPUTS["role_borough_map"]
+
 
 def trip_policies(entitlements: Callable[[], DataFrame], zones: DataFrame) -> Policies:
     """Both policies. ``entitlements`` reads the rows of ``role_name`` and ``borough`` that are in force."""
@@ -44,7 +49,7 @@ def build_secure_sample(
     drawn = numbered_sample(facts, "pickup_at", "trip_id", rows)
     seven_digits = F.pmod(F.xxhash64("trip_id"), 9_000_000) + 1_000_000
     licensed = drawn.select("trip_id", *columns, F.format_string("DL-%d", seven_digits).alias(LICENSE))
-    return Warehouse(spark, warehouse_dir).table("marts.trips_secure").replace(licensed)
+    return Warehouse(spark, warehouse_dir).table(SECURE_TABLE).replace(licensed)
 
 
 def masked_licenses_by_role(
@@ -80,7 +85,7 @@ def role_visibility_proof(spark: SparkSession, data_dir: str) -> DataFrame:
     leaks = lookup_join(restricted, entitlements, [ROLE, "borough"], "left_anti")
     expect_rows(leaks, "zones seen without a grant", exactly=0)
 
-    built_in = constant_rows(spark, entitlements.schema, [(role, None) for role in (*PRIVILEGED_ROLES, "PUBLIC")])
+    built_in = constant_rows(spark, ENTITLEMENT, [(role, None) for role in (*PRIVILEGED_ROLES, "PUBLIC")])
     roles = union_all([built_in, entitlements]).select(ROLE).dropna()
     return (
         union_all([visible, roles])
@@ -104,16 +109,17 @@ def grant_borough_access(
 ) -> DataFrame:
     """Grant a role one more borough, and show its trips per borough before and after.
 
-    A warehouse that has no entitlement table yet starts it from the input's.
+    A warehouse that has no entitlement table yet starts it from the input's, if there is one.
     """
     trips, zones = read_input(spark, data_dir, "licensed_trips"), read_input(spark, data_dir, "zone_lookup")
-    entitlements = Warehouse(spark, warehouse_dir).table("marts.role_borough_map")
-    if not entitlements.exists():
+    entitlements = Warehouse(spark, warehouse_dir).table(ENTITLEMENT_TABLE)
+    if not entitlements.exists() and has_input(spark, data_dir, "role_borough_map"):
         entitlements.replace(read_input(spark, data_dir, "role_borough_map"))
+    entitlements.create(ENTITLEMENT)
     policies = trip_policies(entitlements.read, zones)
 
     before = policies.read_as(trips, role).withColumn("stage", F.lit("before"))
-    entitlements.append(constant_rows(spark, INPUTS["role_borough_map"], [(role, borough)]))
+    entitlements.append(constant_rows(spark, ENTITLEMENT, [(role, borough)]))
     after = policies.read_as(trips, role).withColumn("stage", F.lit("after"))
     return (
         join_zones(before.unionByName(after), zones, "pickup_zone_id", "left", borough="borough")

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero
 from farehouse.functions.text import sorted_list
-from farehouse.operators.joins import lookup_join
+from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans.ingest.staged_files import RAW_TABLE
-from farehouse.session import materialize
+from farehouse.session import estimated_bytes, materialize
 from farehouse.sources.conversion import conform
 from farehouse.sources.inputs import read_input
 from farehouse.sources.json_records import parse_records, top_level_fields
 from farehouse.sources.schemas import RAW_TRIP, TRIP
 from farehouse.sources.warehouse import Warehouse
 
+# With fewer bytes than this per core, Parquet files may have too few row groups to keep all cores busy.
+SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 def load_trips_by_name(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Load records into the raw table by field name in any case, and carry on past bad ones.
@@ -23,7 +26,7 @@ def load_trips_by_name(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     ``audit.record_loads`` tells how many records of each file were loaded and skipped.
     """
     records, warehouse = read_input(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir)
-    good = parse_records(records, TRIP).where(F.col("reason").isNull())
+    good = parse_records(_spread(records), TRIP).where(F.col("reason").isNull())
     raw = warehouse.table(RAW_TABLE).replace(conform(good, RAW_TRIP))
     counts = _with_rows_loaded(records.groupBy("file_name").agg(F.count("*").alias("records")), raw)
     warehouse.table("audit.record_loads").replace(counts.withColumn("rows_skipped", F.expr("records - rows_loaded")))
@@ -32,7 +35,7 @@ def load_trips_by_name(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
 def load_rejected_records(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the records that a tolerant load skips, with the reason and the columns at fault."""
-    parsed = parse_records(read_input(spark, data_dir, "staged_records"), TRIP)
+    parsed = parse_records(_spread(read_input(spark, data_dir, "staged_records")), TRIP)
     rejected = parsed.where("reason IS NOT NULL").select("file_name", "record_no", "reason", "bad_columns", "payload")
     return Warehouse(spark, warehouse_dir).table("audit.rejected_records").replace(rejected)
 
@@ -41,7 +44,7 @@ def load_files_all_or_nothing(spark: SparkSession, data_dir: str, *, warehouse_d
     """Load only the files without a bad record into the raw table, and report on every file."""
     records, warehouse = read_input(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir)
     # The verdict on a file needs all its records. Keeping them typed spares parsing them twice.
-    parsed = materialize(parse_records(records, TRIP).drop("payload", "bad_columns"), "parsed-records")
+    parsed = materialize(parse_records(_spread(records), TRIP).drop("payload", "bad_columns"), "parsed-records")
     is_bad = F.col("reason").isNotNull()
     failed = parsed.where(is_bad).select("file_name").distinct()
     raw = warehouse.table(RAW_TABLE).replace(conform(lookup_join(parsed, failed, ["file_name"], "left_anti"), RAW_TRIP))
@@ -57,39 +60,39 @@ def load_files_all_or_nothing(spark: SparkSession, data_dir: str, *, warehouse_d
 def staged_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields each delivered file lacks, adds or spells differently, without loading it."""
     # A file has few different lists of field names, so they are counted before they are taken apart.
-    names = F.array_distinct(F.map_keys(top_level_fields("payload")))
-    layouts = read_input(spark, data_dir, "staged_records").groupBy("file_name", names.alias("names")).count()
-    objects = F.when(F.col("names").isNotNull(), F.col("count")).otherwise(0)
-
-    # An object that spells a field in two ways counts for the first. The trip columns come on top,
-    # unspelled, so that every file lists them and each learns how many objects the file has.
-    spellings = F.coalesce("names", F.array())
-    fields = F.transform(spellings, lambda name: F.lower(name))
-    held = F.transform(
-        spellings,
-        lambda name, index: F.struct(
-            F.lower(name).alias("field"),
-            name.alias("spelling"),
-            (F.array_position(fields, F.lower(name)) == index + 1).alias("counts"),
-        ),
-    )
-    expected = F.transform(
-        F.lit(TRIP.names),
-        lambda name: F.struct(name.alias("field"), F.lit(None).alias("spelling"), F.lit(False).alias("counts")),
+    payloads = _spread(read_input(spark, data_dir, "staged_records"))
+    names = F.array_distinct(F.map_keys(top_level_fields("payload"))).alias("names")
+    layouts = materialize(payloads.groupBy("file_name", names).count(), "field-layouts")
+
+    # An object that spells a field in two ways counts once, for the first of them.
+    held = layouts.withColumn("fields", F.transform("names", lambda name: F.lower(name)))
+    held = held.select("*", F.posexplode("names").alias("position", "spelling")).selectExpr(
+        "file_name",
+        "fields[position] AS field",
+        "spelling",
+        "if(array_position(fields, fields[position]) = position + 1, count, 0) AS records",
     )
-    mentions = layouts.select("file_name", objects.alias("objects"), F.inline(F.concat(held, expected)))
+    # Every file also gets the trip columns, each with the number of objects that should hold it.
+    objects = F.when(F.col("names").isNotNull(), F.col("count")).otherwise(0)
+    wanted = layouts.select("file_name", F.explode(F.lit(TRIP.names)).alias("field"), objects.alias("expected"))
 
-    records = or_zero(F.sum(F.when(F.col("counts"), F.col("objects"))))
-    all_objects = F.sum(F.when(F.col("spelling").isNull(), F.col("objects")))
+    records, expected = or_zero(F.sum("records")), F.sum("expected")
     status = (
-        F.when(all_objects.isNull(), "extra")
+        F.when(expected.isNull(), "extra")
         .when(records == 0, "missing")
-        .when(records == all_objects, "complete")
+        .when(records == expected, "complete")
         .otherwise("partial")
     )
-    return mentions.groupBy("file_name", "field").agg(
-        records.alias("records"), sorted_list("spelling").alias("spellings"), status.alias("status")
-    )
+    fields = union_all([held, wanted]).groupBy("file_name", "field")
+    return fields.agg(records.alias("records"), sorted_list("spelling").alias("spellings"), status.alias("status"))
+
+
+def _spread(records: DataFrame) -> DataFrame:
+    """A small delivery dealt over all cores, since parsing a record costs far more than moving it."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(records) < cores * SMALL_INPUT_BYTES_PER_CORE:
+        return records.repartition(cores, "file_name", "record_no")
+    return records
 
 
 def _with_rows_loaded(files: DataFrame, raw: DataFrame) -> DataFrame:

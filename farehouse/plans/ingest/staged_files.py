@@ -17,11 +17,11 @@ from farehouse.operators.joins import lookup_join
 from farehouse.plans import MID_YEAR, YEAR
 from farehouse.session import materialize
 from farehouse.sources.conversion import conform, conform_tolerantly
-from farehouse.sources.inputs import read_input, read_landing
+from farehouse.sources.inputs import STORED_AS, read_input, read_landing
 from farehouse.sources.schemas import DROPOFF, PICKUP, RAW_TRIP, TRIP
 from farehouse.sources.warehouse import Warehouse
 
-RAW_TABLE = "raw.yellow_trips"
+RAW_TABLE = STORED_AS["raw_trips"]
 LOADED_FILES = "audit.loaded_files"
 
 

@@ -10,28 +10,31 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.sources.csv_lines import parse_by_header, parse_by_position
-from farehouse.sources.inputs import read_input
+from farehouse.sources.inputs import STORED_AS, read_input
 from farehouse.sources.schemas import ZONE
+from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
+ZONE_DIMENSION = STORED_AS["zone_lookup"]
+
 # What the headers of zone files call the columns whose names differ from the dimension's.
 HEADER_NAMES = {"zone_id": "locationid", "zone_name": "zone"}
 
 
-def publish_zones(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the zone dimension by the valid ones among the parsed lines."""
+def publish_zones(parsed: DataFrame, table: Table) -> DataFrame:
+    """Replace a table of zones by the valid ones among the parsed lines."""
     valid, counts = F.col("is_valid"), Observation()
     counted = parsed.observe(counts, F.count_if(valid).alias("loaded_lines"), F.count_if(~valid).alias("skipped_lines"))
-    return warehouse.table("marts.dim_zone").replace(counted.where(valid).drop("is_valid"), observed=counts)
+    return table.replace(counted.where(valid).drop("is_valid"), observed=counts)
 
 
 def load_zone_csv(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Load zone files by the position of their fields, skipping headers and malformed lines."""
-    lines = read_input(spark, data_dir, "zone_csv_lines")
-    return publish_zones(parse_by_position(lines, ZONE), Warehouse(spark, warehouse_dir))
+    parsed = parse_by_position(read_input(spark, data_dir, "zone_csv_lines"), ZONE)
+    return publish_zones(parsed, Warehouse(spark, warehouse_dir).table(ZONE_DIMENSION))
 
 
 def load_zones_by_header(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Load zone files by the names in each file's header, whatever the order of its columns."""
-    lines = read_input(spark, data_dir, "zone_csv_lines")
-    return publish_zones(parse_by_header(lines, ZONE, HEADER_NAMES), Warehouse(spark, warehouse_dir))
+    parsed = parse_by_header(read_input(spark, data_dir, "zone_csv_lines"), ZONE, HEADER_NAMES)
+    return publish_zones(parsed, Warehouse(spark, warehouse_dir).table(ZONE_DIMENSION))

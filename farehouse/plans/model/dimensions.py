@@ -15,7 +15,7 @@ from farehouse.operators.data_tests import expect_rows
 from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans import YEAR
 from farehouse.plans.model.staging import read_clean
-from farehouse.sources.inputs import constant_rows
+from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import BIGINT, STRING, schema_of
 from farehouse.sources.warehouse import Warehouse
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from functools import cache, reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,6 @@ def validity_rules(year: int) -> dict[str, Column]:
     }
 
 
-@cache
 def is_valid(year: int) -> Column:
     """Whether a raw trip meets all rules."""
     return reduce(operator.and_, validity_rules(year).values())
@@ -39,7 +38,7 @@ def is_valid(year: int) -> Column:
 
 def stage_trips(raw: DataFrame, year: int = YEAR) -> DataFrame:
     """The clean trips, with date parts, duration and tip percentage. Zero passengers means unknown."""
-    return raw.where(is_valid(year)).select(*_staging_columns())
+    return raw.where(is_valid(year)).select(*_staging_columns(raw.sparkSession))
 
 
 def read_clean(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -62,9 +61,9 @@ def quarantine_dropped_trips(
     return Warehouse(spark, warehouse_dir).table("audit.dropped_trips").replace(explained)
 
 
-@cache
-def _staging_columns() -> tuple[ColumnOrName, ...]:
-    """Built once, since nearly every job starts here and each part of an expression is a call into the JVM."""
+@lru_cache(maxsize=1)
+def _staging_columns(session: SparkSession) -> tuple[ColumnOrName, ...]:
+    """Built once per session: nearly every job starts here, and each part of an expression calls the JVM."""
     return (
         "vendorid",
         "ratecodeid",

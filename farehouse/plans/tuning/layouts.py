@@ -17,7 +17,8 @@ from farehouse.plans import AIRFIELD_ZONE, YEAR
 from farehouse.plans.model.fact import FACT_TABLE, publish_fact
 from farehouse.plans.model.staging import read_clean
 from farehouse.session import run_together
-from farehouse.sources.inputs import constant_rows, read_input
+from farehouse.sources.inputs import read_input
+from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import BIGINT, STRING, TIME, schema_of
 from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse

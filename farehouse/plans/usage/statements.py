@@ -56,7 +56,7 @@ def repeated_query_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_input(spark, data_dir, "query_history")
         .where(F.col("query_text").isNotNull())
-        .groupBy(ascii_lower(blank_out_constants("query_text")).alias("shape"))
+        .groupBy(blank_out_constants(ascii_lower("query_text")).alias("shape"))
         .agg(
             F.count("*").alias("runs"),
             F.count_distinct("account_id").alias("accounts"),

@@ -23,6 +23,10 @@ class Folder:
         child = self._child(name)
         return self._files.listStatus(child) if self._files.exists(child) else []
 
+    def exists(self) -> bool:
+        """Whether anything lies at the folder's path."""
+        return self._files.exists(self._path_class(self.path))
+
     def count(self, name: str) -> int:
         """The number of entries of a subfolder; zero if it does not exist."""
         return len(self._entries(name))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farehouse.sources.folders import Folder
 from farehouse.sources.schemas import INPUTS, STAGED_TRIP_COLUMNS, schema_of
+from farehouse.sources.warehouse import Warehouse
+
+# The stored tables that stand in for the inputs when a job is given a warehouse as its data folder.
+STORED_AS = {
+    "raw_trips": "raw.yellow_trips",
+    "zone_lookup": "marts.dim_zone",
+    "licensed_trips": "marts.trips_secure",
+    "role_borough_map": "marts.role_borough_map",
+}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -17,8 +23,17 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds that input table."""
+    return Folder(spark, input_path(data_dir, name)).exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
+    """An input table under its declared schema, or the stored table that stands in for it."""
+    if name in STORED_AS and not has_input(spark, data_dir, name):
+        table = Warehouse(spark, data_dir).table(STORED_AS[name])
+        if table.exists():
+            return table.read().withColumnRenamed("file_name", "source_file").select(INPUTS[name].names)
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
@@ -45,9 +60,3 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a path to a single file, but takes a pattern that matches only it.
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
-
-
-def constant_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
-    """A few literal rows as a relation of known size, which needs no Python worker to be read."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

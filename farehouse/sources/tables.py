@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse.sources.folders import Folder
-from farehouse.sources.inputs import constant_rows
+from farehouse.sources.literals import constant_rows
 
 log = logging.getLogger(__name__)
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farehouse.jobs import sql_definition
@@ -92,8 +93,7 @@ def parquet_files(folder):
 
 def rows_of(result):
     """The rows of a DataFrame, an Arrow table or a list, as tuples."""
-    if hasattr(result, "toArrow"):
-        result = result.toArrow()
+    result = _collected(result)
     if isinstance(result, pa.Table):
         return list(zip(*(column.to_pylist() for column in result.columns), strict=True))
     return [tuple(row) for row in result]
@@ -114,11 +114,15 @@ def assert_drawn_from(drawn, population):
 
 def assert_matches_sql(result, job, data_dir):
     """A result has the columns, types and rows that the job's SQL gives on the same input."""
-    actual, expected = result.toArrow(), pa.table(connect(data_dir).sql(sql_definition(job)))
+    actual, expected = _collected(result), pa.table(connect(data_dir).sql(sql_definition(job)))
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
+def _collected(result):
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row):
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [round(value, 6) for value in row if isinstance(value, float)], [value is None for value in row]

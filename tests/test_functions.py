@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.functions import numbers, text, times
-from farehouse.sources.inputs import constant_rows
+from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import BIGINT, DOUBLE, STRING, TIME, schema_of
 from tests.support import at, rows_of
 

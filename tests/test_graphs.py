@@ -7,7 +7,7 @@ import pytest
 
 from farehouse.operators.graphs import page_rank, shortest_paths
 from farehouse.plans.analysis.network import zone_flow_rank
-from farehouse.sources.inputs import constant_rows
+from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import BIGINT, DOUBLE, schema_of
 from tests.support import ask, assert_same_rows, rows_of
 

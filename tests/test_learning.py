@@ -28,6 +28,14 @@ IS_SCORED = f"pickup_at >= '{SCORED_FROM}'"
 BY_CARD = "payment_type = 1 AND tip_amount IS NOT NULL"
 
 
+@pytest.fixture(scope="module", params=[0, 15_000], ids=["ordinary", "flooded"])
+def realistic(request, medium, tmp_path_factory):
+    """The ordinary inputs, and the same with one trip sent so often that it makes a third of all rows."""
+    trips = ask(medium, "FROM raw_trips") + [trip(pulocationid=132, minutes=3)] * request.param
+    folder = tmp_path_factory.mktemp("realistic")
+    return write_inputs(folder, raw_trips=trips, zone_lookup=ask(medium, "FROM zone_lookup"))
+
+
 def days_from(first, count):
     return [first + timedelta(days=number) for number in range(count)]
 
@@ -84,10 +92,10 @@ def test_every_later_trip_gets_a_usable_duration(spark, data_dir):
     assert all(0 <= minutes < math.inf for *_, minutes in scored)
 
 
-def test_durations_beat_a_constant_pace_on_held_out_trips(spark, medium):
-    scored = trip_duration_model(spark, medium).select("trip_distance", "actual_minutes", "predicted_minutes")
+def test_durations_beat_a_constant_pace_on_held_out_trips(spark, realistic):
+    scored = trip_duration_model(spark, realistic).select("trip_distance", "actual_minutes", "predicted_minutes")
     miles, actual, predicted = np.array(rows_of(scored)).T
-    ((pace,),) = ask(medium, f"SELECT median(trip_duration_min / trip_distance) FROM clean WHERE NOT {IS_SCORED}")
+    ((pace,),) = ask(realistic, f"SELECT median(trip_duration_min / trip_distance) FROM clean WHERE NOT {IS_SCORED}")
     assert np.median(abs(predicted - actual)) <= 0.7 * np.median(abs(miles * pace - actual))
 
 
@@ -99,9 +107,9 @@ def test_every_later_card_trip_gets_a_probability(spark, data_dir):
     assert all(0 <= probability <= 1 for *_, probability in scored)
 
 
-def test_missing_tips_are_foreseen_on_held_out_trips(spark, medium):
-    no_tip, probability = np.array(rows_of(untipped_trip_model(spark, medium).select("no_tip", "probability"))).T
-    ((share,),) = ask(medium, f"SELECT avg((tip_amount <= 0)::INTEGER) FROM clean WHERE NOT {IS_SCORED} AND {BY_CARD}")
+def test_missing_tips_are_foreseen_on_held_out_trips(spark, realistic):
+    no_tip, probability = np.array(rows_of(untipped_trip_model(spark, realistic).select("no_tip", "probability"))).T
+    ((share,),) = ask(realistic, f"SELECT avg((tip_amount <= 0)::INT) FROM clean WHERE NOT {IS_SCORED} AND {BY_CARD}")
     assert area_under_curve(no_tip == 1, probability) >= 0.7
     assert ((probability - no_tip) ** 2).mean() <= 0.93 * ((share - no_tip) ** 2).mean()
 

@@ -5,8 +5,9 @@ import re
 
 from farehouse.plans.ingest.records import load_files_all_or_nothing, load_rejected_records, load_trips_by_name
 from farehouse.plans.ingest.staged_files import RAW_TABLE
-from farehouse.sources.inputs import constant_rows, read_input
+from farehouse.sources.inputs import read_input
 from farehouse.sources.json_records import parse_records
+from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import STRING, TRIP, schema_of
 from tests.support import ask, assert_same_rows, plan_of, rows_of
 

@@ -1,14 +1,30 @@
 """Every job that has SQL beside it returns what DuckDB makes of that SQL."""
 
+from functools import partial
+
 import pytest
 
 from farehouse.jobs import all_jobs, sql_definition
+from farehouse.session import run_together
 from tests.support import assert_matches_sql
 
 DEFINED = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_sql(spark, name, data_dir):
-    job = DEFINED[name]
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+@pytest.fixture(scope="module", params=list(DEFINED))
+def job(request):
+    return DEFINED[request.param]
+
+
+@pytest.fixture(scope="module")
+def results(spark, job, medium, awkward, empty):
+    """The job's result for each data folder. Computing them side by side halves the wait."""
+
+    def result(folder):
+        return folder, job(spark, folder).toArrow()
+
+    return dict(run_together(spark, *[partial(result, folder) for folder in (medium, awkward, empty)]))
+
+
+def test_job_matches_its_sql(job, results, data_dir):
+    assert_matches_sql(results[data_dir], job, data_dir)

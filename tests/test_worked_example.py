@@ -6,6 +6,9 @@ import pytest
 from farehouse.cli import build_parser, main
 from farehouse.commands import COMMANDS, history, sql
 from farehouse.jobs import all_jobs
+from farehouse.plans.governance.access import governed_trips_analyst
+from farehouse.plans.reporting.dashboard import dashboard_kpis
+from farehouse.plans.reporting.tables import top_pickup_zones
 from farehouse.sources.schemas import TRIP
 from farehouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, rows_of, trip, write_inputs, write_rows
@@ -105,6 +108,19 @@ def test_the_last_days_of_the_year_lie_in_its_first_iso_week(spark, root):
     assert rows_of(day) == [(2024, 12, "Dec", 30, "Mon", False, 1, 4)]
 
 
+def test_jobs_take_the_warehouse_as_their_data_folder(spark, root):
+    assert rows_of(top_pickup_zones(spark, root, count=1)) == [(1, "East", "Airfield", 2, 49.58)]
+    cards = dashboard_kpis(spark, root, where="borough = 'East' AND month > 1")
+    assert_same_rows(cards, [(2, 46.5, 32.0, 8.0, 16.0, 3.25, 25.0)])
+
+
+def test_an_analyst_sees_a_sample_of_the_warehouse_once_granted(spark, root):
+    main(["build_secure_sample", root, "--warehouse-dir", root])
+    main(["grant_borough_access", root, "--warehouse-dir", root, "--borough", "West"])
+    visible = governed_trips_analyst(spark, root).select("trip_id", "driver_license")
+    assert_same_rows(visible, [(trip_id, "MASKED") for trip_id in (1, 6, 7, 8)])
+
+
 def test_a_mistaken_delete_is_undone(spark, root):
     table = Warehouse(spark, root).table("marts.dim_payment_type")
     table.delete("payment_type_id > 3")
