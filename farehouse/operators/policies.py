@@ -28,12 +28,17 @@ class RowAccess:
     column: str
     grants: Callable[[], DataFrame]
 
+    def granted_rows(self, df: DataFrame, roles: Column) -> DataFrame:
+        """Each row once for every role that meets the condition and may see it."""
+        grants = self.grants().where(roles).select(ROLE, self.column).distinct()
+        return lookup_join(df, grants, [self.column]).select(ROLE, *df.columns)
+
 
 @dataclass(frozen=True)
 class Policies:
     """What the roles outside ``privileged`` may see of a table.
 
-    ``masked`` columns show them a fixed text, even where null is stored.
+    The ``masked`` text columns show them a fixed text, even where null is stored.
     """
 
     privileged: Sequence[str]
@@ -44,27 +49,27 @@ class Policies:
         """The rows and values that one role sees."""
         return self.read_as_each(df, [role]).drop(ROLE)
 
-    def read_as_each(self, df: DataFrame, roles: Sequence[str] | None = None) -> DataFrame:
-        """What each of the roles sees, with the role in ``role_name``.
-
-        By default these are the privileged roles and every role that holds a grant.
-        """
-        privileged = [role for role in roles or self.privileged if role in self.privileged]
-        restricted = roles and [role for role in roles if role not in self.privileged]
+    def read_as_each(self, df: DataFrame, roles: Sequence[str]) -> DataFrame:
+        """What each of the roles sees, with the role in ``role_name``."""
+        privileged = [role for role in roles if role in self.privileged]
+        restricted = [role for role in roles if role not in self.privileged]
         views = [_for_each(df, privileged)] if privileged else []
-        if restricted or (roles is None and self.row_access):
-            views.append(self._permitted_rows(df, restricted).withColumns(dict.fromkeys(self.masked, F.lit(MASK))))
-        as_text = {name: F.col(name).cast("string") for name in self.masked}
-        return union_all(view.withColumns(as_text) for view in views).select(ROLE, *df.columns)
+        if restricted and self.row_access:
+            views.append(self._mask(self.row_access.granted_rows(df, F.col(ROLE).isin(restricted))))
+        elif restricted:
+            views.append(self._mask(_for_each(df, restricted)))
+        return union_all(views)
+
+    def read_as_all(self, df: DataFrame) -> DataFrame:
+        """Like :meth:`read_as_each`, for the privileged roles and every other role that holds a grant."""
+        views = [_for_each(df, self.privileged)]
+        if self.row_access:
+            views.append(self._mask(self.row_access.granted_rows(df, ~F.col(ROLE).isin(*self.privileged))))
+        return union_all(views)
 
-    def _permitted_rows(self, df: DataFrame, roles: Sequence[str] | None) -> DataFrame:
-        """The rows of each of the restricted roles, by default of all that hold a grant."""
-        if not self.row_access:
-            return _for_each(df, roles)
-        role, column = F.col(ROLE), self.row_access.column
-        grants = self.row_access.grants().where(role.isin(*roles) if roles else ~role.isin(*self.privileged))
-        return lookup_join(df, grants.select(ROLE, column).distinct(), [column])
+    def _mask(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({name: F.lit(MASK) for name in self.masked})
 
 
 def _for_each(df: DataFrame, roles: Sequence[str]) -> DataFrame:
-    return df.withColumn(ROLE, F.explode(F.lit(list(roles))))
+    return df.select(F.explode(F.lit(list(roles))).alias(ROLE), *df.columns)

@@ -31,7 +31,11 @@ def zone_days(staged: DataFrame, zones: DataFrame, year: int = YEAR) -> DataFram
 
 
 def zone_daily_trend(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Give each zone a daily series with a seven-day average, last week's value and year-to-date revenue."""
+    """Give each zone a daily series with a seven-day average, last week's value and year-to-date revenue.
+
+    Days without trips are filled in with zeros, so that averages and lags count calendar days. In the first
+    week the average covers the days so far, and there is no earlier value.
+    """
     days = zone_days(read_clean(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"), year)
     series = Window.partitionBy("zone_id").orderBy("trip_date")
     trends = {
@@ -43,7 +47,11 @@ def zone_daily_trend(spark: SparkSession, data_dir: str, *, year: int = YEAR) ->
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Show the usual number of pickups in each borough for every hour of the week."""
+    """Show the usual number of pickups in each borough for every hour of the week.
+
+    Every borough gets all 168 hours, as a basis for shift plans. ``trips_per_day`` allows for the weekdays
+    that the year has 53 times.
+    """
     zones = read_input(spark, data_dir, "zone_lookup")
     trips = join_zones(read_clean(spark, data_dir, year), zones, "pulocationid", borough="borough")
     seen = trips.groupBy("borough", F.weekday("pickup_date").alias("weekday"), "pickup_hour").count()
@@ -71,7 +79,11 @@ def weekday_hour_demand(spark: SparkSession, data_dir: str, *, year: int = YEAR)
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str, *, step_minutes: int = 15, year: int = YEAR) -> DataFrame:
-    """Count the trips and passengers under way at evenly spaced moments of the year, to size the fleet."""
+    """Count the trips and passengers under way at evenly spaced moments of the year, to size the fleet.
+
+    A trip counts from its pickup until just before its dropoff, so a short one can fall between two
+    moments. Unknown passengers add nothing.
+    """
     spans = read_clean(spark, data_dir, year).withColumnsRenamed({"pickup_at": "start", "dropoff_at": "end"})
     step = timedelta(minutes=step_minutes)
     sums = {"trips": F.lit(1), "passengers": F.col("passenger_count")}
@@ -79,7 +91,11 @@ def trips_in_progress(spark: SparkSession, data_dir: str, *, step_minutes: int =
 
 
 def zone_hourly_net_flow(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Show where vehicles pile up or run short: dropoffs less pickups per zone and hour, and so far that day."""
+    """Show where vehicles pile up or run short: dropoffs less pickups per zone and hour, and so far that day.
+
+    The two ends of a trip count on their own, so one without a zone does not cancel the other. Hours in
+    which nothing happened have no row.
+    """
     ends = F.stack(
         F.lit(2),
         *(F.col("pulocationid"), ticks("pickup_at", HOUR), F.lit(True)),

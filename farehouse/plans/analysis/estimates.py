@@ -17,7 +17,11 @@ FARE_QUANTILES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 1000, year: int = YEAR) -> DataFrame:
-    """Estimate the median and upper fare percentiles of each pickup zone, to 1 / ``accuracy`` in rank."""
+    """Estimate the median and upper fare percentiles of each pickup zone, to 1 / ``accuracy`` in rank.
+
+    Each task sends one small sketch per zone, so the busiest zone costs no more to merge than the quietest.
+    Unlisted zones and the null zone are reported too.
+    """
     fares = F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), accuracy)
     estimates = [fares[index].alias(name) for index, name in enumerate(FARE_QUANTILES)]
     return read_clean(spark, data_dir, year).groupBy("pulocationid").agg(F.count("*").alias("trips"), *estimates)
@@ -42,7 +46,11 @@ def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_zone_sample(
     spark: SparkSession, data_dir: str, *, rows_per_zone: int = 100, seed: int = 0, year: int = YEAR
 ) -> DataFrame:
-    """Draw equally many trips from every pickup zone, with weights that scale them back to all trips."""
+    """Draw equally many trips from every pickup zone, with weights that scale them back to all trips.
+
+    A plain sample would be mostly the few busy zones. Here a quiet zone gives all its trips, and ``weight``
+    tells how many trips of its zone a drawn one stands for.
+    """
     trips = read_clean(spark, data_dir, year).select("pulocationid", "pickup_at", "dolocationid", "total_amount")
     drawn = sample_per_group(trips, ["pulocationid"], rows_per_zone, seed).withColumnRenamed("group_rows", "zone_trips")
     weight = F.col("zone_trips") / F.count("*").over(Window.partitionBy("pulocationid"))

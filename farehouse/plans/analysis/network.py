@@ -17,7 +17,11 @@ LINK = ("source", "target", "weight")
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str, *, damping: float = 0.85, year: int = YEAR) -> DataFrame:
-    """Rank zones by where a vehicle ends up in the long run if it follows the flow of trips."""
+    """Rank zones by where a vehicle ends up in the long run if it follows the flow of trips.
+
+    The vehicle takes a random trip out of its zone with the chance ``damping``, and otherwise starts afresh
+    anywhere. Every listed zone gets a ``score``, and the scores add up to 1.
+    """
     zones = read_input(spark, data_dir, "zone_lookup")
     routes = between_listed_zones(read_clean(spark, data_dir, year), zones).groupBy(ROUTE).count()
     links = materialize(routes.toDF(*LINK), "links")
@@ -27,7 +31,11 @@ def zone_flow_rank(spark: SparkSession, data_dir: str, *, damping: float = 0.85,
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Estimate the travel time between all zones by chaining routes, each at its median duration."""
+    """Estimate the travel time between all zones by chaining routes, each at its median duration.
+
+    Many pairs of zones have few trips or none. ``minutes`` is the quickest chain of routes between the two,
+    and ``direct_minutes`` their own route, if anybody took it. Unconnected pairs have no row.
+    """
     trips = between_listed_zones(read_clean(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"))
     medians = exact_quantiles(trips.where("pulocationid <> dolocationid"), ROUTE, "trip_duration_min", {"median": 0.5})
     links = materialize(medians.select(*ROUTE, "median").toDF(*LINK), "links")

@@ -26,7 +26,10 @@ def between_listed_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def route_matrix(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Build the origin-destination matrix: volume, revenue and exact travel time percentiles per route."""
+    """Build the origin-destination matrix: volume, revenue and exact travel time percentiles per route.
+
+    The percentiles come from a count of trips per route and duration, so no route's trips are gathered.
+    """
     quantiles = {"median_minutes": 0.5, "p90_minutes": 0.9}
     trips = with_both_zones(read_clean(spark, data_dir, year))
     routes = exact_quantiles(trips, ROUTE, "trip_duration_min", quantiles, sums=["total_amount", "trip_distance"])
@@ -35,7 +38,10 @@ def route_matrix(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> Dat
 
 
 def top_routes_per_borough(spark: SparkSession, data_dir: str, *, count: int = 5, year: int = YEAR) -> DataFrame:
-    """Rank the busiest routes from each borough in each month, with their share of its trips."""
+    """Rank the busiest routes from each borough in each month, with their share of its trips.
+
+    Only trips between listed zones count. Of equally busy routes, that with the lower zone ids comes first.
+    """
     trips = between_listed_zones(read_clean(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"))
     group = ["borough", "month"]
     routes = (
@@ -61,7 +67,11 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, *, count: int = 5
 def route_fare_outliers(
     spark: SparkSession, data_dir: str, *, deviations: float = 3.0, passes: int = 10, year: int = YEAR
 ) -> DataFrame:
-    """Flag fares far from the usual fare of their route, in passes, so that big outliers hide no smaller ones."""
+    """Flag fares far from the usual fare of their route, in passes, so that big outliers hide no smaller ones.
+
+    Each flagged trip comes with the pass that caught it, and with the mean fare of the trips of its route
+    that were still unflagged then.
+    """
     trips = with_both_zones(read_clean(spark, data_dir, year)).select(*ROUTE, "pickup_at", "fare_amount")
     # The margin of a tenth of a cent keeps rounding noise from flagging routes whose fares are all equal.
     flagged = clip_outliers(trips, ROUTE, "fare_amount", deviations, margin=0.001, passes=passes)

@@ -43,7 +43,10 @@ def trip_policies(entitlements: Callable[[], DataFrame], zones: DataFrame) -> Po
 def build_secure_sample(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, rows: int = 5000, year: int = YEAR
 ) -> DataFrame:
-    """Publish a random sample of fact rows with a made-up licence, as a table to try policies on."""
+    """Publish a random sample of fact rows with a made-up licence, as a table to try policies on.
+
+    The rows carry the ``trip_id`` that a fact table built from the same files gives them.
+    """
     columns = ["pickup_zone_id", "payment_type_id", "fare_amount", "total_amount"]
     facts = read_facts(spark, data_dir, year).select("pickup_at", *columns)
     drawn = numbered_sample(facts, "pickup_at", "trip_id", rows)
@@ -55,13 +58,21 @@ def build_secure_sample(
 def masked_licenses_by_role(
     spark: SparkSession, data_dir: str, *, roles: Sequence[str] = (*PRIVILEGED_ROLES, "ANALYST")
 ) -> DataFrame:
-    """Show the licensed trips as each role reads them under the masking policy alone."""
+    """Show the licensed trips as each role reads them under the masking policy alone.
+
+    Every trip comes once per role. The mask also covers a missing licence, which would otherwise tell
+    something.
+    """
     trips = read_input(spark, data_dir, "licensed_trips")
     return Policies(PRIVILEGED_ROLES, masked=[LICENSE]).read_as_each(trips, roles)
 
 
 def governed_trips_analyst(spark: SparkSession, data_dir: str, *, role: str = "ANALYST") -> DataFrame:
-    """Publish and return the view ``marts_governed_trips``: the licensed trips as one role may see them."""
+    """Publish and return the view ``marts_governed_trips``: the licensed trips as one role may see them.
+
+    Privileged roles see everything. Any other sees the trips picked up in the boroughs granted to it, with
+    the licence masked, and without a grant nothing at all.
+    """
     zones = read_input(spark, data_dir, "zone_lookup")
     policies = trip_policies(lambda: read_input(spark, data_dir, "role_borough_map"), zones)
     visible = policies.read_as(read_input(spark, data_dir, "licensed_trips"), role)
@@ -69,7 +80,11 @@ def governed_trips_analyst(spark: SparkSession, data_dir: str, *, role: str = "A
 
 
 def role_visibility_proof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what every role sees through the policies, and fail if one sees a borough it was not granted."""
+    """Show what every role sees through the policies, and fail if one sees a borough it was not granted.
+
+    There is a row for each privileged role, each role named in the entitlements, and PUBLIC. It tells the
+    trips, revenue and boroughs in sight, and how many licences can be read.
+    """
     zones, entitlements = read_input(spark, data_dir, "zone_lookup"), read_input(spark, data_dir, "role_borough_map")
     # The policies treat all trips of a zone alike, so they are applied to groups of trips. A stand-in
     # takes the place of the licences, and shows whether the mask lets them through.
@@ -79,7 +94,7 @@ def role_visibility_proof(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("pickup_zone_id", F.when(F.col(LICENSE).isNotNull(), stand_in).alias(LICENSE))
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
-    visible = trip_policies(lambda: entitlements, zones).read_as_each(cut_lineage(groups))
+    visible = trip_policies(lambda: entitlements, zones).read_as_all(cut_lineage(groups))
     visible = join_zones(visible, zones, "pickup_zone_id", "left", borough="borough")
     restricted = visible.where(~F.col(ROLE).isin(*PRIVILEGED_ROLES))
     leaks = lookup_join(restricted, entitlements, [ROLE, "borough"], "left_anti")

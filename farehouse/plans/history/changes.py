@@ -29,7 +29,11 @@ MAIN = "main"
 
 
 def trips_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = MID_YEAR) -> DataFrame:
-    """Read the trips as they were at a past moment."""
+    """Read the trips as they were at a past moment.
+
+    A change committed at the very ``moment`` counts. ``changed_at`` is the time of the last change that a
+    trip had had by then, and null if it was still as it started.
+    """
     trips, changes = _trips_and_changes(spark, data_dir)
     return apply_changes(trips, changes.where(_on_main(moment)), KEY)
 
@@ -37,7 +41,8 @@ def trips_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = MID_YE
 def merge_trip_changes(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the log of inserts, updates and deletes into the stored trips, as a new version of the table.
 
-    A warehouse that does not hold the trips yet starts from the input's.
+    A warehouse that does not hold the trips yet starts from the input's. The log must hold the latest
+    change of each trip that it names; ``stream_trip_changes`` takes one that arrives in pieces.
     """
     trips, changes = _trips_and_changes(spark, data_dir)
     table = Warehouse(spark, warehouse_dir).table("marts.licensed_trips")
@@ -58,14 +63,22 @@ def bulk_delete_commits(spark: SparkSession, data_dir: str, *, min_trips: int =
 
 
 def restore_deleted_trips(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Recover the deleted trips into a table, as they stood just before they were removed."""
+    """Recover the deleted trips into a table, as they stood just before they were removed.
+
+    These are the trips that once existed and are gone at the end of the log. The log and the live table
+    stay as they are, so somebody can decide which of them to put back.
+    """
     trips, changes = _trips_and_changes(spark, data_dir)
     recovered = deleted_rows(trips, changes.where(_on_main()), KEY)
     return Warehouse(spark, warehouse_dir).table("marts.recovered_trips").replace(recovered)
 
 
 def trip_version_history(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish every version of every trip, with the period in which it was valid."""
+    """Publish every version of every trip, with the period in which it was valid.
+
+    On this table a read as of any moment is a plain filter on ``valid_from`` and ``valid_to``. While a trip
+    is deleted it has no version.
+    """
     trips, changes = _trips_and_changes(spark, data_dir)
     versions = version_history(trips, changes.where(_on_main()), KEY)
     return Warehouse(spark, warehouse_dir).table("marts.trip_history").replace(versions)
@@ -74,7 +87,11 @@ def trip_version_history(spark: SparkSession, data_dir: str, *, warehouse_dir: s
 def branch_divergence(
     spark: SparkSession, data_dir: str, *, branch: str = "sandbox", forked_at: datetime = MID_YEAR
 ) -> DataFrame:
-    """List the trips on which a clone and its original have come to differ."""
+    """List the trips on which a clone and its original have come to differ.
+
+    Run it before merging or discarding a clone. ``difference`` tells whether only one side has the trip, or
+    both with other values in the ``changed_columns``.
+    """
     differences = compare_branches(*_trips_and_changes(spark, data_dir), KEY, MAIN, branch, forked_at)
     on_main, on_branch = F.col("trunk_row"), F.col("branch_row")
     kind = F.when(on_branch.isNull(), f"only_{MAIN}").when(on_main.isNull(), f"only_{branch}").otherwise("changed")
@@ -97,7 +114,7 @@ def expire_trip_history(
     trips, changes = _trips_and_changes(spark, data_dir)
     log = Warehouse(spark, warehouse_dir).table("raw.trip_changes")
     log.create(changes.schema, files=input_path(data_dir, "trip_changes"))
-    return log.replace(expire_changes(trips, log.read(), KEY, _on_main(limit)))
+    return log.replace(expire_changes(trips, changes, KEY, _on_main(limit)))
 
 
 def _trips_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

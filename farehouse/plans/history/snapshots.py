@@ -24,7 +24,11 @@ from farehouse.sources.warehouse import Warehouse
 def delete_time_travel_restore(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, condition: str = "payment_type_id > 3"
 ) -> DataFrame:
-    """Delete rows from a working table, read it as it was before, then drop it and bring it back."""
+    """Delete rows from a working table, read it as it was before, then drop it and bring it back.
+
+    The table is a fresh copy of the licensed trips. It comes back as it was dropped, that is, without the
+    rows that met ``condition``.
+    """
     table = Warehouse(spark, warehouse_dir).table("marts.working_trips")
 
     def figures(stage: str, read: Callable[[], DataFrame] = table.read) -> DataFrame:
@@ -54,7 +58,11 @@ def delete_time_travel_restore(
 def clone_delete_isolated(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, zone: int = AIRFIELD_ZONE, year: int = YEAR
 ) -> DataFrame:
-    """Clone the fact table, delete one zone from the clone, and show that the original keeps it."""
+    """Clone the fact table, delete one zone from the clone, and show that the original keeps it.
+
+    The fact table is rebuilt first. Cloning, deleting and dropping then each write one small file and no
+    rows.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     original, clone = warehouse.table(FACT_TABLE), warehouse.table(f"{FACT_TABLE}_clone")
     in_zone = f"pickup_zone_id = {zone:d}"

@@ -27,27 +27,34 @@ def load_trips_by_name(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     """
     records, warehouse = read_input(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir)
     good = parse_records(_spread(records), TRIP).where(F.col("reason").isNull())
-    raw = warehouse.table(RAW_TABLE).replace(conform(good, RAW_TRIP))
+    raw = _replace_raw(good, warehouse)
     counts = _with_rows_loaded(records.groupBy("file_name").agg(F.count("*").alias("records")), raw)
     warehouse.table("audit.record_loads").replace(counts.withColumn("rows_skipped", F.expr("records - rows_loaded")))
     return raw.select("file_name", "record_no", *TRIP.names)
 
 
 def load_rejected_records(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Quarantine the records that a tolerant load skips, with the reason and the columns at fault."""
+    """Quarantine the records that a tolerant load skips, with the reason and the columns at fault.
+
+    The payload is kept as it came, so that it can be sent back to the vendor or repaired and loaded again.
+    """
     parsed = parse_records(_spread(read_input(spark, data_dir, "staged_records")), TRIP)
     rejected = parsed.where("reason IS NOT NULL").select("file_name", "record_no", "reason", "bad_columns", "payload")
     return Warehouse(spark, warehouse_dir).table("audit.rejected_records").replace(rejected)
 
 
 def load_files_all_or_nothing(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Load only the files without a bad record into the raw table, and report on every file."""
+    """Load only the files without a bad record into the raw table, and report on every file.
+
+    A failed file leaves no row behind, so a corrected one can be delivered without doubling any. The
+    report, kept in ``audit.file_loads``, points to the first bad record of each.
+    """
     records, warehouse = read_input(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir)
     # The verdict on a file needs all its records. Keeping them typed spares parsing them twice.
     parsed = materialize(parse_records(_spread(records), TRIP).drop("payload", "bad_columns"), "parsed-records")
     is_bad = F.col("reason").isNotNull()
     failed = parsed.where(is_bad).select("file_name").distinct()
-    raw = warehouse.table(RAW_TABLE).replace(conform(lookup_join(parsed, failed, ["file_name"], "left_anti"), RAW_TRIP))
+    raw = _replace_raw(lookup_join(parsed, failed, ["file_name"], "left_anti"), warehouse)
     verdicts = parsed.groupBy("file_name").agg(
         F.count("*").alias("records"),
         F.count_if(is_bad).alias("bad_records"),
@@ -58,7 +65,11 @@ def load_files_all_or_nothing(spark: SparkSession, data_dir: str, *, warehouse_d
 
 
 def staged_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields each delivered file lacks, adds or spells differently, without loading it."""
+    """Show which fields each delivered file lacks, adds or spells differently, without loading it.
+
+    A trip column is ``complete``, ``partial`` or ``missing`` by how many of the file's objects name it, and
+    any other field is ``extra``. A load by name would hide all of this behind nulls.
+    """
     # A file has few different lists of field names, so they are counted before they are taken apart.
     payloads = _spread(read_input(spark, data_dir, "staged_records"))
     names = F.array_distinct(F.map_keys(top_level_fields("payload"))).alias("names")
@@ -95,6 +106,11 @@ def _spread(records: DataFrame) -> DataFrame:
     return records
 
 
+def _replace_raw(typed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Records bring no time of arrival, which the incremental marts go by, so they get that of the load."""
+    return warehouse.table(RAW_TABLE).replace(conform(typed.withColumn("staged_at", F.localtimestamp()), RAW_TRIP))
+
+
 def _with_rows_loaded(files: DataFrame, raw: DataFrame) -> DataFrame:
     loaded = raw.groupBy("file_name").count()
     return files.join(loaded, "file_name", "left").select(*files.columns, or_zero("count").alias("rows_loaded"))

@@ -122,7 +122,11 @@ def repair_staged_times(
     landing_dir: str | None = None,
     year: int = YEAR,
 ) -> DataFrame:
-    """Write a copy of the staged trips with times of any epoch unit repaired, and report the units found."""
+    """Write a copy of the staged trips with times of any epoch unit repaired, and report the units found.
+
+    Read as microseconds, a time in seconds or milliseconds lands in January 1970 and cleaning drops its
+    trip. The unit is judged value by value, since one file may mix them.
+    """
     staged = _staged(spark, data_dir, landing_dir).withColumn("unit", epoch_unit(PICKUP))
     repaired = staged.withColumns({time: from_epoch_of_any_unit(time) for time in (PICKUP, DROPOFF)})
     stored = Warehouse(spark, warehouse_dir).table("raw.repaired_trips").replace(repaired)

@@ -29,12 +29,19 @@ def publish_zones(parsed: DataFrame, table: Table) -> DataFrame:
 
 
 def load_zone_csv(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Load zone files by the position of their fields, skipping headers and malformed lines."""
+    """Load zone files by the position of their fields, skipping headers and malformed lines.
+
+    A line must have four fields, no open quote, and an id that is a whole number or empty. Repeated ids
+    stay, for the key tests to find.
+    """
     parsed = parse_by_position(read_input(spark, data_dir, "zone_csv_lines"), ZONE)
     return publish_zones(parsed, Warehouse(spark, warehouse_dir).table(ZONE_DIMENSION))
 
 
 def load_zones_by_header(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Load zone files by the names in each file's header, whatever the order of its columns."""
+    """Load zone files by the names in each file's header, whatever the order of its columns.
+
+    A line must have as many fields as its header. Columns that the header lacks are null.
+    """
     parsed = parse_by_header(read_input(spark, data_dir, "zone_csv_lines"), ZONE, HEADER_NAMES)
     return publish_zones(parsed, Warehouse(spark, warehouse_dir).table(ZONE_DIMENSION))

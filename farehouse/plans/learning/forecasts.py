@@ -43,7 +43,10 @@ def daily_trips_forecast(
 
 
 def zone_daily_forecast(spark: SparkSession, data_dir: str, *, days: int = 30, year: int = YEAR) -> DataFrame:
-    """Forecast every zone's daily trips after the year, from its own trend and weekday pattern."""
+    """Forecast every zone's daily trips after the year, from its own trend and weekday pattern.
+
+    Both are fitted to the whole year, with zeros for the days without trips. No prediction is negative.
+    """
     series = zone_days(read_clean(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"), year)
     forecast = weekly_forecast(series, ["zone_id"], "trip_date", "trips", date(year + 1, 1, 1), days, trend=True)
     return forecast.toDF("zone_id", "forecast_date", "predicted_trips")

@@ -69,7 +69,11 @@ def predict_no_tip(staged: DataFrame, zones: DataFrame, scored_from: datetime) -
 def trip_duration_model(
     spark: SparkSession, data_dir: str, *, scored_from: datetime = SCORED_FROM, year: int = YEAR
 ) -> DataFrame:
-    """Learn how long trips take, and show the prediction beside the true minutes of every later trip."""
+    """Learn how long trips take, and show the prediction beside the true minutes of every later trip.
+
+    The model uses only what is known at pickup, so it could quote a time to a passenger. It learns from the
+    trips before ``scored_from``, which makes the result an honest test.
+    """
     zones = read_input(spark, data_dir, "zone_lookup")
     scored = predict_durations(read_clean(spark, data_dir, year), zones, scored_from)
     minutes = "trip_duration_min AS actual_minutes", "predicted_minutes"
@@ -79,7 +83,10 @@ def trip_duration_model(
 def untipped_trip_model(
     spark: SparkSession, data_dir: str, *, scored_from: datetime = SCORED_FROM, year: int = YEAR
 ) -> DataFrame:
-    """Learn which card-paid trips end without a tip, and give that chance for every later one."""
+    """Learn which card-paid trips end without a tip, and give that chance for every later one.
+
+    It learns from the trips before ``scored_from``. The true outcome stands beside the ``probability``.
+    """
     zones = read_input(spark, data_dir, "zone_lookup")
     scored = predict_no_tip(read_clean(spark, data_dir, year), zones, scored_from)
     return scored.select("pickup_at", "pulocationid", "dolocationid", "fare_amount", "no_tip", "probability")

@@ -15,7 +15,11 @@ from farehouse.sources.inputs import read_input
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4, year: int = YEAR) -> DataFrame:
-    """Group pickup zones by how their trips spread over the hours of the day. Busier zones weigh more."""
+    """Group pickup zones by how their trips spread over the hours of the day. Busier zones weigh more.
+
+    This tells residential zones from business and nightlife ones, whatever their size. A large
+    ``squared_distance`` marks a zone that fits its group badly.
+    """
     hours = read_clean(spark, data_dir, year).groupBy(F.col("pulocationid").alias("zone_id"), "pickup_hour").count()
     profiles = (
         join_zones(hours, read_input(spark, data_dir, "zone_lookup"), "zone_id")

@@ -89,7 +89,10 @@ def warehouse_full_build(
 def build_models_and_test(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Build the star schema over a staging view, which stores no rows, and run the key tests."""
+    """Build the star schema over a staging view, which stores no rows, and run the key tests.
+
+    The result has a row for each test with its ``failures``, and is kept in ``audit.test_results``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     raw = publish_view(RAW_TABLE, read_input(spark, data_dir, "raw_trips"))
     staged = publish_view(STAGING_TABLE, stage_trips(raw, year))

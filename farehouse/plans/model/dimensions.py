@@ -109,7 +109,10 @@ def join_zones(trips: DataFrame, zones: DataFrame, key: str, how: str = "inner",
 def build_code_dimensions(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Publish the rate code, payment type and vendor dimensions, and count the trips of each code."""
+    """Publish the rate code, payment type and vendor dimensions, and count the trips of each code.
+
+    Unused codes show 0. Trips with a code that is not listed are left to ``fact_orphan_keys``.
+    """
     rows = {codes.table: codes.rows(spark).coalesce(1) for codes in CODE_LISTS}
     stored = Warehouse(spark, warehouse_dir).replace_tables("marts", rows)
     listed = union_all(
@@ -130,7 +133,10 @@ def build_code_dimensions(
 def build_date_dimension(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Publish a calendar without gaps, and count the trips of each day."""
+    """Publish a calendar without gaps, and count the trips of each day.
+
+    The calendar is published only if it has every day of the year. The counts are shown but not stored.
+    """
     table = Warehouse(spark, warehouse_dir).table("marts.dim_date")
     days = table.replace(calendar(spark, year), check=lambda rows: expect_rows(rows, "dim_date", exactly=days_in(year)))
     counts = read_clean(spark, data_dir, year).groupBy(F.col("pickup_date").alias("full_date")).count()

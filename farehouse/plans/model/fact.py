@@ -53,7 +53,11 @@ def publish_fact(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 def build_fact_trips(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Build the fact table, with its trips numbered from 1 in pickup order."""
+    """Build the fact table, with its trips numbered from 1 in pickup order.
+
+    The records have no key of their own, so ``trip_id`` is what tells two equal trips apart. A rebuild with
+    late trips shifts the numbers; ``append_fact_incremental`` avoids that.
+    """
     return publish_fact(read_clean(spark, data_dir, year), Warehouse(spark, warehouse_dir))
 
 

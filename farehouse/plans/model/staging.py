@@ -47,14 +47,20 @@ def read_clean(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFram
 
 
 def clean_trips(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR) -> DataFrame:
-    """Build the staging table: drop invalid raw trips and derive what the analyses need."""
+    """Build the staging table: drop invalid raw trips and derive what the analyses need.
+
+    Copies, unlisted codes and missing zones stay. The audits report those instead of hiding them.
+    """
     return Warehouse(spark, warehouse_dir).table(STAGING_TABLE).replace(read_clean(spark, data_dir, year))
 
 
 def quarantine_dropped_trips(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Keep the trips that cleaning drops in a table, each with all the rules that it breaks."""
+    """Keep the trips that cleaning drops in a table, each with all the rules that it breaks.
+
+    Staging and this table together hold every raw row exactly once.
+    """
     broken = names_where({name: ~rule.eqNullSafe(True) for name, rule in validity_rules(year).items()})
     dropped = read_input(spark, data_dir, "raw_trips").where(~is_valid(year).eqNullSafe(True))
     explained = dropped.select(broken.alias("broken_rules"), "source_file", *TRIP.names)

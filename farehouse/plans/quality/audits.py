@@ -42,7 +42,11 @@ LOSSES = {
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """List the fact keys that are null or missing from their dimension, with the trips and revenue at stake."""
+    """List the fact keys that are null or missing from their dimension, with the trips and revenue at stake.
+
+    The key tests cover only the pickup zone. This covers both zones and the three codes, so one trip can
+    show up several times.
+    """
     keys = [*ZONE_KEYS, *[codes.key for codes in CODE_LISTS]]
     used = (
         read_facts(spark, data_dir, year)
@@ -60,7 +64,11 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str, *, year: int = YEAR) ->
 def report_totals_check(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Build the reporting tables, tie them back to the facts, and account for every trip that they lose."""
+    """Build the reporting tables, tie them back to the facts, and account for every trip that they lose.
+
+    The zone table loses trips without a listed zone, and the summary also those without a listed payment
+    type. A table is ``balanced`` if nothing else is missing from it.
+    """
     facts, zones = read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup")
     star = {"fct_trips": facts, **all_dimensions(zones, year)}
     reports = publish_reports(star, Warehouse(spark, warehouse_dir), year)
@@ -88,7 +96,11 @@ def report_totals_check(
 
 
 def fare_component_audit(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Show by vendor and month how often, and by how many cents, totals differ from their charges."""
+    """Show by vendor and month how often, and by how many cents, totals differ from their charges.
+
+    Totals above and below their charges are counted apart, so that they cannot cancel out. A missing charge
+    counts as zero.
+    """
     difference = F.col("total_amount") - sum(or_zero(charge) for charge in CHARGES)
     gap = F.col("gap")
     return (

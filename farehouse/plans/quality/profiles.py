@@ -45,12 +45,19 @@ def reconcile(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def raw_quality_profile(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Count the raw trips that show each known defect, which is the case for each cleaning rule."""
+    """Count the raw trips that show each known defect, which is the case for each cleaning rule.
+
+    One row gives counts and one percentages. A trip can show several defects, and a null shows none but
+    that of unknown passengers.
+    """
     return defect_profile(read_input(spark, data_dir, "raw_trips"), year)
 
 
 def reconcile_clean_trips(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Show how many raw trips cleaning drops."""
+    """Show how many raw trips cleaning drops.
+
+    Unlike in the profile, a trip counts once however many rules it breaks, and a null breaks its rule.
+    """
     raw = read_input(spark, data_dir, "raw_trips")
     return reconcile(raw, raw.where(is_valid(year)))
 
@@ -72,7 +79,11 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which month each loaded file is about, and how many of its trips lie outside that month."""
+    """Show which month each loaded file is about, and how many of its trips lie outside that month.
+
+    A file's ``main_month`` is the one with most of its pickups. Rows before it were delivered late, and
+    rows after it point to a meter with a wrong clock.
+    """
     month, rows = F.col("month"), F.col("row_count")
     raw = read_input(spark, data_dir, "raw_trips")
     months = raw.groupBy("source_file", month_start(PICKUP).alias("month")).agg(*pickup_span())

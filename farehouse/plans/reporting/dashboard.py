@@ -61,7 +61,10 @@ def dashboard_monthly_trend(spark: SparkSession, data_dir: str, *, where: str =
 
 
 def dashboard_tip_rate(spark: SparkSession, data_dir: str, *, where: str = "true", year: int = YEAR) -> DataFrame:
-    """Compare the tip rates of the payment types."""
+    """Compare the tip rates of the payment types.
+
+    The rate is all tips over all fares, so a large tip on a tiny fare does not distort it.
+    """
     shown = "trips", "tips", "fares", "tip_rate_pct"
     by_code = _sliced(spark, data_dir, where, year).groupBy(PAYMENT_TYPES.key).agg(*measures(*shown))
     named = lookup_join(by_code, PAYMENT_TYPES.rows(spark), [PAYMENT_TYPES.key])
@@ -87,7 +90,11 @@ def dashboard_slicer_totals(spark: SparkSession, data_dir: str, *, year: int = Y
 
 
 def dashboard_revenue_drilldown(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Drill revenue down from the city to boroughs and their zones, whatever the payment type."""
+    """Drill revenue down from the city to boroughs and their zones, whatever the payment type.
+
+    ``level`` tells a subtotal from a zone or borough whose name is null. ``share_of_parent`` is a row's
+    part of the revenue one level up.
+    """
     by_id = read_facts(spark, data_dir, year).groupBy("pickup_zone_id").agg(*measures("trips", "revenue"))
     zones = read_input(spark, data_dir, "zone_lookup")
     named = join_zones(by_id, zones, "pickup_zone_id", borough="borough", zone_name="zone_name")

@@ -95,7 +95,11 @@ def publish_reports(star: Mapping[str, DataFrame], warehouse: Warehouse, year: i
 def bi_trip_summary(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Publish the main reporting table: trips and money by month, borough, payment type and hour."""
+    """Publish the main reporting table: trips and money by month, borough, payment type and hour.
+
+    Some thousand rows stand in for the whole fact table in a dashboard. Amounts are given to the cent, and
+    ``avg_distance`` to a hundredth of a mile.
+    """
     facts, zones = read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup")
     summary = trip_summary(facts, calendar(spark, year), zones, PAYMENT_TYPES.rows(spark))
     return Warehouse(spark, warehouse_dir).table(SUMMARY_TABLE).replace(summary)
@@ -104,19 +108,28 @@ def bi_trip_summary(
 def bi_daily_trips(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Publish the reporting table of trips and revenue per day."""
+    """Publish the reporting table of trips and revenue per day.
+
+    It covers every clean trip, on the day of its pickup. Days without trips have no row.
+    """
     return publish_daily_trips(read_facts(spark, data_dir, year), Warehouse(spark, warehouse_dir), year)
 
 
 def bi_zone_revenue(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Publish the reporting table of trips and revenue per pickup zone."""
+    """Publish the reporting table of trips and revenue per pickup zone.
+
+    Its rows are named, not numbered: zone ids that share both borough and name make one row.
+    """
     by_zone = zone_revenue(read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"))
     return Warehouse(spark, warehouse_dir).table(ZONE_TABLE).replace(by_zone)
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str, *, count: int = 10, year: int = YEAR) -> DataFrame:
-    """Rank the busiest pickup zones, with their revenue."""
+    """Rank the busiest pickup zones, with their revenue.
+
+    Zones are those of the zone table, and equally busy ones go by borough and name.
+    """
     by_zone = zone_revenue(read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"))
     return top_rows(by_zone, [F.desc("trips"), F.asc_nulls_last("borough"), F.asc_nulls_last("zone_name")], count)

@@ -45,7 +45,10 @@ def zone_monthly(facts: DataFrame, zone: int) -> DataFrame:
 def clustered_zone_monthly(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, zone: int = AIRFIELD_ZONE, year: int = YEAR
 ) -> DataFrame:
-    """Store the fact table plainly and clustered by pickup zone, and report on one zone from both."""
+    """Store the fact table plainly and clustered by pickup zone, and report on one zone from both.
+
+    Equal figures show that the clustered copy is complete. ``layout_scan_benchmark`` shows what it saves.
+    """
     layouts = _fact_layouts(read_clean(spark, data_dir, year), Warehouse(spark, warehouse_dir))
     reports = {name: zone_monthly(facts, zone) for name, facts in layouts.items()}
     return union_all(report.select(F.lit(name).alias("layout"), "*") for name, report in reports.items())
@@ -67,7 +70,11 @@ def trip_point_lookup(
 def layout_scan_benchmark(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, zone: int = AIRFIELD_ZONE, year: int = YEAR
 ) -> DataFrame:
-    """Measure how many rows the one-zone report and a trip lookup have to scan in each layout."""
+    """Measure how many rows the one-zone report and a trip lookup have to scan in each layout.
+
+    ``rows_scanned`` is what the Parquet reader had to decode after skipping all it could, as Spark's scan
+    metrics report it. The closer it is to ``rows_matched``, the better the layout suits the query.
+    """
     warehouse, trips = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "licensed_trips")
     facts, clustered, indexed, (some_trip,) = run_together(
         spark,

@@ -33,7 +33,10 @@ def reaches(spend: Column, percent: Column | int, quota: int) -> Column:
 
 
 def warehouse_credits_7d(spark: SparkSession, data_dir: str, *, now: datetime = YEAR_END, days: int = 7) -> DataFrame:
-    """Report the credits that each compute warehouse used lately, highest first."""
+    """Report the credits that each compute warehouse used lately, highest first.
+
+    All accounts are added up from ``days`` before ``now`` on. Negative credits are corrections, and count.
+    """
     recent = read_input(spark, data_dir, "warehouse_metering").where(started_within(days, now))
     return _highest_first(recent, "warehouse_name", _rounded_credits(2), "credits_used")
 
@@ -50,7 +53,11 @@ def total_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_quota_alerts(spark: SparkSession, data_dir: str, *, quota: int = MONTHLY_QUOTA) -> DataFrame:
-    """Find the hour in which each account first reached each level of its monthly quota."""
+    """Find the hour in which each account first reached each level of its monthly quota.
+
+    Each level comes with the action that it calls for and the spend at that hour. It is reported once a
+    month, even if corrections take the spend below it again.
+    """
     hours = read_input(spark, data_dir, "warehouse_metering").groupBy("account_id", "start_time")
     so_far = Window.partitionBy("account_id", "month").orderBy("start_time")
     levels = F.map_from_arrays(F.lit(list(QUOTA_ACTIONS)), F.lit(list(QUOTA_ACTIONS.values())))
@@ -65,7 +72,11 @@ def credit_quota_alerts(spark: SparkSession, data_dir: str, *, quota: int = MONT
 
 
 def query_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge each metered hour to the roles whose statements ran in it, by running time, or to idleness."""
+    """Charge each metered hour to the roles whose statements ran in it, by running time, or to idleness.
+
+    A warehouse is billed for being awake and not per statement, so this is how to tell whose work costs
+    what. Every metered credit ends up in exactly one row.
+    """
     metering = read_input(spark, data_dir, "warehouse_metering").withColumn("slot", ticks("start_time", HOUR))
     metered = metering.groupBy(*WAREHOUSE_KEY, "slot").agg(or_zero(F.sum("credits_used")).alias("credits"))
     first, last = metering.agg(or_zero(F.min("slot")), or_zero(F.max("slot"))).first()

@@ -15,7 +15,11 @@ from farehouse.sources.inputs import read_input
 
 
 def warehouse_busy_periods(spark: SparkSession, data_dir: str, *, suspend_after_seconds: int = 60) -> DataFrame:
-    """Merge statements into the periods in which a warehouse was never idle long enough to suspend."""
+    """Merge statements into the periods in which a warehouse was never idle long enough to suspend.
+
+    A period ends with its last statement, before the idle timeout. ``elapsed_ms`` adds up the statements,
+    so it exceeds the length of a period in which they ran side by side.
+    """
     statements = statement_spans(read_input(spark, data_dir, "query_history"))
     sums = {"statements": F.lit(1), "elapsed_ms": F.col("elapsed_ms")}
     return merge_into_periods(statements, WAREHOUSE_KEY, timedelta(seconds=suspend_after_seconds), sums)
@@ -46,6 +50,10 @@ def auto_suspend_tradeoff(
 
 
 def warehouse_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most statements that ever ran at once on each warehouse, and when that first happened."""
+    """Find the most statements that ever ran at once on each warehouse, and when that first happened.
+
+    A high peak calls for a larger warehouse. A statement that starts just as another ends does not overlap
+    it.
+    """
     statements = statement_spans(read_input(spark, data_dir, "query_history")).where("elapsed_ms > 0")
     return peak_overlap(statements, WAREHOUSE_KEY).withColumnRenamed("peak", "peak_statements")

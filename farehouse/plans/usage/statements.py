@@ -38,7 +38,11 @@ def statement_spans(history: DataFrame) -> DataFrame:
 def slowest_queries(
     spark: SparkSession, data_dir: str, *, now: datetime = YEAR_END, days: int = 7, count: int = 10
 ) -> DataFrame:
-    """List the slowest recent statements on the load, transform and reporting warehouses."""
+    """List the slowest recent statements on the load, transform and reporting warehouses.
+
+    Each comes with the start of its text, its seconds and the megabytes that it scanned. Ties go to the
+    lower id.
+    """
     history = read_input(spark, data_dir, "query_history")
     recent = history.where(started_within(days, now) & F.col("warehouse_name").isin(*COMPUTE_WAREHOUSES)).select(
         "query_id",
@@ -52,7 +56,11 @@ def slowest_queries(
 
 
 def repeated_query_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the statements that differ only in their constants, to see which are worth tuning."""
+    """Group the statements that differ only in their constants, to see which are worth tuning.
+
+    A quick statement that runs all day can cost more than any of the slowest. The ``shape`` is the whole
+    text in lower case, with single spaces and ``?`` for the constants.
+    """
     return (
         read_input(spark, data_dir, "query_history")
         .where(F.col("query_text").isNotNull())
@@ -68,7 +76,11 @@ def repeated_query_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the statements that ran on a warehouse that their role was not granted."""
+    """Find the statements that ran on a warehouse that their role was not granted.
+
+    They are counted by account, role and warehouse, with the first and last time. A role without grants may
+    use no warehouse, and a statement that needed none is always allowed.
+    """
     role, warehouse = F.col("role_name"), F.col("warehouse_name")
     granted = [role.eqNullSafe(name) & warehouse.isin(*warehouses) for name, warehouses in WAREHOUSE_GRANTS.items()]
     allowed = reduce(operator.or_, granted, role.eqNullSafe(ADMINISTRATOR) | warehouse.isNull())

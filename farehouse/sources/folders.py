@@ -19,21 +19,20 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def _entries(self, name: str):
-        child = self._child(name)
-        return self._files.listStatus(child) if self._files.exists(child) else []
+    def _matching(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
 
     def exists(self) -> bool:
         """Whether anything lies at the folder's path."""
         return self._files.exists(self._path_class(self.path))
 
-    def count(self, name: str) -> int:
-        """The number of entries of a subfolder; zero if it does not exist."""
-        return len(self._entries(name))
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a pattern such as ``versions/*.json``."""
+        return len(self._matching(pattern))
 
-    def names(self, name: str) -> list[str]:
-        """The sorted names of the entries of a subfolder."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a pattern."""
+        return sorted(entry.getPath().getName() for entry in self._matching(pattern))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -55,7 +55,8 @@ def read_landing(spark: SparkSession, folder: str, column_types: str | None = No
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(INPUTS[name])
+    # By default Spark would ignore an arriving file whose time stamp is a week behind the newest.
+    reader = spark.readStream.schema(INPUTS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a path to a single file, but takes a pattern that matches only it.

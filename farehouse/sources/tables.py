@@ -82,7 +82,7 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, by default the latest."""
-        number = self._folder.count("versions") if number is None else number
+        number = self._folder.count("versions/*.json") if number is None else number
         if number == 0:
             return Version()
         stored = json.loads(self._folder.read_text(f"versions/{number:08d}.json"))
@@ -90,7 +90,7 @@ class Table:
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
-        return [self.version(number) for number in range(1, self._folder.count("versions") + 1)]
+        return [self.version(number) for number in range(1, self.version().number + 1)]
 
     def exists(self) -> bool:
         """Whether the table has been written and is not dropped."""
@@ -233,11 +233,8 @@ class Table:
             return [Part(folder)]
         labelled = df.withColumn(PARTITION, self.partition_by)
         labelled.write.options(**options or {}).partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
-        return [
-            Part(f"{folder}/{child}", child.removeprefix(f"{PARTITION}="))
-            for child in self._folder.names(folder)
-            if child.startswith(f"{PARTITION}=")
-        ]
+        children = self._folder.names(f"{folder}/{PARTITION}=*")
+        return [Part(f"{folder}/{child}", child.removeprefix(f"{PARTITION}=")) for child in children]
 
     def _locate(self, part: Part) -> str:
         """A table names its own folders relative to itself, so that it can be moved; others by URI."""

@@ -38,7 +38,7 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The names of the tables that exist, layer by layer."""
         folder = Folder(self.spark, self.root)
-        names = [f"{layer}.{name}" for layer in LAYERS for name in folder.names(layer)]
+        names = [f"{layer}.{name}" for layer in LAYERS for name in folder.names(f"{layer}/*") if name.isidentifier()]
         return [name for name in names if self.table(name).exists()]
 
     def register(self) -> None:

@@ -21,7 +21,10 @@ def stream_credit_spend(
     files_per_batch: int | None = None,
     quota: int = MONTHLY_QUOTA,
 ) -> DataFrame:
-    """Keep a table of each account's credits per month, with the highest level of the quota they reach."""
+    """Keep a table of each account's credits per month, with the highest level of the quota they reach.
+
+    The ``status`` follows the spend so far, so a correction can lower it again.
+    """
     status = F.lit("OK")
     for percent, action in sorted(QUOTA_ACTIONS.items()):
         label = f"{action}_{percent}" if action == "NOTIFY" else action

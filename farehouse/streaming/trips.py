@@ -61,7 +61,11 @@ def stream_zone_hourly_demand(
     files_per_batch: int | None = None,
     year: int = YEAR,
 ) -> DataFrame:
-    """Keep pickups and revenue per zone current, over one-hour windows that start every half hour."""
+    """Keep pickups and revenue per zone current, over one-hour windows that start every half hour.
+
+    Counts and sums add up, so a batch is added to the stored windows of the months that it touches, and no
+    window has to be held open for late trips.
+    """
     trips = stage_trips(stream_input(spark, data_dir, "raw_trips", files_per_batch), year)
     windowed = trips.withColumn("hour", F.window("pickup_at", "1 hour", "30 minutes")).selectExpr(
         "pulocationid", "hour.start AS window_start", "hour.end AS window_end", "1L AS trips", "total_amount AS revenue"
@@ -83,7 +87,11 @@ def stream_trip_summary(
     files_per_batch: int | None = None,
     year: int = YEAR,
 ) -> DataFrame:
-    """Keep the dashboard's totals by month, borough and payment type current as trips arrive."""
+    """Keep the dashboard's totals by month, borough and payment type current as trips arrive.
+
+    There are only some hundred groups, which Spark keeps as state. The zone list is the one in force when
+    the run starts.
+    """
     facts = fact_rows(stage_trips(stream_input(spark, data_dir, "raw_trips", files_per_batch), year))
     keys = ["month", "borough", "payment_type_id"]
     covered = dashboard_trips(facts, read_input(spark, data_dir, "zone_lookup"))

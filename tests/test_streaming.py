@@ -1,5 +1,6 @@
 """Streams end with the result of their SQL, however the rows are cut into batches and wherever they stop."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -16,7 +17,7 @@ from farehouse.streaming.trips import (
     stream_trip_summary,
     stream_zone_hourly_demand,
 )
-from tests.support import ask, assert_matches_sql
+from tests.support import ask, assert_matches_sql, at
 
 # Each job with the input that it follows and the table that it keeps.
 STREAMS = [
@@ -74,3 +75,13 @@ def test_the_versions_of_staging_add_up_to_the_dropped_rows(spark, warehouse, de
     _, *batches = warehouse.table("staging.live_trips_clean").history()
     dropped = sum(version.metrics["dropped_rows"] for version in batches)
     assert [(dropped,)] == ask(data_dir, "SELECT (SELECT count(*) FROM raw_trips) - count(*) FROM clean")
+
+
+def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, warehouse, deliver):
+    data_dir = deliver("warehouse_metering", 0)
+    stream_credit_spend(spark, data_dir, warehouse_dir=warehouse.root)
+    deliver("warehouse_metering", 1)
+    long_ago = at("2001-01-01").timestamp()
+    os.utime(Path(data_dir) / "warehouse_metering.parquet" / "1.parquet", (long_ago, long_ago))
+    spend = stream_credit_spend(spark, data_dir, warehouse_dir=warehouse.root)
+    assert_matches_sql(spend, stream_credit_spend, data_dir)

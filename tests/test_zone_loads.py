@@ -4,6 +4,8 @@ import csv
 import io
 import random
 
+import pytest
+
 from farehouse.plans.ingest.zones import load_zone_csv, load_zones_by_header
 from farehouse.sources.csv_lines import read_lines
 from tests.support import ask, assert_same_rows, write_inputs
@@ -50,6 +52,12 @@ def test_positions_ignore_the_header_and_names_follow_it(spark, tmp_path):
     assert_same_rows(load_zones_by_header(spark, inputs), by_name)
 
 
+@pytest.mark.parametrize("lines", [[], [HEADER]])
+@pytest.mark.parametrize("load", [load_zone_csv, load_zones_by_header])
+def test_a_file_without_zones_gives_an_empty_dimension(spark, tmp_path, load, lines):
+    assert load(spark, write_files(tmp_path, zones=lines)).isEmpty()
+
+
 def test_whatever_python_writes_as_csv_comes_back(spark, tmp_path):
     draw = random.Random(5)
     texts = ["".join(draw.choices('a,"" \\é😀\t', k=draw.randrange(7))) for _ in range(900)]
