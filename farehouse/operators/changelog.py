@@ -125,7 +125,8 @@ def version_history(table: DataFrame, changes: DataFrame, key: str) -> DataFrame
         .withColumn("valid_to", F.lead("valid_from").over(hour))
     )
 
-    # Across hours: only the first and last state of each hour are still open, and only those meet.
+    # Across hours: the first state of an hour may still repeat the one before, and the last has no end yet.
+    # Only those two share the key's null lane. The states between them are final and stay in their hour's.
     lane = Window.partitionBy(key, "_lane").orderBy("valid_from")
     repeats = F.col("_repeats")
     next_change = F.lead(F.when(repeats, valid_to).otherwise(F.col("valid_from"))).over(lane)

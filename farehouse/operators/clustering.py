@@ -7,8 +7,10 @@ tries on the heaviest points, and Spark refines them on all points.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.session import cut_lineage
@@ -19,7 +21,10 @@ MAX_STEPS = 100
 
 
 def k_means(points: DataFrame, vector: str, weight: str, clusters: int, seed_points: int = SEED_POINTS) -> DataFrame:
-    """The points with their ``cluster``, from 0, and their ``squared_distance`` to its weighted mean."""
+    """The points with their ``cluster``, from 0, and their ``squared_distance`` to its weighted mean.
+
+    At most ``seed_points`` of them are collected, and only to choose where the centres start.
+    """
     points = cut_lineage(points)
     distinct = points.groupBy(vector).agg(F.sum(weight).alias(weight))
     heaviest = distinct.orderBy(F.desc(weight), vector).take(max(seed_points, clusters))
@@ -28,10 +33,11 @@ def k_means(points: DataFrame, vector: str, weight: str, clusters: int, seed_poi
     vectors, weights = (np.array(column, dtype=float) for column in zip(*heaviest, strict=True))
     centres = _first_centres(vectors, weights, min(clusters, len(heaviest)))
 
-    axes = ", ".join(f"sum({vector}[{axis}] * {weight}) / sum({weight})" for axis in range(vectors.shape[1]))
+    axes = range(vectors.shape[1])
+    weighted_mean = F.array([F.expr(f"sum({vector}[{axis}] * {weight}) / sum({weight})") for axis in axes])
     for _ in range(MAX_STEPS):
         assigned, before = _assign(points, vector, centres), centres.copy()
-        for cluster, mean in assigned.groupBy("cluster").agg(F.expr(f"array({axes})")).collect():
+        for cluster, mean in assigned.groupBy("cluster").agg(weighted_mean).collect():
             centres[cluster] = mean
         if np.allclose(centres, before, rtol=1e-12, atol=1e-15):
             break
@@ -39,14 +45,20 @@ def k_means(points: DataFrame, vector: str, weight: str, clusters: int, seed_poi
 
 
 def _assign(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
-    distance = f"reduce(zip_with({vector}, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)"
-    options = f"transform(array({listed}), (centre, index) -> ({distance} AS squared_distance, index AS cluster))"
-    nearest = points.withColumn("_nearest", F.array_min(F.expr(options)))
+    """The points with the number of their nearest centre and the squared distance to it."""
+
+    def option(centre: Column, index: Column) -> Column:
+        squares = F.zip_with(vector, centre, lambda first, second: (first - second) ** 2)
+        distance = F.reduce(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("squared_distance"), index.alias("cluster"))
+
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    nearest = points.withColumn("_nearest", F.array_min(F.transform(listed, option)))
     return nearest.select(*points.columns, "_nearest.cluster", "_nearest.squared_distance")
 
 
 def _first_centres(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
+    """Of many tries, the centres that leave the least weighted squared distance."""
     random = np.random.default_rng(0)
     tries = [_settle(vectors, weights, _spread_out(vectors, weights, clusters, random)) for _ in range(SEED_TRIES)]
     return min(tries, key=lambda centres: weights @ _squared_distances(vectors, centres).min(axis=1))

@@ -17,7 +17,9 @@ def drill_down(leaves: DataFrame, levels: Mapping[str, str], count: str, *aggreg
     aggregated, and ``count`` is their column of row counts. The total is there even without leaves.
     """
     columns = list(levels.values())
+    # Spark's rollup of no rows has no total, so a row that counts nothing is added and its groups dropped.
     nothing = leaves.sparkSession.sql(f"SELECT 0L AS {count}")
+    # The grouping id has one bit for every column that is rolled up.
     level = F.lit([*reversed(levels), "total"])[F.bit_count(F.grouping_id())]
     groups = union_all([leaves, nothing]).rollup(columns)
     tree = groups.agg(level.alias("level"), F.sum(count).alias(count), *aggregates)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.joins import union_all
 from farehouse.plans import AIRFIELD_ZONE, YEAR
-from farehouse.plans.model.fact import FACT_TABLE, publish_fact
+from farehouse.plans.model.fact import FACT_TABLE, stored_fact
 from farehouse.plans.model.staging import read_clean
 from farehouse.sources.inputs import read_input
 from farehouse.sources.tables import Table, TableNotFoundError
@@ -60,8 +60,8 @@ def clone_delete_isolated(
 ) -> DataFrame:
     """Clone the fact table, delete one zone from the clone, and show that the original keeps it.
 
-    The fact table is rebuilt first. Cloning, deleting and dropping then each write one small file and no
-    rows.
+    A warehouse without a fact table gets one first. Cloning, deleting and dropping then each write one
+    small file and no rows.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     original, clone = warehouse.table(FACT_TABLE), warehouse.table(f"{FACT_TABLE}_clone")
@@ -75,7 +75,7 @@ def clone_delete_isolated(
             F.sum("total_amount").alias("revenue"),
         )
 
-    publish_fact(read_clean(spark, data_dir, year), warehouse)
+    stored_fact(read_clean(spark, data_dir, year), warehouse)
     clone.clone(original)
     stages = [figures("clone_created", clone)]
     clone.delete(in_zone)

@@ -27,7 +27,7 @@ def load_trips_by_name(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     """
     records, warehouse = read_input(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir)
     good = parse_records(_spread(records), TRIP).where(F.col("reason").isNull())
-    raw = _replace_raw(good, warehouse)
+    raw = warehouse.table(RAW_TABLE).replace(conform(good, RAW_TRIP))
     counts = _with_rows_loaded(records.groupBy("file_name").agg(F.count("*").alias("records")), raw)
     warehouse.table("audit.record_loads").replace(counts.withColumn("rows_skipped", F.expr("records - rows_loaded")))
     return raw.select("file_name", "record_no", *TRIP.names)
@@ -54,7 +54,8 @@ def load_files_all_or_nothing(spark: SparkSession, data_dir: str, *, warehouse_d
     parsed = materialize(parse_records(_spread(records), TRIP).drop("payload", "bad_columns"), "parsed-records")
     is_bad = F.col("reason").isNotNull()
     failed = parsed.where(is_bad).select("file_name").distinct()
-    raw = _replace_raw(lookup_join(parsed, failed, ["file_name"], "left_anti"), warehouse)
+    good = lookup_join(parsed, failed, ["file_name"], "left_anti")
+    raw = warehouse.table(RAW_TABLE).replace(conform(good, RAW_TRIP))
     verdicts = parsed.groupBy("file_name").agg(
         F.count("*").alias("records"),
         F.count_if(is_bad).alias("bad_records"),
@@ -106,11 +107,6 @@ def _spread(records: DataFrame) -> DataFrame:
     return records
 
 
-def _replace_raw(typed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Records bring no time of arrival, which the incremental marts go by, so they get that of the load."""
-    return warehouse.table(RAW_TABLE).replace(conform(typed.withColumn("staged_at", F.localtimestamp()), RAW_TRIP))
-
-
 def _with_rows_loaded(files: DataFrame, raw: DataFrame) -> DataFrame:
     loaded = raw.groupBy("file_name").count()
     return files.join(loaded, "file_name", "left").select(*files.columns, or_zero("count").alias("rows_loaded"))

@@ -50,6 +50,12 @@ def publish_fact(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stored_fact(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The fact table as the warehouse holds it. Only one that lacks it gets it built from ``staged``."""
+    table = warehouse.table(FACT_TABLE)
+    return table.read() if table.exists() else publish_fact(staged, warehouse)
+
+
 def build_fact_trips(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:

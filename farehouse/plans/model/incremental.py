@@ -125,7 +125,8 @@ def backfill_fact_month(
 
 
 def _staged_before(raw: DataFrame, moment: datetime) -> DataFrame:
-    return raw.where(F.col("staged_at") < clock_time(moment))
+    """Rows without a time of arrival, as those of a load by field name, count as having always been there."""
+    return raw.where(F.col("staged_at").isNull() | (F.col("staged_at") < clock_time(moment)))
 
 
 def _unseen_trips(raw: DataFrame, marks: dict[str, int], year: int) -> tuple[DataFrame, dict[str, int]]:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import hundredths, or_zero, round_half_away, rounded_sum
-from farehouse.functions.times import in_year, month_start
+from farehouse.functions.times import days_in, in_year, month_start
+from farehouse.operators.data_tests import expect_rows
 from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import CODE_LISTS, PAYMENT_TYPES, all_dimensions, join_zones
 from farehouse.plans.model.fact import read_facts
 from farehouse.plans.model.staging import is_valid
-from farehouse.plans.reporting.tables import publish_reports
+from farehouse.plans.reporting.tables import REPORT_TABLES, publish_reports
 from farehouse.session import cut_lineage
 from farehouse.sources.inputs import read_input
 from farehouse.sources.schemas import BIGINT, DROPOFF, PICKUP
@@ -64,14 +65,18 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str, *, year: int = YEAR) ->
 def report_totals_check(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Build the reporting tables, tie them back to the facts, and account for every trip that they lose.
+    """Tie the stored reporting tables back to the clean trips, and account for every trip that they lose.
 
     The zone table loses trips without a listed zone, and the summary also those without a listed payment
-    type. A table is ``balanced`` if nothing else is missing from it.
+    type. A table is ``balanced`` if nothing else is missing from it, so a stale one is not. A warehouse
+    that lacks the tables gets them first.
     """
     facts, zones = read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup")
-    star = {"fct_trips": facts, **all_dimensions(zones, year)}
-    reports = publish_reports(star, Warehouse(spark, warehouse_dir), year)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not all(warehouse.table(name).exists() for name in REPORT_TABLES):
+        publish_reports({"fct_trips": facts, **all_dimensions(zones, year)}, warehouse, year)
+    reports = {name.removeprefix("marts."): warehouse.table(name).read() for name in REPORT_TABLES}
+    expect_rows(reports["bi_daily_trips"], "bi_daily_trips", at_most=days_in(year))
 
     has_zone = F.col("zone_id").isNotNull()
     has_payment = F.col(PAYMENT_TYPES.key).isin(*PAYMENT_TYPES.codes).eqNullSafe(True)

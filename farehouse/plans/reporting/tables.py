@@ -26,6 +26,7 @@ from farehouse.sources.warehouse import Warehouse
 SUMMARY_TABLE = "marts.bi_trip_summary"
 DAILY_TABLE = "marts.bi_daily_trips"
 ZONE_TABLE = "marts.bi_zone_revenue"
+REPORT_TABLES = (SUMMARY_TABLE, DAILY_TABLE, ZONE_TABLE)
 
 
 def month_name(month: str = "month") -> Column:

@@ -14,7 +14,7 @@ from farehouse.functions.times import month_start
 from farehouse.operators.joins import union_all
 from farehouse.operators.layout import SMALL_ROW_GROUPS, ScanCost, cluster_by, equality_index, measure_scan
 from farehouse.plans import AIRFIELD_ZONE, YEAR
-from farehouse.plans.model.fact import FACT_TABLE, publish_fact
+from farehouse.plans.model.fact import FACT_TABLE, stored_fact
 from farehouse.plans.model.staging import read_clean
 from farehouse.session import run_together
 from farehouse.sources.inputs import read_input
@@ -97,5 +97,5 @@ def layout_scan_benchmark(
 
 
 def _fact_layouts(staged: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    plain = publish_fact(staged, warehouse)
+    plain = stored_fact(staged, warehouse)
     return {"plain": plain, "clustered": publish_clustered(plain, warehouse.table(CLUSTERED_FACT))}

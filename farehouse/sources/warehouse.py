@@ -37,9 +37,7 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The names of the tables that exist, layer by layer."""
-        folder = Folder(self.spark, self.root)
-        names = [f"{layer}.{name}" for layer in LAYERS for name in folder.names(f"{layer}/*") if name.isidentifier()]
-        return [name for name in names if self.table(name).exists()]
+        return [name for name in self._names_used() if self.table(name).exists()]
 
     def register(self) -> None:
         """Enter every table in Spark's catalog, so that SQL can name it as ``marts.fct_trips``.
@@ -47,10 +45,19 @@ class Warehouse:
         Each layer becomes a schema, and each table a view of its present version. Readers keep
         seeing that version, whatever is written meanwhile, until this is called again.
         """
-        for name in self.table_names():
-            layer, _ = _split(name)
+        for layer in LAYERS:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.table(name).as_sql()}")
+        for name in self._names_used():
+            table = self.table(name)
+            if table.exists():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {table.as_sql()}")
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+    def _names_used(self) -> list[str]:
+        """The names of all tables that have a folder, dropped ones included."""
+        folder = Folder(self.spark, self.root)
+        return [f"{layer}.{name}" for layer in LAYERS for name in folder.names(f"{layer}/*") if name.isidentifier()]
 
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:

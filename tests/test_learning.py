@@ -153,6 +153,13 @@ def test_fewer_different_points_than_clusters_make_one_cluster_each(spark):
     assert set(rows_of(clustered.select("cluster", "squared_distance"))) == {(0, 0.0), (1, 0.0)}
 
 
+def test_points_that_seeded_nothing_still_move_the_centres(spark):
+    points = spark.range(100).selectExpr("array(id % 2 * 1000D + id div 2) AS place", "1 AS weight", "id div 2 AS rank")
+    clustered = k_means(points, "place", "weight", clusters=2, seed_points=3)
+    expected = [(rank, (rank - 24.5) ** 2) for rank in range(50)] * 2
+    assert_same_rows(clustered.select("rank", "squared_distance"), expected)
+
+
 def test_every_clean_trip_gets_a_score(spark, data_dir):
     scored = suspicious_trip_scores(spark, data_dir)
     trips = ask(data_dir, "SELECT pickup_at, fare_amount FROM clean")

@@ -5,6 +5,8 @@ import re
 
 from farehouse.plans.ingest.records import load_files_all_or_nothing, load_rejected_records, load_trips_by_name
 from farehouse.plans.ingest.staged_files import RAW_TABLE
+from farehouse.plans.model.incremental import append_fact_incremental
+from farehouse.plans.model.staging import stage_trips
 from farehouse.sources.inputs import read_input
 from farehouse.sources.json_records import parse_records
 from farehouse.sources.literals import constant_rows
@@ -64,6 +66,13 @@ def test_a_strict_load_stores_the_good_files_whole_and_nothing_else(spark, awkwa
     assert_same_rows(strict, tolerant.where("file_name IN ('good', 'whole')"))
 
 
+def test_reloaded_records_reach_the_growing_fact_table_once(spark, small, warehouse):
+    for _ in range(2):
+        loaded = load_trips_by_name(spark, small, warehouse_dir=warehouse.root)
+        facts = append_fact_incremental(spark, warehouse.root, warehouse_dir=warehouse.root)
+    assert facts.count() == stage_trips(loaded).count() > 0
+
+
 def test_the_generated_code_is_small_enough_to_be_compiled(spark, small):
     loadable = parse_records(read_input(spark, small, "staged_records"), TRIP).where("reason IS NULL")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(loadable, "codegen")))) < 8000

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from farehouse.plans.history.changes import expire_trip_history, merge_trip_changes, trips_as_of
+from farehouse.plans.history.snapshots import clone_delete_isolated
 from farehouse.plans.model.build import warehouse_full_build
 from farehouse.plans.model.fact import FACT_TABLE
 from farehouse.plans.model.incremental import (
@@ -13,6 +14,7 @@ from farehouse.plans.model.incremental import (
     backfill_fact_month,
     refresh_daily_report,
 )
+from farehouse.plans.quality.audits import report_totals_check
 from farehouse.plans.reporting.tables import DAILY_TABLE, bi_daily_trips
 from farehouse.sources.inputs import read_input
 from tests.support import Stopped, ask, assert_matches_sql, assert_same_rows, at, rows_of, trip, write_inputs
@@ -77,3 +79,17 @@ def test_the_shortened_log_tells_the_same_from_its_limit_on(spark, awkward, tmp_
     shortened = write_inputs(tmp_path, licensed_trips=ask(awkward, "FROM licensed_trips"), trip_changes=kept)
     for moment in (at("2024-07-01 00:07"), at("2024-07-01 05:00"), at("2030-01-01")):
         assert_same_rows(trips_as_of(spark, shortened, moment=moment), trips_as_of(spark, awkward, moment=moment))
+
+
+def test_the_totals_check_finds_a_report_that_has_lost_rows(spark, awkward, warehouse):
+    report_totals_check(spark, awkward, warehouse_dir=warehouse.root)
+    warehouse.table(DAILY_TABLE).delete("trip_date = '2024-05-06'")
+    checked = report_totals_check(spark, awkward, warehouse_dir=warehouse.root)
+    assert rows_of(checked.where("NOT balanced").select("table_name")) == [("bi_daily_trips",)]
+
+
+def test_the_clone_drill_leaves_an_existing_fact_table_as_it_is(spark, awkward, warehouse):
+    for _ in range(2):
+        stages = clone_delete_isolated(spark, awkward, warehouse_dir=warehouse.root)
+    assert_matches_sql(stages, clone_delete_isolated, awkward)
+    assert warehouse.table(FACT_TABLE).version().number == 1

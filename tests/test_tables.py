@@ -171,3 +171,6 @@ def test_registered_tables_answer_sql_by_layer_and_name(spark, table, by_tens, w
     assert_holds(spark.sql("SELECT n FROM raw.declared"))
     warehouse.register()
     assert_holds(spark.sql("SELECT * FROM marts.numbers"), 1, 4, None)
+    table.drop()
+    warehouse.register()
+    assert not spark.catalog.tableExists("marts.numbers")
