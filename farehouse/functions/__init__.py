@@ -11,12 +11,3 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column of that name, or the column itself."""
     return F.col(value) if isinstance(value, str) else value
-
-
-def computed_once(value: Column) -> Column:
-    """Generator: the value itself, in a form that a later filter on it cannot compute all over again.
-
-    The lambda also keeps the value out of Spark's generated method. With many conversions, that would
-    outgrow the 8,000 bytes that the JVM compiles to machine code, and take twice as long.
-    """
-    return F.explode(F.transform(F.array(value), lambda same: same))

@@ -1,8 +1,8 @@
 """Arithmetic on local clock times (``timestamp_ntz``).
 
 ``timestampdiff``, ``date_trunc`` and ``timestamp_micros`` pass through the session time zone and so
-shift times around daylight saving changes. These expressions use intervals instead, and give the
-same result in every session.
+shift times around daylight saving changes. These expressions give the same result in every session.
+They use ``unix_timestamp`` where whole seconds will do, and the slower intervals elsewhere.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 
 EPOCH = datetime(1970, 1, 1)
+DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 # Epoch numbers below these sizes are taken for seconds and milliseconds, larger ones for microseconds.
 SECONDS_BELOW = 10**11
@@ -76,8 +77,13 @@ def from_epoch_of_any_unit(number: ColumnOrName) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The difference of two times, each cut to whole seconds: 0.9 s to 2.1 s makes 2."""
-    return ticks(end, SECOND) - ticks(start, SECOND)
+    """The difference of two times from 1970 on, each cut to whole seconds: 0.9 s to 2.1 s makes 2."""
+    return F.unix_timestamp(end) - F.unix_timestamp(start)
+
+
+def epoch_hour(time: ColumnOrName) -> Column:
+    """The number of the clock hour that holds a time, counted from 1970-01-01."""
+    return F.floor(F.unix_timestamp(time) / 3600)
 
 
 def month_start(time: ColumnOrName) -> Column:
@@ -101,6 +107,11 @@ def in_month(time: str, day: date) -> Column:
     return in_period(time, first, (first + timedelta(days=31)).replace(day=1))
 
 
+def day_name(day: ColumnOrName) -> Column:
+    """Mon to Sun, as ``dayname`` gives them but without asking the locale again for every row."""
+    return F.get(F.lit(DAY_NAMES), F.weekday(day))
+
+
 def is_weekend(day: ColumnOrName) -> Column:
     """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= 5

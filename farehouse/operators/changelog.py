@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.text import names_where
-from farehouse.functions.times import HOUR, clock_time, ticks
+from farehouse.functions.times import clock_time, epoch_hour
 
 DELETE = "D"
 
@@ -88,7 +88,7 @@ def deleted_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """
     values = _value_columns(table, key)
     events = changes.select(key, "committed_at", "change_id", is_delete().alias("_deletes"), *values)
-    events = latest_changes(events, [key, "committed_at", "_deletes"]).withColumn("_hour", ticks("committed_at", HOUR))
+    events = latest_changes(events, [key, "committed_at", "_deletes"]).withColumn("_hour", epoch_hour("committed_at"))
     endings = _last_write_and_its_delete(_last_write_and_its_delete(events, [key, "_hour"]), [key])
     removed = endings.groupBy(key).agg(
         F.first(F.when(~F.col("_deletes"), F.struct(*values)), ignorenulls=True).alias("_written"),
@@ -119,7 +119,7 @@ def version_history(table: DataFrame, changes: DataFrame, key: str) -> DataFrame
     # Within each hour: drop the states that repeat the one before, and end each at the next.
     hour = Window.partitionBy(key, "_hour").orderBy("valid_from")
     hourly = (
-        states.withColumn("_hour", ticks("valid_from", HOUR))
+        states.withColumn("_hour", epoch_hour("valid_from"))
         .withColumns({"_opens_hour": F.row_number().over(hour) == 1, "_before": F.lag(row).over(hour)})
         .where(F.col("_opens_hour") | ~row.eqNullSafe(F.col("_before")))
         .withColumn("valid_to", F.lead("valid_from").over(hour))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero
-from farehouse.functions.times import HOUR, MICROSECOND, interval, tick_start, ticks
+from farehouse.functions.times import MICROSECOND, epoch_hour, interval, tick_start, ticks
 
 
 def merge_into_periods(
@@ -111,7 +111,7 @@ def peak_overlap(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     within_hour = Window.partitionBy(*keys, "_hour").orderBy("peak_at")
     hours = (
-        instants.withColumn("_hour", ticks("peak_at", HOUR))
+        instants.withColumn("_hour", epoch_hour("peak_at"))
         .withColumn("peak", F.sum("_step").over(within_hour))
         .groupBy(*keys, "_hour")
         .agg(F.sum("_step").alias("_step"), *highest)

@@ -74,7 +74,7 @@ def _epoch_micros(time: str) -> Column:
 def _block_boundaries(df: DataFrame, time: str, rows: int, blocks: int) -> list[float]:
     """The sorted instants that cut the rows into blocks of about equal size, estimated from a sample."""
     samples = min(SAMPLES_PER_BLOCK * blocks, MAX_SAMPLES)
-    sample = df.select(_epoch_micros(time).alias("micros")).sample(min(1.0, samples / max(rows, 1)), seed=0)
+    sample = df.sample(min(1.0, samples / max(rows, 1)), seed=0).select(_epoch_micros(time).alias("micros"))
     shares = [block / blocks for block in range(1, blocks)]
     return sample.approxQuantile("micros", shares, 0.05 / blocks)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero
-from farehouse.functions.times import HOUR, days_in, each_day_of, is_weekend, tick_start, ticks
+from farehouse.functions.times import HOUR, day_name, days_in, each_day_of, epoch_hour, from_epoch, is_weekend
 from farehouse.operators.intervals import running_at_moments
 from farehouse.operators.joins import union_all
 from farehouse.plans import YEAR
@@ -69,7 +69,7 @@ def weekday_hour_demand(spark: SparkSession, data_dir: str, *, year: int = YEAR)
         .agg(F.min("day").alias("day"), F.sum("days").alias("days"), or_zero(F.sum("count")).alias("trips"))
         .select(
             "borough",
-            F.dayname("day").alias("day_name"),
+            day_name("day").alias("day_name"),
             "pickup_hour",
             is_weekend("day").alias("is_weekend"),
             "trips",
@@ -98,8 +98,8 @@ def zone_hourly_net_flow(spark: SparkSession, data_dir: str, *, year: int = YEAR
     """
     ends = F.stack(
         F.lit(2),
-        *(F.col("pulocationid"), ticks("pickup_at", HOUR), F.lit(True)),
-        *(F.col("dolocationid"), ticks("dropoff_at", HOUR), F.lit(False)),
+        *(F.col("pulocationid"), epoch_hour("pickup_at"), F.lit(True)),
+        *(F.col("dolocationid"), epoch_hour("dropoff_at"), F.lit(False)),
     )
     is_pickup = F.col("is_pickup")
     today = Window.partitionBy("zone_id", F.to_date("hour_start")).orderBy("hour_start")
@@ -109,7 +109,7 @@ def zone_hourly_net_flow(spark: SparkSession, data_dir: str, *, year: int = YEAR
         .where(F.col("zone_id").isNotNull())
         .groupBy("zone_id", "hour")
         .agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))
-        .select("zone_id", tick_start("hour", HOUR).alias("hour_start"), "pickups", "dropoffs")
+        .select("zone_id", from_epoch("hour", HOUR).alias("hour_start"), "pickups", "dropoffs")
         .withColumn("net_inflow", F.expr("dropoffs - pickups"))
         .withColumn("net_inflow_today", F.sum("net_inflow").over(today))
     )

@@ -12,7 +12,7 @@ from farehouse.plans.ingest.staged_files import RAW_TABLE
 from farehouse.session import estimated_bytes, materialize
 from farehouse.sources.conversion import conform
 from farehouse.sources.inputs import read_input
-from farehouse.sources.json_records import parse_records, top_level_fields
+from farehouse.sources.json_records import parse_records, with_fields
 from farehouse.sources.schemas import RAW_TRIP, TRIP
 from farehouse.sources.warehouse import Warehouse
 
@@ -72,9 +72,9 @@ def staged_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     any other field is ``extra``. A load by name would hide all of this behind nulls.
     """
     # A file has few different lists of field names, so they are counted before they are taken apart.
-    payloads = _spread(read_input(spark, data_dir, "staged_records"))
-    names = F.array_distinct(F.map_keys(top_level_fields("payload"))).alias("names")
-    layouts = materialize(payloads.groupBy("file_name", names).count(), "field-layouts")
+    parsed = with_fields(_spread(read_input(spark, data_dir, "staged_records")))
+    names = F.array_distinct(F.map_keys("fields")).alias("names")
+    layouts = materialize(parsed.groupBy("file_name", names).count(), "field-layouts")
 
     # An object that spells a field in two ways counts once, for the first of them.
     held = layouts.withColumn("fields", F.transform("names", lambda name: F.lower(name)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero
-from farehouse.functions.times import days_in, is_weekend
+from farehouse.functions.times import day_name, days_in, is_weekend
 from farehouse.operators.data_tests import expect_rows
 from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans import YEAR
@@ -85,7 +85,7 @@ def calendar(spark: SparkSession, year: int = YEAR) -> DataFrame:
             "month": F.month(day),
             "month_name": F.monthname(day),
             "day_of_month": F.dayofmonth(day),
-            "day_name": F.dayname(day),
+            "day_name": day_name(day),
             "is_weekend": is_weekend(day),
             "week_of_year": F.weekofyear(day),
             "quarter": F.quarter(day),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.functions import ColumnOrName
 from farehouse.functions.numbers import hundredths, percentage
 from farehouse.functions.text import names_where
-from farehouse.functions.times import in_year, seconds_between
+from farehouse.functions.times import day_name, in_year, seconds_between
 from farehouse.plans import YEAR
 from farehouse.sources.inputs import read_input
 from farehouse.sources.schemas import DROPOFF, PICKUP, TRIP
@@ -81,7 +81,7 @@ def _staging_columns(session: SparkSession) -> tuple[ColumnOrName, ...]:
         F.col(DROPOFF).alias("dropoff_at"),
         F.col(PICKUP).cast("date").alias("pickup_date"),
         F.hour(PICKUP).alias("pickup_hour"),
-        F.dayname(PICKUP).alias("pickup_dow"),
+        day_name(PICKUP).alias("pickup_dow"),
         F.nullifzero("passenger_count").alias("passenger_count"),
         "trip_distance",
         (seconds_between(PICKUP, DROPOFF) / 60).alias("trip_duration_min"),

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # A full build generates more classes than the default of 100, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # ICU's case tables take seconds to set up in every executor, and field names do not need them.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

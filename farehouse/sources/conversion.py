@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, NumericType, StructType
 
-from farehouse.functions import computed_once
 from farehouse.functions.numbers import round_half_away
 from farehouse.functions.text import names_where
 from farehouse.functions.times import from_epoch
@@ -63,7 +62,7 @@ def conform_tolerantly(df: DataFrame, schema: StructType, keep: Sequence[str] =
     typed = F.struct(*[converted.alias(name) for name, (_, converted) in matched.items()])
     misfits = {name: matched[name][0].isNotNull() & F.col(f"_typed.{name}").isNull() for name in sorted(matched)}
     bad_columns = names_where(misfits).alias("bad_columns")
-    return df.withColumn("_typed", computed_once(typed)).select(*keep, "_typed.*", bad_columns)
+    return df.withColumn("_typed", _computed_once(typed)).select(*keep, "_typed.*", bad_columns)
 
 
 def _match(df: DataFrame, schema: StructType) -> dict[str, tuple[Column, Column]]:
@@ -75,3 +74,12 @@ def _match(df: DataFrame, schema: StructType) -> dict[str, tuple[Column, Column]
         value = df[source.name] if source else F.lit(None).cast(declared.dataType)
         matched[declared.name] = value, try_convert(value, (source or declared).dataType, declared.dataType)
     return matched
+
+
+def _computed_once(value: Column) -> Column:
+    """Generator: the value itself, in a form that a later filter on it cannot compute all over again.
+
+    The lambda also keeps the value out of Spark's generated method. With many conversions, that would
+    outgrow the 8,000 bytes that the JVM compiles to machine code, and take twice as long.
+    """
+    return F.explode(F.transform(F.array(value), lambda same: same))

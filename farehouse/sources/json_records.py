@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.functions import ColumnOrName, computed_once
 from farehouse.sources.conversion import conform_tolerantly
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def top_level_fields(payload: ColumnOrName) -> Column:
-    """The fields of a JSON object as a map of texts; null unless the payload is one whole object."""
+def with_fields(records: DataFrame) -> DataFrame:
+    """The records with the top-level ``fields`` of their ``payload`` as a map of texts.
+
+    It is null unless the payload is one whole JSON object.
+    """
     # from_json ignores whatever follows the first value, but not inside a list that has to go on.
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
     items = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
-    # As the argument of a lambda, the list is parsed once although it is used twice.
-    return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0])), 0)
+    # Behind a generator the payload is parsed once, however often the result is used.
+    parsed = records.withColumn("_items", F.explode(F.array(items)))
+    return parsed.select(*records.columns, F.when(F.size("_items") == 2, F.col("_items")[0]).alias("fields"))
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
@@ -27,14 +30,13 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     ``reason`` is null for a record that can be loaded, else ``not_an_object`` or ``bad_value``;
     for the latter, ``bad_columns`` names the columns at fault.
     """
-    parsed = records.withColumn("_fields", computed_once(top_level_fields("payload")))
     # The names in one text stand in for a map by lower-case name, which would refuse a field that comes twice.
-    names = F.transform(F.map_keys("_fields"), lambda name: F.replace(name, F.lit(","), F.lit(";")))
-    split = parsed.select(
+    names = F.transform(F.map_keys("fields"), lambda name: F.replace(name, F.lit(","), F.lit(";")))
+    split = with_fields(records).select(
         *records.columns,
-        F.col("_fields").isNotNull().alias("_is_object"),
+        F.col("fields").isNotNull().alias("_is_object"),
         F.lower(F.array_join(names, ",")).alias("_names"),
-        F.map_values("_fields").alias("_values"),
+        F.map_values("fields").alias("_values"),
     )
     texts = [f"get(_values, find_in_set('{name.lower()}', _names) - 1) AS `{name}`" for name in schema.names]
     carried = [*records.columns, "_is_object"]

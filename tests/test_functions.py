@@ -78,6 +78,12 @@ def test_durations_count_whole_seconds_by_the_clock(check):
     check(times.seconds_between(start, "x"), TIME, expected)
 
 
+def test_hours_and_weekdays_follow_the_clock_as_stored(check):
+    hours = {at("2024-03-10 02:59:59.999999"): at("2024-03-10 02:00"), at("2024-11-03 01:00"): at("2024-11-03 01:00")}
+    check(times.from_epoch(times.epoch_hour("x"), times.HOUR), TIME, hours | {None: None})
+    check(times.day_name("x"), TIME, {at("2024-01-01"): "Mon", at("2024-01-07 23:59:59.9"): "Sun", None: None})
+
+
 def test_a_month_includes_its_first_instant_and_not_the_next_months(check):
     inside = dict.fromkeys([at("2024-12-01"), at("2024-12-31 23:59:59.999999")], True)
     outside = dict.fromkeys([at("2024-11-30 23:59:59.999999"), at("2025-01-01")], False)
