@@ -10,6 +10,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans import YEAR
+from farehouse.plans.governance.access import governed_trips_analyst
 from farehouse.plans.ingest.staged_files import load_new_files
 from farehouse.plans.ingest.zones import HEADER_NAMES, publish_zones
 from farehouse.plans.model.build import build_from_raw
@@ -46,9 +47,14 @@ def refresh(
     return tables
 
 
-def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
-    """Run a Spark SQL query on the stored tables, which it names as in marts.fct_trips."""
+def sql(spark: SparkSession, warehouse_dir: str, statement: str, *, role: str | None = None) -> DataFrame:
+    """Run a Spark SQL query on the stored tables, which it names as in marts.fct_trips.
+
+    With a ``role``, the view marts_governed_trips shows marts.trips_secure as that role would see it.
+    """
     Warehouse(spark, warehouse_dir).register()
+    if role:
+        governed_trips_analyst(spark, warehouse_dir, role=role)
     return spark.sql(statement)
 
 

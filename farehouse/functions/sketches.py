@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farehouse.functions import ColumnOrName
+
 # 2 ** 14 buckets give a standard error below 1 percent, in at most 16 kB.
 BUCKET_BITS = 14
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate: a mergeable sketch of the distinct non-null values, for ``hll_sketch_estimate``.
+def hashed(column: str) -> Column:
+    """The value as a 64-bit hash, or null. Unhashed, a sketch would refuse doubles and ignore the empty text."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
 
-    Hashing first admits doubles and the empty text, which the sketch itself refuses or ignores.
-    """
-    return F.expr(f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {BUCKET_BITS})")
+def distinct_sketch(hashes: ColumnOrName) -> Column:
+    """Aggregate: a mergeable sketch of the distinct non-null values, for ``hll_sketch_estimate``."""
+    return F.hll_sketch_agg(hashes, BUCKET_BITS)

@@ -14,13 +14,7 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 64
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that a hot key cannot stall.
 
     A small lookup is broadcast and the rows stay where they are. One that may be large is first
@@ -29,10 +23,11 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined with {how!r}")
-    if estimated_bytes(lookup) > broadcast_limit:
+    if estimated_bytes(lookup) > BROADCAST_LIMIT_BYTES:
         lookup = materialize(lookup, "lookup")
-    if estimated_bytes(lookup) <= broadcast_limit:
+    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
+    # Unlike a random salt, this one is the same when a task runs again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.sketches import distinct_sketch
+from farehouse.functions.sketches import distinct_sketch, hashed
 from farehouse.operators.sampling import sample_per_group
 from farehouse.operators.totals import drill_down
 from farehouse.plans import YEAR
@@ -36,7 +36,7 @@ def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     by_zone = (
         read_input(spark, data_dir, "licensed_trips")
         .groupBy(F.col("pickup_zone_id").alias("zone_id"))
-        .agg(F.count("*").alias("trips"), distinct_sketch("driver_license").alias("licenses"))
+        .agg(F.count("*").alias("trips"), distinct_sketch(hashed("driver_license")).alias("licenses"))
     )
     listed = join_zones(by_zone, read_input(spark, data_dir, "zone_lookup"), "zone_id", borough="borough")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("licenses", allowDifferentLgConfigK=True))

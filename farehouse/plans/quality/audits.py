@@ -48,18 +48,25 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str, *, year: int = YEAR) ->
     The key tests cover only the pickup zone. This covers both zones and the three codes, so one trip can
     show up several times.
     """
-    keys = [*ZONE_KEYS, *[codes.key for codes in CODE_LISTS]]
-    used = (
-        read_facts(spark, data_dir, year)
-        .select("total_amount", F.posexplode(F.array(keys)).alias("position", "key_value"))
-        .groupBy("position", "key_value")
+    facts, zone_ids = read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup").select("zone_id")
+    listed = {key: zone_ids.toDF(key) for key in ZONE_KEYS}
+    listed |= {codes.key: codes.rows(spark).select(codes.key) for codes in CODE_LISTS}
+    for key, values in listed.items():
+        facts = lookup_join(facts, values.withColumn(f"has_{key}", F.lit(True)), [key], "left")
+
+    # Most trips have all their keys, and are dropped before the others turn into one row per key.
+    is_orphan = {key: F.col(f"has_{key}").isNull() for key in listed}
+    checks = [
+        F.struct(F.lit(key).alias("foreign_key"), F.col(key).alias("key_value"), orphan.alias("is_orphan"))
+        for key, orphan in is_orphan.items()
+    ]
+    return (
+        facts.where(F.greatest(*is_orphan.values()))
+        .select("total_amount", F.inline(F.array(checks)))
+        .where("is_orphan")
+        .groupBy("foreign_key", "key_value")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-        .select(F.get(F.lit(keys), "position").alias("foreign_key"), "key_value", "trips", "revenue")
     )
-    zones = read_input(spark, data_dir, "zone_lookup").select(F.explode(F.lit(ZONE_KEYS)), "zone_id")
-    dimensions = [zones, *[codes.rows(spark).select(F.lit(codes.key), codes.key) for codes in CODE_LISTS]]
-    listed = union_all(rows.toDF("foreign_key", "key_value") for rows in dimensions)
-    return lookup_join(used, listed, listed.columns, "left_anti")
 
 
 def report_totals_check(

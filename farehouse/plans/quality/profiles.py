@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero, percentage
-from farehouse.functions.sketches import distinct_sketch
+from farehouse.functions.sketches import distinct_sketch, hashed
 from farehouse.functions.times import month_start
 from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans import YEAR
 from farehouse.plans.ingest.staged_files import pickup_span
 from farehouse.plans.model.staging import is_valid, validity_rules
 from farehouse.sources.inputs import read_input
-from farehouse.sources.schemas import BIGINT, DOUBLE, PICKUP, TRIP, TRIP_COLUMNS
+from farehouse.sources.schemas import BIGINT, DOUBLE, DROPOFF, PICKUP, TRIP, TRIP_COLUMNS
 
 
 def defect_profile(raw: DataFrame, year: int = YEAR) -> DataFrame:
@@ -64,18 +64,19 @@ def reconcile_clean_trips(spark: SparkSession, data_dir: str, *, year: int = YEA
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric trip column in one scan: nulls, range and about how many distinct values."""
+    numeric = [name for name, kind in TRIP_COLUMNS.items() if kind in (BIGINT, DOUBLE)]
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),
-            (F.count("*") - F.count(name)).alias("null_rows"),
+            (F.count("*") - F.count(f"{name}_hash")).alias("null_rows"),
             F.min(name).cast(DOUBLE).alias("min_value"),
             F.max(name).cast(DOUBLE).alias("max_value"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            F.hll_sketch_estimate(distinct_sketch(f"{name}_hash")).alias("approx_distinct"),
         )
-        for name, kind in TRIP_COLUMNS.items()
-        if kind in (BIGINT, DOUBLE)
+        for name in numeric
     ]
-    return read_input(spark, data_dir, "raw_trips").agg(F.array(figures).alias("columns")).select(F.inline("columns"))
+    raw = read_input(spark, data_dir, "raw_trips").withColumns({f"{name}_hash": hashed(name) for name in numeric})
+    return raw.agg(F.array(figures).alias("columns")).select(F.inline("columns"))
 
 
 def raw_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +110,11 @@ def raw_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trip records that were loaded more than once, within a file or across files.
 
-    Few records have copies, so their 8-byte hashes are counted first. Only the records whose hash
-    repeats are then compared column by column, which also sorts out hashes that merely collide.
+    Few records have copies, so an 8-byte hash of the most telling columns is counted first. Only the
+    records whose hash repeats are then moved and compared in all their trip columns.
     """
-    records = read_input(spark, data_dir, "raw_trips").withColumn("record_hash", F.xxhash64(*TRIP.names))
+    telling = F.xxhash64(PICKUP, DROPOFF, "pulocationid", "dolocationid", "total_amount")
+    records = read_input(spark, data_dir, "raw_trips").withColumn("record_hash", telling)
     repeated = records.groupBy("record_hash").count().where("count > 1").select("record_hash")
     return (
         lookup_join(records, repeated, ["record_hash"], "left_semi")

@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.operators import joins
 from farehouse.operators.joins import lookup_join
-from tests.support import assert_same_rows, plan_of, rows_of
+from farehouse.plans.analysis.routes import route_fare_outliers
+from farehouse.plans.ingest.records import load_files_all_or_nothing
+from farehouse.plans.quality.profiles import duplicate_trips
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 ROWS = 6000
 
@@ -30,18 +34,26 @@ def lookup(session):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit, is_broadcast", [(2**20, True), (0, False)])
-def test_only_a_small_lookup_is_broadcast(rows, lookup, how, limit, is_broadcast):
-    joined = lookup_join(rows, lookup, ["key"], how, broadcast_limit=limit)
+def test_only_a_small_lookup_is_broadcast(monkeypatch, rows, lookup, how, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    joined = lookup_join(rows, lookup, ["key"], how)
     assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks(rows, lookup):
-    joined = lookup_join(rows, lookup, ["key"], "left_semi", broadcast_limit=0)
+def test_a_hot_key_is_spread_over_tasks(monkeypatch, rows, lookup):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    joined = lookup_join(rows, lookup, ["key"], "left_semi")
     hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 1))
     assert max(size for _, size in rows_of(hot_rows)) < ROWS / 2 / 3
 
 
+@pytest.mark.parametrize("job", [duplicate_trips, load_files_all_or_nothing, route_fare_outliers])
+def test_jobs_whose_lookups_grow_with_the_data_also_work_salted(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert_matches_sql(job(spark, awkward), job, awkward)
+
+
 def test_a_join_that_keeps_unmatched_lookup_rows_is_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(rows, lookup, ["key"], "full")

@@ -6,7 +6,6 @@ import pytest
 from farehouse.cli import build_parser, main
 from farehouse.commands import COMMANDS, history, sql
 from farehouse.jobs import all_jobs
-from farehouse.plans.governance.access import governed_trips_analyst
 from farehouse.plans.reporting.dashboard import dashboard_kpis
 from farehouse.plans.reporting.tables import top_pickup_zones
 from farehouse.sources.schemas import TRIP
@@ -117,7 +116,7 @@ def test_jobs_take_the_warehouse_as_their_data_folder(spark, root):
 def test_an_analyst_sees_a_sample_of_the_warehouse_once_granted(spark, root):
     main(["build_secure_sample", root, "--warehouse-dir", root])
     main(["grant_borough_access", root, "--warehouse-dir", root, "--borough", "West"])
-    visible = governed_trips_analyst(spark, root).select("trip_id", "driver_license")
+    visible = sql(spark, root, "SELECT trip_id, driver_license FROM marts_governed_trips", role="ANALYST")
     assert_same_rows(visible, [(trip_id, "MASKED") for trip_id in (1, 6, 7, 8)])
 
 
