@@ -21,7 +21,7 @@ SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
 def load_trips_by_name(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Load records into the raw table by field name in any case, and carry on past bad ones.
+    """Fill the raw table anew with the records, by field name in any case, and carry on past bad ones.
 
     ``audit.record_loads`` tells how many records of each file were loaded and skipped.
     """
@@ -44,7 +44,7 @@ def load_rejected_records(spark: SparkSession, data_dir: str, *, warehouse_dir:
 
 
 def load_files_all_or_nothing(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Load only the files without a bad record into the raw table, and report on every file.
+    """Fill the raw table anew with only the files without a bad record, and report on every file.
 
     A failed file leaves no row behind, so a corrected one can be delivered without doubling any. The
     report, kept in ``audit.file_loads``, points to the first bad record of each.

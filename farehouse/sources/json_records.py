@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from farehouse.sources.conversion import conform_tolerantly
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARKER = "end of payload"
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -16,12 +17,13 @@ def with_fields(records: DataFrame) -> DataFrame:
 
     It is null unless the payload is one whole JSON object.
     """
-    # from_json ignores whatever follows the first value, but not inside a list that has to go on.
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    # from_json ignores whatever follows the first value, but not in a list that must go on to a marker.
+    wrapped = F.concat(F.lit("["), "payload", F.lit(f',{{"{END_MARKER}": null}}]'))
     items = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
+    is_whole = (F.size("_items") == 2) & F.map_contains_key(F.get("_items", 1), END_MARKER)
     # Behind a generator the payload is parsed once, however often the result is used.
     parsed = records.withColumn("_items", F.explode(F.array(items)))
-    return parsed.select(*records.columns, F.when(F.size("_items") == 2, F.col("_items")[0]).alias("fields"))
+    return parsed.select(*records.columns, F.when(is_whole, F.get("_items", 0)).alias("fields"))
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:

@@ -45,7 +45,7 @@ def test_the_flag_takes_any_value_as_text(spark):
 
 
 def test_a_payload_must_be_one_whole_object(spark):
-    broken = [None, "", "null", "[{}]", '{"extra": 1', "{} x", "{},{}", '{"extra": NaN}', '{"extra": 1,}']
+    broken = [None, "", "null", "[{}]", '{"extra": 1', "{} x", "{},{}", "{},{}]", '{"extra": NaN}', '{"extra": 1,}']
     assert_parsed(spark, "reason", dict.fromkeys(broken, "not_an_object") | {"{}": None, " {} \n": None})
 
 
