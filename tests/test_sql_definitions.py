@@ -1,30 +1,29 @@
 """Every job that has SQL beside it returns what DuckDB makes of that SQL."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from farehouse.jobs import all_jobs, sql_definition
-from farehouse.session import run_together
 from tests.support import assert_matches_sql
 
 DEFINED = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
-@pytest.fixture(scope="module", params=list(DEFINED))
-def job(request):
-    return DEFINED[request.param]
-
-
 @pytest.fixture(scope="module")
-def results(spark, job, medium, awkward, empty):
-    """The job's result for each data folder. Computing them side by side halves the wait."""
+def results(request, spark, medium, awkward, empty):
+    """The future result of each selected job on each data folder. They run side by side, to save time."""
 
-    def result(folder):
-        return folder, job(spark, folder).toArrow()
+    def result(name, folder):
+        return DEFINED[name](spark, folder).toArrow()
 
-    return dict(run_together(spark, *[partial(result, folder) for folder in (medium, awkward, empty)]))
+    tests = [test for test in request.session.items if test.module is request.module]
+    names, folders = dict.fromkeys(test.callspec.params["name"] for test in tests), (medium, awkward, empty)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(name, folder): pool.submit(result, name, folder) for name in names for folder in folders}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_job_matches_its_sql(job, results, data_dir):
-    assert_matches_sql(results[data_dir], job, data_dir)
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_sql(results, name, data_dir):
+    assert_matches_sql(results[name, data_dir].result(), DEFINED[name], data_dir)
