@@ -34,6 +34,12 @@ class Folder:
         """The sorted names of the entries that match a pattern."""
         return sorted(entry.getPath().getName() for entry in self._matching(pattern))
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that Spark has just written here the suffix of their real format."""
+        for name in self.names(f"part-*{old}"):
+            if not self._files.rename(self._child(name), self._child(name.removesuffix(old) + new)):
+                raise OSError(f"{self.path}/{name} could not be renamed")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
