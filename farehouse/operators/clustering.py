@@ -1,8 +1,8 @@
 """Weighted k-means.
 
 MLlib's k-means picks its first centres without regard to weights and tries only once. Light, noisy
-points then tend to get clusters of their own. Here the first centres are the best of many weighted
-tries on the heaviest points, and Spark refines them on all points.
+points then tend to get clusters of their own. Here many weighted tries run side by side: each pass
+over the points serves all of them, and only their centres are collected.
 """
 
 from __future__ import annotations
@@ -15,75 +15,69 @@ from pyspark.sql import functions as F
 
 from farehouse.session import cut_lineage
 
-SEED_POINTS = 2000
-SEED_TRIES = 40
-MAX_STEPS = 100
+Centres = list[list[float]]
 
 
-def k_means(points: DataFrame, vector: str, weight: str, clusters: int, seed_points: int = SEED_POINTS) -> DataFrame:
+class NotSettledError(RuntimeError):
+    """The centres were still moving after the last step allowed."""
+
+
+def k_means(
+    points: DataFrame, vector: str, weight: str, clusters: int, tries: int = 40, max_steps: int = 300
+) -> DataFrame:
     """The points with their ``cluster``, from 0, and their ``squared_distance`` to its weighted mean.
 
-    At most ``seed_points`` of them are collected, and only to choose where the centres start.
+    Every try runs until none of its centres moves. The one with the least weighted squared distance wins.
     """
     points = cut_lineage(points)
-    distinct = points.groupBy(vector).agg(F.sum(weight).alias(weight))
-    heaviest = distinct.orderBy(F.desc(weight), vector).take(max(seed_points, clusters))
-    if not heaviest:
+    moving = _first_centres(points, vector, weight, clusters, tries)
+    if not moving[0]:
         return points.selectExpr("*", "0 AS cluster", "0D AS squared_distance")
-    vectors, weights = (np.array(column, dtype=float) for column in zip(*heaviest, strict=True))
-    centres = _first_centres(vectors, weights, min(clusters, len(heaviest)))
 
-    axes = range(vectors.shape[1])
-    weighted_mean = F.array([F.expr(f"sum({vector}[{axis}] * {weight}) / sum({weight})") for axis in axes])
-    for _ in range(MAX_STEPS):
-        assigned, before = _assign(points, vector, centres), centres.copy()
-        for cluster, mean in assigned.groupBy("cluster").agg(weighted_mean).collect():
-            centres[cluster] = mean
-        if np.allclose(centres, before, rtol=1e-12, atol=1e-15):
-            break
-    return assigned
-
-
-def _assign(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
-    """The points with the number of their nearest centre and the squared distance to it."""
+    axes = range(len(moving[0][0]))
+    mean = F.array([F.expr(f"sum({vector}[{axis}] * {weight}) / sum({weight})") for axis in axes])
+    settled = []
+    for _ in range(max_steps):
+        moved, costs, unused = [list(centres) for centres in moving], [0.0] * len(moving), list(map(len, moving))
+        groups = _assign(points, vector, moving).groupBy("_try", "cluster")
+        for attempt, cluster, centre, cost in groups.agg(mean, F.expr(f"sum({weight} * squared_distance)")).collect():
+            moved[attempt][cluster] = centre
+            costs[attempt] += cost
+            unused[attempt] -= 1
+        at_rest = [np.allclose(old, new, rtol=1e-12, atol=1e-15) for old, new in zip(moving, moved, strict=True)]
+        settled += [outcome for rests, *outcome in zip(at_rest, unused, costs, moved, strict=True) if rests]
+        moving = [centres for rests, centres in zip(at_rest, moved, strict=True) if not rests]
+        if not moving:
+            *_, best = min(settled)
+            return _assign(points, vector, [best]).drop("_try")
+    raise NotSettledError(f"{len(moving)} of {tries} tries have not settled after {max_steps} steps")
+
+
+def _assign(points: DataFrame, vector: str, tries: list[Centres]) -> DataFrame:
+    """Each point once for every ``_try``, with the number of its nearest centre and the squared distance to it."""
 
     def option(centre: Column, index: Column) -> Column:
-        squares = F.zip_with(vector, centre, lambda first, second: (first - second) ** 2)
+        squares = F.zip_with(vector, centre, lambda first, second: (first - second) * (first - second))
         distance = F.reduce(squares, F.lit(0.0), lambda total, square: total + square)
         return F.struct(distance.alias("squared_distance"), index.alias("cluster"))
 
-    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-    nearest = points.withColumn("_nearest", F.array_min(F.transform(listed, option)))
-    return nearest.select(*points.columns, "_nearest.cluster", "_nearest.squared_distance")
-
+    listed = F.from_json(F.lit(json.dumps(tries)), "array<array<array<double>>>")
+    repeated = points.select("*", F.posexplode(listed).alias("_try", "_centres"))
+    nearest = repeated.withColumn("_nearest", F.array_min(F.transform("_centres", option)))
+    return nearest.select(*points.columns, "_try", "_nearest.cluster", "_nearest.squared_distance")
 
-def _first_centres(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """Of many tries, the centres that leave the least weighted squared distance."""
-    random = np.random.default_rng(0)
-    tries = [_settle(vectors, weights, _spread_out(vectors, weights, clusters, random)) for _ in range(SEED_TRIES)]
-    return min(tries, key=lambda centres: weights @ _squared_distances(vectors, centres).min(axis=1))
 
+def _first_centres(points: DataFrame, vector: str, weight: str, clusters: int, tries: int) -> list[Centres]:
+    """The k-means++ draw: each centre by weight times squared distance from those drawn before.
 
-def _spread_out(vectors: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ draw: each centre by weight times squared distance from those drawn before."""
-    drawn, odds = [], weights
-    for _ in range(clusters):
-        drawn.append(random.choice(len(vectors), p=odds / odds.sum()))
-        odds = weights * _squared_distances(vectors, vectors[drawn]).min(axis=1)
-    return vectors[drawn]
-
-
-def _settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its points, until none moves or one would be left without."""
-    for _ in range(MAX_STEPS):
-        members = np.eye(len(centres))[:, _squared_distances(vectors, centres).argmin(axis=1)] * weights
-        if not members.any(axis=1).all():
-            break
-        before, centres = centres, members @ vectors / members.sum(axis=1, keepdims=True)
-        if np.array_equal(before, centres):
-            break
-    return centres
-
-
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None] - centres) ** 2).sum(axis=2)
+    The points race with exponential waiting times, which a point wins in proportion to its odds.
+    """
+    distinct = points.groupBy(vector).agg(F.sum(weight).alias(weight))
+    odds = F.col(weight) * F.coalesce("squared_distance", F.lit(1.0))
+    drawn = [[] for _ in range(tries)]
+    for turn in range(clusters):
+        wait = -F.log(F.xxhash64(F.lit(turn), "_try", vector) / 2.0**64 + 0.5) / odds
+        entrants = _assign(distinct, vector, drawn).where(odds > 0)
+        for attempt, centre in entrants.groupBy("_try").agg(F.min_by(vector, wait)).collect():
+            drawn[attempt].append(centre)
+    return drawn

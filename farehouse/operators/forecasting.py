@@ -15,16 +15,14 @@ from farehouse.functions.times import each_day
 SMALLEST_PREDICTION = 1e-6
 
 
-def weekly_forecast(
-    series: DataFrame, keys: Sequence[str], day: str, value: str, start: date, days: int, trend: bool
-) -> DataFrame:
+def weekly_forecast(series: DataFrame, keys: Sequence[str], day: str, value: str, start: date, days: int) -> DataFrame:
     """The ``predicted`` value of each series for so many days from ``start``.
 
-    A series has one row per day. The prediction is its least-squares line, or without ``trend`` its
-    mean, plus the mean deviation from that on the same weekday.
+    A series has one row per day. The prediction is its least-squares line, plus the mean deviation from
+    that on the same weekday.
     """
     number, weekday = F.unix_date(day), F.weekday(day)
-    slope = or_zero(F.regr_slope(value, number).over(Window.partitionBy(*keys))) if trend else F.lit(0.0)
+    slope = or_zero(F.regr_slope(value, number).over(Window.partitionBy(*keys)))
     weekdays = (
         series.withColumn("_slope", slope)
         .groupBy(*keys, weekday.alias("_weekday"))
@@ -36,3 +34,24 @@ def weekly_forecast(
         .where(weekday == F.col("_weekday"))
         .select(*keys, day, F.when(predicted >= SMALLEST_PREDICTION, predicted).otherwise(0.0).alias("predicted"))
     )
+
+
+def level_forecast(series: DataFrame, day: str, value: str, start: date, days: int, memory_days: int) -> DataFrame:
+    """The ``predicted`` value of one series for so many days from ``start``, from all its days before that.
+
+    The prediction is the series' weekday pattern scaled to its present level. All days count alike towards
+    the pattern. Towards the level, a day ``memory_days`` old counts half, and older ones fade quickly.
+    """
+    weekday = F.weekday(day)
+    weight = 1 / (1 + (F.date_diff(F.lit(start), day) / memory_days) ** 6)
+    past = series.where(F.col(day) < start).groupBy(weekday.alias("_weekday"))
+    weighted = F.sum(weight).alias("_days"), F.sum(weight * F.col(value)).alias("_seen")
+    weekdays = past.agg(F.avg(value).alias("_usual"), *weighted)
+    week = Window.partitionBy()
+    level = F.try_divide(F.sum("_seen").over(week), F.sum(F.col("_days") * F.col("_usual")).over(week))
+    return (
+        weekdays.withColumn("predicted", or_zero(level * F.col("_usual")))
+        .withColumn(day, each_day(start, start + timedelta(days=days - 1)))
+        .where(weekday == F.col("_weekday"))
+        .select(day, "predicted")
+    )

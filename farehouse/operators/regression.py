@@ -16,10 +16,9 @@ from farehouse.session import cut_lineage
 # error that remains is far smaller.
 LAST_STEP = 0.01
 
-# A cell weighs at most so many rows plus this share of all rows. More rows tell little more about the
-# cell, and a flood of copies would otherwise bend every coefficient towards one of them.
-FULL_WEIGHT_ROWS = 10
-FULL_WEIGHT_SHARE = 0.001
+# A cell with more than this share of all rows gets a coefficient of its own. That explains a flood of
+# copies, which would otherwise bend every other coefficient. There are at most 200 such cells.
+OWN_COEFFICIENT_SHARE = 0.005
 
 
 def fit_additive(
@@ -27,19 +26,20 @@ def fit_additive(
 ) -> Column | None:
     """Fit one coefficient for each number and each value of a category, and return their weighted sum.
 
-    ``cells`` have a ``label`` and stand for ``weight`` rows each; without any, the result is None.
+    ``cells`` have a key ``cell`` and a ``label``, and count for ``weight`` rows each; without any, the result is None.
     In the ``gaussian`` family the sum predicts the label, and in the ``binomial`` one its log-odds.
     Categories must have few values, since each becomes a feature. A null or unseen value adds
     nothing. The ridge ``penalty`` counts as so many rows, and thus fades as the data grows.
     """
     cells = cut_lineage(cells)
-    rows, *values = cells.agg(F.sum("weight"), *[F.sort_array(F.collect_set(name)) for name in categories]).first()
+    (rows,) = cells.agg(F.sum("weight")).first()
     if not rows:
         return None
-    levels = {name: seen for name, seen in zip(categories, values, strict=True) if seen}
+    heavy = F.when(F.col("weight") > OWN_COEFFICIENT_SHARE * rows, F.col("cell"))
+    values = cells.agg(*[F.sort_array(F.collect_set(column)) for column in (*categories, heavy)]).first()
+    levels = {name: seen for name, seen in zip((*categories, "cell"), values, strict=True) if seen}
     features = F.concat(F.array(*numbers), *[_one_hot(name, seen) for name, seen in levels.items()])
-    weight = F.least("weight", F.lit(FULL_WEIGHT_ROWS + FULL_WEIGHT_SHARE * rows))
-    examples = cells.select("label", weight.alias("weight"), array_to_vector(features).alias("features"))
+    examples = cells.select("label", "weight", array_to_vector(features).alias("features"))
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty / rows, tol=LAST_STEP)
     model = regression.fit(cut_lineage(examples))
 

@@ -1,4 +1,4 @@
-"""Forecasts of daily trips from a weekday pattern, with or without a linear trend."""
+"""Forecasts of daily trips from a weekday pattern, with a moving level or a linear trend."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero
-from farehouse.functions.times import each_day, in_period
-from farehouse.operators.forecasting import weekly_forecast
+from farehouse.functions.times import each_day_of
+from farehouse.operators.forecasting import level_forecast, weekly_forecast
 from farehouse.plans import YEAR
 from farehouse.plans.analysis.demand import zone_days
 from farehouse.plans.model.staging import read_clean
@@ -18,26 +18,22 @@ from farehouse.sources.inputs import read_input
 
 
 def daily_trips_forecast(
-    spark: SparkSession, data_dir: str, *, days: int = 30, weeks_of_history: int = 8, year: int = YEAR
+    spark: SparkSession, data_dir: str, *, days: int = 30, memory_days: int = 56, year: int = YEAR
 ) -> DataFrame:
     """Forecast the city's daily trips after the year, and backtest the method on the year's last days.
 
-    Demand moves in seasonal steps rather than along a line, so each day is predicted by the level
-    of its weekday in the last few weeks. The backtest sees only the days before it.
+    Both are fitted to every day of the year before their start. Demand moves in seasonal steps rather than
+    along a line, so the weekday pattern is scaled to a level in which the last ``memory_days`` weigh most.
     """
-    horizon, history = timedelta(days=days), timedelta(weeks=weeks_of_history)
-    new_year = date(year + 1, 1, 1)
-    first_day = new_year - horizon - history
-    recent = read_clean(spark, data_dir, year).where(in_period("pickup_at", first_day, new_year))
-    counts = recent.groupBy(F.col("pickup_date").alias("trip_date")).count()
-    grid = spark.range(1).select(each_day(first_day, date(year, 12, 31)).alias("trip_date"))
+    counts = read_clean(spark, data_dir, year).groupBy(F.col("pickup_date").alias("trip_date")).count()
+    grid = spark.range(1).select(each_day_of(year).alias("trip_date"))
     series = cut_lineage(grid.join(counts, "trip_date", "left").select("trip_date", or_zero("count").alias("trips")))
 
     def predict(kind: str, start: date) -> DataFrame:
-        known = series.where(in_period("trip_date", start - history, start)).withColumn("kind", F.lit(kind))
-        return weekly_forecast(known, ["kind"], "trip_date", "trips", start, days, trend=False)
+        return level_forecast(series, "trip_date", "trips", start, days, memory_days).withColumn("kind", F.lit(kind))
 
-    predictions = predict("backtest", new_year - horizon).unionByName(predict("forecast", new_year))
+    new_year = date(year + 1, 1, 1)
+    predictions = predict("backtest", new_year - timedelta(days=days)).unionByName(predict("forecast", new_year))
     compared = predictions.join(series, "trip_date", "left")
     return compared.selectExpr("trip_date", "kind", "trips AS actual_trips", "predicted AS predicted_trips")
 
@@ -48,5 +44,5 @@ def zone_daily_forecast(spark: SparkSession, data_dir: str, *, days: int = 30, y
     Both are fitted to the whole year, with zeros for the days without trips. No prediction is negative.
     """
     series = zone_days(read_clean(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"), year)
-    forecast = weekly_forecast(series, ["zone_id"], "trip_date", "trips", date(year + 1, 1, 1), days, trend=True)
+    forecast = weekly_forecast(series, ["zone_id"], "trip_date", "trips", date(year + 1, 1, 1), days)
     return forecast.toDF("zone_id", "forecast_date", "predicted_trips")

@@ -1,6 +1,6 @@
 """Models of a single trip: how long it takes, and whether it ends without a tip.
 
-Both learn from the trips before a date and score the later ones. The training trips are first summed
+Both learn from every trip before a date and score the later ones. The training trips are first summed
 into cells of equal features, so the solver passes over some thousand weighted rows however many
 trips there are.
 """
@@ -8,13 +8,13 @@ trips there are.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.numbers import clamp
 from farehouse.functions.times import clock_time, is_weekend
 from farehouse.operators.regression import fit_additive
 from farehouse.plans import YEAR
@@ -24,12 +24,9 @@ from farehouse.sources.inputs import read_input
 
 SCORED_FROM = datetime(YEAR, 11, 1)
 
-# Beyond these bounds a reading is taken for a meter fault.
-MILES = (0.1, 100.0)
-MINUTES = (0.5, 240.0)
-
-# Speed rises with distance. The fitted curve may bend at these numbers of miles.
-BENDS = (1, 3, 8)
+# Speed rises with distance. The fitted curve may bend at these numbers of miles. The outer bends give
+# the readings of faulty meters stretches of their own, so that those do not tilt the rest.
+BENDS = (0.1, 0.3, 1, 3, 8, 30, 100)
 
 # What is predicted when there is no trip to learn from.
 DEFAULT_MINUTES_PER_MILE = 5.0
@@ -39,16 +36,15 @@ DEFAULT_PROBABILITY = 0.5
 def predict_durations(staged: DataFrame, zones: DataFrame, scored_from: datetime) -> DataFrame:
     """The later trips with ``predicted_minutes``, from distance, boroughs, hour and kind of day.
 
-    The model is linear in the logarithm of the duration, so each of these acts as a factor on it.
+    The model is linear in the logarithm of the duration, so each of these acts as a factor on it. It is
+    fitted to the median of each cell, which a meter that ran for days cannot move.
     """
     categories = ["pickup_hour", "is_weekend", "pickup_borough", "dropoff_borough"]
-    training, scored = _split(_with_features(staged, zones), scored_from)
-    plausible = F.col("trip_distance").between(*MILES) & F.col("trip_duration_min").between(*MINUTES)
-    cells = _cells(training.where(plausible), categories, label=F.avg(F.log("trip_duration_min")))
-    curve = [F.col("log_miles"), *[F.greatest("log_miles", F.lit(math.log(miles))) for miles in BENDS]]
-    log_minutes = fit_additive(cells, categories, curve, "gaussian", penalty=1)
+    training, scored = _split(_with_features(staged, zones, categories), scored_from)
+    cells = _median_durations(training, categories)
+    log_minutes = fit_additive(cells, categories, _curve(BENDS), "gaussian", penalty=1)
     minutes = F.col("trip_distance") * DEFAULT_MINUTES_PER_MILE if log_minutes is None else F.exp(log_minutes)
-    return scored.select(*staged.columns, clamp(minutes, *MINUTES).alias("predicted_minutes"))
+    return scored.select(*staged.columns, F.least(minutes, F.lit(sys.float_info.max)).alias("predicted_minutes"))
 
 
 def predict_no_tip(staged: DataFrame, zones: DataFrame, scored_from: datetime) -> DataFrame:
@@ -59,9 +55,11 @@ def predict_no_tip(staged: DataFrame, zones: DataFrame, scored_from: datetime) -
     categories = ["pickup_hour", "pickup_borough", VENDORS.name, RATE_CODES.name]
     tip = F.col("tip_amount")
     by_card = staged.where((F.col("payment_type") == CARD) & tip.isNotNull()).withColumn("no_tip", tip <= 0)
-    training, scored = _split(_with_features(by_card, zones), scored_from)
-    cells = _cells(training, categories, label=F.avg(F.col("no_tip").cast("double")))
-    log_odds = fit_additive(cells, categories, [F.col("log_miles")], "binomial", penalty=10)
+    training, scored = _split(_with_features(by_card, zones, categories), scored_from)
+    label = F.avg(F.col("no_tip").cast("double")).alias("label")
+    cells = training.groupBy("cell", *categories)
+    cells = cells.agg(F.count("*").alias("weight"), F.avg("log_miles").alias("log_miles"), label)
+    log_odds = fit_additive(cells, categories, _curve([BENDS[0], BENDS[-1]]), "binomial", penalty=10)
     probability = F.lit(DEFAULT_PROBABILITY) if log_odds is None else 1 / (1 + F.exp(-log_odds))
     return scored.select(*by_card.columns, probability.alias("probability"))
 
@@ -92,14 +90,18 @@ def untipped_trip_model(
     return scored.select("pickup_at", "pulocationid", "dolocationid", "fare_amount", "no_tip", "probability")
 
 
-def _with_features(staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """The trips with their features. Unlisted zones and codes give null, which keeps the categories few."""
+def _with_features(staged: DataFrame, zones: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The trips with their features. Unlisted zones and codes give null, which keeps the categories few.
+
+    A ``cell`` is one combination of the categories and a narrow band of distance.
+    """
     trips = join_zones(staged, zones, "pulocationid", "left", pickup_borough="borough")
     trips = join_zones(trips, zones, "dolocationid", "left", dropoff_borough="borough")
-    features = {"log_miles": F.log(clamp("trip_distance", *MILES)), "is_weekend": is_weekend("pickup_date")}
+    features = {"log_miles": F.log("trip_distance"), "is_weekend": is_weekend("pickup_date")}
     for codes in (VENDORS, RATE_CODES):
         features[codes.name] = F.when(F.col(codes.source).isin(*codes.codes), F.col(codes.source))
-    return trips.withColumns(features)
+    cell = [*categories, *map(F.isnull, categories), F.floor(F.col("log_miles") * 4)]
+    return trips.withColumns(features).withColumn("cell", F.xxhash64(*cell))
 
 
 def _split(trips: DataFrame, scored_from: datetime) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +109,19 @@ def _split(trips: DataFrame, scored_from: datetime) -> tuple[DataFrame, DataFram
     return trips.where(is_earlier), trips.where(~is_earlier)
 
 
-def _cells(training: DataFrame, keys: Sequence[str], label: Column) -> DataFrame:
-    """One weighted row for each combination of the keys and a narrow band of distance."""
-    cells = training.groupBy(*keys, F.floor(F.col("log_miles") * 4).alias("band"))
-    return cells.agg(F.count("*").alias("weight"), F.avg("log_miles").alias("log_miles"), label.alias("label"))
+def _curve(bends: Sequence[float]) -> list[Column]:
+    """Features whose weighted sum is a line in the logarithm of the distance, with these bends."""
+    return [F.col("log_miles"), *[F.greatest("log_miles", F.lit(math.log(miles))) for miles in bends]]
+
+
+def _median_durations(training: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """One weighted row per cell. Its median comes from counts in steps of 1 %, so no trips are gathered."""
+    # Half a second stands in for a trip that ended within the second in which it began.
+    step = F.rint(F.coalesce(F.log("trip_duration_min"), F.lit(math.log(0.5 / 60))) * 100) / 100
+    steps = training.groupBy("cell", *categories, step.alias("log_minutes"))
+    steps = steps.agg(F.count("*").alias("trips"), F.sum("log_miles").alias("log_miles"))
+    return steps.groupBy("cell", *categories).agg(
+        F.sum("trips").alias("weight"),
+        (F.sum("log_miles") / F.sum("trips")).alias("log_miles"),
+        F.percentile("log_minutes", 0.5, F.col("trips")).alias("label"),
+    )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import clock_time
-from farehouse.operators.clustering import k_means
+from farehouse.operators.clustering import NotSettledError, k_means
 from farehouse.plans.learning.forecasts import daily_trips_forecast
 from farehouse.plans.learning.models import (
     SCORED_FROM,
@@ -85,6 +85,20 @@ def test_the_backtest_does_not_see_the_days_that_it_predicts(spark, tmp_path):
     assert rows_of(backtest.select("predicted_trips").distinct()) == [(1.0,)]
 
 
+def test_the_forecast_learns_from_january_too(spark, tmp_path):
+    steady = [trip(day) for day in days_from(at("2024-01-01"), 366)]
+    inputs = write_inputs(tmp_path, raw_trips=steady + [trip("2024-01-01")] * 53)
+    predicted = dict(rows_of(daily_trips_forecast(spark, inputs).select("trip_date", "predicted_trips")))
+    monday, tuesday = date(2025, 1, 6), date(2025, 1, 7)
+    assert predicted[monday] == pytest.approx(2 * predicted[tuesday])
+
+
+def test_very_long_trips_are_learnt_and_predicted(spark, tmp_path):
+    long_trips = [trip(day, minutes=600, trip_distance=400.0) for day in ("2024-05-06", "2024-12-02")]
+    inputs = write_inputs(tmp_path, raw_trips=(long_trips + [trip()]) * 200)
+    assert trip_duration_model(spark, inputs).first().predicted_minutes == pytest.approx(600, rel=0.05)
+
+
 def test_every_later_trip_gets_a_usable_duration(spark, data_dir):
     scored = rows_of(trip_duration_model(spark, data_dir))
     columns = "pickup_at, pulocationid, dolocationid, trip_distance, trip_duration_min"
@@ -153,13 +167,19 @@ def test_fewer_different_points_than_clusters_make_one_cluster_each(spark):
     assert set(rows_of(clustered.select("cluster", "squared_distance"))) == {(0, 0.0), (1, 0.0)}
 
 
-def test_points_that_seeded_nothing_still_move_the_centres(spark):
+def test_every_point_moves_its_centre(spark):
     points = spark.range(100).selectExpr("array(id % 2 * 1000D + id div 2) AS place", "1 AS weight", "id div 2 AS rank")
-    clustered = k_means(points, "place", "weight", clusters=2, seed_points=3)
+    clustered = k_means(points, "place", "weight", clusters=2)
     expected = [(rank, (rank - 24.5) ** 2) for rank in range(50)] * 2
     assert_same_rows(clustered.select("rank", "squared_distance"), expected)
 
 
+def test_a_fit_that_does_not_settle_is_refused(spark):
+    points = spark.range(100).selectExpr("array(double(id * id)) AS place", "1 AS weight")
+    with pytest.raises(NotSettledError):
+        k_means(points, "place", "weight", clusters=3, max_steps=1)
+
+
 def test_every_clean_trip_gets_a_score(spark, data_dir):
     scored = suspicious_trip_scores(spark, data_dir)
     trips = ask(data_dir, "SELECT pickup_at, fare_amount FROM clean")
