@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from farehouse.session import estimated_bytes, materialize
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-SALTS = 64
+# A hot key is cut into portions of which this many make the load of an average task.
+PORTIONS_PER_TASK = 8
+FILTER_WORDS = BROADCAST_LIMIT_BYTES // 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that a hot key cannot stall.
 
     A small lookup is broadcast and the rows stay where they are. One that may be large is first
-    written out, to learn its size. If it is large, it is copied once per salt, and the rows of each
-    key are dealt over the copies.
+    written out, to learn its size. If it is large, both sides are shuffled. Only the keys that prove to be
+    hot are then salted, each as many ways as its share of the rows calls for.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined with {how!r}")
@@ -27,10 +29,33 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         lookup = materialize(lookup, "lookup")
     if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
+    hot = F.broadcast(_hot_keys(rows, on))
+    salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random salt, this one is the same when a task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, list(on), "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with more than one portion of the rows, and their ``_salts``. They are fewer than the portions."""
+    counts = materialize(rows.groupBy(*on).agg(F.count("*").alias("_rows")), "key-counts")
+    (total,) = counts.agg(F.sum("_rows")).first()
+    portions = PORTIONS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portion = (total or 0) // portions + 1
+    return counts.where(F.col("_rows") > portion).select(*on, F.ceil(F.col("_rows") / portion).alias("_salts"))
+
+
+def may_be_among(rows: DataFrame, hashes: DataFrame, column: str) -> DataFrame:
+    """The rows whose 64-bit hash in ``column`` is one of the ``hashes``, and some others, without moving any.
+
+    This is a Bloom filter of a fixed size, so it can always be broadcast. The fuller it is, the less it removes.
+    """
+    word = F.pmod(F.shiftright(column, 12), F.lit(FILTER_WORDS)).alias("_word")
+    bits = F.expr(f"shiftleft(1L, int({column} & 63)) | shiftleft(1L, int(shiftright({column}, 6) & 63))")
+    words = hashes.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -57,8 +57,6 @@ def numbered_sample(df: DataFrame, time: str, name: str, size: int) -> DataFrame
     Every time in the sample opens a block, and the other rows are only counted. Drawn rows have the
     lowest tickets, so they are the first of their instant.
     """
-    if size > MAX_BLOCKS:
-        return sample_rows(number_by_time(df, time, name), size, seed=1).drop(TICKET)
     position = _epoch_micros(time)
     drawn = cut_lineage(sample_rows(df, size))
     (cuts,) = drawn.agg(F.collect_set(position)).first()

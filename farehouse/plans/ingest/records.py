@@ -9,16 +9,13 @@ from farehouse.functions.numbers import or_zero
 from farehouse.functions.text import sorted_list
 from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans.ingest.staged_files import RAW_TABLE
-from farehouse.session import estimated_bytes, materialize
+from farehouse.session import materialize
 from farehouse.sources.conversion import conform
 from farehouse.sources.inputs import read_input
 from farehouse.sources.json_records import parse_records, with_fields
 from farehouse.sources.schemas import RAW_TRIP, TRIP
 from farehouse.sources.warehouse import Warehouse
 
-# With fewer bytes than this per core, Parquet files may have too few row groups to keep all cores busy.
-SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
-
 
 def load_trips_by_name(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Fill the raw table anew with the records, by field name in any case, and carry on past bad ones.
@@ -26,7 +23,7 @@ def load_trips_by_name(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     ``audit.record_loads`` tells how many records of each file were loaded and skipped.
     """
     records, warehouse = read_input(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir)
-    good = parse_records(_spread(records), TRIP).where(F.col("reason").isNull())
+    good = parse_records(records, TRIP).where(F.col("reason").isNull())
     raw = warehouse.table(RAW_TABLE).replace(conform(good, RAW_TRIP))
     counts = _with_rows_loaded(records.groupBy("file_name").agg(F.count("*").alias("records")), raw)
     warehouse.table("audit.record_loads").replace(counts.withColumn("rows_skipped", F.expr("records - rows_loaded")))
@@ -38,7 +35,7 @@ def load_rejected_records(spark: SparkSession, data_dir: str, *, warehouse_dir:
 
     The payload is kept as it came, so that it can be sent back to the vendor or repaired and loaded again.
     """
-    parsed = parse_records(_spread(read_input(spark, data_dir, "staged_records")), TRIP)
+    parsed = parse_records(read_input(spark, data_dir, "staged_records"), TRIP)
     rejected = parsed.where("reason IS NOT NULL").select("file_name", "record_no", "reason", "bad_columns", "payload")
     return Warehouse(spark, warehouse_dir).table("audit.rejected_records").replace(rejected)
 
@@ -51,7 +48,7 @@ def load_files_all_or_nothing(spark: SparkSession, data_dir: str, *, warehouse_d
     """
     records, warehouse = read_input(spark, data_dir, "staged_records"), Warehouse(spark, warehouse_dir)
     # The verdict on a file needs all its records. Keeping them typed spares parsing them twice.
-    parsed = materialize(parse_records(_spread(records), TRIP).drop("payload", "bad_columns"), "parsed-records")
+    parsed = materialize(parse_records(records, TRIP).drop("payload", "bad_columns"), "parsed-records")
     is_bad = F.col("reason").isNotNull()
     failed = parsed.where(is_bad).select("file_name").distinct()
     good = lookup_join(parsed, failed, ["file_name"], "left_anti")
@@ -72,7 +69,7 @@ def staged_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     any other field is ``extra``. A load by name would hide all of this behind nulls.
     """
     # A file has few different lists of field names, so they are counted before they are taken apart.
-    parsed = with_fields(_spread(read_input(spark, data_dir, "staged_records")))
+    parsed = with_fields(read_input(spark, data_dir, "staged_records"))
     names = F.array_distinct(F.map_keys("fields")).alias("names")
     layouts = materialize(parsed.groupBy("file_name", names).count(), "field-layouts")
 
@@ -99,14 +96,6 @@ def staged_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.agg(records.alias("records"), sorted_list("spelling").alias("spellings"), status.alias("status"))
 
 
-def _spread(records: DataFrame) -> DataFrame:
-    """A small delivery dealt over all cores, since parsing a record costs far more than moving it."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(records) < cores * SMALL_INPUT_BYTES_PER_CORE:
-        return records.repartition(cores, "file_name", "record_no")
-    return records
-
-
 def _with_rows_loaded(files: DataFrame, raw: DataFrame) -> DataFrame:
     loaded = raw.groupBy("file_name").count()
     return files.join(loaded, "file_name", "left").select(*files.columns, or_zero("count").alias("rows_loaded"))

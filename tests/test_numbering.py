@@ -74,6 +74,7 @@ def test_a_sample_carries_the_numbers_of_the_whole_table(spark, monkeypatch, max
     rows = events(spark, "a third in one instant")
     sample = rows_of(numbered_sample(rows, "time", "number", 400))
     assert len(sample) == 400
+    assert_drawn_from(numbered_sample(rows, "time", "number", 5), sample)
     assert_drawn_from(sample, number_by_time(rows, "time", "number"))
 
 
