@@ -6,20 +6,21 @@ Unlike the jobs, these start from real files and stored tables instead of a fold
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans import YEAR
-from farehouse.plans.governance.access import governed_trips_analyst
+from farehouse.plans.governance.access import SECURE_TABLE, role_guard
 from farehouse.plans.ingest.staged_files import load_new_files
 from farehouse.plans.ingest.zones import HEADER_NAMES, publish_zones
 from farehouse.plans.model.build import build_from_raw
 from farehouse.sources import event_logs
 from farehouse.sources.csv_lines import parse_by_header, read_lines
-from farehouse.sources.inputs import input_path, read_input, read_landing
+from farehouse.sources.inputs import input_path, list_landing, read_input, read_landing
 from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import INT, STRING, ZONE, schema_of
-from farehouse.sources.warehouse import Warehouse
+from farehouse.sources.warehouse import LAYERS, Warehouse
 
 HISTORY = schema_of(version=INT, committed_at=STRING, action=STRING, metrics=STRING)
 
@@ -39,7 +40,7 @@ def refresh(
     "passenger_count bigint". A refresh that stopped is simply run again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_new_files(read_landing(spark, landing_dir, column_types), warehouse)
+    load_new_files(read_landing(spark, landing_dir, column_types), warehouse, listing=list_landing(spark, landing_dir))
     zone_lines = parse_by_header(read_lines(spark, zone_csv), ZONE, HEADER_NAMES)
     zones = publish_zones(zone_lines, warehouse.table("raw.zones"))
     tables = build_from_raw(warehouse, zones.select(ZONE.names), year)
@@ -50,11 +51,17 @@ def refresh(
 def sql(spark: SparkSession, warehouse_dir: str, statement: str, *, role: str | None = None) -> DataFrame:
     """Run a Spark SQL query on the stored tables, which it names as in marts.fct_trips.
 
-    With a ``role``, the view marts_governed_trips shows marts.trips_secure as that role would see it.
+    With a ``role``, every table that holds licences is filtered and masked under its own name. The statement
+    must then be a query, and cannot name files.
     """
-    Warehouse(spark, warehouse_dir).register()
-    if role:
-        governed_trips_analyst(spark, warehouse_dir, role=role)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if role is None:
+        warehouse.register()
+        return spark.sql(statement)
+    _require_query_on_tables(spark, statement)
+    warehouse.register(guard=role_guard(spark, warehouse_dir, role))
+    if warehouse.table(SECURE_TABLE).exists():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW marts_governed_trips AS SELECT * FROM {SECURE_TABLE}")
     return spark.sql(statement)
 
 
@@ -79,4 +86,11 @@ def export_usage(spark: SparkSession, event_log_dir: str, usage_dir: str, *, acc
     return read_input(spark, usage_dir, "warehouse_metering")
 
 
+def _require_query_on_tables(spark: SparkSession, statement: str) -> None:
+    """Spark's parser refuses anything but a query, and lists what that reads from."""
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseQuery(statement).toString()
+    if "UnresolvedIdentifier" in parsed or set(re.findall(r"UnresolvedRelation \[([^,\]]*),", parsed)) - set(LAYERS):
+        raise PermissionError(f"A role can read only the tables of the layers {LAYERS}, by name")
+
+
 COMMANDS = (refresh, sql, history, restore, export_usage)

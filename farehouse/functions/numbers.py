@@ -22,6 +22,11 @@ def round_half_away(value: Column) -> Column:
     return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) * 0.5).otherwise(nearest)
 
 
+def round_half_away_sql(value: str) -> str:
+    """The same for the text of an expression."""
+    return f"if(abs({value} - rint({value})) = 0.5D, {value} + signum({value}) / 2, rint({value}))"
+
+
 def hundredths(amount: ColumnOrName) -> Column:
     """``amount * 100`` without binary noise: exactly whole if the amount has two decimals."""
     return F.rint(as_column(amount) * 1e6) / 1e4
@@ -53,11 +58,6 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return rounded_ratio(as_column(part) * 100.0, whole, 2)
 
 
-def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
-    """The value, or the nearer bound if it lies outside them."""
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
-
-
 def or_zero(value: ColumnOrName) -> Column:
     """The value, with null as zero."""
     return F.coalesce(value, F.lit(0))

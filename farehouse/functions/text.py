@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from farehouse.functions import ColumnOrName
 
 
+def sql_string(text: str) -> str:
+    """A text as a literal of Spark SQL. A dollar sign is escaped too, or Spark would fill in settings for it."""
+    return "'" + text.translate({ord(mark): f"\\u{ord(mark):04x}" for mark in "\\'$"}) + "'"
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, in the given order and joined by commas."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

@@ -76,9 +76,9 @@ def from_epoch_of_any_unit(number: ColumnOrName) -> Column:
     )
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The difference of two times from 1970 on, each cut to whole seconds: 0.9 s to 2.1 s makes 2."""
-    return F.unix_timestamp(end) - F.unix_timestamp(start)
+def seconds_between_sql(start: str, end: str) -> str:
+    """SQL for the difference of two times from 1970 on, each cut to whole seconds: 0.9 s to 2.1 s makes 2."""
+    return f"(unix_timestamp({end}) - unix_timestamp({start}))"
 
 
 def epoch_hour(time: ColumnOrName) -> Column:

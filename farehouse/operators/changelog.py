@@ -35,14 +35,16 @@ def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The table after the changes, with the time of each row's last change in ``changed_at``.
+    """The table after the changes, with the time of each row's last change in ``changed_at``."""
+    return apply_latest(table, latest_changes(changes, [key]), key)
 
-    ``table`` may be the result of an earlier call. Applying the same changes again alters nothing.
-    """
+
+def apply_latest(table: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """The same for one change per key. ``table`` may be the result of earlier changes, or of these."""
     if "changed_at" not in table.columns:
         table = table.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
-    untouched = table.join(changes.select(key).distinct(), key, "left_anti")
-    written = latest_changes(changes, [key]).where(~is_delete()).withColumnRenamed("committed_at", "changed_at")
+    untouched = table.join(latest.select(key), key, "left_anti")
+    written = latest.where(~is_delete()).withColumnRenamed("committed_at", "changed_at")
     return untouched.unionByName(written.select(table.columns))
 
 

@@ -1,18 +1,16 @@
 """Row access and column masking by role.
 
-Policies shape what a read returns. They cannot stop somebody who may open the files themselves, so
-restricted users should be given governed views and no access to the storage.
+A policy is turned into the text of a query, because Spark resolves a view's text anew for every read.
+Policies cannot stop somebody who may open the files themselves, so restricted users should be given
+governed views and no access to the storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from farehouse.operators.joins import lookup_join, union_all
+from farehouse.functions.text import sql_string
 
 ROLE = "role_name"
 MASK = "MASKED"
@@ -20,18 +18,10 @@ MASK = "MASKED"
 
 @dataclass(frozen=True)
 class RowAccess:
-    """A row is visible to a role if ``grants`` has a row of that ``role_name`` and its ``column``.
-
-    The grants are fetched for every read, so a new one counts at once.
-    """
+    """A row is visible to a role if the query ``grants`` has a row of that ``role_name`` and its ``column``."""
 
     column: str
-    grants: Callable[[], DataFrame]
-
-    def granted_rows(self, df: DataFrame, roles: Column) -> DataFrame:
-        """Each row once for every role that meets the condition and may see it."""
-        grants = self.grants().where(roles).select(ROLE, self.column).distinct()
-        return lookup_join(df, grants, [self.column]).select(ROLE, *df.columns)
+    grants: str
 
 
 @dataclass(frozen=True)
@@ -45,31 +35,21 @@ class Policies:
     masked: Sequence[str] = ()
     row_access: RowAccess | None = None
 
-    def read_as(self, df: DataFrame, role: str) -> DataFrame:
-        """The rows and values that one role sees."""
-        return self.read_as_each(df, [role]).drop(ROLE)
-
-    def read_as_each(self, df: DataFrame, roles: Sequence[str]) -> DataFrame:
-        """What each of the roles sees, with the role in ``role_name``."""
-        privileged = [role for role in roles if role in self.privileged]
-        restricted = [role for role in roles if role not in self.privileged]
-        views = [_for_each(df, privileged)] if privileged else []
-        if restricted and self.row_access:
-            views.append(self._mask(self.row_access.granted_rows(df, F.col(ROLE).isin(restricted))))
+    def query_as(self, source: str, columns: Sequence[str], role: str) -> str:
+        """A query for what one role sees of the query ``source``."""
+        return f"SELECT * EXCEPT ({ROLE}) FROM ({self.query_as_each(source, columns, [role])})"
+
+    def query_as_each(self, source: str, columns: Sequence[str], roles: Sequence[str]) -> str:
+        """A query for what each of the roles sees, with the role in ``role_name``."""
+        privileged = ", ".join(sql_string(role) for role in roles if role in self.privileged)
+        restricted = ", ".join(sql_string(role) for role in roles if role not in self.privileged)
+        stored = ", ".join(f"`{name}`" for name in columns)
+        shown = ", ".join(f"'{MASK}' AS `{name}`" if name in self.masked else f"`{name}`" for name in columns)
+
+        views = [f"SELECT explode(array({privileged})) AS {ROLE}, {stored} FROM ({source})"] if privileged else []
+        if restricted and (access := self.row_access):
+            grants = f"SELECT DISTINCT {ROLE}, {access.column} FROM ({access.grants}) WHERE {ROLE} IN ({restricted})"
+            views.append(f"SELECT {ROLE}, {shown} FROM ({source}) JOIN ({grants}) USING ({access.column})")
         elif restricted:
-            views.append(self._mask(_for_each(df, restricted)))
-        return union_all(views)
-
-    def read_as_all(self, df: DataFrame) -> DataFrame:
-        """Like :meth:`read_as_each`, for the privileged roles and every other role that holds a grant."""
-        views = [_for_each(df, self.privileged)]
-        if self.row_access:
-            views.append(self._mask(self.row_access.granted_rows(df, ~F.col(ROLE).isin(*self.privileged))))
-        return union_all(views)
-
-    def _mask(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({name: F.lit(MASK) for name in self.masked})
-
-
-def _for_each(df: DataFrame, roles: Sequence[str]) -> DataFrame:
-    return df.select(F.explode(F.lit(list(roles))).alias(ROLE), *df.columns)
+            views.append(f"SELECT explode(array({restricted})) AS {ROLE}, {shown} FROM ({source})")
+        return " UNION ALL ".join(views)

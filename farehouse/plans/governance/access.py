@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,16 @@ from farehouse.functions.text import sorted_list
 from farehouse.operators.data_tests import expect_rows
 from farehouse.operators.joins import lookup_join, union_all
 from farehouse.operators.numbering import numbered_sample
-from farehouse.operators.policies import ROLE, Policies, RowAccess
+from farehouse.operators.policies import MASK, ROLE, Policies, RowAccess
+from farehouse.operators.sampling import sample_rows
 from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import join_zones
-from farehouse.plans.model.fact import read_facts
+from farehouse.plans.model.fact import built_fact, read_facts
 from farehouse.session import cut_lineage
-from farehouse.sources.inputs import STORED_AS, has_input, read_input
+from farehouse.sources.inputs import STORED_AS, has_input, input_query, read_input
 from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import INPUTS
-from farehouse.sources.warehouse import Warehouse, publish_view
+from farehouse.sources.warehouse import Guard, Warehouse
 
 # The roles that see every row and every value.
 PRIVILEGED_ROLES = ("ACCOUNTADMIN", "DATA_ENGINEER")
@@ -29,15 +30,33 @@ LICENSE = "driver_license"
 SECURE_TABLE = STORED_AS["licensed_trips"]
 ENTITLEMENT_TABLE = STORED_AS["role_borough_map"]
 ENTITLEMENT = INPUTS["role_borough_map"]
+LICENSED_COLUMNS = INPUTS["licensed_trips"].names
 
+# The proof names every role in one query.
+MAX_ROLES = 10_000
 
-def trip_policies(entitlements: Callable[[], DataFrame], zones: DataFrame) -> Policies:
-    """Both policies. ``entitlements`` reads the rows of ``role_name`` and ``borough`` that are in force."""
 
-    def granted_zones() -> DataFrame:
-        return lookup_join(zones.selectExpr("zone_id AS pickup_zone_id", "borough"), entitlements(), ["borough"])
+def trip_policies(entitlements: str, zones: str) -> Policies:
+    """Both policies, from the queries for the zones and for the rows of ``role_name`` and ``borough`` in force."""
+    grants = f"SELECT {ROLE}, zone_id AS pickup_zone_id FROM ({zones}) JOIN ({entitlements}) USING (borough)"
+    return Policies(PRIVILEGED_ROLES, masked=[LICENSE], row_access=RowAccess("pickup_zone_id", grants))
 
-    return Policies(PRIVILEGED_ROLES, masked=[LICENSE], row_access=RowAccess("pickup_zone_id", granted_zones))
+
+def policies_in_force(spark: SparkSession, data_dir: str) -> Policies:
+    """Both policies under the entitlements of a folder, as they are at each read. Without any, nothing is granted."""
+    entitlements = f"SELECT '' AS {ROLE}, '' AS borough WHERE false"
+    if has_input(spark, data_dir, "role_borough_map") or Warehouse(spark, data_dir).table(ENTITLEMENT_TABLE).exists():
+        entitlements = input_query(spark, data_dir, "role_borough_map", live=True)
+    return trip_policies(entitlements, input_query(spark, data_dir, "zone_lookup"))
+
+
+def role_guard(spark: SparkSession, warehouse_dir: str, role: str) -> Guard:
+    """Attaches both policies to every table of a warehouse that holds licences, its copies and history included."""
+
+    def guard(query: str, columns: Sequence[str]) -> str:
+        return policies_in_force(spark, warehouse_dir).query_as(query, columns, role) if LICENSE in columns else query
+
+    return guard
 
 
 def build_secure_sample(
@@ -45,11 +64,14 @@ def build_secure_sample(
 ) -> DataFrame:
     """Publish a random sample of fact rows with a made-up licence, as a table to try policies on.
 
-    The rows carry the ``trip_id`` that a fact table built from the same files gives them.
+    The rows carry the ``trip_id`` of the stored fact table, or else of one built from the same files.
     """
     columns = ["pickup_zone_id", "payment_type_id", "fare_amount", "total_amount"]
-    facts = read_facts(spark, data_dir, year).select("pickup_at", *columns)
-    drawn = numbered_sample(facts, "pickup_at", "trip_id", rows)
+    if fact := built_fact(spark, data_dir, year):
+        drawn = sample_rows(fact.read(), rows)
+    else:
+        facts = read_facts(spark, data_dir, year).select("pickup_at", *columns)
+        drawn = numbered_sample(facts, "pickup_at", "trip_id", rows)
     seven_digits = F.pmod(F.xxhash64("trip_id"), 9_000_000) + 1_000_000
     licensed = drawn.select("trip_id", *columns, F.format_string("DL-%d", seven_digits).alias(LICENSE))
     return Warehouse(spark, warehouse_dir).table(SECURE_TABLE).replace(licensed)
@@ -63,53 +85,55 @@ def masked_licenses_by_role(
     Every trip comes once per role. The mask also covers a missing licence, which would otherwise tell
     something.
     """
-    trips = read_input(spark, data_dir, "licensed_trips")
-    return Policies(PRIVILEGED_ROLES, masked=[LICENSE]).read_as_each(trips, roles)
+    trips = input_query(spark, data_dir, "licensed_trips")
+    return spark.sql(Policies(PRIVILEGED_ROLES, masked=[LICENSE]).query_as_each(trips, LICENSED_COLUMNS, roles))
 
 
 def governed_trips_analyst(spark: SparkSession, data_dir: str, *, role: str = "ANALYST") -> DataFrame:
     """Publish and return the view ``marts_governed_trips``: the licensed trips as one role may see them.
 
     Privileged roles see everything. Any other sees the trips picked up in the boroughs granted to it, with
-    the licence masked, and without a grant nothing at all.
+    the licence masked, and without a grant nothing at all. A grant or a revoke shows in the view's next read.
     """
-    zones = read_input(spark, data_dir, "zone_lookup")
-    policies = trip_policies(lambda: read_input(spark, data_dir, "role_borough_map"), zones)
-    visible = policies.read_as(read_input(spark, data_dir, "licensed_trips"), role)
-    return publish_view("marts.governed_trips", visible)
+    trips = input_query(spark, data_dir, "licensed_trips")
+    query = policies_in_force(spark, data_dir).query_as(trips, LICENSED_COLUMNS, role)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW marts_governed_trips AS {query}")
+    return spark.sql(query)
 
 
 def role_visibility_proof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what every role sees through the policies, and fail if one sees a borough it was not granted.
+    """Show what every role sees through the policies, and fail if one sees a borough or a licence it should not.
 
     There is a row for each privileged role, each role named in the entitlements, and PUBLIC. It tells the
-    trips, revenue and boroughs in sight, and how many licences can be read.
+    trips, revenue and boroughs in sight, and how many licences can be read. All of them read the trips
+    themselves, through the query that the governed views are made of.
     """
     zones, entitlements = read_input(spark, data_dir, "zone_lookup"), read_input(spark, data_dir, "role_borough_map")
-    # The policies treat all trips of a zone alike, so they are applied to groups of trips. A stand-in
-    # takes the place of the licences, and shows whether the mask lets them through.
-    stand_in = "stored"
-    groups = (
-        read_input(spark, data_dir, "licensed_trips")
-        .groupBy("pickup_zone_id", F.when(F.col(LICENSE).isNotNull(), stand_in).alias(LICENSE))
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-    )
-    visible = trip_policies(lambda: entitlements, zones).read_as_all(cut_lineage(groups))
-    visible = join_zones(visible, zones, "pickup_zone_id", "left", borough="borough")
-    restricted = visible.where(~F.col(ROLE).isin(*PRIVILEGED_ROLES))
-    leaks = lookup_join(restricted, entitlements, [ROLE, "borough"], "left_anti")
-    expect_rows(leaks, "zones seen without a grant", exactly=0)
-
     built_in = constant_rows(spark, ENTITLEMENT, [(role, None) for role in (*PRIVILEGED_ROLES, "PUBLIC")])
-    roles = union_all([built_in, entitlements]).select(ROLE).dropna()
+    roles = union_all([built_in, entitlements]).select(ROLE).dropna().distinct()
+    expect_rows(roles, "roles", at_most=MAX_ROLES)
+
+    trips, names = input_query(spark, data_dir, "licensed_trips"), [name for (name,) in roles.collect()]
+    visible = spark.sql(policies_in_force(spark, data_dir).query_as_each(trips, LICENSED_COLUMNS, names))
+    figures = F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+    seen = join_zones(visible, zones, "pickup_zone_id", "left", borough="borough").groupBy(ROLE, "borough")
+    # A stored licence may happen to read like the mask.
+    is_privileged = F.col(ROLE).isin(*PRIVILEGED_ROLES)
+    is_readable = F.isnotnull(LICENSE) & (is_privileged | (F.col(LICENSE) != MASK))
+    seen = cut_lineage(seen.agg(*figures, F.count_if(is_readable).alias("licenses")))
+
+    restricted = seen.where(~is_privileged)
+    leaks = lookup_join(restricted, entitlements, [ROLE, "borough"], "left_anti")
+    expect_rows(leaks, "boroughs seen without a grant", exactly=0)
+    expect_rows(restricted.where("licenses > 0"), "boroughs seen without the mask", exactly=0)
     return (
-        union_all([visible, roles])
+        union_all([seen, roles])
         .groupBy(ROLE)
         .agg(
             or_zero(F.sum("trips")).alias("visible_trips"),
             F.sum("revenue").alias("visible_revenue"),
             sorted_list("borough").alias("boroughs"),
-            or_zero(F.sum(F.when(F.col(LICENSE) == stand_in, F.col("trips")))).alias("readable_licenses"),
+            or_zero(F.sum("licenses")).alias("readable_licenses"),
         )
     )
 
@@ -126,16 +150,18 @@ def grant_borough_access(
 
     A warehouse that has no entitlement table yet starts it from the input's, if there is one.
     """
-    trips, zones = read_input(spark, data_dir, "licensed_trips"), read_input(spark, data_dir, "zone_lookup")
-    entitlements = Warehouse(spark, warehouse_dir).table(ENTITLEMENT_TABLE)
+    warehouse, zones = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "zone_lookup")
+    entitlements = warehouse.table(ENTITLEMENT_TABLE)
     if not entitlements.exists() and has_input(spark, data_dir, "role_borough_map"):
         entitlements.replace(read_input(spark, data_dir, "role_borough_map"))
     entitlements.create(ENTITLEMENT)
-    policies = trip_policies(entitlements.read, zones)
+    in_force = f"SELECT * FROM {warehouse.live_view(ENTITLEMENT_TABLE)}"
+    policies = trip_policies(in_force, input_query(spark, data_dir, "zone_lookup"))
+    query = policies.query_as(input_query(spark, data_dir, "licensed_trips"), LICENSED_COLUMNS, role)
 
-    before = policies.read_as(trips, role).withColumn("stage", F.lit("before"))
+    before = spark.sql(query).withColumn("stage", F.lit("before"))
     entitlements.append(constant_rows(spark, ENTITLEMENT, [(role, borough)]))
-    after = policies.read_as(trips, role).withColumn("stage", F.lit("after"))
+    after = spark.sql(query).withColumn("stage", F.lit("after"))
     return (
         join_zones(before.unionByName(after), zones, "pickup_zone_id", "left", borough="borough")
         .groupBy("stage", "borough")

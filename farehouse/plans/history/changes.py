@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from farehouse.functions.times import MICROSECOND, clock_time, interval
 from farehouse.operators.changelog import (
     apply_changes,
+    apply_latest,
     compare_branches,
     deleted_rows,
     expire_changes,
     is_delete,
+    latest_changes,
     version_history,
 )
 from farehouse.plans import MID_YEAR
@@ -41,13 +43,17 @@ def trips_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = MID_YE
 def merge_trip_changes(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the log of inserts, updates and deletes into the stored trips, as a new version of the table.
 
-    A warehouse that does not hold the trips yet starts from the input's. The log must hold the latest
-    change of each trip that it names; ``stream_trip_changes`` takes one that arrives in pieces.
+    A warehouse that does not hold the trips yet starts from the input's. The latest change of each trip, also
+    a delete, is kept in ``audit.merged_changes``. So the log may come in pieces and in any order: a change
+    that is merged late never overrules a newer one.
     """
     trips, changes = _trips_and_changes(spark, data_dir)
-    table = Warehouse(spark, warehouse_dir).table("marts.licensed_trips")
+    warehouse = Warehouse(spark, warehouse_dir)
+    table, merged = warehouse.table("marts.licensed_trips"), warehouse.table("audit.merged_changes")
     stored = table.read() if table.exists() else table.replace(trips)
-    return table.replace(apply_changes(stored, changes.where(_on_main()), KEY))
+    merged.create(changes.schema)
+    latest = merged.replace(latest_changes(merged.read().unionByName(changes.where(_on_main())), [KEY]))
+    return table.replace(apply_latest(stored, latest, KEY))
 
 
 def bulk_delete_commits(spark: SparkSession, data_dir: str, *, min_trips: int = 10) -> DataFrame:
@@ -110,11 +116,12 @@ def expire_trip_history(
     """Shorten the log up to its retention limit, so that reads as of the limit or later stay the same.
 
     The first version of the stored log is the input where it lies, and the shortened log is the next.
+    From then on it is the stored log that is shortened, with all that has been appended to it.
     """
     trips, changes = _trips_and_changes(spark, data_dir)
     log = Warehouse(spark, warehouse_dir).table("raw.trip_changes")
     log.create(changes.schema, files=input_path(data_dir, "trip_changes"))
-    return log.replace(expire_changes(trips, changes, KEY, _on_main(limit)))
+    return log.replace(expire_changes(trips, log.read(), KEY, _on_main(limit)))
 
 
 def _trips_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

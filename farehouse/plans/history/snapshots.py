@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from farehouse.operators.joins import union_all
 from farehouse.plans import AIRFIELD_ZONE, YEAR
 from farehouse.plans.model.fact import FACT_TABLE, stored_fact
-from farehouse.plans.model.staging import read_clean
 from farehouse.sources.inputs import read_input
 from farehouse.sources.tables import Table, TableNotFoundError
 from farehouse.sources.warehouse import Warehouse
@@ -75,7 +74,7 @@ def clone_delete_isolated(
             F.sum("total_amount").alias("revenue"),
         )
 
-    stored_fact(read_clean(spark, data_dir, year), warehouse)
+    stored_fact(read_input(spark, data_dir, "raw_trips"), warehouse, year)
     clone.clone(original)
     stages = [figures("clone_created", clone)]
     clone.delete(in_zone)

@@ -17,7 +17,7 @@ from farehouse.operators.joins import lookup_join
 from farehouse.plans import MID_YEAR, YEAR
 from farehouse.session import materialize
 from farehouse.sources.conversion import conform, conform_tolerantly
-from farehouse.sources.inputs import STORED_AS, read_input, read_landing
+from farehouse.sources.inputs import STORED_AS, list_landing, read_input, read_landing
 from farehouse.sources.schemas import DROPOFF, PICKUP, RAW_TRIP, TRIP
 from farehouse.sources.warehouse import Warehouse
 
@@ -53,21 +53,30 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     return record.replace(_summarise_files(raw.read()), marks=marks)
 
 
-def load_new_files(staged: DataFrame, warehouse: Warehouse, landed_before: datetime = datetime.max) -> int:
-    """Append the files that have landed and are not yet in the raw table, and return their number."""
+def load_new_files(
+    staged: DataFrame, warehouse: Warehouse, landed_before: datetime = datetime.max, listing: DataFrame | None = None
+) -> int:
+    """Append the files that have landed and are not yet in the raw table, and return their number.
+
+    A ``listing`` of ``file_name`` and ``staged_at`` spares going through all staged rows to find the files.
+    """
     raw = warehouse.table(RAW_TABLE)
     raw.create(RAW_TRIP)
-    files = staged.groupBy("file_name").agg(F.min("staged_at").alias("begun"), F.max("staged_at").alias("landed"))
+    files = (staged if listing is None else listing).groupBy("file_name")
+    files = files.agg(F.min("staged_at").alias("begun"), F.max("staged_at").alias("landed"))
     due = files.where(F.col("landed") < clock_time(landed_before))
     due = materialize(due.join(loaded_files(warehouse), "file_name", "left_anti"), "due-files")
     count, earliest, latest = due.agg(F.count("*"), F.min("begun"), F.max("landed")).first()
-    if count:
-        # The range of arrival times reaches the scan, which then skips the files of earlier runs.
-        recent = staged.where(F.col("staged_at").between(clock_time(earliest), clock_time(latest)))
-        run = raw.version().marks.get("load_run", 0) + 1
-        rows = lookup_join(recent, due, ["file_name"], "left_semi").withColumn("load_run", F.lit(run))
-        added = raw.append(conform(rows, RAW_TRIP), marks={"load_run": run})
-        warehouse.table(LOADED_FILES).append(_summarise_files(added), marks={"raw_version": raw.version().number})
+    if not count:
+        return 0
+    # The range of arrival times reaches the scan, which then skips the files of earlier runs.
+    recent = staged.where(F.col("staged_at").between(clock_time(earliest), clock_time(latest)))
+    rows = lookup_join(recent, due, ["file_name"], "left_semi")
+    if rows.isEmpty():
+        return 0
+    run = raw.version().marks.get("load_run", 0) + 1
+    added = raw.append(conform(rows.withColumn("load_run", F.lit(run)), RAW_TRIP), marks={"load_run": run})
+    warehouse.table(LOADED_FILES).append(_summarise_files(added), marks={"raw_version": raw.version().number})
     return count
 
 
@@ -108,10 +117,13 @@ def load_trips_incremental(
     finds nothing new.
     """
     staged, warehouse = _staged(spark, data_dir, landing_dir), Warehouse(spark, warehouse_dir)
-    load_new_files(staged, warehouse, first_run_at)
-    while load_new_files(staged, warehouse):
-        staged = _staged(spark, data_dir, landing_dir)
-    return _summarise_files(warehouse.table(RAW_TABLE).read())
+    arrivals = staged.select("file_name", "staged_at").distinct()
+    listing = list_landing(spark, landing_dir) if landing_dir else materialize(arrivals, "arrivals")
+    load_new_files(staged, warehouse, first_run_at, listing)
+    while load_new_files(staged, warehouse, listing=listing):
+        if landing_dir:
+            staged, listing = read_landing(spark, landing_dir), list_landing(spark, landing_dir)
+    return loaded_files(warehouse)
 
 
 def repair_staged_times(

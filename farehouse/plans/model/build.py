@@ -12,15 +12,18 @@ from farehouse.operators.joins import union_all
 from farehouse.plans import YEAR
 from farehouse.plans.ingest.staged_files import RAW_TABLE
 from farehouse.plans.model.dimensions import CODE_LISTS, all_dimensions
-from farehouse.plans.model.fact import publish_fact
-from farehouse.plans.model.staging import STAGING_TABLE, stage_trips
+from farehouse.plans.model.fact import FACT_TABLE, publish_fact
+from farehouse.plans.model.staging import STAGING_TABLE, stage_trips, staging_query
 from farehouse.plans.quality.profiles import defect_profile, reconcile
 from farehouse.plans.reporting.tables import publish_reports
 from farehouse.session import run_together
 from farehouse.sources.conversion import conform
-from farehouse.sources.inputs import read_input
+from farehouse.sources.inputs import has_input, input_query, read_input
 from farehouse.sources.schemas import RAW_TRIP
-from farehouse.sources.warehouse import Warehouse, publish_view
+from farehouse.sources.warehouse import Warehouse
+
+# The view that declares raw trips which lie outside the warehouse.
+RAW_SOURCE = "raw.source_trips"
 
 KEY_TESTS = (
     ColumnTests("fct_trips", "trip_id", unique=True, not_null=True),
@@ -30,11 +33,13 @@ KEY_TESTS = (
 )
 
 
-def publish_star(staged: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = YEAR) -> dict[str, DataFrame]:
+def publish_star(
+    raw: DataFrame, staged: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = YEAR
+) -> dict[str, DataFrame]:
     """Replace the fact table and the five dimensions, and return the stored tables by name."""
     fact, dimensions = run_together(
         warehouse.spark,
-        lambda: publish_fact(staged, warehouse),
+        lambda: publish_fact(warehouse.table(FACT_TABLE), raw, year, staged),
         lambda: warehouse.replace_tables("marts", all_dimensions(zones, year)),
     )
     return {"fct_trips": fact, **dimensions}
@@ -59,7 +64,7 @@ def build_from_raw(warehouse: Warehouse, zones: DataFrame, year: int = YEAR) ->
     )
     star, _ = run_together(
         warehouse.spark,
-        lambda: publish_star(staged, zones, warehouse, year),
+        lambda: publish_star(raw, staged, zones, warehouse, year),
         lambda: warehouse.table("audit.reconciliation").replace(reconcile(raw, staged)),
     )
     reports, _ = run_together(
@@ -91,12 +96,18 @@ def build_models_and_test(
 ) -> DataFrame:
     """Build the star schema over a staging view, which stores no rows, and run the key tests.
 
+    The view ``staging.trips_clean`` answers SQL at once, and in later sessions after ``Warehouse.register``.
     The result has a row for each test with its ``failures``, and is kept in ``audit.test_results``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    raw = publish_view(RAW_TABLE, read_input(spark, data_dir, "raw_trips"))
-    staged = publish_view(STAGING_TABLE, stage_trips(raw, year))
-    star = publish_star(staged, read_input(spark, data_dir, "zone_lookup"), warehouse, year)
+    if str(data_dir).rstrip("/") == warehouse.root and not has_input(spark, data_dir, "raw_trips"):
+        warehouse.register(source := RAW_TABLE)
+    else:
+        warehouse.publish_view(source := RAW_SOURCE, input_query(spark, data_dir, "raw_trips"))
+    warehouse.publish_view(STAGING_TABLE, staging_query(source, year))
+
+    raw, zones = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "zone_lookup")
+    star = publish_star(raw, stage_trips(raw, year), zones, warehouse, year)
     return record_key_tests(star, warehouse)
 
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.operators.data_tests import expect_rows
 from farehouse.operators.joins import lookup_join
 from farehouse.operators.numbering import number_by_time
 from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import CODE_LISTS, calendar, join_zones
-from farehouse.plans.model.staging import read_clean
-from farehouse.sources.inputs import read_input
+from farehouse.plans.model.intake import deliveries_of, record_intake
+from farehouse.plans.model.staging import read_clean, stage_trips
+from farehouse.session import run_together
+from farehouse.sources.inputs import built_table, read_input
+from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
 FACT_TABLE = "marts.fct_trips"
@@ -32,9 +36,16 @@ def fact_rows(staged: DataFrame) -> DataFrame:
     return staged.selectExpr(*keys, *DETAILS, *measures)
 
 
+def built_fact(spark: SparkSession, data_dir: str, year: int = YEAR) -> Table | None:
+    """The fact table of that year, if the data folder is a warehouse that holds it."""
+    table = built_table(spark, data_dir, FACT_TABLE)
+    return table if table and table.version().marks.get("year", year) == year else None
+
+
 def read_facts(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """The fact rows as a view of the raw input, for the many jobs that need no trip numbers."""
-    return fact_rows(read_clean(spark, data_dir, year))
+    """The fact rows without their numbers: the stored ones of a warehouse, or else a view of the raw input."""
+    table = built_fact(spark, data_dir, year)
+    return table.read().drop("trip_id", "load_run") if table else fact_rows(read_clean(spark, data_dir, year))
 
 
 def number_trips(staged: DataFrame, first: int = 1, rows: int | None = None) -> DataFrame:
@@ -42,18 +53,24 @@ def number_trips(staged: DataFrame, first: int = 1, rows: int | None = None) ->
     return number_by_time(fact_rows(staged), "pickup_at", "trip_id", first, rows)
 
 
-def publish_fact(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the fact table, provided that it has as many rows as staging."""
-    trips = staged.count()
-    return warehouse.table(FACT_TABLE).replace(
-        number_trips(staged, rows=trips), check=lambda rows: expect_rows(rows, FACT_TABLE, exactly=trips)
+def publish_fact(table: Table, raw: DataFrame, year: int = YEAR, staged: DataFrame | None = None) -> DataFrame:
+    """Replace the fact table, provided that it has as many rows as staging, and note where appends go on.
+
+    ``staged`` are the clean trips of ``raw``, if they are already at hand.
+    """
+    staged = stage_trips(raw, year) if staged is None else staged
+    trips, intake = run_together(table.spark, staged.count, lambda: record_intake(table, deliveries_of(raw)))
+    return table.replace(
+        number_trips(staged, rows=trips).withColumn("load_run", F.lit(1)),
+        marks={"load_run": 1, "last_id": trips, "year": year, **intake},
+        check=lambda rows: expect_rows(rows, FACT_TABLE, exactly=trips),
     )
 
 
-def stored_fact(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The fact table as the warehouse holds it. Only one that lacks it gets it built from ``staged``."""
+def stored_fact(raw: DataFrame, warehouse: Warehouse, year: int = YEAR) -> DataFrame:
+    """The fact table as the warehouse holds it. Only one that lacks it gets it built from ``raw``."""
     table = warehouse.table(FACT_TABLE)
-    return table.read() if table.exists() else publish_fact(staged, warehouse)
+    return table.read() if table.exists() else publish_fact(table, raw, year)
 
 
 def build_fact_trips(
@@ -64,7 +81,8 @@ def build_fact_trips(
     The records have no key of their own, so ``trip_id`` is what tells two equal trips apart. A rebuild with
     late trips shifts the numbers; ``append_fact_incremental`` avoids that.
     """
-    return publish_fact(read_clean(spark, data_dir, year), Warehouse(spark, warehouse_dir))
+    table = Warehouse(spark, warehouse_dir).table(FACT_TABLE)
+    return publish_fact(table, read_input(spark, data_dir, "raw_trips"), year).drop("load_run")
 
 
 def trips_star_wide(

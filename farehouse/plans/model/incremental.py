@@ -1,8 +1,7 @@
 """Keeping marts current as trips arrive, without rebuilding them.
 
-A table remembers the latest ``staged_at`` that it has taken in, and a run takes the trips staged
-after that. The mark is committed with the rows, so a run can be repeated or resumed at any point.
-This requires that trips are not delivered with a ``staged_at`` that a run has already passed.
+A run takes the deliveries that a table has not taken in yet (see :mod:`farehouse.plans.model.intake`), whether
+the table was built in full or by earlier runs. It can be repeated or resumed at any point.
 """
 
 from __future__ import annotations
@@ -13,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero, rounded_sum
-from farehouse.functions.times import MICROSECOND, clock_time, in_month, month_start
+from farehouse.functions.times import clock_time, in_month, month_start
 from farehouse.plans import MID_YEAR, YEAR
-from farehouse.plans.model.fact import FACT_TABLE, fact_rows, number_trips
-from farehouse.plans.model.staging import is_valid, stage_trips
-from farehouse.plans.reporting.tables import DAILY_TABLE, daily_trips
+from farehouse.plans.model.fact import FACT_TABLE, fact_rows, number_trips, publish_fact
+from farehouse.plans.model.intake import deliveries_of, take_unseen
+from farehouse.plans.model.staging import stage_trips
+from farehouse.plans.reporting.tables import DAILY_TABLE, daily_trips, publish_daily_trips
+from farehouse.session import materialize
 from farehouse.sources.inputs import read_input
 from farehouse.sources.schemas import PICKUP
 from farehouse.sources.tables import Table
@@ -26,25 +27,25 @@ from farehouse.sources.warehouse import Warehouse
 
 def append_new_trips(fact: Table, raw: DataFrame, year: int = YEAR) -> None:
     """Append the trips that the fact table has not seen, numbered on from its last ``trip_id``."""
-    before = fact.version().marks
-    staged, marks = _unseen_trips(raw, before, year)
-    if marks != before:
-        stored = before.get("trips", 0)
-        numbered = number_trips(staged, first=stored + 1, rows=marks["trips"] - stored)
-        write = fact.append if before else fact.replace
-        write(numbered.withColumn("load_run", F.lit(marks["load_run"])), marks=marks)
+    if not fact.exists():
+        publish_fact(fact, raw, year)
+    elif unseen := take_unseen(fact, raw):
+        (rows, intake), before = unseen, fact.version().marks
+        staged = materialize(stage_trips(rows, year), "new-trips")
+        trips, run = staged.count(), before["load_run"] + 1
+        numbered = number_trips(staged, first=before["last_id"] + 1, rows=trips).withColumn("load_run", F.lit(run))
+        fact.append(numbered, marks={"load_run": run, "last_id": before["last_id"] + trips, **intake})
 
 
 def merge_new_trips(daily: Table, raw: DataFrame, year: int = YEAR) -> None:
     """Add the trips that the daily table has not seen to the figures of their days."""
-    before = daily.version().marks
-    staged, marks = _unseen_trips(raw, before, year)
-    days = daily_trips(fact_rows(staged))
-    if not before:
-        daily.replace(days, marks=marks)
-    elif marks != before:
+    if not daily.exists():
+        publish_daily_trips(daily, fact_rows(stage_trips(raw, year)), deliveries_of(raw), year)
+    elif unseen := take_unseen(daily, raw):
+        rows, intake = unseen
+        days = daily_trips(fact_rows(stage_trips(rows, year)))
         totals = F.sum("trips").alias("trips"), rounded_sum("revenue").alias("revenue")
-        daily.upsert(days, lambda both: both.groupBy("trip_date").agg(*totals), marks=marks)
+        daily.upsert(days, lambda both: both.groupBy("trip_date").agg(*totals), marks=intake)
 
 
 def rebuild_month(by_month: Table, raw: DataFrame, month: date) -> None:
@@ -63,10 +64,11 @@ def append_fact_incremental(
 ) -> DataFrame:
     """Grow the fact table run by run, so that no trip ever gets another number.
 
-    The first run takes the trips staged before ``first_run_at``, and the next one all others.
+    A table that does not exist yet is first built from the trips staged before ``first_run_at``.
     """
     raw, fact = read_input(spark, data_dir, "raw_trips"), Warehouse(spark, warehouse_dir).table(FACT_TABLE)
-    append_new_trips(fact, _staged_before(raw, first_run_at), year)
+    if not fact.exists():
+        append_new_trips(fact, _staged_before(raw, first_run_at), year)
     append_new_trips(fact, raw, year)
     return fact.read().select("trip_id", "load_run", "pickup_at", "date_key")
 
@@ -81,10 +83,11 @@ def refresh_daily_report(
 ) -> DataFrame:
     """Merge new and late trips into the daily table, and show what that did to each day.
 
-    A table that is not yet kept this way is first built from the trips staged before ``first_run_at``.
+    A table that does not exist yet is first built from the trips staged before ``first_run_at``.
     """
     raw, daily = read_input(spark, data_dir, "raw_trips"), Warehouse(spark, warehouse_dir).table(DAILY_TABLE)
-    merge_new_trips(daily, _staged_before(raw, first_run_at), year)
+    if not daily.exists():
+        merge_new_trips(daily, _staged_before(raw, first_run_at), year)
     before = daily.read().select("trip_date", F.col("trips").alias("trips_before"))
     merge_new_trips(daily, raw, year)
     added = F.col("trips") - or_zero("trips_before")
@@ -127,17 +130,3 @@ def backfill_fact_month(
 def _staged_before(raw: DataFrame, moment: datetime) -> DataFrame:
     """Rows without a time of arrival, as those of a load by field name, count as having always been there."""
     return raw.where(F.col("staged_at").isNull() | (F.col("staged_at") < clock_time(moment)))
-
-
-def _unseen_trips(raw: DataFrame, marks: dict[str, int], year: int) -> tuple[DataFrame, dict[str, int]]:
-    """The clean trips staged after a table's marks, and the marks that it has once it holds them."""
-    if marks:
-        raw = raw.where(F.col("staged_at") > clock_time(datetime.min + marks["staged_at"] * MICROSECOND))
-    count, latest = raw.where(is_valid(year)).agg(F.count("*"), F.max("staged_at")).first()
-    if count or not marks:
-        marks = {
-            "load_run": marks.get("load_run", 0) + 1,
-            "trips": marks.get("trips", 0) + count,
-            "staged_at": ((latest or datetime.min) - datetime.min) // MICROSECOND,
-        }
-    return stage_trips(raw, year), marks

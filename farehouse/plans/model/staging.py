@@ -1,17 +1,16 @@
-"""Staging: which raw trips count as clean, and what is derived from them."""
+"""Staging: which raw trips count as clean, and what is derived from them.
 
-from __future__ import annotations
+Rules and columns are stated as SQL, so that the same definition serves DataFrames and the staging view.
+"""
 
-import operator
-from functools import lru_cache, reduce
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions import ColumnOrName
-from farehouse.functions.numbers import hundredths, percentage
+from farehouse.functions.numbers import round_half_away_sql
 from farehouse.functions.text import names_where
-from farehouse.functions.times import day_name, in_year, seconds_between
+from farehouse.functions.times import DAY_NAMES, seconds_between_sql
 from farehouse.plans import YEAR
 from farehouse.sources.inputs import read_input
 from farehouse.sources.schemas import DROPOFF, PICKUP, TRIP
@@ -19,26 +18,50 @@ from farehouse.sources.warehouse import Warehouse
 
 STAGING_TABLE = "staging.trips_clean"
 
+# In hundredths of a percent, from amounts without their binary noise, so that an exact half rounds up.
+_TIP_SHARE = "try_divide(rint(tip_amount * 1e6) / 1e4 * 1e4, rint(fare_amount * 1e6) / 1e4)"
+
+STAGING_COLUMNS = (
+    "vendorid",
+    "ratecodeid",
+    "payment_type",
+    "pulocationid",
+    "dolocationid",
+    "store_and_fwd_flag",
+    f"{PICKUP} AS pickup_at",
+    f"{DROPOFF} AS dropoff_at",
+    f"date({PICKUP}) AS pickup_date",
+    f"hour({PICKUP}) AS pickup_hour",
+    f"get(array{tuple(DAY_NAMES)}, weekday({PICKUP})) AS pickup_dow",
+    "nullifzero(passenger_count) AS passenger_count",
+    "trip_distance",
+    f"{seconds_between_sql(PICKUP, DROPOFF)} / 60 AS trip_duration_min",
+    "fare_amount",
+    "tip_amount",
+    "tolls_amount",
+    "total_amount",
+    f"{round_half_away_sql(_TIP_SHARE)} / 100 AS tip_pct",
+)
+
 
 def validity_rules(year: int) -> dict[str, Column]:
     """The rules that a clean trip meets, by name. A rule that comes out null is not met."""
-    return {
-        "distance": F.expr("trip_distance > 0"),
-        "fare": F.expr("fare_amount >= 0"),
-        "total": F.expr("total_amount >= 0"),
-        "duration": F.expr(f"{DROPOFF} > {PICKUP}"),
-        "window": in_year(PICKUP, year),
-    }
+    return {name: F.expr(rule) for name, rule in _rules(year).items()}
 
 
 def is_valid(year: int) -> Column:
     """Whether a raw trip meets all rules."""
-    return reduce(operator.and_, validity_rules(year).values())
+    return F.expr(" AND ".join(_rules(year).values()))
 
 
 def stage_trips(raw: DataFrame, year: int = YEAR) -> DataFrame:
     """The clean trips, with date parts, duration and tip percentage. Zero passengers means unknown."""
-    return raw.where(is_valid(year)).select(*_staging_columns(raw.sparkSession))
+    return raw.where(is_valid(year)).selectExpr(*STAGING_COLUMNS)
+
+
+def staging_query(raw_name: str, year: int = YEAR) -> str:
+    """The same as :func:`stage_trips`, as a query on the named table."""
+    return f"SELECT {', '.join(STAGING_COLUMNS)} FROM {raw_name} WHERE {' AND '.join(_rules(year).values())}"
 
 
 def read_clean(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -67,27 +90,11 @@ def quarantine_dropped_trips(
     return Warehouse(spark, warehouse_dir).table("audit.dropped_trips").replace(explained)
 
 
-@lru_cache(maxsize=1)
-def _staging_columns(session: SparkSession) -> tuple[ColumnOrName, ...]:
-    """Built once per session: nearly every job starts here, and each part of an expression calls the JVM."""
-    return (
-        "vendorid",
-        "ratecodeid",
-        "payment_type",
-        "pulocationid",
-        "dolocationid",
-        "store_and_fwd_flag",
-        F.col(PICKUP).alias("pickup_at"),
-        F.col(DROPOFF).alias("dropoff_at"),
-        F.col(PICKUP).cast("date").alias("pickup_date"),
-        F.hour(PICKUP).alias("pickup_hour"),
-        day_name(PICKUP).alias("pickup_dow"),
-        F.nullifzero("passenger_count").alias("passenger_count"),
-        "trip_distance",
-        (seconds_between(PICKUP, DROPOFF) / 60).alias("trip_duration_min"),
-        "fare_amount",
-        "tip_amount",
-        "tolls_amount",
-        "total_amount",
-        percentage(hundredths("tip_amount"), hundredths("fare_amount")).alias("tip_pct"),
-    )
+def _rules(year: int) -> dict[str, str]:
+    return {
+        "distance": "trip_distance > 0",
+        "fare": "fare_amount >= 0",
+        "total": "total_amount >= 0",
+        "duration": f"{DROPOFF} > {PICKUP}",
+        "window": f"{PICKUP} >= TIMESTAMP_NTZ '{year:04d}-01-01' AND {PICKUP} < TIMESTAMP_NTZ '{year + 1:04d}-01-01'",
+    }

@@ -11,12 +11,12 @@ from farehouse.operators.data_tests import expect_rows
 from farehouse.operators.joins import lookup_join, union_all
 from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import CODE_LISTS, PAYMENT_TYPES, all_dimensions, join_zones
-from farehouse.plans.model.fact import read_facts
-from farehouse.plans.model.staging import is_valid
+from farehouse.plans.model.fact import fact_rows, read_facts, stored_fact
+from farehouse.plans.model.staging import is_valid, stage_trips
 from farehouse.plans.reporting.tables import REPORT_TABLES, publish_reports
 from farehouse.session import cut_lineage
 from farehouse.sources.inputs import read_input
-from farehouse.sources.schemas import BIGINT, DROPOFF, PICKUP
+from farehouse.sources.schemas import BIGINT, DROPOFF, PICKUP, TRIP
 from farehouse.sources.warehouse import Warehouse
 
 ZONE_KEYS = ["pickup_zone_id", "dropoff_zone_id"]
@@ -72,14 +72,15 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str, *, year: int = YEAR) ->
 def report_totals_check(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
-    """Tie the stored reporting tables back to the clean trips, and account for every trip that they lose.
+    """Tie the stored fact and reporting tables back to the clean trips, and account for every trip they lose.
 
     The zone table loses trips without a listed zone, and the summary also those without a listed payment
     type. A table is ``balanced`` if nothing else is missing from it, so a stale one is not. A warehouse
     that lacks the tables gets them first.
     """
-    facts, zones = read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup")
+    raw, zones = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "zone_lookup")
     warehouse = Warehouse(spark, warehouse_dir)
+    facts = stored_fact(raw, warehouse, year)
     if not all(warehouse.table(name).exists() for name in REPORT_TABLES):
         publish_reports({"fct_trips": facts, **all_dimensions(zones, year)}, warehouse, year)
     reports = {name.removeprefix("marts."): warehouse.table(name).read() for name in REPORT_TABLES}
@@ -87,20 +88,21 @@ def report_totals_check(
 
     has_zone = F.col("zone_id").isNotNull()
     has_payment = F.col(PAYMENT_TYPES.key).isin(*PAYMENT_TYPES.codes).eqNullSafe(True)
-    fact_totals = join_zones(facts, zones, "pickup_zone_id", "left", zone_id="zone_id").agg(
+    clean = join_zones(fact_rows(stage_trips(raw, year)), zones, "pickup_zone_id", "left", zone_id="zone_id").agg(
         F.count("*").alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.count_if(~has_zone).alias("lost_to_zone"),
         F.count_if(has_zone & ~has_payment).alias("lost_to_payment"),
     )
-    tables = {"fct_trips": cut_lineage(fact_totals), **reports}
+    clean = cut_lineage(clean)
+    tables = {"fct_trips": facts.selectExpr("count(*) AS trips", "sum(total_amount) AS revenue"), **reports}
 
     # A table's account has its own rows on one side, and the clean trips and its losses on the other.
     entries = []
     for name, losses in LOSSES.items():
         table_name = F.lit(name).alias("table_name")
         entries.append(tables[name].select(table_name, "trips", "revenue"))
-        entries.append(tables["fct_trips"].select(table_name, F.col("trips").alias("clean_trips"), *losses))
+        entries.append(clean.select(table_name, F.col("trips").alias("clean_trips"), *losses))
     figures = "trips", "revenue", "lost_to_zone", "lost_to_payment", "clean_trips"
     accounts = union_all(entries).groupBy("table_name").agg(*[or_zero(F.sum(name)).alias(name) for name in figures])
     balanced = F.expr("trips + lost_to_zone + lost_to_payment = clean_trips")
@@ -149,20 +151,20 @@ def match_reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_daily_revenue(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Correct each day's reported revenue for rides that were sent twice or paid back.
 
-    ``reported`` is the revenue of the daily table. ``resent`` is the part of it that comes from
-    further records of the same ride, ``refunded`` that of rides with a reversal, and ``net`` the rest.
+    ``reported`` is the revenue of the daily table. ``resent`` is the part of it that comes from copies, which
+    equal an earlier record in all trip columns. Each distinct reversal cancels one ride; ``refunded`` is their
+    revenue, and ``net`` the rest.
     """
     is_reversal = in_year(PICKUP, year) & (F.col("total_amount") < 0)
-    rides = (
-        read_input(spark, data_dir, "raw_trips")
-        .where(is_valid(year) | is_reversal)
-        .groupBy(_same_ride())
-        .agg(F.count_if(~is_reversal).alias("records"), F.bool_or(is_reversal).cast("int").alias("reversed"))
-        .where("records > 0")
+    distinct = read_input(spark, data_dir, "raw_trips").where(is_valid(year) | is_reversal).groupBy(TRIP.names).count()
+    rides, records = F.count_if(~is_reversal), F.sum(F.when(~is_reversal, F.col("count")))
+    alike = distinct.groupBy(_same_ride()).agg(
+        records.alias("records"), rides.alias("rides"), F.least(rides, F.count_if(is_reversal)).alias("reversed")
     )
-    times_counted = {"reported": "records", "resent": "records - 1", "refunded": "reversed", "net": "1 - reversed"}
-    sums = [rounded_sum(F.col("amount") * F.expr(times)).alias(name) for name, times in times_counted.items()]
-    return rides.groupBy(F.col("pickup_at").cast("date").alias("trip_date")).agg(F.count("*").alias("rides"), *sums)
+    counted = {"reported": "records", "resent": "records - rides", "refunded": "reversed", "net": "rides - reversed"}
+    sums = [rounded_sum(F.col("amount") * F.expr(times)).alias(name) for name, times in counted.items()]
+    days = alike.where("rides > 0").groupBy(F.col("pickup_at").cast("date").alias("trip_date"))
+    return days.agg(F.sum("rides").alias("rides"), *sums)
 
 
 def _same_ride() -> list[Column]:

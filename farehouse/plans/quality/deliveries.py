@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero, rounded_sum
-from farehouse.functions.times import each_day_of, month_start
+from farehouse.functions.times import each_day, month_start
 from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import VENDORS
 from farehouse.plans.model.fact import read_facts
@@ -17,6 +19,8 @@ from farehouse.sources.schemas import PICKUP
 # A count varies by about its square root through chance alone. So many times that is no chance.
 CHANCE_LIMIT = 4
 
+JUDGED_DAYS = "array<struct<trip_date: date, trips: bigint, usual_trips: double, status: string>>"
+
 
 def delivery_lag(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Show how many months after their pickup the trips of each month arrived.
@@ -41,21 +45,31 @@ def daily_volume_check(
 ) -> DataFrame:
     """Compare each vendor's daily trips with the usual number, to catch feeds that failed or came twice.
 
-    ``usual_trips`` is the median of the same weekday in the ``weeks`` before. ``status`` is LOW or
-    HIGH if the day is off by more than the share ``tolerance`` and by more than chance explains.
+    ``status`` is LOW or HIGH if the day is off by more than the share ``tolerance`` and by more than chance
+    explains. ``usual_trips`` is the median of the last ``weeks`` days of the same weekday that were not LOW,
+    so a dead feed stays LOW until it is back. Every vendor code in the trips is checked, also null.
     """
-    days = VENDORS.rows(spark).select(VENDORS.key, each_day_of(year).alias("trip_date"))
     counts = read_facts(spark, data_dir, year).groupBy(VENDORS.key, F.col("date_key").alias("trip_date")).count()
-    weeks_before = Window.partitionBy(VENDORS.key, F.weekday("trip_date")).orderBy("trip_date").rowsBetween(-weeks, -1)
-    trips, usual = F.col("trips"), F.col("usual_trips")
-    margin = F.greatest(usual * tolerance, F.sqrt(usual + 1) * CHANCE_LIMIT)
-    status = F.when(trips < usual - margin, "LOW").when(trips > usual + margin, "HIGH").otherwise("OK")
-    return (
-        days.join(counts, days.columns, "left")
-        .select(*days.columns, or_zero("count").alias("trips"))
-        .withColumn("usual_trips", F.percentile(trips, 0.5).over(weeks_before))
-        .withColumn("status", status)
-    )
+    # A vendor has at most one entry for each day of the year.
+    vendors = counts.groupBy(VENDORS.key).agg(F.expr("map_from_entries(collect_list((trip_date, count))) AS by_day"))
+    first_day = each_day(date(year, 1, 1), date(year, 1, 7)).alias("first_day")
+    same_weekday = F.sequence("first_day", F.lit(date(year, 12, 31)), F.expr("INTERVAL 7 DAYS"))
+
+    def with_next(judged: Column, day: Column) -> Column:
+        trips = or_zero(F.col("by_day")[day])
+        sound = F.filter(judged, lambda earlier: earlier["status"] != "LOW")
+        usual = _median(F.slice(sound["trips"], 1, weeks))
+        margin = F.greatest(usual * tolerance, F.sqrt(usual + 1) * CHANCE_LIMIT)
+        status = F.when(trips < usual - margin, "LOW").when(trips > usual + margin, "HIGH").otherwise("OK")
+        return F.concat(F.array(F.struct(day, trips, usual, status)).cast(JUDGED_DAYS), judged)
+
+    days = F.reduce(same_weekday, F.array().cast(JUDGED_DAYS), with_next)
+    return vendors.select("*", first_day).select(VENDORS.key, F.inline(days))
+
+
+def _median(numbers: Column) -> Column:
+    ordered, size = F.sort_array(numbers), F.size(numbers)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
 def _month_number(time: str) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import or_zero, percentage
 from farehouse.functions.sketches import distinct_sketch, hashed
 from farehouse.functions.times import month_start
-from farehouse.operators.joins import lookup_join, union_all
+from farehouse.operators.joins import may_be_among, union_all
 from farehouse.plans import YEAR
 from farehouse.plans.ingest.staged_files import pickup_span
-from farehouse.plans.model.staging import is_valid, validity_rules
-from farehouse.sources.inputs import read_input
+from farehouse.plans.model.staging import STAGING_TABLE, is_valid, validity_rules
+from farehouse.sources.inputs import built_table, read_input
 from farehouse.sources.schemas import BIGINT, DOUBLE, DROPOFF, PICKUP, TRIP, TRIP_COLUMNS
 
 
@@ -57,9 +57,10 @@ def reconcile_clean_trips(spark: SparkSession, data_dir: str, *, year: int = YEA
     """Show how many raw trips cleaning drops.
 
     Unlike in the profile, a trip counts once however many rules it breaks, and a null breaks its rule.
+    In a warehouse that stores its staging table, that table is counted, so a stale one shows.
     """
-    raw = read_input(spark, data_dir, "raw_trips")
-    return reconcile(raw, raw.where(is_valid(year)))
+    raw, staging = read_input(spark, data_dir, "raw_trips"), built_table(spark, data_dir, STAGING_TABLE)
+    return reconcile(raw, staging.read() if staging else raw.where(is_valid(year)))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +112,13 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trip records that were loaded more than once, within a file or across files.
 
     Few records have copies, so an 8-byte hash of the most telling columns is counted first. Only the
-    records whose hash repeats are then moved and compared in all their trip columns.
+    records that pass a Bloom filter of the repeated hashes are then moved and compared in all their trip columns.
     """
     telling = F.xxhash64(PICKUP, DROPOFF, "pulocationid", "dolocationid", "total_amount")
     records = read_input(spark, data_dir, "raw_trips").withColumn("record_hash", telling)
     repeated = records.groupBy("record_hash").count().where("count > 1").select("record_hash")
     return (
-        lookup_join(records, repeated, ["record_hash"], "left_semi")
+        may_be_among(records, repeated, "record_hash")
         .groupBy(TRIP.names)
         .agg(
             F.count("*").alias("copies"),

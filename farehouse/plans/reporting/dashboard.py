@@ -1,8 +1,7 @@
 """The figures behind each element of the dashboard.
 
 Except for the drill-down they cover the trips of the summary table: those with a listed pickup zone
-and payment type. They come from the trips themselves, because the summary's means are rounded and
-cannot be combined.
+and payment type. On a built warehouse they are read from the stored totals, and no trip is touched.
 """
 
 from __future__ import annotations
@@ -15,18 +14,18 @@ from farehouse.operators.joins import lookup_join
 from farehouse.operators.totals import drill_down
 from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import PAYMENT_TYPES, join_zones
-from farehouse.plans.model.fact import read_facts
 from farehouse.plans.reporting.tables import month_name
+from farehouse.plans.reporting.totals import read_totals
 from farehouse.sources.inputs import read_input
 
-# The measures of the dashboard, as aggregates over fact rows. The tip rate is a ratio of sums.
+# The measures of the dashboard, as aggregates over totals. The tip rate is a ratio of sums.
 MEASURES = {
-    "trips": "count(*)",
+    "trips": "coalesce(sum(trips), 0)",
     "revenue": "sum(total_amount)",
     "fares": "sum(fare_amount)",
     "tips": "sum(tip_amount)",
-    "avg_fare": "avg(fare_amount)",
-    "avg_distance": "avg(trip_distance)",
+    "avg_fare": "try_divide(sum(fare_amount), sum(trips))",
+    "avg_distance": "try_divide(sum(trip_distance), sum(trips))",
     "tip_rate_pct": "try_divide(100 * sum(tip_amount), sum(fare_amount))",
 }
 
@@ -39,16 +38,17 @@ def measures(*names: str) -> list[Column]:
     return [F.expr(f"{MEASURES[name]} AS {name}") for name in names]
 
 
-def dashboard_trips(facts: DataFrame, zones: DataFrame) -> DataFrame:
-    """The fact rows that the dashboard covers, with their pickup ``borough`` and ``month``."""
-    paid = facts.where(F.col(PAYMENT_TYPES.key).isin(*PAYMENT_TYPES.codes))
-    return join_zones(paid, zones, "pickup_zone_id", borough="borough").withColumn("month", F.month("date_key"))
+def dashboard_trips(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """The totals that the dashboard covers, with their pickup ``borough``."""
+    paid = totals.where(F.col(PAYMENT_TYPES.key).isin(*PAYMENT_TYPES.codes))
+    return join_zones(paid, zones, "pickup_zone_id", borough="borough")
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, *, where: str = "true", year: int = YEAR) -> DataFrame:
     """Give the headline figures for the cards.
 
-    Here and below, ``where`` sets the slicers, as in ``borough = 'Corvenna' AND month IN (5, 6)``.
+    Here and below, ``where`` sets the slicers, as in ``borough = 'Corvenna' AND month IN (5, 6)``. It may
+    also name ``payment_type_id``, ``pickup_zone_id`` and ``pickup_hour``.
     """
     return _sliced(spark, data_dir, where, year).agg(*measures(*MEASURES))
 
@@ -95,7 +95,7 @@ def dashboard_revenue_drilldown(spark: SparkSession, data_dir: str, *, year: int
     ``level`` tells a subtotal from a zone or borough whose name is null. ``share_of_parent`` is a row's
     part of the revenue one level up.
     """
-    by_id = read_facts(spark, data_dir, year).groupBy("pickup_zone_id").agg(*measures("trips", "revenue"))
+    by_id = read_totals(spark, data_dir, year).groupBy("pickup_zone_id").agg(*measures("trips", "revenue"))
     zones = read_input(spark, data_dir, "zone_lookup")
     named = join_zones(by_id, zones, "pickup_zone_id", borough="borough", zone_name="zone_name")
     tree = drill_down(named, {"borough": "borough", "zone": "zone_name"}, "trips", F.sum("revenue").alias("revenue"))
@@ -106,4 +106,4 @@ def dashboard_revenue_drilldown(spark: SparkSession, data_dir: str, *, year: int
 
 
 def _sliced(spark: SparkSession, data_dir: str, where: str, year: int) -> DataFrame:
-    return dashboard_trips(read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup")).where(where)
+    return dashboard_trips(read_totals(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup")).where(where)

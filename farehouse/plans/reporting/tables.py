@@ -18,9 +18,12 @@ from farehouse.operators.joins import lookup_join
 from farehouse.operators.ranking import top_rows
 from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import PAYMENT_TYPES, calendar, join_zones
-from farehouse.plans.model.fact import read_facts
+from farehouse.plans.model.fact import FACT_TABLE, built_fact, read_facts
+from farehouse.plans.model.intake import deliveries_of, intake_of, record_intake
+from farehouse.plans.reporting.totals import publish_totals
 from farehouse.session import run_together
 from farehouse.sources.inputs import read_input
+from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
 SUMMARY_TABLE = "marts.bi_trip_summary"
@@ -73,22 +76,32 @@ def zone_revenue(facts: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def publish_daily_trips(facts: DataFrame, warehouse: Warehouse, year: int = YEAR) -> DataFrame:
-    """Replace the daily table by one file in date order, provided that it has no more rows than the year days."""
-    days = daily_trips(facts).repartition(1).sortWithinPartitions("trip_date")
-    table = warehouse.table(DAILY_TABLE)
-    return table.replace(days, check=lambda rows: expect_rows(rows, DAILY_TABLE, at_most=days_in(year)))
+def publish_daily_trips(table: Table, facts: DataFrame, deliveries: DataFrame, year: int = YEAR) -> DataFrame:
+    """Replace the daily table by one file in date order, provided that it has no more rows than the year days.
+
+    ``deliveries`` are those that the facts come from, so that a later refresh can tell which trips are new.
+    """
+    return table.replace(
+        daily_trips(facts).repartition(1).sortWithinPartitions("trip_date"),
+        marks=record_intake(table, deliveries),
+        check=lambda rows: expect_rows(rows, DAILY_TABLE, at_most=days_in(year)),
+    )
 
 
 def publish_reports(star: Mapping[str, DataFrame], warehouse: Warehouse, year: int = YEAR) -> dict[str, DataFrame]:
-    """Replace the three reporting tables from the tables of the star schema, and return them by name."""
+    """Replace the three reporting tables from the warehouse's star schema, and return them by name.
+
+    The totals that the dashboard reads are replaced along with them.
+    """
     facts, zones = star["fct_trips"], star["dim_zone"]
     summary = trip_summary(facts, star["dim_date"], zones, star[PAYMENT_TYPES.table])
-    daily, by_zone, summary = run_together(
+    deliveries = intake_of(warehouse.table(FACT_TABLE))
+    daily, by_zone, summary, _ = run_together(
         warehouse.spark,
-        lambda: publish_daily_trips(facts, warehouse, year),
+        lambda: publish_daily_trips(warehouse.table(DAILY_TABLE), facts, deliveries, year),
         lambda: warehouse.table(ZONE_TABLE).replace(zone_revenue(facts, zones)),
         lambda: warehouse.table(SUMMARY_TABLE).replace(summary),
+        lambda: publish_totals(warehouse),
     )
     return {"bi_daily_trips": daily, "bi_zone_revenue": by_zone, "bi_trip_summary": summary}
 
@@ -113,7 +126,9 @@ def bi_daily_trips(
 
     It covers every clean trip, on the day of its pickup. Days without trips have no row.
     """
-    return publish_daily_trips(read_facts(spark, data_dir, year), Warehouse(spark, warehouse_dir), year)
+    fact, daily = built_fact(spark, data_dir, year), Warehouse(spark, warehouse_dir).table(DAILY_TABLE)
+    deliveries = intake_of(fact) if fact else deliveries_of(read_input(spark, data_dir, "raw_trips"))
+    return publish_daily_trips(daily, read_facts(spark, data_dir, year), deliveries, year)
 
 
 def bi_zone_revenue(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, fields
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import percentage, rounded_mean
@@ -15,9 +15,8 @@ from farehouse.operators.joins import union_all
 from farehouse.operators.layout import SMALL_ROW_GROUPS, ScanCost, cluster_by, equality_index, measure_scan
 from farehouse.plans import AIRFIELD_ZONE, YEAR
 from farehouse.plans.model.fact import FACT_TABLE, stored_fact
-from farehouse.plans.model.staging import read_clean
 from farehouse.session import run_together
-from farehouse.sources.inputs import read_input
+from farehouse.sources.inputs import input_stamp, read_input
 from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import BIGINT, STRING, TIME, schema_of
 from farehouse.sources.tables import Table
@@ -27,10 +26,26 @@ CLUSTERED_FACT = f"{FACT_TABLE}_clustered"
 INDEXED_TRIPS = "marts.licensed_trips_indexed"
 
 
-def publish_clustered(trips: DataFrame, table: Table, indexed: bool = False) -> DataFrame:
-    """Replace a table by the trips in order of pickup zone, with or without an index on ``trip_id``."""
-    options = SMALL_ROW_GROUPS | (equality_index("trip_id") if indexed else {})
-    return table.replace(cluster_by(trips, "pickup_zone_id", "trip_id"), options=options)
+def publish_clustered(trips: DataFrame, table: Table, indexed: bool = False, source: int | None = None) -> DataFrame:
+    """Keep a copy of the trips with a folder for each pickup zone, with or without an index on ``trip_id``.
+
+    ``source`` stands for the state of the trips. A copy that was made of that state is left as it is.
+    The smallest and the largest id are noted with the version.
+    """
+    stored = table.version()
+    is_current = source is not None and stored.action == "replace" and stored.marks.get("source") == source
+    if is_current and stored.marks["indexed"] >= indexed:
+        return table.read()
+    options, ends = SMALL_ROW_GROUPS | (equality_index("trip_id") if indexed else {}), Observation()
+    clustered = cluster_by(trips, "pickup_zone_id", "trip_id")
+    clustered = clustered.observe(ends, F.min("trip_id").alias("first_id"), F.max("trip_id").alias("last_id"))
+    marks = {} if source is None else {"source": source, "indexed": int(indexed)}
+    return table.replace(clustered, marks=marks, options=options, folders_by="pickup_zone_id", observed=ends)
+
+
+def find_trips(table: Table, trip_ids: Sequence[int]) -> DataFrame:
+    """The trips of these ids in an indexed copy, and its first and last one as a check on both ends."""
+    return table.read().where(F.col("trip_id").isin(*trip_ids, *table.version().metrics.values()))
 
 
 def zone_monthly(facts: DataFrame, zone: int) -> DataFrame:
@@ -48,8 +63,9 @@ def clustered_zone_monthly(
     """Store the fact table plainly and clustered by pickup zone, and report on one zone from both.
 
     Equal figures show that the clustered copy is complete. ``layout_scan_benchmark`` shows what it saves.
+    The copy is written again only when the fact table has changed.
     """
-    layouts = _fact_layouts(read_clean(spark, data_dir, year), Warehouse(spark, warehouse_dir))
+    layouts = _fact_layouts(read_input(spark, data_dir, "raw_trips"), Warehouse(spark, warehouse_dir), year)
     reports = {name: zone_monthly(facts, zone) for name, facts in layouts.items()}
     return union_all(report.select(F.lit(name).alias("layout"), "*") for name, report in reports.items())
 
@@ -57,14 +73,32 @@ def clustered_zone_monthly(
 def trip_point_lookup(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, trip_ids: Sequence[int] = (37083436,)
 ) -> DataFrame:
-    """Store the licensed trips by zone with an index on their id, and look some up.
+    """Look licensed trips up by id, in a copy that is stored by zone with an index on the id.
 
-    The smallest and the largest id are looked up as well, as a check on both ends of the index.
+    The copy is written by the first lookup, and again only when the trips have changed. The smallest and the
+    largest id are looked up as well.
     """
     table = Warehouse(spark, warehouse_dir).table(INDEXED_TRIPS)
-    stored = publish_clustered(read_input(spark, data_dir, "licensed_trips"), table, indexed=True)
-    ends = stored.agg(F.min("trip_id"), F.max("trip_id")).first()
-    return stored.where(F.col("trip_id").isin(*trip_ids, *ends))
+    source = input_stamp(spark, data_dir, "licensed_trips")
+    publish_clustered(read_input(spark, data_dir, "licensed_trips"), table, indexed=True, source=source)
+    return find_trips(table, trip_ids)
+
+
+def fact_trip_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    trip_ids: Sequence[int] = (),
+    year: int = YEAR,
+) -> DataFrame:
+    """Look fact rows up by id, after giving the clustered fact table an index if it has none.
+
+    The first and the last trip are always among them.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    _fact_layouts(read_input(spark, data_dir, "raw_trips"), warehouse, year, indexed=True)
+    return find_trips(warehouse.table(CLUSTERED_FACT), trip_ids)
 
 
 def layout_scan_benchmark(
@@ -78,7 +112,7 @@ def layout_scan_benchmark(
     warehouse, trips = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "licensed_trips")
     facts, clustered, indexed, (some_trip,) = run_together(
         spark,
-        lambda: _fact_layouts(read_clean(spark, data_dir, year), warehouse),
+        lambda: _fact_layouts(read_input(spark, data_dir, "raw_trips"), warehouse, year),
         lambda: publish_clustered(trips, warehouse.table("marts.licensed_trips_clustered")),
         lambda: publish_clustered(trips, warehouse.table(INDEXED_TRIPS), indexed=True),
         lambda: trips.agg(F.min_by("trip_id", F.xxhash64("trip_id"))).first(),
@@ -96,6 +130,6 @@ def layout_scan_benchmark(
     return measured.withColumn("pct_scanned", percentage("rows_scanned", "rows"))
 
 
-def _fact_layouts(staged: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    plain = stored_fact(staged, warehouse)
-    return {"plain": plain, "clustered": publish_clustered(plain, warehouse.table(CLUSTERED_FACT))}
+def _fact_layouts(raw: DataFrame, warehouse: Warehouse, year: int, indexed: bool = False) -> dict[str, DataFrame]:
+    plain, version = stored_fact(raw, warehouse, year), warehouse.table(FACT_TABLE).version().number
+    return {"plain": plain, "clustered": publish_clustered(plain, warehouse.table(CLUSTERED_FACT), indexed, version)}

@@ -11,7 +11,7 @@ WITH runs AS (
     ) AS awake_until
     FROM runs
 )
-SELECT warehouse_name, timeout AS suspend_after_seconds,
+SELECT account_id, warehouse_name, timeout AS suspend_after_seconds,
        count(*) FILTER (awake_until IS NULL OR wakes > awake_until) AS resumes,
        sum(greatest(sleeps - greatest(wakes, awake_until), 0)) / 3600e6 AS awake_hours
 FROM judged

@@ -28,7 +28,7 @@ def warehouse_busy_periods(spark: SparkSession, data_dir: str, *, suspend_after_
 def auto_suspend_tradeoff(
     spark: SparkSession, data_dir: str, *, suspend_after_seconds: Sequence[int] = (30, 60, 120, 300, 600)
 ) -> DataFrame:
-    """Show what each idle timeout would have cost: the hours awake, and how often users wait for a resume.
+    """Show what each idle timeout would have cost each warehouse: the hours awake, and the waits for a resume.
 
     A longer timeout only bridges pauses that a shorter one leaves open. So the statements are merged
     once, by the shortest timeout, and every timeout is then judged by the pauses that remain.
@@ -41,7 +41,7 @@ def auto_suspend_tradeoff(
     return (
         periods.withColumns({"length": (end - start) / 1e6, "pause": (next_start - end) / 1e6})
         .withColumn("suspend_after_seconds", F.explode(F.lit(sorted(set(suspend_after_seconds)))))
-        .groupBy("warehouse_name", timeout)
+        .groupBy(*WAREHOUSE_KEY, timeout)
         .agg(
             F.count_if(pause.isNull() | (pause > timeout)).alias("resumes"),
             (F.sum(length + F.least(pause, timeout)) / 3600).alias("awake_hours"),

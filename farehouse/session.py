@@ -20,11 +20,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # ICU's case tables take seconds to set up in every executor, and field names do not need them.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Listing the folders of every zone or every day takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -67,12 +68,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write as it ends, and not whenever garbage is next collected."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    was_on = spark.conf.get(setting) == "true"
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        # Of several threads that write at once, only the first has anything to put back.
+        if not was_on:
+            spark.conf.set(setting, "false")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -26,6 +26,12 @@ class Folder:
         """Whether anything lies at the folder's path."""
         return self._files.exists(self._path_class(self.path))
 
+    def describe(self) -> str:
+        """The path, when it last changed, and the number and bytes of the files in it."""
+        location = self._path_class(self.path)
+        content, status = self._files.getContentSummary(location), self._files.getFileStatus(location)
+        return f"{self.path} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a pattern such as ``versions/*.json``."""
         return len(self._matching(pattern))

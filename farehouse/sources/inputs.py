@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse.sources.folders import Folder
 from farehouse.sources.schemas import INPUTS, STAGED_TRIP_COLUMNS, schema_of
+from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
 # The stored tables that stand in for the inputs when a job is given a warehouse as its data folder.
@@ -30,27 +33,48 @@ def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, or the stored table that stands in for it."""
-    if name in STORED_AS and not has_input(spark, data_dir, name):
-        table = Warehouse(spark, data_dir).table(STORED_AS[name])
-        if table.exists():
-            return table.read().withColumnRenamed("file_name", "source_file").select(INPUTS[name].names)
+    if table := _stand_in(spark, data_dir, name):
+        return table.read().withColumnRenamed("file_name", "source_file").select(INPUTS[name].names)
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
+def input_query(spark: SparkSession, data_dir: str, name: str, live: bool = False) -> str:
+    """An input table as the text of a query, for views. Unless ``live``, a stored table is read as it is now."""
+    if table := _stand_in(spark, data_dir, name):
+        return f"SELECT * FROM {Warehouse(spark, data_dir).live_view(STORED_AS[name])}" if live else table.as_sql()
+    return f"SELECT * FROM parquet.`{Folder(spark, input_path(data_dir, name)).path}`"
+
+
+def input_stamp(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that changes when the input does. No row is read for it."""
+    table = _stand_in(spark, data_dir, name)
+    state = f"{table.path} {table.version().number}" if table else Folder(spark, input_path(data_dir, name)).describe()
+    return int.from_bytes(hashlib.sha256(state.encode()).digest()[:7], "big")
+
+
+def built_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """A table that was built from the raw trips, if the data folder is a warehouse that stores it."""
+    if has_input(spark, data_dir, "raw_trips"):
+        return None
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.table(name) if warehouse.table(name).exists() and not warehouse.view_query(name) else None
+
+
 def read_landing(spark: SparkSession, folder: str, column_types: str | None = None) -> DataFrame:
-    """A folder of delivered Parquet files in the shape of ``staged_trips``.
+    """The delivered Parquet files in and below a folder, in the shape of ``staged_trips``.
 
     Columns match by name in any case. ``column_types`` declares those that the files store in another
-    type, as in ``"passenger_count bigint, ratecodeid bigint"``. Name and arrival time are the files'
-    own, so a filter on either leaves the other files unopened.
+    type, as in ``"passenger_count bigint, ratecodeid bigint"``. A file is named by its path from the folder,
+    and arrived when it was last changed. A filter on either leaves the other files unopened.
     """
     others = StructType.fromDDL(column_types) if column_types else []
     types = STAGED_TRIP_COLUMNS | {column.name.lower(): column.dataType for column in others}
-    return (
-        spark.read.schema(schema_of(**types))
-        .parquet(str(folder))
-        .selectExpr("_metadata.file_name", "CAST(_metadata.file_modification_time AS timestamp_ntz) AS staged_at", "*")
-    )
+    return _landed(spark, spark.read.format("parquet").schema(schema_of(**types)), folder)
+
+
+def list_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``staged_at`` of the delivered files, without opening any."""
+    return _landed(spark, spark.read.format("binaryFile"), folder).select("file_name", "staged_at")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,3 +85,19 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a path to a single file, but takes a pattern that matches only it.
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+
+
+def _stand_in(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    if name not in STORED_AS or has_input(spark, data_dir, name):
+        return None
+    table = Warehouse(spark, data_dir).table(STORED_AS[name])
+    return table if table.exists() else None
+
+
+def _landed(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
+    depth = sum(bool(step) for step in Folder(spark, folder).path.split("/"))
+    return reader.load(str(folder), recursiveFileLookup=True).selectExpr(
+        f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '') AS file_name",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS staged_at",
+        "*",
+    )

@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from farehouse.sources.conditions import require_repeatable
 from farehouse.sources.folders import Folder
 from farehouse.sources.literals import constant_rows
 
@@ -72,10 +73,18 @@ class Table:
 
     ``partition_by`` divides the rows into folders that can be read and replaced on their own. Its
     values must be dates or whole numbers, never null; a partition's label is that value as text.
+    ``on_commit`` is called after every commit.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Column | None = None,
+        on_commit: Callable[[Table], None] | None = None,
+    ) -> None:
         self.spark = spark
+        self._on_commit = on_commit
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
@@ -96,10 +105,11 @@ class Table:
         """Whether the table has been written and is not dropped."""
         return self.version().schema is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later commits do not change the result."""
+    def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the latest and all of it. Later commits do not change the result."""
         state = self._existing(version)
-        return self._scan(StructType.fromJson(state.schema), state.parts)
+        parts = [part for part in state.parts if partitions is None or part.partition in partitions]
+        return self._scan(StructType.fromJson(state.schema), parts)
 
     def read_as_of(self, moment: datetime) -> DataFrame:
         """The rows as they were at a moment. One without a time zone is taken as system time."""
@@ -132,6 +142,7 @@ class Table:
         *,
         marks: Marks | None = None,
         options: Mapping[str, str] | None = None,
+        folders_by: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
         observed: Observation | None = None,
     ) -> DataFrame:
@@ -139,8 +150,10 @@ class Table:
 
         ``check`` sees the written rows before anybody else does, and rejects them by raising.
         ``observed`` names metrics of ``df`` to record with the version. ``options`` go to Parquet.
+        ``folders_by`` gives each value of a column a folder, which a filter on it need not open. It is for
+        tables that are only ever replaced.
         """
-        state = Version(self.version().number, schema=df.schema.jsonValue(), parts=self._write(df, options))
+        state = Version(self.version().number, schema=df.schema.jsonValue(), parts=self._write(df, options, folders_by))
         written = self._scan(df.schema, state.parts)
         if check:
             check(written)
@@ -154,15 +167,6 @@ class Table:
         self._commit(replace(state, parts=state.parts + written), "append", marks, observed)
         return self._scan(df.schema, written)
 
-    def append_unseen(self, df: DataFrame, *, marks: Marks | None = None) -> None:
-        """Add the distinct rows that the table does not hold yet. Only their partitions are read."""
-        state = self._accepting(df)
-        arriving = self._write(df.distinct())
-        if met := _meeting(arriving, state.parts):
-            unseen = self._scan(df.schema, met).subtract(self._scan(df.schema, _meeting(state.parts, met)))
-            arriving = _without(arriving, met) + self._write(unseen)
-        self._commit(replace(state, parts=state.parts + arriving), "append", marks)
-
     def upsert(self, df: DataFrame, combine: Callable[[DataFrame], DataFrame], *, marks: Marks | None = None) -> None:
         """Bring in rows with one row per key; ``combine`` makes one row of a stored and a new one.
 
@@ -185,11 +189,13 @@ class Table:
         self._commit(replace(state, parts=kept + written), "replace partitions")
 
     def delete(self, condition: str) -> None:
-        """Hide the present rows for which a SQL condition on their values is true (not null)."""
+        """Hide the present rows for which a SQL condition on their values is true (not null).
+
+        The condition is applied by every later read, so one that could change its mind is refused.
+        """
         state = self._existing()
         parts = [replace(part, deleted=[*part.deleted, condition]) for part in state.parts]
-        # Spark analyses the scan at once, so a faulty condition fails here and not in every later read.
-        self.read(state.number).where(condition)
+        require_repeatable(self.read(state.number), condition)
         self._commit(replace(state, parts=parts), "delete")
 
     def clone(self, source: Table) -> None:
@@ -226,11 +232,13 @@ class Table:
             raise ValueError(f"{self.path} was written with another partitioning")
         return state
 
-    def _write(self, df: DataFrame, options: Mapping[str, str] | None = None) -> list[Part]:
+    def _write(
+        self, df: DataFrame, options: Mapping[str, str] | None = None, folders_by: str | None = None
+    ) -> list[Part]:
         folder = f"data/{uuid.uuid4().hex}"
         if self.partition_by is None:
-            df.write.options(**options or {}).parquet(f"{self.path}/{folder}")
-            return [Part(folder)]
+            df.write.options(**options or {}).parquet(f"{self.path}/{folder}", partitionBy=folders_by)
+            return [Part(folder)] if not folders_by or self._folder.count(f"{folder}/{folders_by}=*") else []
         labelled = df.withColumn(PARTITION, self.partition_by)
         labelled.write.options(**options or {}).partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
         children = self._folder.names(f"{folder}/{PARTITION}=*")
@@ -245,7 +253,7 @@ class Table:
         for part in parts:
             folders[part.kept_rows].append(self._locate(part))
         scans = [self.spark.read.schema(schema).parquet(*paths).where(kept) for kept, paths in folders.items()]
-        return reduce(DataFrame.unionByName, scans) if scans else constant_rows(self.spark, schema)
+        return reduce(DataFrame.unionByName, scans).select(schema.names) if scans else constant_rows(self.spark, schema)
 
     def _commit(
         self, state: Version, action: str, marks: Marks | None = None, observed: Observation | None = None
@@ -261,6 +269,8 @@ class Table:
         )
         self._folder.publish_text(f"versions/{version.number:08d}.json", json.dumps(asdict(version), default=str))
         log.info("%s: version %d (%s) %s", self.path, version.number, action, version.metrics or "")
+        if self._on_commit:
+            self._on_commit(self)
 
 
 def _meeting(parts: list[Part], others: list[Part]) -> list[Part]:

@@ -1,8 +1,11 @@
-"""A warehouse: stored tables in layers under one root folder."""
+"""A warehouse: stored tables and views in layers under one root folder."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+import json
+import threading
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +17,12 @@ from farehouse.sources.tables import Table
 # Rows as they were delivered, cleaned rows, tables that are ready for analysis, and findings about them.
 LAYERS = ("raw", "staging", "marts", "audit")
 
+# Turns the query of a table and its columns into the query that readers get instead.
+Guard = Callable[[str, Sequence[str]], str]
+
+# Spark replaces a view in two steps, between which another thread must not get in.
+_CATALOG_LOCK = threading.RLock()
+
 
 class Warehouse:
     """Tables named ``<layer>.<name>``.
@@ -28,7 +37,7 @@ class Warehouse:
 
     def table(self, name: str, partition_by: Column | None = None) -> Table:
         """The stored table of that name, whether or not it has been written yet."""
-        return Table(self.spark, "/".join([self.root, *_split(name)]), partition_by)
+        return Table(self.spark, self._path(name), partition_by, on_commit=_update_live_view)
 
     def replace_tables(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables of a layer side by side, and return their stored rows by name."""
@@ -39,31 +48,62 @@ class Warehouse:
         """The names of the tables that exist, layer by layer."""
         return [name for name in self._names_used() if self.table(name).exists()]
 
-    def register(self) -> None:
-        """Enter every table in Spark's catalog, so that SQL can name it as ``marts.fct_trips``.
-
-        Each layer becomes a schema, and each table a view of its present version. Readers keep
-        seeing that version, whatever is written meanwhile, until this is called again.
+    def publish_view(self, name: str, query: str) -> None:
+        """Make a name stand for a query, here and after every ``register``, until a table is written under it."""
+        folder = Folder(self.spark, self._path(name))
+        definition = {"query": query, "hides_version": self.table(name).version().number}
+        folder.publish_text(f"views/{folder.count('views/*.json') + 1:08d}.json", json.dumps(definition))
+        self.register(name)
+
+    def view_query(self, name: str) -> str | None:
+        """The query that a name stands for, if it is a view."""
+        folder = Folder(self.spark, self._path(name))
+        if not (published := folder.count("views/*.json")):
+            return None
+        definition = json.loads(folder.read_text(f"views/{published:08d}.json"))
+        return definition["query"] if definition["hides_version"] == self.table(name).version().number else None
+
+    def register(self, *names: str, guard: Guard | None = None) -> None:
+        """Enter tables and views, by default all, in Spark's catalog, so that SQL can name ``marts.fct_trips``.
+
+        Each layer becomes a schema, and each table a view of its present version behind the ``guard``.
+        Readers keep seeing that version, whatever is written meanwhile, until this is called again.
         """
-        for layer in LAYERS:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-        for name in self._names_used():
-            table = self.table(name)
-            if table.exists():
-                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {table.as_sql()}")
-            else:
-                self.spark.sql(f"DROP VIEW IF EXISTS {name}")
+        for name in names or self._names_used():
+            table, query = self.table(name), self.view_query(name)
+            if query is None and (schema := table.version().schema):
+                columns = [column["name"] for column in schema["fields"]]
+                query = guard(table.as_sql(), columns) if guard else table.as_sql()
+            _define_view(self.spark, name, query)
+
+    def live_view(self, name: str) -> str:
+        """The name of a view that follows a table through all commits made with this catalog."""
+        table = self.table(name)
+        _define_view(self.spark, _live_name(table), table.as_sql())
+        return _live_name(table)
+
+    def _path(self, name: str) -> str:
+        return "/".join([self.root, *_split(name)])
 
     def _names_used(self) -> list[str]:
-        """The names of all tables that have a folder, dropped ones included."""
+        """The names of all tables and views that have a folder, dropped ones included."""
         folder = Folder(self.spark, self.root)
         return [f"{layer}.{name}" for layer in LAYERS for name in folder.names(f"{layer}/*") if name.isidentifier()]
 
 
-def publish_view(name: str, df: DataFrame) -> DataFrame:
-    """Offer ``df`` as ``<layer>.<name>`` without storing rows. The session's SQL calls it ``<layer>_<name>``."""
-    df.createOrReplaceTempView("_".join(_split(name)))
-    return df
+def _define_view(spark: SparkSession, name: str, query: str | None) -> None:
+    with _CATALOG_LOCK:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}" if query else f"DROP VIEW IF EXISTS {name}")
+
+
+def _live_name(table: Table) -> str:
+    return f"audit.live_{hashlib.sha256(table.path.encode()).hexdigest()[:16]}"
+
+
+def _update_live_view(table: Table) -> None:
+    if table.spark.catalog.tableExists(_live_name(table)):
+        _define_view(table.spark, _live_name(table), table.as_sql() if table.exists() else None)
 
 
 def _split(name: str) -> tuple[str, str]:

@@ -2,7 +2,7 @@
 
 Rows can arrive months late and still have to count, so no job sets a watermark. Where the state is
 small, Spark's state store holds it. Where it grows with the data, the table itself is the state: a
-batch is reduced on its own and merged into just those partitions that it touches.
+batch is reduced on its own, and appended or merged into just those partitions that it touches.
 
 Each job takes in the files that have arrived and then ends. Run again on the same
 ``warehouse_dir``, it goes on where it stopped. ``files_per_batch`` bounds the size of a batch.

@@ -9,12 +9,7 @@ from farehouse.operators.changelog import is_delete, latest_changes
 from farehouse.sources.inputs import stream_input
 from farehouse.sources.schemas import LICENSED_TRIP_VALUES
 from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.sink import fold_batches
-
-# Trips are numbered in time order and mostly change while they are young, so a batch touches few
-# ranges of ids. The ranges share a fixed number of partitions, however widely the ids are spread.
-TRIPS_PER_RANGE = 2**28
-PARTITIONS = 1024
+from farehouse.streaming.sink import append_and_fold
 
 
 def stream_trip_changes(
@@ -23,11 +18,11 @@ def stream_trip_changes(
     """Keep the latest change of every trip on every branch.
 
     A delete stays as a row, so that an older change that arrives after it cannot bring the trip back.
+    Between two folds the stored table may also hold overruled changes; the result leaves them out.
     """
     keys = ["branch_name", "trip_id"]
     values = [F.when(~is_delete(), F.col(name)).alias(name) for name in LICENSED_TRIP_VALUES]
     changes = stream_input(spark, data_dir, "trip_changes", files_per_batch)
     states = changes.select(*keys, "change_id", "committed_at", is_delete().alias("is_deleted"), *values)
-    id_range = F.expr(f"pmod(trip_id div {TRIPS_PER_RANGE}, {PARTITIONS})")
-    table = Warehouse(spark, warehouse_dir).table("marts.live_trip_states", partition_by=id_range)
-    return fold_batches(states, table, lambda rows: latest_changes(rows, keys[::-1]))
+    table = Warehouse(spark, warehouse_dir).table("marts.live_trip_states")
+    return append_and_fold(states, table, lambda rows: latest_changes(rows, keys[::-1]))

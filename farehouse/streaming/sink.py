@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from farehouse.operators.joins import lookup_join
 from farehouse.operators.ranking import top_per_group
 from farehouse.sources.tables import Marks, Table
 
+# A table is folded at the latest when it consists of so many batches.
+MAX_UNFOLDED_BATCHES = 1000
+
 
 def drain(
     stream: DataFrame, table: Table, write: Callable[[DataFrame, Marks], object], output_mode: str = "append"
@@ -45,6 +49,49 @@ def fold_batches(stream: DataFrame, table: Table, combine: Callable[[DataFrame],
     return drain(stream, table, lambda batch, marks: table.upsert(combine(batch), combine, marks=marks))
 
 
+def append_and_fold(stream: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like :func:`fold_batches`, for batches whose keys lie all over the table.
+
+    A batch is only appended, and ``combine`` is applied on reading. The table is rewritten when it has doubled,
+    so over time a batch costs in proportion to its own rows.
+    """
+
+    def fold(rows: DataFrame, marks: Marks) -> None:
+        sizes = Observation()
+        folded = combine(rows).observe(sizes, F.count("*").alias("rows"), F.count("*").alias("rows_folded"))
+        table.replace(folded, marks=marks, observed=sizes)
+
+    def append(batch: DataFrame, marks: Marks) -> None:
+        before, sizes = table.version(), Observation()
+        if not before.metrics:
+            return fold(table.read().unionByName(batch), marks)
+        rows, folded = F.count("*") + before.metrics["rows"], before.metrics["rows_folded"]
+        counted = combine(batch).observe(sizes, rows.alias("rows"), F.lit(folded).alias("rows_folded"))
+        table.append(counted, marks=marks, observed=sizes)
+        if sizes.get["rows"] > 2 * folded or len(before.parts) >= MAX_UNFOLDED_BATCHES:
+            fold(table.read(), marks)
+
+    table.create(stream.schema)
+    stored = drain(stream, table, append)
+    return stored if table.version().action == "replace" else combine(stored)
+
+
+def append_unseen(table: Table, batch: DataFrame, marks: Marks | None = None) -> None:
+    """Add the distinct rows that a partitioned table does not hold yet.
+
+    Only the partitions of the batch are read, and of those only the rows that hash like one in the batch are moved.
+    """
+    unseen = batch.distinct()
+    if table.version().parts:
+        labels = {label for (label,) in batch.select(table.partition_by.cast("string")).distinct().collect()}
+        row_hash = F.xxhash64(*batch.columns).alias("_hash")
+        stored = table.read(partitions=labels).select("*", row_hash)
+        suspects = lookup_join(stored, batch.select(row_hash).distinct(), ["_hash"], "left_semi")
+        unseen = unseen.subtract(suspects.drop("_hash"))
+    gathered = unseen.withColumn("_label", table.partition_by).hint("rebalance", "_label").drop("_label")
+    table.append(gathered, marks=marks)
+
+
 def store_updates(aggregate: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """Keep ``table`` equal to a streaming aggregate, by upserting the groups that each batch changes.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from farehouse.plans import YEAR
 from farehouse.plans.model.fact import fact_rows
 from farehouse.plans.model.staging import is_valid, stage_trips
 from farehouse.plans.reporting.dashboard import dashboard_trips, measures
+from farehouse.plans.reporting.totals import as_totals
 from farehouse.sources.inputs import read_input, stream_input
 from farehouse.sources.schemas import PICKUP, TRIP
 from farehouse.sources.tables import Marks
 from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.sink import drain, fold_batches, store_updates
+from farehouse.streaming.sink import append_unseen, drain, fold_batches, store_updates
 
 
 def stream_clean_trips(
@@ -44,13 +47,13 @@ def stream_distinct_trips(
 ) -> DataFrame:
     """Store each trip record once, however often and however late it is sent again.
 
-    Copies share their pickup, so a batch is compared only with the stored months that it touches.
+    Copies share their pickup, so a batch is compared only with the stored days that it touches.
     """
     records = stream_input(spark, data_dir, "raw_trips", files_per_batch).select(TRIP.names)
-    pickup_month = or_zero(F.year(PICKUP) * 100 + F.month(PICKUP))
-    table = Warehouse(spark, warehouse_dir).table("staging.live_distinct_trips", partition_by=pickup_month)
+    pickup_day = or_zero(F.year(PICKUP) * 1000 + F.dayofyear(PICKUP))
+    table = Warehouse(spark, warehouse_dir).table("staging.live_distinct_trips", partition_by=pickup_day)
     table.create(TRIP)
-    return drain(records, table, lambda batch, marks: table.append_unseen(batch, marks=marks))
+    return drain(records, table, partial(append_unseen, table))
 
 
 def stream_zone_hourly_demand(
@@ -94,6 +97,6 @@ def stream_trip_summary(
     """
     facts = fact_rows(stage_trips(stream_input(spark, data_dir, "raw_trips", files_per_batch), year))
     keys = ["month", "borough", "payment_type_id"]
-    covered = dashboard_trips(facts, read_input(spark, data_dir, "zone_lookup"))
+    covered = dashboard_trips(as_totals(facts), read_input(spark, data_dir, "zone_lookup"))
     summary = covered.groupBy(keys).agg(*measures("trips", "revenue", "fares", "tips", "avg_distance"))
     return store_updates(summary, Warehouse(spark, warehouse_dir).table("marts.live_trip_summary"), keys)

@@ -98,6 +98,16 @@ def test_each_file_is_loaded_once(spark, landing, warehouse):
     assert_same_rows(loaded_files(warehouse).select("load_run", "row_count"), [(1, 2), (2, 2)])
 
 
+def test_files_are_known_by_their_path_and_may_be_empty(spark, empty, landing, warehouse):
+    for month in ("month=1", "month=2"):
+        (landing / month).mkdir()
+        deliver(landing / month, "trips.parquet", vendorid=[1])
+        deliver(landing / month, "nothing.parquet", vendorid=pa.array([], pa.int64()))
+        files = load_trips_incremental(spark, empty, warehouse_dir=warehouse.root, landing_dir=landing)
+    expected = [("month=1/trips.parquet", 1, 1), ("month=2/trips.parquet", 2, 1)]
+    assert_same_rows(files.select("file_name", "load_run", "row_count"), expected)
+
+
 def test_files_of_a_forced_reload_count_as_loaded(spark, landing, warehouse):
     deliver(landing, "first.parquet", vendorid=[1])
     load_new_files(read_landing(spark, landing), warehouse)

@@ -73,9 +73,9 @@ def test_a_time_that_daylight_saving_skips_is_kept_in_any_unit(check):
 
 
 def test_durations_count_whole_seconds_by_the_clock(check):
-    start = times.clock_time(at("2024-03-10 01:00:00.9"))
+    start = "TIMESTAMP_NTZ '2024-03-10 01:00:00.9'"
     expected = {at("2024-03-10 01:00:00.95"): 0, at("2024-03-10 01:00:02.1"): 2, at("2024-03-10 04:00"): 3 * 3600}
-    check(times.seconds_between(start, "x"), TIME, expected)
+    check(F.expr(times.seconds_between_sql(start, "x")), TIME, expected)
 
 
 def test_hours_and_weekdays_follow_the_clock_as_stored(check):

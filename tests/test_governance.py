@@ -1,10 +1,14 @@
 """Row access and masking. The licences are made up."""
 
 import pytest
+from pyspark.errors import ParseException
 
+from farehouse.commands import sql
 from farehouse.operators.data_tests import ExpectationError
+from farehouse.operators.policies import Policies
 from farehouse.plans.governance import access
 from farehouse.plans.governance.access import governed_trips_analyst, grant_borough_access, role_visibility_proof
+from farehouse.sources.inputs import STORED_AS, read_input
 from tests.support import assert_same_rows, rows_of, write_inputs
 
 LICENCES = {1: "DL-0000001", 2: None, 3: "DL-0000003", 4: "DL-0000004", 5: "DL-0000005"}
@@ -21,6 +25,13 @@ def city(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def stored_city(spark, city, warehouse):
+    for name in ("zone_lookup", "role_borough_map", "licensed_trips"):
+        warehouse.table(STORED_AS[name]).replace(read_input(spark, city, name))
+    return warehouse
+
+
 @pytest.mark.parametrize(
     "role, expected",
     [
@@ -30,6 +41,7 @@ def city(tmp_path_factory):
         ("analyst", {3: "MASKED"}),
         ("accountadmin", {}),
         ("x' OR true --", {}),
+        ("x\\') OR true OR ('", {}),
     ],
 )
 def test_each_role_sees_its_own_rows_and_values(spark, city, role, expected):
@@ -49,8 +61,54 @@ def test_grants_add_up_from_run_to_run(spark, city, warehouse):
     assert_same_rows(shown, [("before", "South", 1, 6.0), ("after", "South", 1, 6.0), ("after", "North", 2, 12.0)])
 
 
-def test_the_proof_fails_if_the_policy_lets_too_much_through(spark, city, monkeypatch):
-    policies, wrong_grant = access.trip_policies, spark.sql("SELECT 'ANALYST' AS role_name, 'South' AS borough")
-    monkeypatch.setattr(access, "trip_policies", lambda _, zones: policies(lambda: wrong_grant, zones))
+def test_a_grant_and_a_revoke_show_in_the_next_read_of_the_view(spark, stored_city):
+    def visible():
+        return {trip_id for trip_id, *_ in rows_of(spark.table("marts_governed_trips"))}
+
+    governed_trips_analyst(spark, stored_city.root)
+    assert visible() == {1, 2}
+    grant_borough_access(spark, stored_city.root, warehouse_dir=stored_city.root, borough="South")
+    assert visible() == {1, 2, 3}
+    stored_city.table("marts.role_borough_map").delete("role_name = 'ANALYST'")
+    assert visible() == set()
+
+
+@pytest.mark.parametrize("name", ["marts.trips_secure", "marts.sandbox"])
+def test_a_table_and_its_clone_are_governed_under_their_own_names(spark, stored_city, name):
+    stored_city.table("marts.sandbox").clone(stored_city.table("marts.trips_secure"))
+    statement = f"SELECT trip_id, driver_license FROM {name}"
+    assert_same_rows(sql(spark, stored_city.root, statement, role="DATA_ENGINEER"), LICENCES.items())
+    assert_same_rows(sql(spark, stored_city.root, statement, role="ANALYST"), [(1, "MASKED"), (2, "MASKED")])
+    stored_city.table("marts.role_borough_map").drop()
+    assert_same_rows(sql(spark, stored_city.root, statement, role="ANALYST"), [])
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM parquet.`{}`",
+        "WITH stolen AS (SELECT (SELECT max(driver_license) FROM parquet.`{}`)) SELECT * FROM stolen",
+        "SELECT * FROM IDENTIFIER('parquet' || '.`{}`')",
+        "CREATE TABLE stolen USING parquet LOCATION '{}'",
+    ],
+)
+def test_a_role_cannot_name_the_files(spark, stored_city, statement):
+    (file,) = stored_city.table("marts.trips_secure").read().inputFiles()
+    with pytest.raises((PermissionError, ParseException)):
+        sql(spark, stored_city.root, statement.format(file), role="ANALYST")
+
+
+@pytest.mark.parametrize("role", ["ANALYST", "PUBLIC"])
+def test_the_proof_fails_if_the_policy_lets_too_much_through(spark, city, monkeypatch, role):
+    policies, wrong_grant = access.trip_policies, f"SELECT '{role}' AS role_name, 'South' AS borough"
+    monkeypatch.setattr(access, "trip_policies", lambda _, zones: policies(wrong_grant, zones))
     with pytest.raises(ExpectationError, match="without a grant"):
         role_visibility_proof(spark, city)
+
+
+def test_the_proof_fails_if_the_read_path_of_the_view_drops_the_mask(spark, city, monkeypatch):
+    query = Policies.query_as_each
+    monkeypatch.setattr(Policies, "query_as_each", lambda *arguments: query(*arguments).replace("'MASKED' AS", ""))
+    assert governed_trips_analyst(spark, city).where("driver_license LIKE 'DL%'").count() == 1
+    with pytest.raises(ExpectationError, match="without the mask"):
+        role_visibility_proof(spark, city)

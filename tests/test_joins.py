@@ -37,7 +37,7 @@ def lookup(session):
 def test_only_a_small_lookup_is_broadcast(monkeypatch, rows, lookup, how, limit, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     joined = lookup_join(rows, lookup, ["key"], how)
-    assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
+    assert ("SortMergeJoin" not in plan_of(joined)) == is_broadcast
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
@@ -48,6 +48,23 @@ def test_a_hot_key_is_spread_over_tasks(monkeypatch, rows, lookup):
     assert max(size for _, size in rows_of(hot_rows)) < ROWS / 2 / 3
 
 
+def test_only_hot_keys_are_salted(rows):
+    keys = rows.selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert rows_of(joins._hot_keys(keys, ["key"])) == [(-1, 22)]
+
+
+def test_the_bloom_filter_keeps_all_members_and_few_others(rows):
+    hashed = rows.withColumn("hash", F.xxhash64("id"))
+    kept = {key for key, *_ in rows_of(joins.may_be_among(hashed, hashed.where("id < 500"), "hash"))}
+    assert set(range(500)) <= kept and len(kept) < 510
+
+
+def test_the_search_for_copies_multiplies_no_rows(session, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    plan = plan_of(duplicate_trips(session, awkward))
+    assert "Generate" not in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("job", [duplicate_trips, load_files_all_or_nothing, route_fare_outliers])
 def test_jobs_whose_lookups_grow_with_the_data_also_work_salted(spark, awkward, monkeypatch, job):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)

@@ -5,8 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators.layout import measure_scan
-from farehouse.plans.tuning.layouts import layout_scan_benchmark, publish_clustered
-from tests.support import ask, assert_same_rows, parquet_files
+from farehouse.plans.tuning.layouts import (
+    CLUSTERED_FACT,
+    INDEXED_TRIPS,
+    clustered_zone_monthly,
+    fact_trip_lookup,
+    layout_scan_benchmark,
+    publish_clustered,
+    trip_point_lookup,
+)
+from tests.support import ask, assert_same_rows, parquet_files, write_inputs
 
 ROWS = 240_000
 
@@ -30,7 +38,7 @@ def test_a_filter_on_the_zone_skips_most_of_a_clustered_table(trips, warehouse):
     clustered = measure_scan(publish_clustered(trips, warehouse.table("marts.clustered")), in_zone)
     assert plain.rows_matched == clustered.rows_matched == trips.where(in_zone).count()
     assert (plain.rows_scanned, clustered.rows) == (ROWS, ROWS)
-    assert clustered.rows_scanned <= ROWS / 6
+    assert clustered.rows_scanned == clustered.rows_matched and clustered.files <= 2
 
 
 def test_a_lookup_skips_most_of_an_indexed_table(trips, warehouse):
@@ -41,6 +49,26 @@ def test_a_lookup_skips_most_of_an_indexed_table(trips, warehouse):
     assert indexed.rows_scanned < unindexed.rows_scanned / 2
 
 
+def test_the_index_is_built_again_only_when_the_trips_change(spark, tmp_path, warehouse):
+    def look_up():
+        found = trip_point_lookup(spark, str(tmp_path), warehouse_dir=warehouse.root, trip_ids=[5, 50])
+        return {row.trip_id for row in found.collect()}, warehouse.table(INDEXED_TRIPS).version().number
+
+    write_inputs(tmp_path, licensed_trips=[{"trip_id": key, "pickup_zone_id": key % 3} for key in range(10)])
+    assert look_up() == look_up() == ({0, 5, 9}, 1)
+    write_inputs(tmp_path, licensed_trips=[{"trip_id": key} for key in range(100)])
+    assert look_up() == look_up() == ({0, 5, 50, 99}, 2)
+
+
+def test_the_clustered_fact_table_gets_its_index_once(spark, awkward, warehouse):
+    for job in (clustered_zone_monthly, fact_trip_lookup, clustered_zone_monthly):
+        job(spark, awkward, warehouse_dir=warehouse.root)
+    found = fact_trip_lookup(spark, awkward, warehouse_dir=warehouse.root, trip_ids=[7])
+    fact = warehouse.table("marts.fct_trips").read()
+    assert_same_rows(found, fact.where(F.col("trip_id").isin(1, 7, fact.count())))
+    assert warehouse.table(CLUSTERED_FACT).version().number == 2
+
+
 def test_the_benchmark_counts_the_rows_of_every_layout(spark, data_dir):
     ((facts, in_zone),) = ask(data_dir, "SELECT count(*), count(*) FILTER (pulocationid = 132) FROM clean")
     ((licensed,),) = ask(data_dir, "SELECT count(*) FROM licensed_trips")

@@ -7,13 +7,14 @@ import pytest
 from farehouse.plans.history.changes import expire_trip_history, merge_trip_changes, trips_as_of
 from farehouse.plans.history.snapshots import clone_delete_isolated
 from farehouse.plans.model.build import warehouse_full_build
-from farehouse.plans.model.fact import FACT_TABLE
+from farehouse.plans.model.fact import FACT_TABLE, build_fact_trips
 from farehouse.plans.model.incremental import (
     append_fact_incremental,
     append_new_trips,
     backfill_fact_month,
     refresh_daily_report,
 )
+from farehouse.plans.model.intake import RebuildNeededError
 from farehouse.plans.quality.audits import report_totals_check
 from farehouse.plans.reporting.tables import DAILY_TABLE, bi_daily_trips
 from farehouse.sources.inputs import read_input
@@ -66,6 +67,35 @@ def test_a_refresh_takes_over_a_daily_table_that_was_built_in_full(spark, awkwar
     assert_same_rows(warehouse.table(DAILY_TABLE).read(), rebuilt)
 
 
+def test_a_delivery_that_changed_after_it_was_taken_in_stops_the_append(spark, tmp_path, warehouse):
+    build_fact_trips(spark, write_inputs(tmp_path, raw_trips=[trip()]), warehouse_dir=warehouse.root)
+    with pytest.raises(RebuildNeededError, match="first.parquet"):
+        append_fact_incremental(spark, write_inputs(tmp_path, raw_trips=[trip()] * 2), warehouse_dir=warehouse.root)
+
+
+def change(change_id, trip_id, day, op, fare=None):
+    """A made-up change on the main branch."""
+    return change_id, trip_id, at(day), "main", op, None, None, fare, None, None
+
+
+def test_a_change_that_is_merged_late_overrules_no_newer_one(spark, tmp_path, warehouse):
+    pieces = [
+        [change(5, 1, "2024-06-01", "U", 6.0), change(6, 2, "2024-06-01", "D"), change(7, 3, "2024-06-01", "U", 6.0)],
+        [change(8, 1, "2024-05-20", "U", 5.0), change(4, 2, "2024-06-01", "U", 5.0), change(1, 3, "2024-07-01", "U", 7.0)],
+    ]
+    for piece in pieces:
+        merged = merge_trip_changes(spark, write_inputs(tmp_path, trip_changes=piece), warehouse_dir=warehouse.root)
+    assert_same_rows(merged.select("trip_id", "fare_amount"), [(1, 6.0), (3, 7.0)])
+
+
+def test_expiry_keeps_what_was_appended_to_the_stored_log(spark, tmp_path, warehouse):
+    inputs = write_inputs(tmp_path / "first", trip_changes=[change(1, 1, "2024-01-01", "U")])
+    later = write_inputs(tmp_path / "later", trip_changes=[change(2, 1, "2024-02-01", "U"), change(3, 2, "2024-09-01", "U")])
+    expire_trip_history(spark, inputs, warehouse_dir=warehouse.root)
+    warehouse.table("raw.trip_changes").append(read_input(spark, later, "trip_changes"))
+    assert_same_rows(expire_trip_history(spark, inputs, warehouse_dir=warehouse.root).select("change_id"), [(2,), (3,)])
+
+
 def test_a_backfill_rewrites_the_given_month_alone(spark, awkward, warehouse):
     months = backfill_fact_month(spark, awkward, warehouse_dir=warehouse.root, month=date(2024, 2, 29))
     assert rows_of(months.where("trips_before <> trips_after").select("month")) == [(date(2024, 2, 1),)]
@@ -88,6 +118,13 @@ def test_the_totals_check_finds_a_report_that_has_lost_rows(spark, awkward, ware
     assert rows_of(checked.where("NOT balanced").select("table_name")) == [("bi_daily_trips",)]
 
 
+def test_the_totals_check_finds_a_fact_table_that_has_lost_rows(spark, awkward, warehouse):
+    report_totals_check(spark, awkward, warehouse_dir=warehouse.root)
+    warehouse.table(FACT_TABLE).delete("trip_id > 2")
+    checked = report_totals_check(spark, awkward, warehouse_dir=warehouse.root)
+    assert rows_of(checked.where("NOT balanced").select("table_name", "trips")) == [("fct_trips", 2)]
+
+
 def test_the_clone_drill_leaves_an_existing_fact_table_as_it_is(spark, awkward, warehouse):
     for _ in range(2):
         stages = clone_delete_isolated(spark, awkward, warehouse_dir=warehouse.root)

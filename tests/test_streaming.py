@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import shutil
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farehouse.sources.tables import Table
 from farehouse.streaming.changes import stream_trip_changes
 from farehouse.streaming.credits import stream_credit_spend
 from farehouse.streaming.trips import (
@@ -17,7 +19,7 @@ from farehouse.streaming.trips import (
     stream_trip_summary,
     stream_zone_hourly_demand,
 )
-from tests.support import ask, assert_matches_sql, at
+from tests.support import ask, assert_matches_sql, at, parquet_files, plan_of
 
 # Each job with the input that it follows and the table that it keeps.
 STREAMS = [
@@ -69,6 +71,29 @@ def test_a_stream_survives_stops_around_its_commits(spark, warehouse, deliver, s
     assert finished.marks == {"batch": FILES - 1}
 
 
+@pytest.mark.parametrize("job, source, table", [STREAMS[1], STREAMS[4]], ids=["distinct trips", "changes"])
+def test_a_batch_of_one_row_neither_rewrites_nor_moves_the_table(
+    spark, warehouse, deliver, monkeypatch, job, source, table
+):
+    data_dir, plans, append = deliver(source, 0, 1, 2), [], Table.append
+    job(spark, data_dir, warehouse_dir=warehouse.root)
+    stored, written = set(warehouse.table(table).read().inputFiles()), parquet_files(warehouse.root)
+
+    folder = Path(data_dir) / f"{source}.parquet"
+    row = pq.read_table(folder / "0.parquet").slice(0, 1)
+    pq.write_table(row.set_column(0, row.column_names[0], [[10**9]]), folder / "late.parquet")
+    monkeypatch.setattr(Table, "append", lambda to, df, **more: (plans.append(plan_of(df, "simple")), append(to, df, **more)))
+    assert_matches_sql(job(spark, data_dir, warehouse_dir=warehouse.root), job, data_dir)
+
+    assert stored < set(warehouse.table(table).read().inputFiles())
+    assert sum(pq.read_metadata(file).num_rows for file in parquet_files(warehouse.root) - written) == 1
+    (plan,) = plans
+    if job is stream_distinct_trips:
+        assert re.search(r"BroadcastHashJoin \[_hash.*LeftSemi.*(\n(?!.*Exchange).*)*?FileScan.*\(1 paths\)", plan)
+    else:
+        assert "Union" not in plan and "Join" not in plan
+
+
 def test_the_versions_of_staging_add_up_to_the_dropped_rows(spark, warehouse, deliver):
     data_dir = deliver("raw_trips", 0, 1)
     stream_clean_trips(spark, data_dir, warehouse_dir=warehouse.root, files_per_batch=1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.data_tests import ExpectationError, expect_rows
 from farehouse.sources.tables import TableNotFoundError
 from farehouse.sources.warehouse import Warehouse
+from farehouse.streaming.sink import append_unseen
 from tests.support import Stopped, assert_same_rows, parquet_files
 
 
@@ -109,6 +110,16 @@ def test_a_faulty_delete_is_not_committed(table):
     assert [version.action for version in table.history()] == ["replace"]
 
 
+@pytest.mark.parametrize(
+    "condition",
+    ["n < second(localtimestamp())", "n < day(current_date)", "n < day(DATE 'today')", "rand() < 0.5", "n IN (SELECT 1)"],
+)
+def test_a_delete_that_could_change_its_mind_is_refused(table, condition):
+    with pytest.raises(ValueError, match="fixed values"):
+        table.delete(condition)
+    assert table.version().number == 1
+
+
 def test_a_dropped_table_comes_back_as_it_was_dropped(table, warehouse):
     table.delete("n = 2")
     table.drop()
@@ -150,7 +161,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_meets(by_tens, rows):
 
 def test_only_unseen_rows_are_appended(by_tens, rows):
     files = set(by_tens.read().inputFiles())
-    by_tens.append_unseen(rows(2, 3, 3, 21, 31, 31))
+    append_unseen(by_tens, rows(2, 3, 3, 21, 31, 31))
     assert_holds(by_tens.read(), 1, 2, 3, 11, 21, 31)
     assert files < set(by_tens.read().inputFiles())
 
