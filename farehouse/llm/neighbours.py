@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from farehouse.llm.routing import Router, balanced_parts, fit_router, neighbour_graph
 from farehouse.llm.rows import named
+from farehouse.llm.samples import bounded_sample
 from farehouse.session import materialize
 
 SAMPLES_PER_PARTITION = 64
@@ -59,10 +60,10 @@ class PartitionIndex:
         """
         usable = materialize(_usable(vectors, id_col, vector_col), "vectors")
         count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-        partitions = min(partitions or math.isqrt(count) // 2, min(count, sample_rows) // SAMPLES_PER_PARTITION)
+        sample = bounded_sample(usable, sample_rows, ["vec_id", "vector"], seed).toArrow()["vector"].combine_chunks()
+        partitions = min(partitions or math.isqrt(count) // 2, len(sample) // SAMPLES_PER_PARTITION)
         router = Router(np.zeros((width or 1, 1)), np.zeros(1))
         if partitions > 1:
-            sample = _sample(usable, sample_rows, seed).toArrow()["vector"].combine_chunks()
             units = _units(_matrix(sample, width)).astype(np.float32)
             graph = neighbour_graph(vectors.sparkSession, units)
             router = fit_router(units, graph, balanced_parts(units, graph, partitions, seed), partitions)
@@ -76,7 +77,7 @@ class PartitionIndex:
 
     def probes_for(self, recall: float, k: int, *, trials: int = 256, seed: int = 1) -> int:
         """The fewest probes that find this share of the true neighbours of ``trials`` random vectors."""
-        queries = materialize(_sample(self.rows.drop("partition"), trials, seed), "trial-queries")
+        queries = materialize(bounded_sample(self.rows.drop("partition"), trials, ["vec_id"], seed), "trial-queries")
         truth = self._nearest(queries, k, self.partitions, BLOCK_ROWS)
         routes = _route(queries, self.router, self.partitions).withColumnRenamed("vec_id", "query_id")
         needed = F.array_position("partitions", F.col("partition"))
@@ -139,10 +140,6 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & has_direction).distinct()
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id", "vector")).limit(size)
-
-
 def _route(rows: DataFrame, router: Router, probes: int) -> DataFrame:
     """The rows with their most probable ``partitions``, the best first."""
     width = len(router.weights)
