@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,6 +59,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/farehouse/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder inside the shared one. That new folder is removed again when the application ends."""
+    folder = scratch_folder(spark, label)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(path) or not files.mkdirs(path):
+        raise FileExistsError(f"{folder} could not be made as a new folder")
+    files.deleteOnExit(path)
+    return folder
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute a small result once and keep it where the loss of an executor cannot reach it."""
     shared_folder(df.sparkSession)
@@ -66,22 +77,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as it ends, and not whenever garbage is next collected."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting of the session on for a while."""
     was_on = spark.conf.get(setting) == "true"
     spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        # Of several threads that write at once, only the first has anything to put back.
+        # Of several threads that do so at once, only the first has anything to put back.
         if not was_on:
             spark.conf.set(setting, "false")
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each write as it ends, and not whenever garbage is next collected."""
+    return switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute a result once into Parquet files, so that later steps know its real size."""
-    folder = scratch_folder(df.sparkSession, label)
+    """Compute a result once into temporary Parquet files, so that later steps know its real size."""
+    folder = f"{temporary_folder(df.sparkSession, label)}/rows"
     with releasing_shuffles(df.sparkSession):
         df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)

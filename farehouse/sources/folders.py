@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop file system. It is created by the first write, and never removed."""
+    """A folder on a Hadoop file system. It is created by the first write."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -27,7 +27,8 @@ def test_a_feed_stays_low_until_it_is_back_and_every_vendor_is_checked(spark, tm
     mondays = [at("2024-01-01") + timedelta(weeks=week) for week in range(53)]
     counts = [60, 62, 58, 64] + [0] * 20 + [3] * 20 + [61] * 8 + [122]
     trips = [trip(day, vendorid=6) for day, count in zip(mondays, counts, strict=True) for _ in range(count)]
-    checked = daily_volume_check(spark, write_inputs(tmp_path, raw_trips=[*trips, trip(vendorid=7), trip(vendorid=None)]))
+    trips += [trip(vendorid=7), trip(vendorid=None)]
+    checked = daily_volume_check(spark, write_inputs(tmp_path, raw_trips=trips))
     assert dict(rows_of(checked.groupBy("vendor_id").count())) == {6: 366, 7: 366, None: 366}
     expected = [(day.date(), 61.0, "LOW") for day in mondays[4:44]] + [(date(2024, 12, 30), 61.0, "HIGH")]
     assert_same_rows(checked.where("status <> 'OK'").select("trip_date", "usual_trips", "status"), expected)
@@ -67,7 +68,7 @@ def test_a_bulk_delete_counts_trips_and_not_deliveries(spark, tmp_path):
 def test_a_longer_timeout_trades_a_resume_for_time_awake(spark, statements):
     result = auto_suspend_tradeoff(spark, statements, suspend_after_seconds=[30, 100])
     expected = [(1, 30, 2, 220.0), (1, 100, 1, 360.0), (2, 30, 1, 150.0), (2, 100, 1, 220.0)]
-    assert_same_rows(result.selectExpr("account_id", "suspend_after_seconds", "resumes", "awake_hours * 3600"), expected)
+    assert_same_rows(result.selectExpr("* EXCEPT (warehouse_name, awake_hours)", "awake_hours * 3600"), expected)
 
 
 def test_a_statement_that_starts_as_another_ends_does_not_raise_the_peak(spark, statements):

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from farehouse.commands import refresh
+from farehouse.jobs import all_jobs
 from farehouse.plans.governance.access import build_secure_sample
 from farehouse.plans.ingest.staged_files import RAW_TABLE, load_trips_incremental
 from farehouse.plans.model.build import build_models_and_test, warehouse_full_build
@@ -19,15 +20,15 @@ from tests.support import ask, assert_matches_sql, assert_same_rows, at, rows_of
 
 COUNTS = ("passenger_count", "ratecodeid")
 DELIVERED = schema_of(**TRIP_COLUMNS | {name: STAGED_TRIP_COLUMNS[name] for name in COUNTS})
-DASHBOARD = [job for name, job in vars(dashboard).items() if name.startswith("dashboard_") and name != "dashboard_trips"]
+DASHBOARD = [job for name, job in all_jobs().items() if name.startswith("dashboard_")]
 
 
 @pytest.fixture(scope="module")
 def built(spark, awkward, tmp_path_factory):
     """A warehouse that holds the awkward raw trips and no others."""
     folder = tmp_path_factory.mktemp("built")
-    inputs = write_inputs(folder / "inputs", **{name: ask(awkward, f"FROM {name}") for name in ("raw_trips", "zone_lookup")})
-    warehouse_full_build(spark, inputs, warehouse_dir=str(folder / "warehouse"))
+    inputs = {name: ask(awkward, f"FROM {name}") for name in ("raw_trips", "zone_lookup")}
+    warehouse_full_build(spark, write_inputs(folder / "inputs", **inputs), warehouse_dir=str(folder / "warehouse"))
     return str(folder / "warehouse")
 
 

@@ -74,14 +74,14 @@ def test_a_delivery_that_changed_after_it_was_taken_in_stops_the_append(spark, t
 
 
 def change(change_id, trip_id, day, op, fare=None):
-    """A made-up change on the main branch."""
-    return change_id, trip_id, at(day), "main", op, None, None, fare, None, None
+    """A made-up change on the main branch, on a day of 2024."""
+    return change_id, trip_id, at(f"2024-{day}"), "main", op, None, None, fare, None, None
 
 
 def test_a_change_that_is_merged_late_overrules_no_newer_one(spark, tmp_path, warehouse):
     pieces = [
-        [change(5, 1, "2024-06-01", "U", 6.0), change(6, 2, "2024-06-01", "D"), change(7, 3, "2024-06-01", "U", 6.0)],
-        [change(8, 1, "2024-05-20", "U", 5.0), change(4, 2, "2024-06-01", "U", 5.0), change(1, 3, "2024-07-01", "U", 7.0)],
+        [change(5, 1, "06-01", "U", 6.0), change(6, 2, "06-01", "D"), change(7, 3, "06-01", "U", 6.0)],
+        [change(8, 1, "05-20", "U", 5.0), change(4, 2, "06-01", "U", 5.0), change(1, 3, "07-01", "U", 7.0)],
     ]
     for piece in pieces:
         merged = merge_trip_changes(spark, write_inputs(tmp_path, trip_changes=piece), warehouse_dir=warehouse.root)
@@ -89,8 +89,8 @@ def test_a_change_that_is_merged_late_overrules_no_newer_one(spark, tmp_path, wa
 
 
 def test_expiry_keeps_what_was_appended_to_the_stored_log(spark, tmp_path, warehouse):
-    inputs = write_inputs(tmp_path / "first", trip_changes=[change(1, 1, "2024-01-01", "U")])
-    later = write_inputs(tmp_path / "later", trip_changes=[change(2, 1, "2024-02-01", "U"), change(3, 2, "2024-09-01", "U")])
+    inputs = write_inputs(tmp_path / "first", trip_changes=[change(1, 1, "01-01", "U")])
+    later = write_inputs(tmp_path / "later", trip_changes=[change(2, 1, "02-01", "U"), change(3, 2, "09-01", "U")])
     expire_trip_history(spark, inputs, warehouse_dir=warehouse.root)
     warehouse.table("raw.trip_changes").append(read_input(spark, later, "trip_changes"))
     assert_same_rows(expire_trip_history(spark, inputs, warehouse_dir=warehouse.root).select("change_id"), [(2,), (3,)])

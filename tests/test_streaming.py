@@ -82,7 +82,12 @@ def test_a_batch_of_one_row_neither_rewrites_nor_moves_the_table(
     folder = Path(data_dir) / f"{source}.parquet"
     row = pq.read_table(folder / "0.parquet").slice(0, 1)
     pq.write_table(row.set_column(0, row.column_names[0], [[10**9]]), folder / "late.parquet")
-    monkeypatch.setattr(Table, "append", lambda to, df, **more: (plans.append(plan_of(df, "simple")), append(to, df, **more)))
+
+    def note_and_append(target, df, **settings):
+        plans.append(plan_of(df, "simple"))
+        return append(target, df, **settings)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
     assert_matches_sql(job(spark, data_dir, warehouse_dir=warehouse.root), job, data_dir)
 
     assert stored < set(warehouse.table(table).read().inputFiles())

@@ -112,7 +112,7 @@ def test_a_faulty_delete_is_not_committed(table):
 
 @pytest.mark.parametrize(
     "condition",
-    ["n < second(localtimestamp())", "n < day(current_date)", "n < day(DATE 'today')", "rand() < 0.5", "n IN (SELECT 1)"],
+    ["n < second(localtimestamp())", "n < day(current_date)", "n < day(DATE 'today')", "n < rand()", "n IN (SELECT 1)"],
 )
 def test_a_delete_that_could_change_its_mind_is_refused(table, condition):
     with pytest.raises(ValueError, match="fixed values"):
