@@ -4,7 +4,11 @@
 
 Each stage takes a session, all documents that the stage before it kept, and the folder of input tables.
 Its result is written as Parquet and read again, so the loss of an executor never reaches back beyond it.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, further ones of any name included.
+
+Every stage takes whole texts of any length, and gives no rows for no rows. Ids may be null, which sorts last,
+or shared; a null source is a source like any other. Repeated rows pass the first two stages together, and
+the third leaves one of them.
 """
 
 from __future__ import annotations
@@ -32,23 +36,32 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and drop the documents that this leaves without a word."""
+    """Delete later repeats of three or more lines, and drop the documents that this leaves without a word.
+
+    A text that was null or blank before stays.
+    """
     cut = drop_repeated_runs(_set_aside(docs))
     return _restored(cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)), docs, recount=True)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates."""
+    """Keep one row, that with the smallest id, of each group of near duplicates. Texts without words are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. A repeat is an equal row with the same id."""
+    """Leave out or repeat documents until each source has its share. A repeat is an equal row with the same id.
+
+    Texts without words add nothing to a share, and are left out.
+    """
     return _restored(mix_sources(_set_aside(docs), cycled_weights).rows(), docs, recount=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces of sequences of 2048. ``row_id`` tells a document's repeats apart."""
+    """The token ids of every row, as pieces of sequences of 2048. ``row_id`` tells a document's repeats apart.
+
+    A null or empty text is packed as the end id alone.
+    """
     return with_checksums(pack_by_retrieval(docs, training_vocabulary()))
 
 

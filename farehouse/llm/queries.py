@@ -93,7 +93,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2048 tokens, with a checksum of its ids."""
-    return with_checksums(pack_by_retrieval(read_table(spark, data_dir), training_vocabulary(tokenizer_dir))).drop("ids")
+    pieces = pack_by_retrieval(read_table(spark, data_dir), training_vocabulary(tokenizer_dir))
+    return with_checksums(pieces).drop("ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

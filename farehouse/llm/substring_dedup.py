@@ -21,7 +21,7 @@ from farehouse.llm.rows import KEY, keyed_texts
 from farehouse.llm.suffix_index import TEXT_BYTES_AT_ONCE, SuffixIndex
 from farehouse.llm.suffixes import find_anchors, strings_at
 from farehouse.operators.joins import union_all
-from farehouse.session import materialize, scratch_folder
+from farehouse.session import materialize, temporary_folder
 
 # The first window begins at ``start`` of its text and has its anchor at offset ``lead``. A stretch
 # without ``content`` is known to be repeated as a whole.
@@ -49,7 +49,7 @@ def remove_repeated_strings(
     if batches < 1:
         raise ValueError("A corpus comes in at least one batch")
     spark = docs.sparkSession
-    index = SuffixIndex(spark, scratch_folder(spark, "suffix-index"), length, depth)
+    index = SuffixIndex(spark, temporary_folder(spark, "suffix-index"), length, depth)
     texts = _owned_texts(docs, id_col, text_col)
     for batch in range(batches):
         index.add(texts.where(F.pmod(F.xxhash64("owner"), batches) == batch))

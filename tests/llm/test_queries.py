@@ -4,6 +4,7 @@ import base64
 import hashlib
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -63,7 +64,8 @@ def test_license_findings(spark, small, texts):
 
 def test_packed_pieces(spark, small, texts):
     tokenizer = Tokenizer.from_str(queries.training_vocabulary().definition)
-    ids = {at: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for at, text in texts.items()}
+    encodings = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: np.array([*encoding.ids, 1], "<u4") for doc_id, encoding in zip(texts, encodings)}
     packed, filled = Counter(), Counter()
     for piece in sorted(queries.packed_pieces(spark, small).collect()):
         assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(ids[piece.doc_id]))
@@ -101,8 +103,9 @@ def test_source_mixture(spark, medium):
         assert all(row.taken <= 3 * row.size for row in own)
         targets.append((own[0].target, 3 * own[0].source_size))
     assert sum(target for target, _ in targets) == pytest.approx(sum(sizes.values()))
-    unit = targets[2][0]
-    assert [t for t, _ in targets] == pytest.approx([min(c, unit * (5, 2, 1)[i % 3]) for i, (_, c) in enumerate(targets)])
+    unit, _ = targets[2]
+    for (target, cap), weight in zip(targets, cycle([5, 2, 1])):
+        assert target == pytest.approx(min(cap, unit * weight))
 
 
 def test_quality_verdicts(spark, small, texts):

@@ -25,7 +25,7 @@ def test_fingerprints_follow_their_definition(text, width):
     assert simhash(text.encode(), width) % 2**64 == brute_force.simhash(text, width)
 
 
-@pytest.mark.parametrize(("ring", "block_rows"), [(Ring(4, 1), 1024), (Ring(4, 1), 7), (Ring(4, 3), 7), (Ring(7, 2), 50)])
+@pytest.mark.parametrize("ring, block_rows", [(Ring(4, 1), 1024), (Ring(4, 1), 7), (Ring(4, 3), 7), (Ring(7, 2), 50)])
 def test_edges_connect_what_all_pairs_would(spark, ring, block_rows):
     draw, values = random.Random(8), []
     for _ in range(700):

@@ -54,8 +54,8 @@ def test_odd_pages_come_back(spark, tmp_path):
 
 
 def test_each_record_is_a_frame_under_the_leading_dictionary(spark, tmp_path):
-    moment = datetime(2024, 5, 6, tzinfo=timezone.utc)
-    records = round_trip(spark, tmp_path / "site", SITE, dictionary_bytes=4096, archive_bytes=12_000, captured_at=moment)
+    day = datetime(2024, 5, 6, tzinfo=timezone.utc)
+    records = round_trip(spark, tmp_path / "site", SITE, dictionary_bytes=4096, archive_bytes=12_000, captured_at=day)
     assert sorted((record.page_id, record.url, record.payload.decode()) for record in records) == SITE
     assert len({record.archive for record in records}) > 3
 
