@@ -22,6 +22,11 @@ def named(name: str, side: str | None = None) -> Column:
     return F.col(f"{side}.{quoted}" if side else quoted)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return unused_name(df, f"_{name}") if name in map(str.lower, df.columns) else name
+
+
 def text_of(name: str) -> Column:
     """A text column, with null read as empty."""
     return F.coalesce(named(name), F.lit(""))
@@ -44,10 +49,12 @@ def corpus_order(*then: str) -> Column:
 
 def attach(docs: DataFrame, results: DataFrame, id_col: str, *content_cols: str) -> DataFrame:
     """Every row with the result under its key, or nulls. A result replaces a column of the same name."""
-    added = [name for name in results.columns if name not in KEY]
+    added, digest = [name for name in results.columns if name not in KEY], unused_name(docs, "digest")
+    # Hashing before the join keeps the texts out of the shuffle, unless the caller reads them.
+    keyed = docs.select("*", _digest(content_cols).alias(digest)).alias("docs")
     same_id = named(id_col, "docs").cast("long").eqNullSafe(named("doc_id", "results"))
-    same_content = _digest(content_cols, "docs") == named("digest", "results")
-    joined = docs.alias("docs").join(results.alias("results"), same_id & same_content, "left")
+    same_content = named(digest, "docs") == named("digest", "results")
+    joined = keyed.join(results.alias("results"), same_id & same_content, "left")
     kept = [named(name, "docs") for name in docs.drop(*added).columns]
     return joined.select(*kept, *(named(name, "results") for name in added))
 
@@ -61,6 +68,6 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(materialize(summary, "summary"), list(on), how)
 
 
-def _digest(columns: Sequence[str], side: str | None = None) -> Column:
-    values = [named(name, side) for name in columns]
+def _digest(columns: Sequence[str]) -> Column:
+    values = [named(name) for name in columns]
     return F.xxhash64(*values, *(value.isNull() for value in values))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import whole_groups
 from farehouse.llm.components import component_roots, local_roots
-from farehouse.llm.rows import KEY, attach, corpus_order, join_summary, keyed_texts
+from farehouse.llm.rows import KEY, attach, corpus_order, join_summary, keyed_texts, unused_name
 from farehouse.session import materialize
 
 BITS = 64
@@ -106,7 +106,7 @@ def drop_near_duplicates(
     """
     rows = _rooted(docs, id_col, text_col, shingle_words, max_distance, block_rows)
     leaders = rows.groupBy("root", *KEY).count().groupBy("root").agg(F.min(corpus_order("count")).alias("leader"))
-    copies = "_" * max(map(len, docs.columns)) + "copies"
+    copies = unused_name(docs, "copies")
     leaders = leaders.select("leader.doc_id", "leader.digest", F.col("leader.count").alias(copies))
     leaders = materialize(leaders, "leaders")
 

@@ -52,6 +52,7 @@ def test_no_python_runs_and_a_filter_does_not_repeat_the_signals(spark, tmp_path
     plan = plan_of(judge_quality(spark.read.parquet(str(tmp_path / "docs"))).where("kept").select("doc_id"))
     assert not re.search("Python|Arrow|Pandas", plan)
     assert plan.count("Generate inline") == 1
+    assert not re.search(r"Exchange hashpartitioning.*text#", plan)
 
 
 def test_empty_table(spark):
