@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from farehouse.llm.batches import sliced
 from farehouse.llm.rows import join_summary, named, text_of
+from farehouse.llm.samples import bounded_sample
 from farehouse.sources.folders import Folder
 
 # The head of a skippable frame is its magic number and its length. These two numbers mark the
@@ -88,8 +89,8 @@ def write_archives(
         text_of(html_col).cast("binary").alias("payload"),
     )
     sample = rows.select("page_id", "url", F.substring("payload", 1, SAMPLE_PAYLOAD_BYTES).alias("payload"))
-    sample = sample.orderBy(F.xxhash64("page_id", "url")).take(sample_records)
-    dictionary = _train([_record(moment, *row) for row in sample], dictionary_bytes, level)
+    sample = bounded_sample(sample, sample_records, sample.columns).collect()
+    dictionary = _train([_record(moment, *row) for row in sample or [(None, "", b"")]], dictionary_bytes, level)
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
@@ -136,8 +137,6 @@ def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
 
 def _train(records: list[bytes], size: int, level: int) -> bytes:
     """The trainer needs several samples, so a few are shown to it repeatedly."""
-    if not records:
-        return b""
     samples = records * (1 + 32 // len(records))
     return zstandard.train_dictionary(size, samples, k=512, d=8, level=level).as_bytes()
 
