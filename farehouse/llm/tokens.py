@@ -18,6 +18,9 @@ from farehouse.llm.batches import binary_column, sliced
 TEXT_BYTES_AT_ONCE = 4 << 20
 ENCODED_BYTES_AT_ONCE = 16 << 10
 REMEMBERED_WORDS = 1_500_000
+# New words are strung together, each followed by a character that texts seldom hold.
+WORDS_IN_A_STRING = 128
+WORD_END = "\x07"
 
 
 @dataclass(frozen=True)
@@ -103,7 +106,19 @@ class _WordEncoder(_Encoder):
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        ids = pa.concat_arrays([self.ids, super().encode(new)])
+        ids = pa.concat_arrays([self.ids, self._encode_new(new)])
         # Frequent words come early, so the first ones met are those worth remembering.
         self.words, self.ids = pa.concat_arrays([self.words, new])[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
         return ids.take(places)
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """The tokenizer spends more on a call than on a word, so it gets many at once, if they can be told apart."""
+        end_ids = self.tokenizer.encode(WORD_END, add_special_tokens=False).ids
+        bounds = np.append(np.arange(0, len(words), WORDS_IN_A_STRING), len(words)).astype(np.int32)
+        ended = pc.binary_join_element_wise(words, WORD_END, " ")
+        ids = super().encode(pc.binary_join(pa.ListArray.from_arrays(bounds, ended), " ")).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, end_ids))
+        if len(end_ids) != 1 or len(ends) != len(words):
+            return super().encode(words)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))

@@ -39,7 +39,7 @@ def joined(pieces, group, position):
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark, vocabulary):
     draw = random.Random(4)
     parts = [*" \t\n\r\x0b\x0c\x1c\x85  ́̈aeAΣİ1'.😀語\x00", "'s", "'ll", "<|endoftext|>", "word"]
-    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(500)]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(500)] + ["a bell \x07 rings"]
     spaced = Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=70_000)
     for chosen in (vocabulary, spaced):
         rows = tokenize(frame(spark, enumerate(texts), partitions=12), chosen).collect()
