@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans import YEAR
-from farehouse.plans.governance.access import SECURE_TABLE, role_guard
+from farehouse.plans.governance.access import SECURE_TABLE
+from farehouse.plans.governance.attachment import POLICIES, role_guard, set_policies
 from farehouse.plans.ingest.staged_files import load_new_files
 from farehouse.plans.ingest.zones import HEADER_NAMES, publish_zones
+from farehouse.plans.model.advance import catch_up
 from farehouse.plans.model.build import build_from_raw
 from farehouse.sources import event_logs
 from farehouse.sources.csv_lines import parse_by_header, read_lines
@@ -48,23 +51,45 @@ def refresh(
     return tables
 
 
+def advance(
+    spark: SparkSession, warehouse_dir: str, landing_dir: str, *, column_types: str | None = None, year: int = YEAR
+) -> DataFrame:
+    """Carry only the new files of a landing folder through a refreshed warehouse, and show the key tests.
+
+    No trip gets another id. An advance that stopped is simply run again.
+    """
+    warehouse, listing = Warehouse(spark, warehouse_dir), list_landing(spark, landing_dir)
+    load_new_files(read_landing(spark, landing_dir, column_types), warehouse, listing=listing)
+    return catch_up(warehouse, warehouse_dir, year)
+
+
 def sql(spark: SparkSession, warehouse_dir: str, statement: str, *, role: str | None = None) -> DataFrame:
     """Run a Spark SQL query on the stored tables, which it names as in marts.fct_trips.
 
-    With a ``role``, every table that holds licences is filtered and masked under its own name. The statement
-    must then be a query, and cannot name files.
+    With a ``role``, every table obeys its policies under its own name; see ``govern``. The statement must then be
+    a query, and cannot name files.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if role is None:
         warehouse.register()
         return spark.sql(statement)
     _require_query_on_tables(spark, statement)
-    warehouse.register(guard=role_guard(spark, warehouse_dir, role))
+    warehouse.register(guard=role_guard(warehouse, role))
     if warehouse.table(SECURE_TABLE).exists():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW marts_governed_trips AS SELECT * FROM {SECURE_TABLE}")
     return spark.sql(statement)
 
 
+def govern(spark: SparkSession, warehouse_dir: str, table: str, *, without: Sequence[str] = ()) -> DataFrame:
+    """Attach the policies "mask" and "rows" to a stored table, but for those named, and show it as PUBLIC reads it.
+
+    Until this is done, a table that holds licences has both.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    set_policies(warehouse, table, sorted(set(POLICIES) ^ set(without)))
+    return warehouse.read(table, role_guard(warehouse, "PUBLIC"))
+
+
 def history(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     """List the versions of a stored table, with what each load noted about its rows."""
     versions = Warehouse(spark, warehouse_dir).table(table).history()
@@ -93,4 +118,4 @@ def _require_query_on_tables(spark: SparkSession, statement: str) -> None:
         raise PermissionError(f"A role can read only the tables of the layers {LAYERS}, by name")
 
 
-COMMANDS = (refresh, sql, history, restore, export_usage)
+COMMANDS = (refresh, advance, sql, govern, history, restore, export_usage)

@@ -28,6 +28,7 @@ from farehouse.sources.warehouse import Warehouse
 
 KEY = "trip_id"
 MAIN = "main"
+LOG_TABLE = "raw.trip_changes"
 
 
 def trips_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = MID_YEAR) -> DataFrame:
@@ -119,7 +120,7 @@ def expire_trip_history(
     From then on it is the stored log that is shortened, with all that has been appended to it.
     """
     trips, changes = _trips_and_changes(spark, data_dir)
-    log = Warehouse(spark, warehouse_dir).table("raw.trip_changes")
+    log = Warehouse(spark, warehouse_dir).table(LOG_TABLE)
     log.create(changes.schema, files=input_path(data_dir, "trip_changes"))
     return log.replace(expire_changes(trips, log.read(), KEY, _on_main(limit)))
 

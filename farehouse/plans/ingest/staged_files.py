@@ -53,6 +53,15 @@ def loaded_files(warehouse: Warehouse) -> DataFrame:
     return record.replace(_summarise_files(raw.read()), marks=marks)
 
 
+def awaiting_files(spark: SparkSession, data_dir: str, landing_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The rows of the staged files as they are now, and a listing of those files."""
+    if landing_dir:
+        listing = list_landing(spark, landing_dir)
+        return read_landing(spark, landing_dir), listing
+    staged = read_input(spark, data_dir, "staged_trips")
+    return staged, materialize(staged.select("file_name", "staged_at").distinct(), "arrivals")
+
+
 def load_new_files(
     staged: DataFrame, warehouse: Warehouse, landed_before: datetime = datetime.max, listing: DataFrame | None = None
 ) -> int:
@@ -116,13 +125,11 @@ def load_trips_incremental(
     The first run takes the files that landed before ``first_run_at``. More runs follow until one
     finds nothing new.
     """
-    staged, warehouse = _staged(spark, data_dir, landing_dir), Warehouse(spark, warehouse_dir)
-    arrivals = staged.select("file_name", "staged_at").distinct()
-    listing = list_landing(spark, landing_dir) if landing_dir else materialize(arrivals, "arrivals")
+    (staged, listing), warehouse = awaiting_files(spark, data_dir, landing_dir), Warehouse(spark, warehouse_dir)
     load_new_files(staged, warehouse, first_run_at, listing)
     while load_new_files(staged, warehouse, listing=listing):
         if landing_dir:
-            staged, listing = read_landing(spark, landing_dir), list_landing(spark, landing_dir)
+            staged, listing = awaiting_files(spark, data_dir, landing_dir)
     return loaded_files(warehouse)
 
 

@@ -13,14 +13,14 @@ from farehouse.plans import YEAR
 from farehouse.plans.ingest.staged_files import RAW_TABLE
 from farehouse.plans.model.dimensions import CODE_LISTS, all_dimensions
 from farehouse.plans.model.fact import FACT_TABLE, publish_fact
-from farehouse.plans.model.staging import STAGING_TABLE, stage_trips, staging_query
+from farehouse.plans.model.staging import STAGING_TABLE, publish_staging, stage_trips, staging_query
 from farehouse.plans.quality.profiles import defect_profile, reconcile
 from farehouse.plans.reporting.tables import publish_reports
 from farehouse.session import run_together
 from farehouse.sources.conversion import conform
 from farehouse.sources.inputs import has_input, input_query, read_input
 from farehouse.sources.schemas import RAW_TRIP
-from farehouse.sources.warehouse import Warehouse
+from farehouse.sources.warehouse import SOURCE, Warehouse
 
 # The view that declares raw trips which lie outside the warehouse.
 RAW_SOURCE = "raw.source_trips"
@@ -45,6 +45,15 @@ def publish_star(
     return {"fct_trips": fact, **dimensions}
 
 
+def stored_dimensions(warehouse: Warehouse, data_dir: str, year: int = YEAR) -> dict[str, DataFrame]:
+    """The five dimensions as the warehouse holds them. Those that it lacks are built, the zones from ``data_dir``."""
+    names = "dim_zone", "dim_date", *(codes.table for codes in CODE_LISTS)
+    if missing := [name for name in names if not warehouse.table(f"marts.{name}").exists()]:
+        rows = all_dimensions(read_input(warehouse.spark, data_dir, "zone_lookup"), year)
+        warehouse.replace_tables("marts", {name: rows[name] for name in missing})
+    return {name: warehouse.table(f"marts.{name}").read() for name in names}
+
+
 def record_key_tests(star: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Run the key tests on the star schema and store their results. A failing test stops nothing."""
     return warehouse.table("audit.test_results").replace(run_data_tests(star, KEY_TESTS))
@@ -59,7 +68,7 @@ def build_from_raw(warehouse: Warehouse, zones: DataFrame, year: int = YEAR) ->
     raw = warehouse.table(RAW_TABLE).read()
     staged, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.table(STAGING_TABLE).replace(stage_trips(raw, year)),
+        lambda: publish_staging(warehouse.table(STAGING_TABLE), raw, year),
         lambda: warehouse.table("audit.raw_profile").replace(defect_profile(raw, year)),
     )
     star, _ = run_together(
@@ -101,10 +110,10 @@ def build_models_and_test(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if str(data_dir).rstrip("/") == warehouse.root and not has_input(spark, data_dir, "raw_trips"):
-        warehouse.register(source := RAW_TABLE)
+        warehouse.publish_view(STAGING_TABLE, staging_query(SOURCE, year), source=RAW_TABLE)
     else:
-        warehouse.publish_view(source := RAW_SOURCE, input_query(spark, data_dir, "raw_trips"))
-    warehouse.publish_view(STAGING_TABLE, staging_query(source, year))
+        warehouse.publish_view(RAW_SOURCE, input_query(spark, data_dir, "raw_trips"))
+        warehouse.publish_view(STAGING_TABLE, staging_query(RAW_SOURCE, year))
 
     raw, zones = read_input(spark, data_dir, "raw_trips"), read_input(spark, data_dir, "zone_lookup")
     star = publish_star(raw, stage_trips(raw, year), zones, warehouse, year)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero, rounded_sum
-from farehouse.functions.times import clock_time, in_month, month_start
+from farehouse.functions.times import in_month, month_start
 from farehouse.plans import MID_YEAR, YEAR
 from farehouse.plans.model.fact import FACT_TABLE, fact_rows, number_trips, publish_fact
-from farehouse.plans.model.intake import deliveries_of, take_unseen
-from farehouse.plans.model.staging import stage_trips
+from farehouse.plans.model.intake import deliveries_of, staged_before, take_unseen
+from farehouse.plans.model.staging import publish_staging, stage_trips
 from farehouse.plans.reporting.tables import DAILY_TABLE, daily_trips, publish_daily_trips
 from farehouse.session import materialize
 from farehouse.sources.inputs import read_input
@@ -25,6 +25,15 @@ from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
 
+def append_new_staging(staging: Table, raw: DataFrame, year: int = YEAR) -> None:
+    """Append the clean trips that the staging table has not seen."""
+    if not staging.exists():
+        publish_staging(staging, raw, year)
+    elif unseen := take_unseen(staging, raw):
+        rows, intake = unseen
+        staging.append(stage_trips(rows, year), marks=intake)
+
+
 def append_new_trips(fact: Table, raw: DataFrame, year: int = YEAR) -> None:
     """Append the trips that the fact table has not seen, numbered on from its last ``trip_id``."""
     if not fact.exists():
@@ -68,7 +77,7 @@ def append_fact_incremental(
     """
     raw, fact = read_input(spark, data_dir, "raw_trips"), Warehouse(spark, warehouse_dir).table(FACT_TABLE)
     if not fact.exists():
-        append_new_trips(fact, _staged_before(raw, first_run_at), year)
+        append_new_trips(fact, raw.where(staged_before(first_run_at)), year)
     append_new_trips(fact, raw, year)
     return fact.read().select("trip_id", "load_run", "pickup_at", "date_key")
 
@@ -87,7 +96,7 @@ def refresh_daily_report(
     """
     raw, daily = read_input(spark, data_dir, "raw_trips"), Warehouse(spark, warehouse_dir).table(DAILY_TABLE)
     if not daily.exists():
-        merge_new_trips(daily, _staged_before(raw, first_run_at), year)
+        merge_new_trips(daily, raw.where(staged_before(first_run_at)), year)
     before = daily.read().select("trip_date", F.col("trips").alias("trips_before"))
     merge_new_trips(daily, raw, year)
     added = F.col("trips") - or_zero("trips_before")
@@ -111,7 +120,7 @@ def backfill_fact_month(
     raw, pickup_month = read_input(spark, data_dir, "raw_trips"), month_start("date_key")
     table = Warehouse(spark, warehouse_dir).table("marts.trips_by_month", partition_by=pickup_month)
     if not table.exists():
-        table.replace(fact_rows(stage_trips(_staged_before(raw, first_run_at), month.year)))
+        table.replace(fact_rows(stage_trips(raw.where(staged_before(first_run_at)), month.year)))
     before = table.read().withColumn("is_after", F.lit(False))
     rebuild_month(table, raw, month)
     after = F.col("is_after")
@@ -125,8 +134,3 @@ def backfill_fact_month(
         )
         .where("trips_after > 0")
     )
-
-
-def _staged_before(raw: DataFrame, moment: datetime) -> DataFrame:
-    """Rows without a time of arrival, as those of a load by field name, count as having always been there."""
-    return raw.where(F.col("staged_at").isNull() | (F.col("staged_at") < clock_time(moment)))

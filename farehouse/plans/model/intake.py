@@ -7,7 +7,9 @@ and the commit of the rows names its version, which makes the two count together
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import clock_time
@@ -20,6 +22,11 @@ class RebuildNeededError(RuntimeError):
     """A mart cannot be brought up to date by adding rows."""
 
 
+def staged_before(moment: datetime) -> Column:
+    """Whether a raw row arrived before a moment. One without a time of arrival has always been there."""
+    return F.isnull("staged_at") | (F.col("staged_at") < clock_time(moment))
+
+
 def deliveries_of(raw: DataFrame) -> DataFrame:
     """Each ``delivery`` of raw trips with its ``count`` of records. Only two columns are read."""
     files = raw.withColumnRenamed("file_name", "source_file").groupBy("source_file", "staged_at").count()

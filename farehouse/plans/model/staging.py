@@ -12,8 +12,10 @@ from farehouse.functions.numbers import round_half_away_sql
 from farehouse.functions.text import names_where
 from farehouse.functions.times import DAY_NAMES, seconds_between_sql
 from farehouse.plans import YEAR
+from farehouse.plans.model.intake import deliveries_of, record_intake
 from farehouse.sources.inputs import read_input
 from farehouse.sources.schemas import DROPOFF, PICKUP, TRIP
+from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
 STAGING_TABLE = "staging.trips_clean"
@@ -69,12 +71,18 @@ def read_clean(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFram
     return stage_trips(read_input(spark, data_dir, "raw_trips"), year)
 
 
+def publish_staging(table: Table, raw: DataFrame, year: int = YEAR) -> DataFrame:
+    """Replace the staging table, and note which deliveries it holds."""
+    return table.replace(stage_trips(raw, year), marks=record_intake(table, deliveries_of(raw)))
+
+
 def clean_trips(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR) -> DataFrame:
     """Build the staging table: drop invalid raw trips and derive what the analyses need.
 
     Copies, unlisted codes and missing zones stay. The audits report those instead of hiding them.
     """
-    return Warehouse(spark, warehouse_dir).table(STAGING_TABLE).replace(read_clean(spark, data_dir, year))
+    table = Warehouse(spark, warehouse_dir).table(STAGING_TABLE)
+    return publish_staging(table, read_input(spark, data_dir, "raw_trips"), year)
 
 
 def quarantine_dropped_trips(

@@ -21,12 +21,12 @@ from farehouse.sources.inputs import read_input
 # The measures of the dashboard, as aggregates over totals. The tip rate is a ratio of sums.
 MEASURES = {
     "trips": "coalesce(sum(trips), 0)",
-    "revenue": "sum(total_amount)",
-    "fares": "sum(fare_amount)",
-    "tips": "sum(tip_amount)",
-    "avg_fare": "try_divide(sum(fare_amount), sum(trips))",
-    "avg_distance": "try_divide(sum(trip_distance), sum(trips))",
-    "tip_rate_pct": "try_divide(100 * sum(tip_amount), sum(fare_amount))",
+    "revenue": "sum(total_cents) / 100",
+    "fares": "sum(fare_cents) / 100",
+    "tips": "sum(tip_cents) / 100",
+    "avg_fare": "try_divide(sum(fare_cents), 100 * sum(trips))",
+    "avg_distance": "try_divide(sum(centimiles), 100 * sum(trips))",
+    "tip_rate_pct": "try_divide(100 * sum(tip_cents), sum(fare_cents))",
 }
 
 # Each slicer's flag, and the column that it filters.

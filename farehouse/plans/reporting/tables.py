@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.numbers import hundredths, round_half_away, rounded_mean, rounded_sum
+from farehouse.functions.numbers import round_half_away, rounded_sum
 from farehouse.functions.times import days_in
 from farehouse.operators.data_tests import expect_rows
 from farehouse.operators.joins import lookup_join
@@ -20,7 +20,7 @@ from farehouse.plans import YEAR
 from farehouse.plans.model.dimensions import PAYMENT_TYPES, calendar, join_zones
 from farehouse.plans.model.fact import FACT_TABLE, built_fact, read_facts
 from farehouse.plans.model.intake import deliveries_of, intake_of, record_intake
-from farehouse.plans.reporting.totals import publish_totals
+from farehouse.plans.reporting.totals import as_totals, read_totals, update_totals
 from farehouse.session import run_together
 from farehouse.sources.inputs import read_input
 from farehouse.sources.tables import Table
@@ -37,19 +37,18 @@ def month_name(month: str = "month") -> Column:
     return F.monthname(F.make_date(F.lit(YEAR), month, F.lit(1))).alias("month_name")
 
 
-def trip_summary(facts: DataFrame, dates: DataFrame, zones: DataFrame, payment_types: DataFrame) -> DataFrame:
+def trip_summary(totals: DataFrame, zones: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Trips and money by month, pickup borough, payment type and hour."""
-    dated = lookup_join(facts, dates.selectExpr("full_date AS date_key", "year", "month"), ["date_key"])
     figures = {
-        "trips": F.count("*"),
-        "revenue": rounded_sum("total_amount"),
-        "tips": rounded_sum("tip_amount"),
-        "fares": rounded_sum("fare_amount"),
-        "avg_distance": rounded_mean("trip_distance"),
+        "trips": F.sum("trips"),
+        "revenue": _whole_cents("total_cents"),
+        "tips": _whole_cents("tip_cents"),
+        "fares": _whole_cents("fare_cents"),
+        "avg_distance": round_half_away(F.sum("centimiles") / F.sum("trips")) / 100,
     }
     # Numbers are cheaper to group by than texts, so months and payment types get their names afterwards.
     groups = (
-        join_zones(dated, zones, "pickup_zone_id", borough="borough")
+        join_zones(totals, zones, "pickup_zone_id", borough="borough")
         .groupBy("year", "month", "borough", PAYMENT_TYPES.key, "pickup_hour")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
@@ -64,15 +63,13 @@ def daily_trips(facts: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("trips"), rounded_sum("total_amount").alias("revenue"))
 
 
-def zone_revenue(facts: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_revenue(totals: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue by borough and name of the pickup zone. Zones of the same two names merge."""
-    by_id = facts.groupBy("pickup_zone_id").agg(
-        F.count("*").alias("trips"), F.sum(hundredths("total_amount")).alias("cents")
-    )
+    by_id = totals.groupBy("pickup_zone_id").agg(*(F.sum(name).alias(name) for name in ("trips", "total_cents")))
     return (
         join_zones(by_id, zones, "pickup_zone_id", borough="borough", zone_name="zone_name")
         .groupBy("borough", "zone_name")
-        .agg(F.sum("trips").alias("trips"), (round_half_away(F.sum("cents")) / 100).alias("revenue"))
+        .agg(F.sum("trips").alias("trips"), _whole_cents("total_cents").alias("revenue"))
     )
 
 
@@ -88,22 +85,34 @@ def publish_daily_trips(table: Table, facts: DataFrame, deliveries: DataFrame, y
     )
 
 
-def publish_reports(star: Mapping[str, DataFrame], warehouse: Warehouse, year: int = YEAR) -> dict[str, DataFrame]:
-    """Replace the three reporting tables from the warehouse's star schema, and return them by name.
+def publish_from_totals(star: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Bring the totals up to the fact table, and replace the zone table and the summary from them."""
+    marks, zones = {"fact_version": warehouse.table(FACT_TABLE).version().number}, star["dim_zone"]
+    totals = update_totals(warehouse)
+    summary = trip_summary(totals, zones, star[PAYMENT_TYPES.table])
+    stored = run_together(
+        warehouse.spark,
+        lambda: warehouse.table(ZONE_TABLE).replace(zone_revenue(totals, zones), marks=marks),
+        lambda: warehouse.table(SUMMARY_TABLE).replace(summary, marks=marks),
+    )
+    return dict(zip(("bi_zone_revenue", "bi_trip_summary"), stored, strict=True))
 
-    The totals that the dashboard reads are replaced along with them.
-    """
-    facts, zones = star["fct_trips"], star["dim_zone"]
-    summary = trip_summary(facts, star["dim_date"], zones, star[PAYMENT_TYPES.table])
+
+def is_behind(warehouse: Warehouse) -> bool:
+    """Whether the zone table or the summary is not known to follow from the fact table's latest version."""
+    marks = {"fact_version": warehouse.table(FACT_TABLE).version().number}
+    return any(warehouse.table(name).version().marks != marks for name in (ZONE_TABLE, SUMMARY_TABLE))
+
+
+def publish_reports(star: Mapping[str, DataFrame], warehouse: Warehouse, year: int = YEAR) -> dict[str, DataFrame]:
+    """Replace the three reporting tables from the warehouse's star schema, and return them by name."""
     deliveries = intake_of(warehouse.table(FACT_TABLE))
-    daily, by_zone, summary, _ = run_together(
+    daily, others = run_together(
         warehouse.spark,
-        lambda: publish_daily_trips(warehouse.table(DAILY_TABLE), facts, deliveries, year),
-        lambda: warehouse.table(ZONE_TABLE).replace(zone_revenue(facts, zones)),
-        lambda: warehouse.table(SUMMARY_TABLE).replace(summary),
-        lambda: publish_totals(warehouse),
+        lambda: publish_daily_trips(warehouse.table(DAILY_TABLE), star["fct_trips"], deliveries, year),
+        lambda: publish_from_totals(star, warehouse),
     )
-    return {"bi_daily_trips": daily, "bi_zone_revenue": by_zone, "bi_trip_summary": summary}
+    return {"bi_daily_trips": daily, **others}
 
 
 def bi_trip_summary(
@@ -115,7 +124,7 @@ def bi_trip_summary(
     ``avg_distance`` to a hundredth of a mile.
     """
     facts, zones = read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup")
-    summary = trip_summary(facts, calendar(spark, year), zones, PAYMENT_TYPES.rows(spark))
+    summary = trip_summary(as_totals(facts, calendar(spark, year)), zones, PAYMENT_TYPES.rows(spark))
     return Warehouse(spark, warehouse_dir).table(SUMMARY_TABLE).replace(summary)
 
 
@@ -138,7 +147,7 @@ def bi_zone_revenue(
 
     Its rows are named, not numbered: zone ids that share both borough and name make one row.
     """
-    by_zone = zone_revenue(read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"))
+    by_zone = zone_revenue(read_totals(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"))
     return Warehouse(spark, warehouse_dir).table(ZONE_TABLE).replace(by_zone)
 
 
@@ -147,5 +156,9 @@ def top_pickup_zones(spark: SparkSession, data_dir: str, *, count: int = 10, yea
 
     Zones are those of the zone table, and equally busy ones go by borough and name.
     """
-    by_zone = zone_revenue(read_facts(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"))
+    by_zone = zone_revenue(read_totals(spark, data_dir, year), read_input(spark, data_dir, "zone_lookup"))
     return top_rows(by_zone, [F.desc("trips"), F.asc_nulls_last("borough"), F.asc_nulls_last("zone_name")], count)
+
+
+def _whole_cents(cents: str) -> Column:
+    return round_half_away(F.sum(cents)) / 100

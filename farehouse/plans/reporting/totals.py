@@ -1,7 +1,7 @@
-"""Sums of the fact table that can be added up further, from which the dashboard takes all its figures.
+"""Sums of the fact table that can be added up further. The reports by zone and the dashboard follow from them.
 
-The reporting tables round their sums and hold means, which cannot be combined. The totals hold neither.
-Their size follows the calendar and the zone list, not the trips.
+The reporting tables round their sums and hold means, which cannot be combined. The totals hold neither, and
+count amounts in hundredths, which add up exactly. Their size follows the calendar and the zone list, not the trips.
 """
 
 from __future__ import annotations
@@ -9,32 +9,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions.numbers import hundredths
+from farehouse.operators.joins import lookup_join
 from farehouse.plans.model.fact import FACT_TABLE, built_fact, read_facts
 from farehouse.sources.inputs import built_table
 from farehouse.sources.warehouse import Warehouse
 
 TOTALS_TABLE = "marts.trip_totals"
-KEYS = ("pickup_zone_id", "payment_type_id", "pickup_hour")
-AMOUNTS = ("total_amount", "fare_amount", "tip_amount", "trip_distance")
-
-
-def as_totals(facts: DataFrame) -> DataFrame:
-    """Each fact row as the totals of one trip."""
-    return facts.selectExpr("month(date_key) AS month", *KEYS, "1L AS trips", *AMOUNTS)
-
-
-def publish_totals(warehouse: Warehouse) -> DataFrame:
-    """Replace the totals by those of the fact table, and note of which version."""
-    fact = warehouse.table(FACT_TABLE)
-    version = fact.version().number
+KEYS = ("year", "month", "pickup_zone_id", "payment_type_id", "pickup_hour")
+AMOUNTS = {
+    "total_cents": "total_amount",
+    "fare_cents": "fare_amount",
+    "tip_cents": "tip_amount",
+    "centimiles": "trip_distance",
+}
+
+
+def as_totals(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Each fact row as the totals of one trip, with year and month from the date dimension if one is given."""
+    if dates is None:
+        dated = facts.withColumns({"year": F.year("date_key"), "month": F.month("date_key")})
+    else:
+        dated = lookup_join(facts, dates.selectExpr("full_date AS date_key", "year", "month"), ["date_key"])
+    amounts = [hundredths(source).alias(name) for name, source in AMOUNTS.items()]
+    return dated.select(*KEYS, F.expr("1L AS trips"), *amounts)
+
+
+def update_totals(warehouse: Warehouse) -> DataFrame:
+    """The totals of the fact table's latest version. If that has only grown since, only the new rows are read."""
+    fact, table = warehouse.table(FACT_TABLE), warehouse.table(TOTALS_TABLE)
+    latest, summed = fact.version().number, table.version().marks.get("fact_version", 0)
+    if summed == latest:
+        return table.read()
+    facts = fact.read(latest)
+    if summed and all(fact.version(number).action == "append" for number in range(summed + 1, latest + 1)):
+        new = facts.where(F.col("load_run") > fact.version(summed).marks["load_run"])
+        rows = table.read().unionByName(as_totals(new))
+    else:
+        rows = as_totals(facts)
     sums = [F.sum(name).alias(name) for name in ("trips", *AMOUNTS)]
-    totals = as_totals(fact.read(version)).groupBy("month", *KEYS).agg(*sums)
-    return warehouse.table(TOTALS_TABLE).replace(totals, marks={"fact_version": version})
+    return table.replace(rows.groupBy(*KEYS).agg(*sums), marks={"fact_version": latest})
 
 
 def read_totals(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The stored totals if they are those of the present fact table, or else the facts in their shape."""
-    fact, totals = built_fact(spark, data_dir, year), built_table(spark, data_dir, TOTALS_TABLE)
-    if fact and totals and totals.version().marks == {"fact_version": fact.version().number}:
+    fact = built_fact(spark, data_dir, year)
+    totals = fact and built_table(spark, data_dir, TOTALS_TABLE)
+    if totals and totals.version().marks == {"fact_version": fact.version().number}:
         return totals.read()
     return as_totals(read_facts(spark, data_dir, year))

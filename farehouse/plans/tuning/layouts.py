@@ -27,25 +27,24 @@ INDEXED_TRIPS = "marts.licensed_trips_indexed"
 
 
 def publish_clustered(trips: DataFrame, table: Table, indexed: bool = False, source: int | None = None) -> DataFrame:
-    """Keep a copy of the trips with a folder for each pickup zone, with or without an index on ``trip_id``.
+    """Keep a copy of the trips with a folder for each pickup zone, with or without Bloom filters on ``trip_id``.
 
     ``source`` stands for the state of the trips. A copy that was made of that state is left as it is.
     The smallest and the largest id are noted with the version.
     """
-    stored = table.version()
-    is_current = source is not None and stored.action == "replace" and stored.marks.get("source") == source
-    if is_current and stored.marks["indexed"] >= indexed:
+    stored, marks = table.version(), {} if source is None else {"source": source}
+    if marks and (stored.action, stored.marks) == ("replace", marks):
         return table.read()
     options, ends = SMALL_ROW_GROUPS | (equality_index("trip_id") if indexed else {}), Observation()
     clustered = cluster_by(trips, "pickup_zone_id", "trip_id")
     clustered = clustered.observe(ends, F.min("trip_id").alias("first_id"), F.max("trip_id").alias("last_id"))
-    marks = {} if source is None else {"source": source, "indexed": int(indexed)}
     return table.replace(clustered, marks=marks, options=options, folders_by="pickup_zone_id", observed=ends)
 
 
-def find_trips(table: Table, trip_ids: Sequence[int]) -> DataFrame:
-    """The trips of these ids in an indexed copy, and its first and last one as a check on both ends."""
-    return table.read().where(F.col("trip_id").isin(*trip_ids, *table.version().metrics.values()))
+def fact_layouts(raw: DataFrame, warehouse: Warehouse, year: int = YEAR) -> dict[str, DataFrame]:
+    """The ``plain`` fact table and its ``clustered`` copy. Each is written only if it is missing or behind."""
+    plain, version = stored_fact(raw, warehouse, year), warehouse.table(FACT_TABLE).version().number
+    return {"plain": plain, "clustered": publish_clustered(plain, warehouse.table(CLUSTERED_FACT), source=version)}
 
 
 def zone_monthly(facts: DataFrame, zone: int) -> DataFrame:
@@ -65,7 +64,7 @@ def clustered_zone_monthly(
     Equal figures show that the clustered copy is complete. ``layout_scan_benchmark`` shows what it saves.
     The copy is written again only when the fact table has changed.
     """
-    layouts = _fact_layouts(read_input(spark, data_dir, "raw_trips"), Warehouse(spark, warehouse_dir), year)
+    layouts = fact_layouts(read_input(spark, data_dir, "raw_trips"), Warehouse(spark, warehouse_dir), year)
     reports = {name: zone_monthly(facts, zone) for name, facts in layouts.items()}
     return union_all(report.select(F.lit(name).alias("layout"), "*") for name, report in reports.items())
 
@@ -80,25 +79,8 @@ def trip_point_lookup(
     """
     table = Warehouse(spark, warehouse_dir).table(INDEXED_TRIPS)
     source = input_stamp(spark, data_dir, "licensed_trips")
-    publish_clustered(read_input(spark, data_dir, "licensed_trips"), table, indexed=True, source=source)
-    return find_trips(table, trip_ids)
-
-
-def fact_trip_lookup(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse_dir: str | None = None,
-    trip_ids: Sequence[int] = (),
-    year: int = YEAR,
-) -> DataFrame:
-    """Look fact rows up by id, after giving the clustered fact table an index if it has none.
-
-    The first and the last trip are always among them.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    _fact_layouts(read_input(spark, data_dir, "raw_trips"), warehouse, year, indexed=True)
-    return find_trips(warehouse.table(CLUSTERED_FACT), trip_ids)
+    stored = publish_clustered(read_input(spark, data_dir, "licensed_trips"), table, indexed=True, source=source)
+    return stored.where(F.col("trip_id").isin(*trip_ids, *table.version().metrics.values()))
 
 
 def layout_scan_benchmark(
@@ -112,7 +94,7 @@ def layout_scan_benchmark(
     warehouse, trips = Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "licensed_trips")
     facts, clustered, indexed, (some_trip,) = run_together(
         spark,
-        lambda: _fact_layouts(read_input(spark, data_dir, "raw_trips"), warehouse, year),
+        lambda: fact_layouts(read_input(spark, data_dir, "raw_trips"), warehouse, year),
         lambda: publish_clustered(trips, warehouse.table("marts.licensed_trips_clustered")),
         lambda: publish_clustered(trips, warehouse.table(INDEXED_TRIPS), indexed=True),
         lambda: trips.agg(F.min_by("trip_id", F.xxhash64("trip_id"))).first(),
@@ -128,8 +110,3 @@ def layout_scan_benchmark(
     schema = schema_of(query=STRING, layout=STRING, **{figure.name: BIGINT for figure in fields(ScanCost)})
     measured = constant_rows(spark, schema, [trial + astuple(cost) for trial, cost in zip(trials, costs, strict=True)])
     return measured.withColumn("pct_scanned", percentage("rows_scanned", "rows"))
-
-
-def _fact_layouts(raw: DataFrame, warehouse: Warehouse, year: int, indexed: bool = False) -> dict[str, DataFrame]:
-    plain, version = stored_fact(raw, warehouse, year), warehouse.table(FACT_TABLE).version().number
-    return {"plain": plain, "clustered": publish_clustered(plain, warehouse.table(CLUSTERED_FACT), indexed, version)}

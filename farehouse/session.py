@@ -116,6 +116,6 @@ def full_waves(spark: SparkSession, tasks: float) -> int:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that small ones do not leave the cluster idle."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         futures = [pool.submit(inherit(step)) for step in steps]
         return [future.result() for future in futures]

@@ -57,7 +57,7 @@ def built_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
     if has_input(spark, data_dir, "raw_trips"):
         return None
     warehouse = Warehouse(spark, data_dir)
-    return warehouse.table(name) if warehouse.table(name).exists() and not warehouse.view_query(name) else None
+    return warehouse.table(name) if warehouse.table(name).exists() and not warehouse.is_view(name) else None
 
 
 def read_landing(spark: SparkSession, folder: str, column_types: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ PARTITION = "partition_label"
 
 
 class TableNotFoundError(LookupError):
-    """The table was never written, is dropped, or did not exist at the time asked for."""
+    """The table was never written, is dropped, or cannot be read as of the time asked for."""
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,7 @@ class Part:
     folder: str
     partition: str | None = None
     deleted: list[str] = field(default_factory=list)
+    has_folders: bool = False
 
     @property
     def kept_rows(self) -> str:
@@ -67,6 +68,11 @@ class Version:
     marks: dict[str, int] = field(default_factory=dict)
     metrics: dict[str, object] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return [column["name"] for column in self.schema["fields"]] if self.schema else []
+
 
 class Table:
     """A stored table.
@@ -150,8 +156,7 @@ class Table:
 
         ``check`` sees the written rows before anybody else does, and rejects them by raising.
         ``observed`` names metrics of ``df`` to record with the version. ``options`` go to Parquet.
-        ``folders_by`` gives each value of a column a folder, which a filter on it need not open. It is for
-        tables that are only ever replaced.
+        ``folders_by`` gives each value of a column a folder, which a filter on it need not open.
         """
         state = Version(self.version().number, schema=df.schema.jsonValue(), parts=self._write(df, options, folders_by))
         written = self._scan(df.schema, state.parts)
@@ -160,10 +165,18 @@ class Table:
         self._commit(state, "replace", marks, observed)
         return written
 
-    def append(self, df: DataFrame, *, marks: Marks | None = None, observed: Observation | None = None) -> DataFrame:
+    def append(
+        self,
+        df: DataFrame,
+        *,
+        marks: Marks | None = None,
+        options: Mapping[str, str] | None = None,
+        folders_by: str | None = None,
+        observed: Observation | None = None,
+    ) -> DataFrame:
         """Add rows without rewriting any, and return the added rows as stored."""
         state = self._accepting(df)
-        written = self._write(df)
+        written = self._write(df, options, folders_by)
         self._commit(replace(state, parts=state.parts + written), "append", marks, observed)
         return self._scan(df.schema, written)
 
@@ -214,9 +227,21 @@ class Table:
         past = self._existing(max(latest - 1, 0) if version is None else version)
         self._commit(replace(past, number=latest), "restore")
 
+    def close_history(self) -> None:
+        """Make all versions before the latest unreadable for good, so that their files can be removed."""
+        self._folder.publish_text(f"opens/{self.version().number:08d}", "")
+
+    def readable_folders(self) -> list[str]:
+        """The folders of all versions that can still be read."""
+        versions = self.history()[self._first_readable() - 1 :]
+        return sorted({self._locate(part) for version in versions for part in version.parts})
+
+    def _first_readable(self) -> int:
+        return max(map(int, self._folder.names("opens/*")), default=1)
+
     def _existing(self, number: int | None = None) -> Version:
         state = self.version(number)
-        if state.schema is None:
+        if state.schema is None or number is not None and number < self._first_readable():
             raise TableNotFoundError(f"No table at {self.path} in version {state.number}")
         return state
 
@@ -238,7 +263,8 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         if self.partition_by is None:
             df.write.options(**options or {}).parquet(f"{self.path}/{folder}", partitionBy=folders_by)
-            return [Part(folder)] if not folders_by or self._folder.count(f"{folder}/{folders_by}=*") else []
+            is_empty = folders_by and not self._folder.count(f"{folder}/{folders_by}=*")
+            return [] if is_empty else [Part(folder, has_folders=bool(folders_by))]
         labelled = df.withColumn(PARTITION, self.partition_by)
         labelled.write.options(**options or {}).partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
         children = self._folder.names(f"{folder}/{PARTITION}=*")
@@ -251,8 +277,9 @@ class Table:
     def _scan(self, schema: StructType, parts: Iterable[Part]) -> DataFrame:
         folders = defaultdict(list)
         for part in parts:
-            folders[part.kept_rows].append(self._locate(part))
-        scans = [self.spark.read.schema(schema).parquet(*paths).where(kept) for kept, paths in folders.items()]
+            # Spark finds the values in folder names below only one root at a time.
+            folders[part.kept_rows, part.has_folders and part.folder].append(self._locate(part))
+        scans = [self.spark.read.schema(schema).parquet(*paths).where(kept) for (kept, _), paths in folders.items()]
         return reduce(DataFrame.unionByName, scans).select(schema.names) if scans else constant_rows(self.spark, schema)
 
     def _commit(

@@ -7,6 +7,7 @@ import json
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,8 +18,11 @@ from farehouse.sources.tables import Table
 # Rows as they were delivered, cleaned rows, tables that are ready for analysis, and findings about them.
 LAYERS = ("raw", "staging", "marts", "audit")
 
-# Turns the query of a table and its columns into the query that readers get instead.
-Guard = Callable[[str, Sequence[str]], str]
+# Turns the name, the query and the columns of a table into the query that readers get instead.
+Guard = Callable[[str, str, Sequence[str]], str]
+
+# What the query of a view calls the stored table that it follows.
+SOURCE = "source_table"
 
 # Spark replaces a view in two steps, between which another thread must not get in.
 _CATALOG_LOCK = threading.RLock()
@@ -48,20 +52,33 @@ class Warehouse:
         """The names of the tables that exist, layer by layer."""
         return [name for name in self._names_used() if self.table(name).exists()]
 
-    def publish_view(self, name: str, query: str) -> None:
-        """Make a name stand for a query, here and after every ``register``, until a table is written under it."""
+    def all_tables(self) -> list[Table]:
+        """Every table that was ever written, dropped ones included."""
+        return [self.table(name) for name in self._names_used()]
+
+    def write_note(self, name: str, subject: str, content: object) -> None:
+        """Keep a small lasting note on a name. It takes the place of earlier ones on the subject."""
         folder = Folder(self.spark, self._path(name))
-        definition = {"query": query, "hides_version": self.table(name).version().number}
-        folder.publish_text(f"views/{folder.count('views/*.json') + 1:08d}.json", json.dumps(definition))
-        self.register(name)
+        folder.publish_text(f"{subject}/{folder.count(f'{subject}/*.json') + 1:08d}.json", json.dumps(content))
 
-    def view_query(self, name: str) -> str | None:
-        """The query that a name stands for, if it is a view."""
+    def read_note(self, name: str, subject: str, default: Any = None) -> Any:
+        """The latest note on a subject."""
         folder = Folder(self.spark, self._path(name))
-        if not (published := folder.count("views/*.json")):
-            return None
-        definition = json.loads(folder.read_text(f"views/{published:08d}.json"))
-        return definition["query"] if definition["hides_version"] == self.table(name).version().number else None
+        latest = folder.count(f"{subject}/*.json")
+        return json.loads(folder.read_text(f"{subject}/{latest:08d}.json")) if latest else default
+
+    def publish_view(self, name: str, query: str, source: str | None = None) -> None:
+        """Make a name stand for a query, here and after every ``register``, until a table is written under it.
+
+        The query may read the latest version of the stored table ``source`` under the name ``SOURCE``.
+        """
+        self.write_note(name, "views", {"query": query, "source": source, "hides": self.table(name).version().number})
+        self.register(name)
+
+    def is_view(self, name: str) -> bool:
+        """Whether a name stands for a query at present."""
+        view = self.read_note(name, "views")
+        return view is not None and view["hides"] == self.table(name).version().number
 
     def register(self, *names: str, guard: Guard | None = None) -> None:
         """Enter tables and views, by default all, in Spark's catalog, so that SQL can name ``marts.fct_trips``.
@@ -70,11 +87,13 @@ class Warehouse:
         Readers keep seeing that version, whatever is written meanwhile, until this is called again.
         """
         for name in names or self._names_used():
-            table, query = self.table(name), self.view_query(name)
-            if query is None and (schema := table.version().schema):
-                columns = [column["name"] for column in schema["fields"]]
-                query = guard(table.as_sql(), columns) if guard else table.as_sql()
-            _define_view(self.spark, name, query)
+            _define_view(self.spark, name, self._query(name, guard))
+
+    def read(self, name: str, guard: Guard | None = None) -> DataFrame:
+        """What SQL reads under the name of a table or view."""
+        with _CATALOG_LOCK:
+            self.register(name, guard=guard)
+            return self.spark.table(name)
 
     def live_view(self, name: str) -> str:
         """The name of a view that follows a table through all commits made with this catalog."""
@@ -82,6 +101,16 @@ class Warehouse:
         _define_view(self.spark, _live_name(table), table.as_sql())
         return _live_name(table)
 
+    def _query(self, name: str, guard: Guard | None) -> str | None:
+        if self.is_view(name):
+            view = self.read_note(name, "views")
+            source = view["source"] and f"WITH {SOURCE} AS (SELECT * FROM {self.live_view(view['source'])})"
+            return f"{source or ''} {view['query']}".strip()
+        table = self.table(name)
+        if not table.exists():
+            return None
+        return guard(name, table.as_sql(), table.version().columns) if guard else table.as_sql()
+
     def _path(self, name: str) -> str:
         return "/".join([self.root, *_split(name)])
 
@@ -92,9 +121,14 @@ class Warehouse:
 
 
 def _define_view(spark: SparkSession, name: str, query: str | None) -> None:
+    """A view that is already as wanted is left alone. Its comment tells."""
+    stamp = hashlib.sha256((query or "").encode()).hexdigest()
     with _CATALOG_LOCK:
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == stamp:
+            return
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}" if query else f"DROP VIEW IF EXISTS {name}")
+        define = f"CREATE OR REPLACE VIEW {name} COMMENT '{stamp}' AS {query}"
+        spark.sql(define if query else f"DROP VIEW IF EXISTS {name}")
 
 
 def _live_name(table: Table) -> str:

@@ -72,8 +72,8 @@ def append_and_fold(stream: DataFrame, table: Table, combine: Callable[[DataFram
             fold(table.read(), marks)
 
     table.create(stream.schema)
-    stored = drain(stream, table, append)
-    return stored if table.version().action == "replace" else combine(stored)
+    stored, last = drain(stream, table, append), table.version()
+    return stored if last.action == "replace" and last.metrics else combine(stored)
 
 
 def append_unseen(table: Table, batch: DataFrame, marks: Marks | None = None) -> None:

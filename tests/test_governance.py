@@ -1,15 +1,19 @@
 """Row access and masking. The licences are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 
-from farehouse.commands import sql
+from farehouse.commands import govern, sql
 from farehouse.operators.data_tests import ExpectationError
 from farehouse.operators.policies import Policies
 from farehouse.plans.governance import access
 from farehouse.plans.governance.access import governed_trips_analyst, grant_borough_access, role_visibility_proof
+from farehouse.plans.governance.attachment import attach_table_policies
+from farehouse.plans.governance.erasure import FILES_TO_PURGE, erase_driver_license, erase_licenses
 from farehouse.sources.inputs import STORED_AS, read_input
-from tests.support import assert_same_rows, rows_of, write_inputs
+from farehouse.sources.tables import TableNotFoundError
+from tests.support import Stopped, assert_same_rows, parquet_files, rows_of, write_inputs
 
 LICENCES = {1: "DL-0000001", 2: None, 3: "DL-0000003", 4: "DL-0000004", 5: "DL-0000005"}
 
@@ -22,6 +26,7 @@ def city(tmp_path_factory):
         zone_lookup=[(10, "North", "Quay", None), (20, "South", "Yards", None), (30, None, "Edge", None)],
         role_borough_map=[("ANALYST", "North"), ("ANALYST", "North"), ("ANALYST", None), ("analyst", "South")],
         licensed_trips=[(key, zone_of[key], 1, 5.0, 6.0, licence) for key, licence in LICENCES.items()],
+        trip_changes=[{"trip_id": 9, "driver_license": licence} for licence in ("DL-0000003", "dl-0000003")],
     )
 
 
@@ -112,3 +117,51 @@ def test_the_proof_fails_if_the_read_path_of_the_view_drops_the_mask(spark, city
     assert governed_trips_analyst(spark, city).where("driver_license LIKE 'DL%'").count() == 1
     with pytest.raises(ExpectationError, match="without the mask"):
         role_visibility_proof(spark, city)
+
+
+def test_attached_policies_hold_in_a_new_session_until_they_are_changed(spark, city, warehouse):
+    def read():
+        statement = "SELECT trip_id, driver_license FROM marts.trips_secure"
+        return dict(rows_of(sql(spark.newSession(), warehouse.root, statement, role="ANALYST")))
+
+    attach_table_policies(spark, city, warehouse_dir=warehouse.root, roles=["ANALYST"])
+    spark.sql("DROP SCHEMA marts CASCADE")
+    assert read() == {}
+    warehouse.table("marts.role_borough_map").restore()
+    assert read() == {1: "MASKED", 2: "MASKED"}
+    govern(spark, warehouse.root, "marts.trips_secure", without=["rows"])
+    assert read() == dict.fromkeys(LICENCES, "MASKED")
+
+
+def files_with(licence, folder):
+    return {file for file in parquet_files(folder) if licence in str(pq.read_table(file).to_pydict())}
+
+
+def test_an_erasure_that_stopped_is_finished_and_leaves_no_trace(spark, city, warehouse, stop_at_commit):
+    def erase():
+        return erase_driver_license(spark, city, warehouse_dir=warehouse.root, licenses=["DL-0000003"])
+
+    stop_at_commit("raw.trip_changes", 2, "after")
+    with pytest.raises(Stopped):
+        erase()
+    expected = [*(LICENCES | {3: None}).items(), (9, None), (9, "dl-0000003")]
+    assert_same_rows(erase().select("trip_id", "driver_license"), expected)
+    assert not files_with("DL-0000003", warehouse.root) and warehouse.table(FILES_TO_PURGE).read().isEmpty()
+
+    for table in map(warehouse.table, ("marts.trips_secure", "raw.trip_changes")):
+        finished = table.version()
+        erase()
+        assert table.version() == finished
+        with pytest.raises(TableNotFoundError):
+            table.restore(1)
+
+
+def test_an_erasure_reaches_clones_and_deleted_rows_and_lists_the_old_files(stored_city):
+    trips, clone = stored_city.table("marts.trips_secure"), stored_city.table("marts.sandbox")
+    clone.clone(trips)
+    trips.delete("trip_id = 3")
+    (old,) = files_with("DL-0000003", stored_city.root)
+    assert rows_of(erase_licenses(stored_city, ["DL-0000003"])) == [(f"file:{old}",)]
+    assert not any(str(old.parent) in folder for table in (trips, clone) for folder in table.readable_folders())
+    assert dict(rows_of(clone.read().select("trip_id", "driver_license"))) == LICENCES | {3: None}
+    assert trips.read().count() == 4

@@ -4,23 +4,36 @@ import os
 
 import pytest
 
-from farehouse.commands import refresh
+from farehouse.commands import advance, refresh
 from farehouse.jobs import all_jobs
 from farehouse.plans.governance.access import build_secure_sample
 from farehouse.plans.ingest.staged_files import RAW_TABLE, load_trips_incremental
+from farehouse.plans.model.advance import warehouse_incremental_build
 from farehouse.plans.model.build import build_models_and_test, warehouse_full_build
 from farehouse.plans.model.fact import FACT_TABLE
 from farehouse.plans.model.incremental import append_fact_incremental, refresh_daily_report
 from farehouse.plans.model.staging import clean_trips
 from farehouse.plans.quality.profiles import reconcile_clean_trips
+from farehouse.plans.quality.staleness import STAGING_VIEW, compare_with_raw, reconcile_stored_staging
 from farehouse.plans.reporting import dashboard, tables
+from farehouse.plans.reporting.pages import dashboard_from_marts
 from farehouse.sources.schemas import STAGED_TRIP_COLUMNS, TRIP_COLUMNS, schema_of
 from farehouse.sources.warehouse import Warehouse
-from tests.support import ask, assert_matches_sql, assert_same_rows, at, rows_of, trip, write_inputs, write_rows
+from tests.support import (
+    Stopped,
+    ask,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    rows_of,
+    trip,
+    write_inputs,
+    write_rows,
+)
 
 COUNTS = ("passenger_count", "ratecodeid")
 DELIVERED = schema_of(**TRIP_COLUMNS | {name: STAGED_TRIP_COLUMNS[name] for name in COUNTS})
-DASHBOARD = [job for name, job in all_jobs().items() if name.startswith("dashboard_")]
+DASHBOARD = [job for job in all_jobs().values() if job.__module__ == dashboard.__name__]
 
 
 @pytest.fixture(scope="module")
@@ -63,8 +76,54 @@ def test_appends_after_a_full_build_lose_nothing_and_renumber_nothing(spark, tmp
 
     assert dashboard.dashboard_kpis(spark, root).first().trips == 5
     assert reconcile_clean_trips(spark, root).first()[:3] == (5, 3, 2)
+
+    deliver("c/trips.parquet", "2024-02-01", "2024-01-02")
+    assert advance(spark, root, str(landing)).where("NOT passed").isEmpty()
+    assert reconcile_clean_trips(spark, root).first()[:3] == (6, 6, 0)
+    assert warehouse.table(tables.ZONE_TABLE).read().first().trips == 6
     fact.delete("trip_id = 3")
-    assert tables.bi_zone_revenue(spark, root).first().trips == build_secure_sample(spark, root).count() == 4
+    assert tables.bi_zone_revenue(spark, root).first().trips == build_secure_sample(spark, root).count() == 5
+
+
+def test_the_incremental_build_survives_a_stop_at_every_table(spark, awkward, warehouse, stop_at_commit, tmp_path):
+    stops = [(FACT_TABLE, 1), ("staging.trips_clean", 2), ("marts.trip_totals", 2), (tables.DAILY_TABLE, 3)]
+    for name, version in [*stops, (tables.SUMMARY_TABLE, 3)]:
+        stop_at_commit(name, version)
+        with pytest.raises(Stopped):
+            warehouse_incremental_build(spark, awkward, warehouse_dir=warehouse.root)
+    warehouse_incremental_build(spark, awkward, warehouse_dir=warehouse.root)
+
+    rebuilt, fact = Warehouse(spark, tmp_path / "rebuilt"), warehouse.table(FACT_TABLE)
+    warehouse_full_build(spark, awkward, warehouse_dir=rebuilt.root)
+    for name in ("staging.trips_clean", "audit.test_results", *tables.REPORT_TABLES):
+        assert_same_rows(warehouse.table(name).read(), rebuilt.table(name).read())
+    assert [version.action for version in fact.history()] == ["replace", "append", "append"]
+    assert_same_rows(fact.read().select("trip_id"), rebuilt.table(FACT_TABLE).read().select("trip_id"))
+
+
+def test_another_page_is_served_from_the_reports_and_rebuilds_nothing(spark, awkward, built):
+    before = [table.version() for table in Warehouse(spark, built).all_tables()]
+    pages = dashboard_from_marts(spark, built, warehouse_dir=built, boroughs=(), months=[5], payment_types=[2])
+    assert all("/marts/bi_" in file for file in pages.inputFiles())
+    assert [table.version() for table in Warehouse(spark, built).all_tables()] == before
+    trips = "SELECT count(*) FROM clean JOIN zone_lookup ON zone_id = pulocationid"
+    expected = ask(awkward, f"{trips} WHERE month(pickup_at) = 5 AND payment_type = 2")
+    assert rows_of(pages.where("page = 'sliced' AND tile = 'total'").select("trips")) == expected
+
+
+def test_the_lasting_view_follows_raw_and_a_changed_copy_is_not_current(spark, tmp_path, warehouse):
+    inputs = write_inputs(tmp_path / "inputs", raw_trips=[trip(), trip(), trip(vendorid=2)])
+    reconcile_stored_staging(spark, inputs, warehouse_dir=warehouse.root)
+    session = spark.newSession()
+    for layer in ("staging", "audit"):
+        session.sql(f"DROP SCHEMA {layer} CASCADE")
+    Warehouse(session, warehouse.root).register()
+
+    raw, staged = warehouse.table(RAW_TABLE), warehouse.table("staging.trips_clean").read()
+    raw.append(raw.read().where("vendorid = 2"))
+    raw.delete("vendorid = 1")
+    assert rows_of(session.table(STAGING_VIEW).select("vendorid")) == [(2,), (2,)]
+    assert rows_of(compare_with_raw(raw.read(), staged)) == [(2, 3, -1, -50.0, 1, False)]
 
 
 @pytest.mark.parametrize("job", DASHBOARD)

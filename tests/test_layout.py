@@ -9,12 +9,12 @@ from farehouse.plans.tuning.layouts import (
     CLUSTERED_FACT,
     INDEXED_TRIPS,
     clustered_zone_monthly,
-    fact_trip_lookup,
     layout_scan_benchmark,
     publish_clustered,
     trip_point_lookup,
 )
-from tests.support import ask, assert_same_rows, parquet_files, write_inputs
+from farehouse.plans.tuning.search import TripSearch, fact_search_index, fact_trip_lookup
+from tests.support import ask, assert_drawn_from, assert_same_rows, parquet_files, rows_of, write_inputs
 
 ROWS = 240_000
 
@@ -66,7 +66,46 @@ def test_the_clustered_fact_table_gets_its_index_once(spark, awkward, warehouse)
     found = fact_trip_lookup(spark, awkward, warehouse_dir=warehouse.root, trip_ids=[7])
     fact = warehouse.table("marts.fct_trips").read()
     assert_same_rows(found, fact.where(F.col("trip_id").isin(1, 7, fact.count())))
-    assert warehouse.table(CLUSTERED_FACT).version().number == 2
+    search = TripSearch(warehouse.table(CLUSTERED_FACT))
+    assert search.table.version().number == search.index.version().number == 1
+
+
+def test_the_index_leads_a_lookup_to_one_zone_also_for_appended_rows(spark, warehouse):
+    trips = spark.range(4000).selectExpr("id AS trip_id", "nullif(id % 20, 3) AS pickup_zone_id")
+    table = warehouse.table("marts.searched")
+    first_files = set(publish_clustered(trips.where("trip_id < 3000"), table).inputFiles())
+    TripSearch(table).add_index()
+    TripSearch(table).append(trips.where("trip_id >= 3000"))
+    assert first_files < set(table.read().inputFiles())
+
+    search, written = TripSearch(table), parquet_files(warehouse.root)
+    assert_same_rows(search.find([3, 3504, 9999]), [(3, None), (3504, 4)])
+    assert measure_scan(search.find([3504]), F.lit(True)).rows_scanned == 50
+    assert parquet_files(warehouse.root) == written
+
+    table.append(trips.selectExpr("trip_id + 4000 AS trip_id", "pickup_zone_id"))
+    assert not search.has_index()
+    assert_same_rows(search.find([4001]), [(4001, 1)])
+
+
+def test_lookups_find_the_same_trips_with_and_without_the_index(spark, data_dir):
+    columns = "tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, total_amount"
+    rules = "trip_distance > 0 AND fare_amount >= 0 AND total_amount >= 0 AND year(tpep_pickup_datetime) = 2024"
+    clean = f"SELECT {columns} FROM raw_trips WHERE {rules} AND tpep_dropoff_datetime > tpep_pickup_datetime"
+    early, late = (ask(data_dir, f"{clean} AND staged_at {side} '2024-07-01' ORDER BY 1") for side in ("<", ">="))
+    wanted = {1, len(early), len(early) + 1, len(early + late)}
+    stages = {"clustered": early, "indexed": early, "appended": early + late, "dropped": early + late}
+    expected = [
+        (stage, number, stage in ("indexed", "appended"), trips[number - 1][0])
+        for stage, trips in stages.items()
+        for number in wanted
+        if 0 < number <= len(trips)
+    ]
+    found = rows_of(fact_search_index(spark, data_dir))
+    assert_same_rows([row[:4] for row in found], expected)
+    by_id = {row[1]: row[3:] for row in found}
+    assert all(row[3:] == by_id[row[1]] for row in found)
+    assert_drawn_from(by_id.values(), early + late)
 
 
 def test_the_benchmark_counts_the_rows_of_every_layout(spark, data_dir):

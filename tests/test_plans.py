@@ -12,6 +12,7 @@ from farehouse.plans.model.fact import number_trips, read_facts
 from farehouse.plans.model.staging import read_clean
 from farehouse.plans.quality.profiles import approx_column_profile, raw_quality_profile
 from farehouse.plans.reporting.tables import top_pickup_zones, trip_summary
+from farehouse.plans.reporting.totals import as_totals
 from farehouse.plans.usage.statements import slowest_queries
 from farehouse.sources.inputs import read_input
 from tests.support import plan_of
@@ -53,7 +54,7 @@ def test_the_trips_are_scanned_once(session, small, job):
 
 def test_the_star_join_shuffles_nothing_but_partial_sums(session, small):
     zones = read_input(session, small, "zone_lookup")
-    summary = trip_summary(read_facts(session, small), calendar(session), zones, PAYMENT_TYPES.rows(session))
+    summary = trip_summary(as_totals(read_facts(session, small), calendar(session)), zones, PAYMENT_TYPES.rows(session))
     assert (len(steps(summary, "BroadcastHashJoin")), len(steps(summary, "Exchange"))) == (3, 1)
     assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_sum", plan_of(summary, "simple"))
 
