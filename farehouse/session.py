@@ -77,21 +77,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a setting of the session on for a while."""
-    was_on = spark.conf.get(setting) == "true"
-    spark.conf.set(setting, "true")
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        # Of several threads that do so at once, only the first has anything to put back.
-        if not was_on:
-            spark.conf.set(setting, "false")
+        # Of several threads that ask for the same value at once, only the first has anything to put back.
+        if before != value:
+            spark.conf.set(name, before)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each write as it ends, and not whenever garbage is next collected."""
-    return switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    return changed_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
