@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.batches import binary_column, bytes_of, opens_run, sliced
 from farehouse.llm.suffixes import find_anchors, strings_at
 from farehouse.operators.joins import union_all
-from farehouse.session import releasing_shuffles
+from farehouse.session import changed_setting, releasing_shuffles
 from farehouse.sources.folders import Folder
 
 # Of the suffixes that share a prefix, one leads and stands for the others from then on.
@@ -30,6 +30,8 @@ MATCHES = "owner long, position int"
 TEXT_BYTES_AT_ONCE = 2 << 20
 # Two levels count as equal in size unless the older is more than this many times the newer.
 GROWTH = 1.5
+# Without this setting, Spark sorts a sorted bucket again before it merges it.
+TRUST_BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 class SuffixIndex:
@@ -60,16 +62,17 @@ class SuffixIndex:
         """Take in a batch of ``owner`` and ``text``: index it, scan it against every level, and merge levels."""
         name = self._write_level(self._suffix_array(texts))
         batch, levels = self._read_level(name), list(self._state["levels"])
+        matches, size = f"matches-{uuid.uuid4().hex}", batch.count()
 
-        within = batch.where("repeated").select("owner", "position")
-        across = [_merge_scan(batch, self._read_level(older)) for older, _ in levels]
-        matches = f"matches-{uuid.uuid4().hex}"
-        union_all([within, *across]).write.parquet(f"{self._folder.path}/{matches}", compression="zstd")
+        with changed_setting(self._spark, TRUST_BUCKET_ORDER, "true"):
+            within = batch.where("repeated").select("owner", "position")
+            across = [_merge_scan(batch, self._read_level(older)) for older, _ in levels]
+            union_all([within, *across]).write.parquet(f"{self._folder.path}/{matches}", compression="zstd")
 
-        size = batch.count()
-        while levels and levels[-1][1] <= GROWTH * size:
-            older, older_size = levels.pop()
-            name, size = self._write_level(_merged(self._read_level(name), self._read_level(older))), size + older_size
+            while levels and levels[-1][1] <= GROWTH * size:
+                older, older_size = levels.pop()
+                name = self._write_level(_merged(self._read_level(name), self._read_level(older)))
+                size += older_size
 
         state = self._state | {"levels": [*levels, (name, size)], "matches": [*self._state["matches"], matches]}
         self._folder.publish_text(f"state/{len(state['matches']):09}.json", json.dumps(state))
