@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from farehouse.session import changed_setting
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand over a few megabytes at a time. A worker keeps the memory of its largest batch for good."""
+    return changed_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000b")
 
 
 def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

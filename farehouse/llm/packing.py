@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import binary_column, bytes_of, offsets_of, sliced
+from farehouse.llm.batches import binary_column, bytes_of, offsets_of, sliced, small_batches
 from farehouse.llm.bm25 import ID_BYTES_AT_ONCE, Bm25, InvertedIndex
 from farehouse.llm.rows import keyed_texts
 from farehouse.llm.tokens import Vocabulary, tokenize
@@ -51,8 +51,10 @@ def pack_by_retrieval(
         raise ValueError("Windows, shards and queries cannot be empty")
     id_type = vocabulary.id_type
     tokenized = tokenize(keyed_texts(docs, id_col, text_col), vocabulary)
-    tokenized = materialize(tokenized.withColumn("row_id", F.monotonically_increasing_id()), "tokens")
-    bm25 = Bm25.fit(tokenized, vocabulary.size, id_type)
+    with small_batches(docs.sparkSession):
+        tokenized = materialize(tokenized.withColumn("row_id", F.monotonically_increasing_id()), "tokens")
+        bm25 = Bm25.fit(tokenized, vocabulary.size, id_type)
+        sharded = _sharded(tokenized, bm25, shard_tokens)
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
@@ -74,7 +76,7 @@ def pack_by_retrieval(
             }
         )
 
-    return _sharded(tokenized, bm25, shard_tokens).groupBy("shard").applyInArrow(pack, PIECES)
+    return sharded.groupBy("shard").applyInArrow(pack, PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import whole_groups
+from farehouse.llm.batches import small_batches, whole_groups
 from farehouse.llm.components import component_roots, local_roots
 from farehouse.llm.rows import KEY, attach, corpus_order, join_summary, keyed_texts, unused_name
 from farehouse.session import materialize
@@ -166,7 +166,8 @@ def _rooted(
             yield batch.select(KEY).append_column("fingerprint", pa.array(values, pa.int64()))
 
     rows = keyed_texts(docs, id_col, text_col).mapInArrow(fingerprint, "doc_id long, digest long, fingerprint long")
-    rows = materialize(rows, "fingerprints")
+    with small_batches(docs.sparkSession):
+        rows = materialize(rows, "fingerprints")
     distinct = materialize(rows.select("fingerprint").distinct(), "distinct-fingerprints")
     edges = linked_fingerprints(distinct, Ring.sized_for(distinct.count(), max_distance), block_rows)
     rows = rows.join(component_roots(edges).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

@@ -64,6 +64,7 @@ def tokenize(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             offsets = lists.offsets.to_numpy()
             ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
             yield batch.select(["doc_id"]).append_column("ids", binary_column(ids, offsets + np.arange(len(offsets))))
+        pa.default_memory_pool().release_unused()
 
     return texts.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
@@ -92,7 +93,7 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, definition: str, id_type: np.dtype) -> None:
         super().__init__(definition, id_type)
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], self.list_type)
+        self.words, self.ids = pa.chunked_array([], pa.string()), pa.chunked_array([], self.list_type)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -101,15 +102,17 @@ class _WordEncoder(_Encoder):
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        found = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        ids = pa.concat_arrays([self.ids, self._encode_new(new)])
+        found = pc.index_in(self.words, distinct)
+        known = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(new)
+        new_ids = self._encode_new(new_words)
+        ids = pa.concat_arrays([*self.ids.filter(found.is_valid()).chunks, new_ids])
         # Frequent words come early, so the first ones met are those worth remembering.
-        self.words, self.ids = pa.concat_arrays([self.words, new])[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        return ids.take(places)
+        if len(self.words) < REMEMBERED_WORDS:
+            self.words = pa.chunked_array([*self.words.chunks, new_words])
+            self.ids = pa.chunked_array([*self.ids.chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """The tokenizer spends more on a call than on a word, so it gets many at once, if they can be told apart."""
