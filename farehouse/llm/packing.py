@@ -109,7 +109,9 @@ def _sharded(tokenized: DataFrame, bm25: Bm25, shard_tokens: int) -> DataFrame:
     spans = with_topics([]).groupBy("topic").agg(load.alias("span"), before.alias("before"))
     place = F.col("before") + F.pmod(F.xxhash64("doc_id", "row_id"), F.col("span"))
     placed = with_topics(tokenized.columns).join(F.broadcast(materialize(spans, "topics")), "topic")
-    return placed.select(*tokenized.columns, F.floor(place / shard_tokens).alias("shard"))
+    sharded = placed.select(*tokenized.columns, F.floor(place / shard_tokens).cast("int").alias("shard"))
+    # Dealt out in turn, the shards load the tasks evenly, which hashing them would not.
+    return sharded.repartitionById(int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
 
 
 def _fill_windows(index: InvertedIndex, lengths: list[int], window: int, query_terms: int) -> Iterator[tuple]:
