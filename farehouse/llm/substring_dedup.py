@@ -23,8 +23,8 @@ from farehouse.llm.suffixes import find_anchors, strings_at
 from farehouse.operators.joins import union_all
 from farehouse.session import materialize, temporary_folder
 
-# The first window begins at ``start`` of its text and has its anchor at offset ``lead``. A stretch
-# without ``content`` is known to be repeated as a whole.
+# The first window begins at ``start`` of its text and has its anchor at offset ``lead``. A stretch that is
+# known to be repeated as a whole has a negative lead and no ``content``.
 STRETCHES = "owner long, digest long, start long, windows long, lead long, content binary"
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -106,8 +106,8 @@ def _routed(stretches: DataFrame, length: int, depth: int, crowd: int) -> DataFr
         stretches = materialize(stretches.withColumn("route", route.otherwise(F.xxhash64(common))), "stretches")
         if narrower is None:
             break
-        crowded = stretches.groupBy("route").count().where(F.col("count") > crowd).select("route")
-        crowded = materialize(crowded, "crowded-routes")
+        sizes = stretches.where("lead >= 0").groupBy("route").count()
+        crowded = materialize(sizes.where(F.col("count") > crowd).select("route"), "crowded-routes")
         if crowded.isEmpty():
             break
         calm.append(stretches.join(crowded, "route", "left_anti"))
@@ -176,6 +176,7 @@ def _settle_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         heads = np.flatnonzero(~follows | opens_run(owner) | opens_run(digest))
         columns = {name: batch[name].take(heads) for name in batch.column_names}
         columns["windows"] = np.add.reduceat(windows, heads)
+        columns["lead"] = pc.if_else(settled[heads], -1, columns["lead"])
         columns["content"] = pc.if_else(settled[heads], None, columns["content"])
         yield pa.record_batch(columns)
 
