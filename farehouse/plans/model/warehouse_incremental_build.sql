@@ -12,10 +12,14 @@ WITH files AS (
     FROM clean JOIN zone_lookup ON zone_id = pulocationid
 ), figures (run, table_name, row_count, trips, revenue) AS (
     SELECT run, 'yellow_trips', count(*), count(*), sum(total_amount) FROM loaded GROUP BY run
-    UNION ALL SELECT run, unnest(['trips_clean', 'fct_trips']), count(*), count(*), sum(total_amount) FROM clean GROUP BY run
-    UNION ALL SELECT run, 'bi_daily_trips', count(DISTINCT pickup_at::DATE), count(*), sum(total_amount) FROM clean GROUP BY run
     UNION ALL
-    SELECT run, 'bi_zone_revenue', count(DISTINCT (borough, zone_name)), count(*), sum(total_amount) FROM located GROUP BY run
+    SELECT run, unnest(['trips_clean', 'fct_trips']), count(*), count(*), sum(total_amount) FROM clean GROUP BY run
+    UNION ALL
+    SELECT run, 'bi_daily_trips', count(DISTINCT pickup_at::DATE), count(*), sum(total_amount) FROM clean GROUP BY run
+    UNION ALL
+    SELECT run, 'bi_zone_revenue', count(DISTINCT (borough, zone_name)), count(*), sum(total_amount)
+    FROM located
+    GROUP BY run
     UNION ALL
     SELECT run, 'bi_trip_summary', count(DISTINCT (month(pickup_at), borough, payment_type, hour(pickup_at))), count(*),
            sum(total_amount)
@@ -23,8 +27,8 @@ WITH files AS (
     WHERE payment_type BETWEEN 1 AND 6
     GROUP BY run
 ), expected AS (
-    SELECT run, unnest(['yellow_trips', 'trips_clean', 'fct_trips', 'bi_daily_trips', 'bi_zone_revenue', 'bi_trip_summary'])
-           AS table_name
+    SELECT run, unnest(['yellow_trips', 'trips_clean', 'fct_trips',
+                        'bi_daily_trips', 'bi_zone_revenue', 'bi_trip_summary']) AS table_name
     FROM (SELECT unnest([1, 2, 3, 4]) AS run)
 )
 SELECT expected.*, coalesce(row_count, 0) AS row_count, coalesce(trips, 0) AS trips, coalesce(revenue, 0) AS revenue

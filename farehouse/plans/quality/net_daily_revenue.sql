@@ -6,7 +6,8 @@ WITH records AS (
 ), marked AS (
     SELECT tpep_pickup_datetime::DATE AS trip_date, total_amount::DECIMAL(18, 2) AS amount, copies,
            row_number() OVER (
-               PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, total_amount
+               PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+                            total_amount
            ) <= (
                SELECT count(*)
                FROM records AS refund
