@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import bytes_of, opens_run, ranges, sliced, whole_groups
+from farehouse.llm.batches import bytes_of, opens_run, ranges, sliced, small_batches, whole_groups
 from farehouse.llm.rows import KEY, keyed_texts
 from farehouse.llm.suffix_index import TEXT_BYTES_AT_ONCE, SuffixIndex
 from farehouse.llm.suffixes import find_anchors, strings_at
@@ -31,6 +31,7 @@ SPANS = "array<struct<start: long, end: long>>"
 STRETCHES_AT_ONCE = 10_000
 REMEMBERED_STRETCHES = 100_000
 COMPARED_AT_ONCE = 128
+WINDOWS_IN_A_TURN = 16_384
 # The numbers of windows to which the stretches of a crowded anchor are cut, one after the other.
 NARROWER = (32, 6, 1)
 
@@ -80,10 +81,12 @@ def cut_repeats(
     suspects = texts.drop("doc_id").join(materialize(anchors, "anchors"), "owner")
     stretches = suspects.mapInArrow(lambda rows: _settle_copies(_cut_stretches(length, depth, rows)), STRETCHES)
 
-    routed = _routed(stretches, length, depth, crowd).repartition("route").sortWithinPartitions("route")
-    spans = routed.mapInArrow(partial(_repeated_spans, length), "owner long, digest long, start long, end long")
-    spans = spans.groupBy("owner", "digest").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    marked = texts.join(materialize(spans, "spans"), ["owner", "digest"], "left").select("doc_id", "text", "spans")
+    with small_batches(docs.sparkSession):
+        routed = _routed(stretches, length, depth, crowd).repartition("route").sortWithinPartitions("route")
+        spans = routed.mapInArrow(partial(_repeated_spans, length), "owner long, digest long, start long, end long")
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+        spans = materialize(spans.groupBy("owner", "digest").agg(in_order.alias("spans")), "spans")
+    marked = texts.join(spans, ["owner", "digest"], "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(_cut_spans, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
 
 
@@ -190,9 +193,10 @@ def _repeated_spans(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         settled, compared = np.flatnonzero(is_settled), np.flatnonzero(~is_settled)
 
         places = ranges(offsets[compared], windows[compared])
-        strings = pa.py_buffer(strings_at(data, places, length).ravel())
-        kinds = pa.Array.from_buffers(pa.binary(length), len(places), [None, strings]).dictionary_encode().indices
-        places = places[np.bincount(kinds)[kinds] > 1]
+        # Equal windows have their anchor at the same offset, so many windows can be compared in turns.
+        turns = len(places) // WINDOWS_IN_A_TURN + 1
+        turn = ranges(-chunk["lead"].to_numpy()[compared], windows[compared]) % turns
+        places = np.sort(np.concatenate([_with_an_equal(data, places[turn == at], length) for at in range(turns)]))
 
         runs = np.flatnonzero(opens_run(places - np.arange(len(places))))
         row = np.searchsorted(offsets, places[runs], side="right") - 1
@@ -202,6 +206,13 @@ def _repeated_spans(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield spans.append_column("start", pa.array(first)).append_column("end", pa.array(end))
 
 
+def _with_an_equal(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Those of the places whose ``length`` bytes also stand at another of them."""
+    strings = pa.py_buffer(strings_at(data, places, length).ravel())
+    kinds = pa.Array.from_buffers(pa.binary(length), len(places), [None, strings]).dictionary_encode().indices
+    return places[np.bincount(kinds)[kinds] > 1]
+
+
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each text's sorted spans where they overlap or touch, and keep the bytes between them."""
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))

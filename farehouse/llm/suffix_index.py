@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import binary_column, bytes_of, opens_run, sliced
+from farehouse.llm.batches import binary_column, bytes_of, opens_run, sliced, small_batches
 from farehouse.llm.suffixes import find_anchors, strings_at
 from farehouse.operators.joins import union_all
 from farehouse.session import changed_setting, releasing_shuffles
@@ -60,7 +60,8 @@ class SuffixIndex:
 
     def add(self, texts: DataFrame) -> None:
         """Take in a batch of ``owner`` and ``text``: index it, scan it against every level, and merge levels."""
-        name = self._write_level(self._suffix_array(texts))
+        with small_batches(self._spark):
+            name = self._write_level(self._suffix_array(texts))
         batch, levels = self._read_level(name), list(self._state["levels"])
         matches, size = f"matches-{uuid.uuid4().hex}", batch.count()
 

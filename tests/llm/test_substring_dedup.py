@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farehouse.llm import substring_dedup
 from farehouse.llm.batches import offsets_of
 from farehouse.llm.substring_dedup import cut_repeats, index_batch, remove_repeated_strings
 from farehouse.llm.suffix_index import SuffixIndex
@@ -59,7 +60,8 @@ def test_planted_repeats_and_odd_rows(spark):
     result.unpersist()
 
 
-def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
+def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "WINDOWS_IN_A_TURN", 100)
     draw = random.Random(2)
 
     def noise(size):
