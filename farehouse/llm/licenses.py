@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.llm.batches import binary_column, bytes_of, offsets_of, opens_run, ranges, sliced
+from farehouse.llm.batches import binary_column, bytes_of, offsets_of, opens_run, ranges, sliced, small_batches
 from farehouse.llm.license_texts import PHRASES, TEMPLATES
 from farehouse.llm.rows import keyed_texts
 from farehouse.session import materialize
@@ -92,7 +92,8 @@ def scan_licenses(
 
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", "text")
     scanned = texts.mapInArrow(partial(_scan, pa.array(vocabulary, pa.string()), spelled), SCANNED)
-    scanned = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()), "known-words")
+    with small_batches(docs.sparkSession):
+        scanned = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()), "known-words")
 
     holders = dict(scanned.select(F.explode("words")).groupBy("col").count().collect())
     rank = {word: at for at, word in enumerate(sorted(vocabulary, key=lambda word: holders.get(number[word], 0)))}
