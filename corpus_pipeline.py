@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm.columns import WORD
@@ -32,7 +32,7 @@ from farehouse.sources.folders import Folder
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Strip each source's boilerplate lines, and drop the rejected documents, among them null and empty texts."""
-    return _restored(judge_quality(_set_aside(docs)).where("kept"), docs, recount=True)
+    return _restored(judge_quality(_set_aside(docs)).where("kept"), docs, was_cut=F.size("removed_lines") > 0)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     A text that was null or blank before stays.
     """
-    cut = drop_repeated_runs(_set_aside(docs))
-    return _restored(cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)), docs, recount=True)
+    was_cut = F.col("n_removed_lines") > 0
+    return _restored(drop_repeated_runs(_set_aside(docs)).where(~was_cut | F.col("text").rlike(WORD)), docs, was_cut)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Texts without words add nothing to a share, and are left out.
     """
-    return _restored(mix_sources(_set_aside(docs), cycled_weights).rows(), docs, recount=False)
+    return _restored(mix_sources(_set_aside(docs), cycled_weights).rows(), docs, was_cut=F.lit(False))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -100,10 +100,12 @@ def _set_aside(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "source", others.alias("others"))
 
 
-def _restored(result: DataFrame, docs: DataFrame, recount: bool) -> DataFrame:
-    """A result in the columns of ``docs``. ``recount`` brings ``n_chars`` in line with the text."""
-    fresh = {"text": F.col("text")} | ({"n_chars": F.length("text").cast("long")} if recount else {})
-    return result.select(*(fresh.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
+def _restored(result: DataFrame, docs: DataFrame, was_cut: Column) -> DataFrame:
+    """A result in the columns of ``docs``, with ``n_chars`` counted anew where the text was cut."""
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(was_cut, F.length("text")).otherwise(columns["n_chars"])
+    return result.select(*(column.alias(name) for name, column in columns.items()))
 
 
 if __name__ == "__main__":
