@@ -21,13 +21,17 @@ from farehouse.llm.rows import KEY, keyed_texts
 from farehouse.llm.suffix_index import TEXT_BYTES_AT_ONCE, SuffixIndex
 from farehouse.llm.suffixes import find_anchors, strings_at
 from farehouse.operators.joins import union_all
-from farehouse.session import materialize, temporary_folder
+from farehouse.session import estimated_bytes, full_waves, materialize, temporary_folder
 
 # The first window begins at ``start`` of its text and has its anchor at offset ``lead``. A stretch that is
 # known to be repeated as a whole has a negative lead and no ``content``.
 STRETCHES = "owner long, digest long, start long, windows long, lead long, content binary"
 SPANS = "array<struct<start: long, end: long>>"
 
+# The index is about a third of its input, so this gives files of a useful size. Spark limits their number.
+INPUT_BYTES_PER_BUCKET = 128 << 20
+MAX_BUCKETS = 100_000
+
 STRETCHES_AT_ONCE = 10_000
 REMEMBERED_STRETCHES = 100_000
 COMPARED_AT_ONCE = 128
@@ -50,7 +54,9 @@ def remove_repeated_strings(
     if batches < 1:
         raise ValueError("A corpus comes in at least one batch")
     spark = docs.sparkSession
-    index = SuffixIndex(spark, temporary_folder(spark, "suffix-index"), length, depth)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = full_waves(spark, min(estimated_bytes(docs) // INPUT_BYTES_PER_BUCKET, partitions))
+    index = SuffixIndex(spark, temporary_folder(spark, "suffix-index"), length, depth, min(buckets, MAX_BUCKETS))
     texts = _owned_texts(docs, id_col, text_col)
     for batch in range(batches):
         index.add(texts.where(F.pmod(F.xxhash64("owner"), batches) == batch))

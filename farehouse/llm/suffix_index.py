@@ -91,12 +91,14 @@ class SuffixIndex:
         apart = F.concat("prefix", F.unhex(F.hex(F.xxhash64("owner", "position", F.spark_partition_id()))))
         suffixes = suffixes.withColumn("prefix", F.when(F.col("leads"), F.col("prefix")).otherwise(apart))
 
-        run = Window.partitionBy("prefix").orderBy("owner", "position")
+        # This is the bucket that Spark's writer will choose, so each task writes one file.
+        buckets = self._state["buckets"]
+        dealt = suffixes.withColumn("bucket", F.pmod(F.hash("prefix"), buckets)).repartitionById(buckets, "bucket")
+        run = Window.partitionBy("prefix", "bucket").orderBy("owner", "position")
         is_first = F.row_number().over(run) == 1
         has_company = ~is_first | F.lead("position").over(run).isNotNull()
-        return suffixes.repartition(self._state["buckets"], "prefix").withColumns(
-            {"repeated": F.col("repeated") | has_company, "leads": F.col("leads") & is_first}
-        )
+        marked = dealt.withColumns({"repeated": F.col("repeated") | has_company, "leads": F.col("leads") & is_first})
+        return marked.drop("bucket")
 
     def _write_level(self, suffixes: DataFrame) -> str:
         name = f"level_{uuid.uuid4().hex}"
