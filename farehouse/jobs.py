@@ -17,7 +17,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of ``(spark, data_dir)`` whose other arguments are keywords."""
+    """Every job by name: the public functions from ``(spark, data_dir)`` and keywords to a DataFrame."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -47,4 +47,5 @@ def sql_definition(job: Job) -> str | None:
 def _is_job(member: object, module: str) -> bool:
     if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
         return False
-    return inspect.getfullargspec(member).args == ["spark", "data_dir"]
+    signature = inspect.getfullargspec(member)
+    return signature.args == ["spark", "data_dir"] and signature.annotations.get("return") == "DataFrame"
