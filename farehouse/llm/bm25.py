@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,8 @@ from farehouse.llm.batches import bytes_of, offsets_of, opens_run, ranges, slice
 
 K1, B = 1.2, 0.75
 ID_BYTES_AT_ONCE = 1 << 19
+# A term is common if over one in so many documents of a shard hold it. Its row is at most that many times its list.
+COMMON_ONE_IN = 16
 
 
 @dataclass(frozen=True)
@@ -73,25 +75,41 @@ class Bm25:
 
 
 class InvertedIndex:
-    """The documents of one shard by term."""
+    """The documents of one shard by term: a list of them for a rare term, and a full row of weights for a common one.
+
+    Many queries can share one pass over those rows, which makes it affordable to ask with every term of a text.
+    """
 
     def __init__(self, postings: Postings) -> None:
         self.by_doc = postings
         self.size = len(postings.starts) - 1
-        order = np.argsort(postings.terms, kind="stable")
-        self.docs = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(postings.starts)).take(order)
-        self.weights = postings.weights.take(order)
-        self.lengths = np.bincount(postings.terms)
+        docs = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(postings.starts))
+        holders = np.bincount(postings.terms)
+        is_common = holders * COMMON_ONE_IN > self.size
+
+        # All rare terms share row 0, which is left empty.
+        self.row_of = np.cumsum(is_common, dtype=np.int32) * is_common
+        self.rows = np.zeros((is_common.sum() + 1, self.size), np.float32)
+        row = self.row_of.take(postings.terms)
+        self.rows[row, docs] = postings.weights
+        self.rows[0] = 0
+
+        rare = np.flatnonzero(row == 0)
+        rare = rare.take(np.argsort(postings.terms.take(rare), kind="stable"))
+        self.docs, self.weights = docs.take(rare), postings.weights.take(rare)
+        self.lengths = holders * ~is_common
         self.starts = offsets_of(self.lengths)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The score of every document for the query made of the seed's heaviest terms."""
-        own = slice(self.by_doc.starts[seed], self.by_doc.starts[seed + 1])
-        query = self.by_doc.terms[own]
-        if len(query) > query_terms:
-            query = query[self.by_doc.weights[own].argpartition(-query_terms)[-query_terms:]]
-        hits = ranges(self.starts[query], self.lengths[query])
-        return np.bincount(self.docs.take(hits), self.weights.take(hits), self.size)
+    def scores(self, seeds: Sequence[int]) -> np.ndarray:
+        """For each seed, the score of every document for the query made of all the seed's distinct terms."""
+        asked = np.zeros((len(seeds), len(self.rows)), np.float32)
+        scores = np.empty((len(seeds), self.size), np.float32)
+        for at, seed in enumerate(seeds):
+            query = self.by_doc.terms[self.by_doc.starts[seed] : self.by_doc.starts[seed + 1]]
+            asked[at, self.row_of.take(query)] = 1
+            hits = ranges(self.starts.take(query), self.lengths.take(query))
+            scores[at] = np.bincount(self.docs.take(hits), self.weights.take(hits), self.size)
+        return scores + asked @ self.rows
 
 
 def _term_counts(ids: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, ...]:

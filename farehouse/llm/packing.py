@@ -23,6 +23,9 @@ PIECES = "doc_id long, row_id long, start long, length long, doc_tokens long, se
 
 # A document burdens its shard like so many more tokens, which bounds the number of tiny ones in a shard.
 DOCUMENT_LOAD = 256
+SEEDS_AT_ONCE = 64
+# Both lie below every BM25 score.
+COPY_SCORE, USED_SCORE = -1.0, -2.0
 
 
 def pack_by_retrieval(
@@ -33,12 +36,12 @@ def pack_by_retrieval(
     text_col: str = "text",
     window: int = 2048,
     shard_tokens: int = 3_000_000,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Cut the tokens of all documents into pieces, and lay those into sequences of ``window`` tokens.
 
-    A seed document opens a window, and its best unused neighbours follow until the window is full. The rest
-    of the document that overflows is the seed of the next. So only the last sequence of a shard needs padding.
+    A seed document opens a window, and its best unused neighbours, by all its terms, follow until the window is full.
+    The rest of the document that overflows seeds a later one. So only the last sequence of a shard needs padding.
+    A copy of a document in the window would teach a model to copy, and joins only if the shard has nothing else left.
 
     Returns per piece: ``doc_id``; ``row_id``, which tells the input rows apart; its ``start`` and ``length``
     among the ``doc_tokens``; its ``sequence_id`` and ``offset`` there; and ``ids``, as little-endian 32-bit numbers.
@@ -47,8 +50,8 @@ def pack_by_retrieval(
     and a long one runs through as many sequences as it needs. Equal scores go to the smaller id.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if min(window, shard_tokens, query_terms) < 1:
-        raise ValueError("Windows, shards and queries cannot be empty")
+    if min(window, shard_tokens) < 1:
+        raise ValueError("Windows and shards cannot be empty")
     id_type = vocabulary.id_type
     tokenized = tokenize(keyed_texts(docs, id_col, text_col), vocabulary)
     with small_batches(docs.sparkSession):
@@ -61,7 +64,8 @@ def pack_by_retrieval(
         ids = shard["ids"].combine_chunks()
         data, offsets = bytes_of(ids)
         lengths = np.diff(offsets) // id_type.itemsize
-        pieces = _fill_windows(InvertedIndex(bm25.postings(ids)), lengths.tolist(), window, query_terms)
+        kinds = ids.dictionary_encode().indices.to_numpy()
+        pieces = _fill_windows(InvertedIndex(bm25.postings(ids)), lengths, kinds, window)
         doc, start, length, sequence, offset = np.array(sorted(pieces), np.int64).T
         return pa.table(
             {
@@ -114,19 +118,29 @@ def _sharded(tokenized: DataFrame, bm25: Bm25, shard_tokens: int) -> DataFrame:
     return sharded.repartitionById(int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
 
 
-def _fill_windows(index: InvertedIndex, lengths: list[int], window: int, query_terms: int) -> Iterator[tuple]:
-    """The pieces of a shard as (document, start, length, sequence, offset)."""
-    used = np.zeros(len(lengths), bool)
-    doc = sequence = offset = 0
-    for _ in lengths:
-        used[doc], start, is_seed = True, 0, False
-        while start < lengths[doc]:
-            is_seed = offset == 0
-            length = min(lengths[doc] - start, window - offset)
-            yield doc, start, length, sequence, offset
-            start += length
-            sequence, offset = (sequence + 1, 0) if offset + length == window else (sequence, offset + length)
-        if is_seed:
-            scores = np.where(used, -1.0, index.scores(doc, query_terms))
-        scores[doc] = -1.0
-        doc = int(scores.argmax())
+def _fill_windows(index: InvertedIndex, lengths: np.ndarray, kinds: np.ndarray, window: int) -> Iterator[tuple]:
+    """The pieces of a shard as (document, start, length, sequence, offset). Equal documents are of one kind."""
+    left, placed = lengths.copy(), 0
+    for seed, scores in _seeds(index, lengths, left):
+        doc = seed
+        while left[doc]:
+            sequence, offset = divmod(placed, window)
+            length = min(left[doc], window - offset)
+            yield doc, lengths[doc] - left[doc], length, sequence, offset
+            left[doc] -= length
+            placed += length
+            if placed % window:
+                np.minimum(scores, COPY_SCORE, out=scores, where=kinds == kinds[doc])
+                scores[doc] = USED_SCORE
+                doc = scores.argmax()
+            elif doc != seed:
+                break
+
+
+def _seeds(index: InvertedIndex, lengths: np.ndarray, left: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Documents that still have tokens ``left``, those that were cut first, each with its neighbours' scores."""
+    while len(unused := np.flatnonzero(left)):
+        seeds = unused[np.argsort(left[unused] == lengths[unused], kind="stable")[:SEEDS_AT_ONCE]]
+        for seed, scores in zip(seeds, index.scores(seeds), strict=True):
+            if left[seed]:
+                yield seed, np.where(left > 0, scores, USED_SCORE)

@@ -70,20 +70,31 @@ def test_a_window_holds_one_topic(spark, vocabulary):
     assert list(map(len, mixed.values())) == [1] * 12
 
 
-def test_the_index_scores_by_the_bm25_formula(spark):
+def test_copies_of_a_document_go_to_different_windows(spark, vocabulary):
+    rows = [(at, f"the {animal} sleeps") for at, animal in enumerate(["cat", "dog", "horse", "cow"])] * 3
+    windows = defaultdict(list)
+    for piece in pack_by_retrieval(frame(spark, rows), vocabulary, window=16).collect():
+        windows[piece.sequence_id].append(piece.doc_id)
+    assert list(map(sorted, windows.values())) == [[0, 1, 2, 3]] * 3
+
+
+def test_the_index_scores_all_common_and_rare_terms_by_the_bm25_formula(spark):
     draw = np.random.default_rng(6)
-    docs = [draw.integers(0, 30, draw.integers(1, 50)).tolist() for _ in range(40)]
+    docs = [(draw.zipf(1.2, draw.integers(1, 200)) % 900).tolist() for _ in range(40)]
     lengths = np.array(list(map(len, docs)))
     ids = binary_column(np.concatenate(docs).astype("<u2"), offsets_of(lengths))
-    bm25 = Bm25.fit(spark.createDataFrame([(value,) for value in ids.to_pylist()], "ids binary"), 30, np.dtype("<u2"))
+    bm25 = Bm25.fit(spark.createDataFrame([(value,) for value in ids.to_pylist()], "ids binary"), 900, np.dtype("<u2"))
+
+    frequencies = Counter(term for doc in docs for term in set(doc))
 
     def weight(term, doc):
-        holders, count = sum(term in other for other in docs), doc.count(term)
+        holders, count = frequencies[term], doc.count(term)
         idf = np.log(1 + (40 - holders + 0.5) / (holders + 0.5))
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(doc) / lengths.mean()))
 
-    expected = [sum(weight(term, doc) for term in set(docs[3])) for doc in docs]
-    assert InvertedIndex(bm25.postings(ids)).scores(3, 30) == pytest.approx(expected, rel=1e-5)
+    seeds = [3, lengths.argmax(), lengths.argmin()]
+    expected = np.array([[sum(weight(term, doc) for term in set(docs[seed])) for doc in docs] for seed in seeds])
+    assert InvertedIndex(bm25.postings(ids)).scores(seeds) == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.mark.parametrize(("words", "sizes"), [(19, [(16, 16), (4, 4)]), (20, [(16, 16), (5, 16)])])
