@@ -7,20 +7,23 @@ with a crowded partition or with the number of queries.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from farehouse.llm.batches import offsets_of
 from farehouse.llm.routing import Router, balanced_parts, fit_router, neighbour_graph
 from farehouse.llm.rows import named
 from farehouse.llm.samples import bounded_sample
 from farehouse.session import materialize
+from farehouse.sources.folders import Folder
 
 SAMPLES_PER_PARTITION = 64
 BLOCK_ROWS = 8192
@@ -29,16 +32,18 @@ PAIRS_AT_ONCE = 1 << 12
 # A matrix product may round a cosine differently from the final formula, but by far less than this.
 ROUNDING = 1e-12
 
+MODEL_FILE = "router.json"
 CELL = ("partition", "row_block", "query_block")
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "partition": pa.int32()})
 
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """The classifier, and every usable vector as ``vec_id``, ``vector`` and ``partition`` in the shared folder."""
+    """The classifier, every usable vector as ``vec_id``, ``vector`` and ``partition``, and each partition's size."""
 
     router: Router
     rows: DataFrame
+    sizes: np.ndarray
 
     @classmethod
     def build(
@@ -68,7 +73,23 @@ class PartitionIndex:
             graph = neighbour_graph(vectors.sparkSession, units)
             router = fit_router(units, graph, balanced_parts(units, graph, partitions, seed), partitions)
         placed = _route(usable, router, 1).select("vec_id", "vector", F.col("partitions")[0].alias("partition"))
-        return cls(router, materialize(placed, "partitions"))
+        placed = materialize(placed, "partitions")
+        sizes = dict(placed.groupBy("partition").count().collect())
+        return cls(router, placed, np.array([sizes.get(partition, 0) for partition in range(len(router.bias))]))
+
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application, in a new folder. It can be loaded only once it is complete."""
+        target = Folder(self.rows.sparkSession, folder)
+        self.rows.write.parquet(f"{target.path}/rows", compression="zstd")
+        model = {"weights": self.router.weights, "bias": self.router.bias, "sizes": self.sizes}
+        target.publish_text(MODEL_FILE, json.dumps({name: values.tolist() for name, values in model.items()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PartitionIndex:
+        """The index that :meth:`save` left in a folder."""
+        source = Folder(spark, folder)
+        model = {name: np.array(values) for name, values in json.loads(source.read_text(MODEL_FILE)).items()}
+        return cls(Router(model["weights"], model["bias"]), spark.read.parquet(f"{source.path}/rows"), model["sizes"])
 
     @property
     def partitions(self) -> int:
@@ -98,7 +119,8 @@ class PartitionIndex:
 
         The score is the cosine of the original vectors in double precision, and ties go to the smaller id.
         Rows with the query's own id are no candidates. Queries are held to the same rules as indexed rows,
-        and those that share an id get one list between them.
+        and those that share an id get one list between them. A query whose ``probes`` partitions are too small to
+        hold ``k`` rows beside its own visits the next most probable ones as well.
         """
         if min(k, probes, block_rows) < 1:
             raise ValueError("A search needs at least one neighbour, one probe and one row in a block")
@@ -106,7 +128,7 @@ class PartitionIndex:
         return nearest.select("query_id", "rank", "vec_id", "score")
 
     def _nearest(self, queries: DataFrame, k: int, probes: int, block_rows: int) -> DataFrame:
-        routed = materialize(_route(queries, self.router, probes), "routed-queries")
+        routed = materialize(_route(queries, self.router, probes, self.sizes, k + 1), "routed-queries")
         visits = routed.select("vec_id", "vector", F.explode("partitions").alias("partition"))
 
         def blocks(side: DataFrame, name: str) -> DataFrame:
@@ -140,15 +162,17 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & has_direction).distinct()
 
 
-def _route(rows: DataFrame, router: Router, probes: int) -> DataFrame:
-    """The rows with their most probable ``partitions``, the best first."""
+def _route(rows: DataFrame, router: Router, probes: int, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """The rows with their most probable ``partitions``, best first: ``probes``, or enough to hold ``least`` rows."""
     width = len(router.weights)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = router.ranked(_units(_matrix(batch["vector"], width))[:, :width])[:, :probes]
-            lists = pa.FixedSizeListArray.from_arrays(best.ravel(), best.shape[1])
-            yield batch.append_column("partitions", lists.cast(pa.list_(pa.int32())))
+            best = router.ranked(_units(_matrix(batch["vector"], width))[:, :width])
+            visited = np.zeros(best.shape, bool) if sizes is None else sizes[best].cumsum(axis=1) - sizes[best] < least
+            visited[:, :probes] = True
+            offsets = offsets_of(visited.sum(axis=1)).astype(np.int32)
+            yield batch.append_column("partitions", pa.ListArray.from_arrays(offsets, best[visited]))
 
     return rows.mapInArrow(route, f"{rows.schema.toDDL()}, partitions array<int>")
 

@@ -59,6 +59,21 @@ def test_probing_everything_is_exact_with_a_hot_vector_and_small_blocks(spark):
     assert lists(index.search(rows, 5, index.partitions, block_rows=100)) == brute_force.nearest(vectors, vectors, 5)
 
 
+def test_a_query_visits_more_partitions_where_its_own_are_too_small(spark):
+    rows = frame(spark, clustered(600).items(), VECTORS)
+    index = PartitionIndex.build(rows)
+    assert index.sizes.sum() == 600 and index.sizes.max() < 200
+    assert list(map(len, lists(index.search(rows.where("vec_id < 10"), 200, 1)).values())) == [200] * 10
+
+
+def test_a_saved_index_answers_as_before(spark, tmp_path):
+    rows = frame(spark, clustered(600).items(), VECTORS)
+    index = PartitionIndex.build(rows)
+    index.save(str(tmp_path / "index"))
+    loaded = PartitionIndex.load(spark, str(tmp_path / "index"))
+    assert lists(loaded.search(rows, 5, 2)) == lists(index.search(rows, 5, 2))
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3.0]), (2, [1e-40, 1e-40]), (3, [-3e38, 0.0])]
     unusable = [(None, [1.0, 0.0]), (4, None), (5, []), (6, [0.0, -0.0]), (7, [1.0, None])]
