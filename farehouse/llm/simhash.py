@@ -30,6 +30,8 @@ SHINGLES_AT_ONCE = 1 << 16
 # Buckets are keyed by enough segments that about so many fingerprints, at most, meet by chance.
 CHANCE_MEETINGS = 64
 MAX_KEY_SEGMENTS = 5
+# Which segments are equal, and their bits.
+BUCKET = ["key", "bits"]
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and the component is named after the
     smallest id that links reach. Equal fingerprints are searched once, however many rows have them, and a
-    bucket of more than ``block_rows`` is compared block against block in separate tasks.
+    bucket of more than ``block_rows`` is searched in blocks, by separate tasks.
 
     A text without words, or null, has fingerprint zero and links like any other. Rows with a null id take
     part, and a component of only such rows has a null id. Sharing an id does not link two rows.
@@ -136,19 +138,53 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def linked_fingerprints(fingerprints: DataFrame, ring: Ring, block_rows: int) -> DataFrame:
-    """Edges ``(node, other)`` that connect distinct fingerprints just as all their links would."""
+    """Edges ``(node, other)`` that connect distinct fingerprints just as all their links would.
+
+    A crowded bucket is dealt into blocks, and each block is first searched by itself. That already connects nearly
+    all of a large group of near copies, whose members then need not be compared with each other again.
+    """
     value = F.col("fingerprint")
     masked = F.array(*(value.bitwiseAND(F.lit(int(ring.mask(key).view(np.int64)))) for key in ring.keys))
-    entries = fingerprints.select(value, F.posexplode(masked).alias("key", "bits"))
-    sizes = entries.groupBy("key", "bits").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    entries = join_summary(entries, sizes.where("blocks > 1"), ["key", "bits"], "left").fillna({"blocks": 1})
-
-    # Every two blocks of a bucket meet in one tile.
-    block = F.pmod(F.xxhash64(value), F.col("blocks"))
-    entries = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.xxhash64("key", "bits", F.least(block, "partner"), F.greatest(block, "partner"))
-    side = F.signum(block - F.col("partner")).cast("byte")
-    tiles = entries.select(tile.alias("tile"), "key", side.alias("side"), value)
+    entries = fingerprints.select(value, F.posexplode(masked).alias(*BUCKET))
+    sizes = entries.groupBy(BUCKET).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    crowded = materialize(sizes.where("blocks > 1"), "crowded-buckets")
+
+    block = F.pmod(F.xxhash64(value, "key"), F.coalesce("blocks", F.lit(1)))
+    within = _search_tiles(entries.join(crowded, BUCKET, "left").withColumns({"block": block, "partner": block}), ring)
+    if crowded.isEmpty():
+        return within
+    known = component_roots(within)
+    members = entries.join(crowded, BUCKET, "left_semi").join(known.toDF("fingerprint", "root"), "fingerprint", "left")
+    members = materialize(members.withColumn("root", F.coalesce("root", value)), "crowded-fingerprints")
+    return known.toDF("node", "other").union(_search_tiles(open_tiles(members, block_rows), ring))
+
+
+def open_tiles(members: DataFrame, block_rows: int) -> DataFrame:
+    """Each member of a bucket with its ``block``, once for every ``partner`` block that it must still meet.
+
+    Members of one ``root`` are known to be connected. The largest such group of a bucket meets only the loose
+    members, that is all others, and those also meet each other.
+    """
+    largest = F.max("count")
+    layout = members.groupBy(*BUCKET, "root").count().groupBy(BUCKET)
+    layout = layout.agg(
+        F.max_by("root", "count").alias("main_root"),
+        F.ceil(largest / block_rows).alias("main_blocks"),
+        F.ceil((F.sum("count") - largest) / block_rows).alias("loose_blocks"),
+    )
+    is_main, main, loose = F.col("root") == F.col("main_root"), F.col("main_blocks"), F.col("loose_blocks")
+    ticket = F.xxhash64("fingerprint")
+    block = F.when(is_main, loose + F.pmod(ticket, main)).otherwise(F.pmod(ticket, loose))
+    partners = F.sequence(F.lit(0), F.when(is_main, loose).otherwise(loose + main) - 1)
+    unsettled = join_summary(members, layout.where(loose > 0), BUCKET)
+    return unsettled.select(*BUCKET, "fingerprint", block.alias("block"), F.explode(partners).alias("partner"))
+
+
+def _search_tiles(entries: DataFrame, ring: Ring) -> DataFrame:
+    """The edges within each tile, which is a ``block`` of a bucket together with its ``partner``."""
+    tile = F.xxhash64(*BUCKET, F.least("block", "partner"), F.greatest("block", "partner"))
+    side = F.signum(F.col("block") - F.col("partner")).cast("byte")
+    tiles = entries.select(tile.alias("tile"), "key", side.alias("side"), "fingerprint")
     tiles = tiles.repartition("tile").sortWithinPartitions("key", "tile")
     return tiles.mapInArrow(partial(_link_tiles, ring), "node long, other long")
 

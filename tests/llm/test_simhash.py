@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farehouse.llm.components import component_roots, local_roots
-from farehouse.llm.simhash import Ring, drop_near_duplicates, linked_fingerprints, near_duplicate_groups, simhash
+from farehouse.llm.simhash import (
+    Ring,
+    drop_near_duplicates,
+    linked_fingerprints,
+    near_duplicate_groups,
+    open_tiles,
+    simhash,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, prose, unordered, with_clashes
 
@@ -42,6 +49,12 @@ def test_a_dense_group_gives_few_edges(spark):
     assert edges.count() < 10 * len(values)
 
 
+@pytest.mark.parametrize(("loose", "entries"), [(0, 0), (3, 10_000 + 3 * 1001)])
+def test_a_connected_group_is_not_compared_with_itself_again(spark, loose, entries):
+    members = spark.range(-10_000, loose).selectExpr("0 key", "0L bits", "id fingerprint", "greatest(id, -1) root")
+    assert open_tiles(members, block_rows=10).count() == entries
+
+
 def test_keys_widen_with_the_corpus():
     assert [Ring.sized_for(count, 4).equal for count in (0, 10**5, 10**8, 10**10, 10**11)] == [1, 1, 2, 3, 4]
 
