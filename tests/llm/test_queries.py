@@ -1,4 +1,4 @@
-"""The jobs on the sample tables agree with brute force."""
+"""The jobs on the sample tables agree with brute force, and with the SQL beside them."""
 
 import base64
 import hashlib
@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import cycle
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 from farehouse.llm import queries
 from farehouse.llm.license_texts import PHRASES, TEMPLATES
 from tests.llm import brute_force
+from tests.llm.corpora import odd_rows, prose
+from tests.support import assert_matches_sql
 
 
 def table(folder, name):
@@ -31,6 +34,26 @@ def texts(small):
     return dict(sorted(zip(documents["doc_id"], documents["text"])))
 
 
+@pytest.fixture(scope="module")
+def repetitive(tmp_path_factory):
+    """Made-up documents and pages, among them copies, blank ones, and many that share a footer."""
+    footer = prose(0, 48)
+    texts = [f"{prose(at, 5 * at)}\nPage {at}  of 99\n\n{footer if at % 4 else footer.upper()}" for at in range(1, 40)]
+    texts += [text for _, text, _ in odd_rows(3000)] + texts[:5]
+    folder, ids = tmp_path_factory.mktemp("repetitive"), range(len(texts))
+    sources = [("a", "b", None)[at % 3] for at in ids]
+    pq.write_table(pa.table({"doc_id": ids, "text": texts, "source": sources}), folder / "documents.parquet")
+    pq.write_table(pa.table({"page_id": ids, "url": sources, "html": texts}), folder / "pages.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["medium", "repetitive"])
+@pytest.mark.parametrize("job", [queries.quality_verdicts, queries.repeated_line_removal, queries.archived_pages])
+def test_job_matches_its_sql(request, spark, job, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, folder), job, folder)
+
+
 def test_repeated_string_removal(spark, small, texts):
     outcomes = zip(texts, brute_force.without_repeated_strings(texts.values(), 200))
     expected = [(at, n, n - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for at, (n, runs, kept) in outcomes]
