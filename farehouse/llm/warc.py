@@ -37,8 +37,8 @@ BLANK_LINE = b"\r\n\r\n"
 
 BYTES_AT_ONCE = 4 << 20
 INPUT_STEP = 16 << 10
-# Pages resemble each other most where they begin, and this bounds the sample.
-SAMPLE_PAYLOAD_BYTES = 16 << 10
+# Spark's writer chooses the first suffix, and the archives are then given the second.
+WRITTEN_SUFFIX, SUFFIX = ".txt", ".warc.zst"
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -68,6 +68,7 @@ def write_archives(
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     sample_records: int = 2000,
+    sample_payload_bytes: int = 16 << 10,
     dictionary_bytes: int = 112 << 10,
     archive_bytes: int = 32 << 20,
     level: int = 3,
@@ -76,7 +77,8 @@ def write_archives(
 
     Of the rows with the same payload of at least ``min_revisit_bytes``, the one with the smallest id becomes a
     ``response`` and the others a ``revisit`` of it. The dictionary is trained on at most ``sample_records``
-    records, drawn from all of them.
+    records, drawn from all of them, and on the first ``sample_payload_bytes`` of each, where pages are most alike.
+    The sample bears only on how well the archives compress.
 
     A null page has an empty payload. A null or empty URL is written as ``about:blank``, and characters that a
     header cannot hold are percent-encoded. Null ids count as the largest, and rows that tie for the smallest
@@ -88,7 +90,7 @@ def write_archives(
         text_of(url_col).alias("url"),
         text_of(html_col).cast("binary").alias("payload"),
     )
-    sample = rows.select("page_id", "url", F.substring("payload", 1, SAMPLE_PAYLOAD_BYTES).alias("payload"))
+    sample = rows.select("page_id", "url", F.substring("payload", 1, sample_payload_bytes).alias("payload"))
     sample = bounded_sample(sample, sample_records, sample.columns).collect()
     dictionary = _train([_record(moment, *row) for row in sample or [(None, "", b"")]], dictionary_bytes, level)
 
@@ -110,7 +112,7 @@ def write_archives(
     # The text writer copies bytes as they are. It insists on ending a row, which an empty frame can do.
     writer = archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=struct.pack(SKIPPABLE_HEAD, FILLER_MAGIC, 0).decode())
-    Folder(pages.sparkSession, folder).change_suffix(".txt", ".warc.zst")
+    Folder(pages.sparkSession, folder).change_suffix(WRITTEN_SUFFIX, SUFFIX)
 
 
 def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
@@ -118,8 +120,10 @@ def read_archives(spark: SparkSession, folder: str, *, payloads: bool = True) ->
 
     ``payload_bytes`` and ``payload_digest`` describe the page's payload also for a revisit, whose ``payload`` is
     null. Without ``payloads`` it is always null. A damaged frame or a wrong digest raises an error.
+    Archives that a stopped writer had completed but not yet renamed are read too.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
+    names = f"{{*{SUFFIX},part-*{WRITTEN_SUFFIX}}}"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
     return files.select("path", "content").mapInArrow(partial(_read, payloads), from_arrow_schema(RECORD_SCHEMA))
 
 

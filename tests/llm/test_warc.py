@@ -13,6 +13,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from farehouse.llm.warc import read_archives, write_archives
+from farehouse.sources.folders import Folder
 from tests.llm.corpora import frame, prose, unordered, with_clashes
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -87,5 +88,10 @@ def test_an_archive_that_was_cut_off_is_refused(spark, tmp_path):
         read_archives(spark, str(tmp_path / "cut")).collect()
 
 
+def test_no_record_is_lost_if_the_writer_stops_before_it_names_the_archives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "change_suffix", lambda *_: None)
+    assert len(round_trip(spark, tmp_path / "stopped", SITE)) == len(SITE)
+
+
 def test_empty_table(spark, tmp_path):
     assert round_trip(spark, tmp_path / "empty", []) == []
