@@ -28,6 +28,9 @@ from farehouse.llm.rows import named
 from farehouse.llm.simhash import drop_near_duplicates
 from farehouse.session import build_session, releasing_shuffles, scratch_folder
 from farehouse.sources.folders import Folder
+from farehouse.sources.inputs import input_path
+
+INPUT_NOTE = "_input"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -79,9 +82,12 @@ def run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) ->
 
     The stages write below ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
     Run again on the same ``output_dir``, the pipeline goes on after the last stage that was completed.
+    It refuses to if the documents are others than then, or have changed.
     """
     output = Folder(spark, output_dir or scratch_folder(spark, "corpus"))
     docs = read_table(spark, data_dir)
+    if output_dir:
+        _claim(output, Folder(spark, input_path(data_dir, "documents")).describe())
     for name, stage in STAGES:
         attempts = [Folder(spark, f"{output.path}/{attempt}") for attempt in output.names(f"{name}-*")]
         path = next((attempt.path for attempt in attempts if attempt.count("_SUCCESS")), None)
@@ -94,6 +100,14 @@ def run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) ->
     return docs
 
 
+def _claim(output: Folder, documents: str) -> None:
+    """Tie the output folder to one state of the input, so that no later run takes stale stages for its own."""
+    if not output.count(INPUT_NOTE):
+        output.publish_text(INPUT_NOTE, documents)
+    elif output.read_text(INPUT_NOTE) != documents:
+        raise ValueError(f"{output.path} holds the stages of other documents; choose a new output folder")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The columns that the operators read, and all but the text in a struct, where no result can replace them."""
     others = F.struct(*(named(name) for name in docs.columns if name != "text"))

@@ -59,6 +59,15 @@ def test_later_stages_take_odd_rows_too(spark, stage):
     assert stage(spark, with_clashes(frame(spark, odd_rows(5000))), "").count() >= 8
 
 
+def test_the_stages_of_other_documents_are_not_resumed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    docs, output = write_documents(spark, tmp_path, [(1, prose(1), "a")]), str(tmp_path / "out")
+    corpus_pipeline.run(spark, str(tmp_path), output_dir=output)
+    docs.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, str(tmp_path), output_dir=output)
+
+
 def test_empty_table(spark, tmp_path):
     write_documents(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
