@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# A rename mostly waits for the storage to answer.
+RENAMES_AT_ONCE = 32
+
 
 class Folder:
     """A folder on a Hadoop file system. It is created by the first write."""
@@ -42,10 +46,14 @@ class Folder:
 
     def change_suffix(self, old: str, new: str) -> None:
         """Give the files that Spark has just written here the suffix of their real format."""
-        for name in self.names(f"part-*{old}"):
+
+        def rename(name: str) -> None:
             if not self._files.rename(self._child(name), self._child(name.removesuffix(old) + new)):
                 raise OSError(f"{self.path}/{name} could not be renamed")
 
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, self.names(f"part-*{old}")))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
