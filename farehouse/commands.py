@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans import YEAR
-from farehouse.plans.governance.access import SECURE_TABLE
+from farehouse.plans.governance.access import GOVERNED_VIEW, SECURE_TABLE
 from farehouse.plans.governance.attachment import POLICIES, role_guard, set_policies
 from farehouse.plans.ingest.staged_files import load_new_files
 from farehouse.plans.ingest.zones import HEADER_NAMES, publish_zones
@@ -23,7 +23,7 @@ from farehouse.sources.csv_lines import parse_by_header, read_lines
 from farehouse.sources.inputs import input_path, list_landing, read_input, read_landing
 from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import INT, STRING, ZONE, schema_of
-from farehouse.sources.warehouse import LAYERS, Warehouse
+from farehouse.sources.warehouse import Warehouse
 
 HISTORY = schema_of(version=INT, committed_at=STRING, action=STRING, metrics=STRING)
 
@@ -67,16 +67,18 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str, *, role: str |
     """Run a Spark SQL query on the stored tables, which it names as in marts.fct_trips.
 
     With a ``role``, every table obeys its policies under its own name; see ``govern``. The statement must then be
-    a query, and cannot name files.
+    a query, and can name neither files nor anything else in the catalog that is not of this warehouse.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if role is None:
         warehouse.register()
         return spark.sql(statement)
-    _require_query_on_tables(spark, statement)
-    warehouse.register(guard=role_guard(warehouse, role))
+    governed = warehouse.names_used()
+    warehouse.register(*governed, guard=role_guard(warehouse, role))
     if warehouse.table(SECURE_TABLE).exists():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW marts_governed_trips AS SELECT * FROM {SECURE_TABLE}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {GOVERNED_VIEW} AS SELECT * FROM {SECURE_TABLE}")
+        governed.append(GOVERNED_VIEW)
+    _require_query_on(spark, statement, governed)
     return spark.sql(statement)
 
 
@@ -111,11 +113,14 @@ def export_usage(spark: SparkSession, event_log_dir: str, usage_dir: str, *, acc
     return read_input(spark, usage_dir, "warehouse_metering")
 
 
-def _require_query_on_tables(spark: SparkSession, statement: str) -> None:
+def _require_query_on(spark: SparkSession, statement: str, names: Sequence[str]) -> None:
     """Spark's parser refuses anything but a query, and lists what that reads from."""
     parsed = spark._jsparkSession.sessionState().sqlParser().parseQuery(statement).toString()
-    if "UnresolvedIdentifier" in parsed or set(re.findall(r"UnresolvedRelation \[([^,\]]*),", parsed)) - set(LAYERS):
-        raise PermissionError(f"A role can read only the tables of the layers {LAYERS}, by name")
+    read = {parts.lower().replace(", ", ".") for parts in re.findall(r"UnresolvedRelation \[([^\]]*)", parsed)}
+    # A plain name that the catalog does not know can only be one that the statement itself defines.
+    foreign = [name for name in read - set(names) if not name.isidentifier() or spark.catalog.tableExists(name)]
+    if foreign or "UnresolvedIdentifier" in parsed:
+        raise PermissionError("A role can read only the tables and views of the warehouse, by name")
 
 
 COMMANDS = (refresh, advance, sql, govern, history, restore, export_usage)

@@ -28,6 +28,7 @@ PRIVILEGED_ROLES = ("ACCOUNTADMIN", "DATA_ENGINEER")
 LICENSE = "driver_license"
 
 SECURE_TABLE = STORED_AS["licensed_trips"]
+GOVERNED_VIEW = "marts_governed_trips"
 ENTITLEMENT_TABLE = STORED_AS["role_borough_map"]
 ENTITLEMENT = INPUTS["role_borough_map"]
 LICENSED_COLUMNS = INPUTS["licensed_trips"].names
@@ -88,7 +89,7 @@ def governed_trips_analyst(spark: SparkSession, data_dir: str, *, role: str = "A
     """
     trips = input_query(spark, data_dir, "licensed_trips")
     query = policies_in_force(spark, data_dir).query_as(trips, LICENSED_COLUMNS, role)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW marts_governed_trips AS {query}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {GOVERNED_VIEW} AS {query}")
     return spark.sql(query)
 
 

@@ -48,13 +48,18 @@ class Warehouse:
         writes = [partial(self.table(f"{layer}.{name}").replace, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes), strict=True))
 
+    def names_used(self) -> list[str]:
+        """The names of all tables and views that have a folder, dropped ones included."""
+        folder = Folder(self.spark, self.root)
+        return [f"{layer}.{name}" for layer in LAYERS for name in folder.names(f"{layer}/*") if name.isidentifier()]
+
     def table_names(self) -> list[str]:
         """The names of the tables that exist, layer by layer."""
-        return [name for name in self._names_used() if self.table(name).exists()]
+        return [name for name in self.names_used() if self.table(name).exists()]
 
     def all_tables(self) -> list[Table]:
         """Every table that was ever written, dropped ones included."""
-        return [self.table(name) for name in self._names_used()]
+        return [self.table(name) for name in self.names_used()]
 
     def write_note(self, name: str, subject: str, content: object) -> None:
         """Keep a small lasting note on a name. It takes the place of earlier ones on the subject."""
@@ -85,8 +90,9 @@ class Warehouse:
 
         Each layer becomes a schema, and each table a view of its present version behind the ``guard``.
         Readers keep seeing that version, whatever is written meanwhile, until this is called again.
+        A view reads its source table behind the guard as well.
         """
-        for name in names or self._names_used():
+        for name in names or self.names_used():
             _define_view(self.spark, name, self._query(name, guard))
 
     def read(self, name: str, guard: Guard | None = None) -> DataFrame:
@@ -104,21 +110,19 @@ class Warehouse:
     def _query(self, name: str, guard: Guard | None) -> str | None:
         if self.is_view(name):
             view = self.read_note(name, "views")
-            source = view["source"] and f"WITH {SOURCE} AS (SELECT * FROM {self.live_view(view['source'])})"
-            return f"{source or ''} {view['query']}".strip()
+            if not (source := view["source"]):
+                return view["query"]
+            rows = self._guarded(source, f"SELECT * FROM {self.live_view(source)}", guard)
+            return f"WITH {SOURCE} AS ({rows}) {view['query']}"
         table = self.table(name)
-        if not table.exists():
-            return None
-        return guard(name, table.as_sql(), table.version().columns) if guard else table.as_sql()
+        return self._guarded(name, table.as_sql(), guard) if table.exists() else None
+
+    def _guarded(self, name: str, query: str, guard: Guard | None) -> str:
+        return guard(name, query, self.table(name).version().columns) if guard else query
 
     def _path(self, name: str) -> str:
         return "/".join([self.root, *_split(name)])
 
-    def _names_used(self) -> list[str]:
-        """The names of all tables and views that have a folder, dropped ones included."""
-        folder = Folder(self.spark, self.root)
-        return [f"{layer}.{name}" for layer in LAYERS for name in folder.names(f"{layer}/*") if name.isidentifier()]
-
 
 def _define_view(spark: SparkSession, name: str, query: str | None) -> None:
     """A view that is already as wanted is left alone. Its comment tells."""

@@ -13,6 +13,7 @@ from farehouse.plans.governance.attachment import attach_table_policies
 from farehouse.plans.governance.erasure import FILES_TO_PURGE, erase_driver_license, erase_licenses
 from farehouse.sources.inputs import STORED_AS, read_input
 from farehouse.sources.tables import TableNotFoundError
+from farehouse.sources.warehouse import SOURCE, Warehouse
 from tests.support import Stopped, assert_same_rows, parquet_files, rows_of, write_inputs
 
 LICENCES = {1: "DL-0000001", 2: None, 3: "DL-0000003", 4: "DL-0000004", 5: "DL-0000005"}
@@ -103,6 +104,24 @@ def test_a_role_cannot_name_the_files(spark, stored_city, statement):
         sql(spark, stored_city.root, statement.format(file), role="ANALYST")
 
 
+def test_a_view_on_a_governed_table_obeys_its_policies(spark, stored_city):
+    renaming = f"SELECT trip_id, driver_license AS holder FROM {SOURCE}"
+    stored_city.publish_view("marts.holders", renaming, source="marts.trips_secure")
+    statement = "WITH seen AS (SELECT * FROM Marts.Holders) SELECT * FROM seen"
+    assert_same_rows(sql(spark, stored_city.root, statement.lower(), role="ANALYST"), [(1, "MASKED"), (2, "MASKED")])
+    assert_same_rows(sql(spark, stored_city.root, statement, role="DATA_ENGINEER"), LICENCES.items())
+
+
+def test_a_role_cannot_read_the_ungoverned_entries_of_the_catalog(spark, stored_city, tmp_path):
+    trips, other = stored_city.table("marts.trips_secure"), Warehouse(spark, tmp_path / "other")
+    other.table("marts.elsewhere").clone(trips)
+    other.register()
+    trips.read().createOrReplaceTempView("left_behind")
+    for name in (stored_city.live_view("marts.trips_secure"), "marts.elsewhere", "left_behind"):
+        with pytest.raises(PermissionError):
+            sql(spark, stored_city.root, f"SELECT * FROM {name}", role="ANALYST")
+
+
 @pytest.mark.parametrize("role", ["ANALYST", "PUBLIC"])
 def test_the_proof_fails_if_the_policy_lets_too_much_through(spark, city, monkeypatch, role):
     policies, wrong_grant = access.trip_policies, f"SELECT '{role}' AS role_name, 'South' AS borough"
