@@ -8,8 +8,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from farehouse.functions.numbers import or_zero
+from farehouse.operators.joins import lookup_join
 
 
 class ExpectationError(Exception):
@@ -47,9 +49,12 @@ def expect_rows(df: DataFrame, what: str, *, exactly: int | None = None, at_most
 
 
 def _test_column(tables: Mapping[str, DataFrame], tests: ColumnTests) -> DataFrame:
-    """All tests of a column from one scan: counting each value first also defuses hot ones."""
+    """All tests of a column from one count of its values, which also defuses hot ones."""
     value, rows = F.col("value"), F.col("count")
-    counts = tables[tests.model].groupBy(F.col(tests.column).alias("value")).count()
+    values = tables[tests.model].select(F.col(tests.column).alias("value"))
+    if tests.unique and not tests.listed_in and isinstance(values.schema["value"].dataType, IntegralType):
+        values = _doubtful_keys(values)
+    counts = values.groupBy("value").count()
     failures = {}
     if tests.unique:
         failures["unique"] = F.count_if(value.isNotNull() & (rows > 1))
@@ -64,3 +69,15 @@ def _test_column(tables: Mapping[str, DataFrame], tests: ColumnTests) -> DataFra
     return totals.unpivot([], list(failures), "test", "failures").select(
         F.lit(tests.model).alias("model"), F.lit(tests.column).alias("column_name"), "test", "failures"
     )
+
+
+def _doubtful_keys(values: DataFrame) -> DataFrame:
+    """Every row whose whole number ``value`` is null or repeated, and the others in its range of 64 numbers.
+
+    Counting a key's values takes an entry in memory for each row. Here a value takes one bit of its range,
+    and a range that has as many bits as rows is proven to be sound.
+    """
+    ranged = values.withColumn("_range", F.shiftright(or_zero(F.col("value")), 6))
+    distinct = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(value & 63))")))
+    ranges = ranged.groupBy("_range").agg((F.count("*") - or_zero(distinct)).alias("_surplus"))
+    return lookup_join(ranged, ranges.where("_surplus > 0"), ["_range"], "left_semi").select("value")

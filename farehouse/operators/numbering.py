@@ -21,6 +21,7 @@ from farehouse.operators.sampling import TICKET, sample_rows, with_tickets
 from farehouse.session import cut_lineage, full_waves
 
 ROWS_PER_BLOCK = 4_000_000
+BYTES_PER_BLOCK = 256 * 1024 * 1024
 MAX_BLOCKS = 100_000
 SAMPLES_PER_BLOCK = 500
 MAX_SAMPLES = 2_000_000
@@ -34,7 +35,7 @@ def number_by_time(df: DataFrame, time: str, name: str, first: int = 1, rows: in
     a pass by giving it; it only sets the size of the blocks.
     """
     rows = df.count() if rows is None else rows
-    blocks = min(full_waves(df.sparkSession, rows / ROWS_PER_BLOCK), MAX_BLOCKS)
+    blocks = min(full_waves(df.sparkSession, rows / _block_rows(df)), MAX_BLOCKS)
     boundaries = _block_boundaries(df, time, rows, blocks)
 
     # An instant that holds many rows is the boundary of several blocks. With the ticket as the fraction
@@ -69,6 +70,14 @@ def _epoch_micros(time: str) -> Column:
     return ticks(time, MICROSECOND, EPOCH).cast("double")
 
 
+def _block_rows(df: DataFrame) -> int:
+    """How many rows a block may have, given that one task sorts them uncompressed.
+
+    A row takes a word per column, and about ten more for its ticket, its block, short texts and the sort's index.
+    """
+    return min(ROWS_PER_BLOCK, BYTES_PER_BLOCK // (8 * (len(df.columns) + 10)))
+
+
 def _block_boundaries(df: DataFrame, time: str, rows: int, blocks: int) -> list[float]:
     """The sorted instants that cut the rows into blocks of about equal size, estimated from a sample."""
     samples = min(SAMPLES_PER_BLOCK * blocks, MAX_SAMPLES)

@@ -2,9 +2,20 @@
 
 import pytest
 
+from farehouse.operators import joins
 from farehouse.operators.data_tests import ColumnTests, ExpectationError, expect_rows, run_data_tests
+from farehouse.session import materialize
 from tests.support import assert_same_rows
 
+KEY = [ColumnTests("keys", "id", unique=True, not_null=True)]
+
+
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
 
 def test_each_test_counts_its_own_failures(spark):
     tables = {
@@ -25,6 +36,27 @@ def test_each_test_counts_its_own_failures(spark):
     assert_same_rows(run_data_tests(tables, declared), expected)
 
 
+def test_a_sound_key_is_not_counted_value_by_value(spark):
+    rows, before = 500_000, shuffled_bytes(spark)
+    results = run_data_tests({"keys": materialize(spark.range(rows), "keys")}, KEY)
+    assert_same_rows(results.select("test", "failures"), [("unique", 0), ("not_null", 0)])
+    assert 0 < shuffled_bytes(spark) - before < rows
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 0])
+@pytest.mark.parametrize(("kind", "bits"), [("tinyint", 7), ("bigint", 63)])
+def test_every_repeated_or_missing_key_is_found(spark, monkeypatch, kind, bits, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    ids = [*range(-100, 100), -65, -1, 63, 64, 64, None, None, *[-(2**bits), 2**bits - 1] * 2]
+    keys = spark.createDataFrame([(key,) for key in ids], f"id {kind}")
+    assert_same_rows(run_data_tests({"keys": keys}, KEY).select("test", "failures"), [("unique", 6), ("not_null", 2)])
+
+
+def test_a_key_of_nothing_but_nulls_is_missing_and_not_repeated(spark):
+    keys = spark.range(3).selectExpr("nullif(id, id) AS id")
+    assert_same_rows(run_data_tests({"keys": keys}, KEY).select("test", "failures"), [("unique", 0), ("not_null", 3)])
+
+
 @pytest.mark.parametrize("expectation", [{"exactly": 0}, {"exactly": 4}, {"at_most": 2}])
 def test_an_unmet_expectation_tells_what_was_found(spark, expectation):
     expect_rows(spark.range(3), "numbers", exactly=3, at_most=3)

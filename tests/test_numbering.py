@@ -51,6 +51,17 @@ def test_the_blocks_multiply_as_the_rows_do(spark, monkeypatch):
     assert max(size for _, size in rows_of(numbered.groupBy(F.spark_partition_id()).count())) < 1000
 
 
+def test_wide_rows_get_smaller_blocks_and_the_same_numbers(spark):
+    narrow = events(spark, "a third in one instant")
+    wide = narrow.withColumns({f"amount_{index}": F.col("id") / (index + 1) for index in range(16)})
+    announced = 36_000_000
+    numbered = number_by_time(wide, "time", "number", rows=announced)
+    tasks = numbered.rdd.getNumPartitions()
+    assert announced / tasks < 1_250_000
+    assert number_by_time(narrow, "time", "number", rows=announced).rdd.getNumPartitions() < tasks
+    assert_same_rows(numbered.select("number", *narrow.columns), number_by_time(narrow, "time", "number"))
+
+
 def test_copies_that_lie_in_no_file_get_numbers_of_their_own(spark):
     rows = events(spark, "neighbouring microseconds")
     assert_numbered_in_order(number_by_time(rows.union(rows), "time", "number").select("number", "time"))
