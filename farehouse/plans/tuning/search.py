@@ -49,7 +49,9 @@ class TripSearch:
     def append(self, trips: DataFrame) -> None:
         """Add rows to the table, and to its index if it has one."""
         is_indexed = self.has_index()
-        added = self.table.append(cluster_by(trips, ZONE, ID), options=SMALL_ROW_GROUPS, folders_by=ZONE)
+        # Sampled ranges would cut small zones at random. This splits only a zone that is too large for one task.
+        by_zone = trips.hint("rebalance", ZONE).sortWithinPartitions(ZONE, ID)
+        added = self.table.append(by_zone, options=SMALL_ROW_GROUPS, folders_by=ZONE)
         if is_indexed:
             self.index.append(_entries(added), marks=self._marks())
 
