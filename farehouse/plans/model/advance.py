warehouse_incremental_build: stop rereading stored trips

Symptom: Every run went through the whole raw table up to six times, however few files were new, and the closing figures read the same stored trips once for each run.
Evidence: For 360,000 trips the job read 15,872,588 rows in 288 stages. Staging, facts and the daily table each listed the deliveries and searched all of raw for their new rows.
Fix: List the deliveries once a run, skip earlier loads by their load number, build first facts and days from the staging rows just stored, and read each stored folder once for the figures of all runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1487 -> 1171 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 4.90 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5064 -> 4245 s, shuffle 14.96 -> 14.96 GB, spill 0.00 -> 0.00 GB, read 63.48 -> 28.89 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1271 -> 1122 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 4.89 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -6,6 +6,8 @@ that stopped between any two tables is simply run again.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,10 @@ from farehouse.plans.ingest.staged_files import RAW_TABLE, awaiting_files, load_
 from farehouse.plans.model.build import record_key_tests, stored_dimensions
 from farehouse.plans.model.fact import FACT_TABLE
 from farehouse.plans.model.incremental import append_new_staging, append_new_trips, merge_new_trips
+from farehouse.plans.model.intake import deliveries_of
 from farehouse.plans.model.staging import STAGING_TABLE
 from farehouse.plans.reporting.tables import DAILY_TABLE, REPORT_TABLES, is_behind, publish_from_totals
-from farehouse.session import run_together
+from farehouse.session import materialize, run_together
 from farehouse.sources.conversion import conform
 from farehouse.sources.inputs import has_input, read_input
 from farehouse.sources.schemas import RAW_TRIP
@@ -34,14 +37,15 @@ def catch_up(warehouse: Warehouse, data_dir: str, year: int = YEAR) -> DataFrame
     """
     raw, fact = warehouse.table(RAW_TABLE).read(), warehouse.table(FACT_TABLE)
     raw = raw.withColumnRenamed("file_name", "source_file")
-    steps = [
-        lambda: stored_dimensions(warehouse, data_dir, year),
-        lambda: append_new_trips(fact, raw, year),
-        lambda: merge_new_trips(warehouse.table(DAILY_TABLE), raw, year),
-    ]
+    deliveries, staged = materialize(deliveries_of(raw), "deliveries"), None
     if not warehouse.is_view(STAGING_TABLE):
-        steps.append(lambda: append_new_staging(warehouse.table(STAGING_TABLE), raw, year))
-    dimensions, *_ = run_together(warehouse.spark, *steps)
+        staged = append_new_staging(warehouse.table(STAGING_TABLE), raw, year, deliveries)
+    dimensions, *_ = run_together(
+        warehouse.spark,
+        lambda: stored_dimensions(warehouse, data_dir, year),
+        lambda: append_new_trips(fact, raw, year, staged, deliveries),
+        lambda: merge_new_trips(warehouse.table(DAILY_TABLE), raw, year, staged, deliveries),
+    )
 
     star = {"fct_trips": fact.read(), **dimensions}
     steps = [lambda: record_key_tests(star, warehouse)]
@@ -73,21 +77,30 @@ def warehouse_incremental_build(
         raw.replace(conform(read_input(spark, data_dir, "raw_trips").withColumn("file_name", origin), RAW_TRIP))
     raw.create(RAW_TRIP)
 
-    figures = []
+    versions = defaultdict(dict)
     for run, landed_before in enumerate([None, first_run_at, datetime.max, datetime.max], 1):
         if landed_before:
             staged, listing = awaiting_files(spark, data_dir, landing_dir)
             load_new_files(staged, warehouse, landed_before, listing)
         catch_up(warehouse, data_dir, year)
-        names = [name for name in (RAW_TABLE, STAGING_TABLE, FACT_TABLE, *REPORT_TABLES) if not warehouse.is_view(name)]
-        figures += [_figures(run, name, warehouse.table(name).read()) for name in names]
-    return union_all(figures)
+        for name in (RAW_TABLE, STAGING_TABLE, FACT_TABLE, *REPORT_TABLES):
+            if not warehouse.is_view(name):
+                versions[name][run] = warehouse.table(name).version().number
+
+    # Rows that a table held after several runs are read once, and count for each of those runs.
+    pieces = union_all(
+        _figures(runs, name, rows)
+        for name in versions
+        for runs, rows in warehouse.table(name).read_versions(versions[name]).items()
+    )
+    sums = [or_zero(F.sum(figure)).alias(figure) for figure in ("row_count", "trips", "revenue")]
+    return pieces.withColumn("run", F.explode("runs")).groupBy("run", "table_name").agg(*sums).orderBy("run")
 
 
-def _figures(run: int, name: str, rows: DataFrame) -> DataFrame:
+def _figures(runs: Sequence[int], name: str, rows: DataFrame) -> DataFrame:
     trips, revenue = (F.sum("trips"), "revenue") if name in REPORT_TABLES else (F.count("*"), "total_amount")
     return rows.agg(
-        F.lit(run).alias("run"),
+        F.lit(list(runs)).alias("runs"),
         F.lit(name.partition(".")[2]).alias("table_name"),
         F.count("*").alias("row_count"),
         or_zero(trips).alias("trips"),

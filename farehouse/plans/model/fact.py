@@ -53,13 +53,20 @@ def number_trips(staged: DataFrame, first: int = 1, rows: int | None = None) ->
     return number_by_time(fact_rows(staged), "pickup_at", "trip_id", first, rows)
 
 
-def publish_fact(table: Table, raw: DataFrame, year: int = YEAR, staged: DataFrame | None = None) -> DataFrame:
+def publish_fact(
+    table: Table,
+    raw: DataFrame,
+    year: int = YEAR,
+    staged: DataFrame | None = None,
+    deliveries: DataFrame | None = None,
+) -> DataFrame:
     """Replace the fact table, provided that it has as many rows as staging, and note where appends go on.
 
-    ``staged`` are the clean trips of ``raw``, if they are already at hand.
+    ``staged`` are the clean trips of ``raw`` and ``deliveries`` its deliveries, if they are already at hand.
     """
     staged = stage_trips(raw, year) if staged is None else staged
-    trips, intake = run_together(table.spark, staged.count, lambda: record_intake(table, deliveries_of(raw)))
+    deliveries = deliveries_of(raw) if deliveries is None else deliveries
+    trips, intake = run_together(table.spark, staged.count, lambda: record_intake(table, deliveries))
     return table.replace(
         number_trips(staged, rows=trips).withColumn("load_run", F.lit(1)),
         marks={"load_run": 1, "last_id": trips, "year": year, **intake},

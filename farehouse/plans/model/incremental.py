@@ -2,6 +2,9 @@
 
 A run takes the deliveries that a table has not taken in yet (see :mod:`farehouse.plans.model.intake`), whether
 the table was built in full or by earlier runs. It can be repeated or resumed at any point.
+
+A caller that keeps several tables current passes what it already has of the raw rows, so that no step works it
+out again: their ``deliveries``, and for a table that has to be built first, all their clean trips as ``staged``.
 """
 
 from __future__ import annotations
@@ -25,32 +28,40 @@ from farehouse.sources.tables import Table
 from farehouse.sources.warehouse import Warehouse
 
 
-def append_new_staging(staging: Table, raw: DataFrame, year: int = YEAR) -> None:
-    """Append the clean trips that the staging table has not seen."""
+def append_new_staging(
+    staging: Table, raw: DataFrame, year: int = YEAR, deliveries: DataFrame | None = None
+) -> DataFrame | None:
+    """Append the clean trips that the staging table has not seen. If it had to be built, return its rows."""
     if not staging.exists():
-        publish_staging(staging, raw, year)
-    elif unseen := take_unseen(staging, raw):
+        return publish_staging(staging, raw, year, deliveries)
+    if unseen := take_unseen(staging, raw, deliveries):
         rows, intake = unseen
         staging.append(stage_trips(rows, year), marks=intake)
+    return None
 
 
-def append_new_trips(fact: Table, raw: DataFrame, year: int = YEAR) -> None:
+def append_new_trips(
+    fact: Table, raw: DataFrame, year: int = YEAR, staged: DataFrame | None = None, deliveries: DataFrame | None = None
+) -> None:
     """Append the trips that the fact table has not seen, numbered on from its last ``trip_id``."""
     if not fact.exists():
-        publish_fact(fact, raw, year)
-    elif unseen := take_unseen(fact, raw):
+        publish_fact(fact, raw, year, staged, deliveries)
+    elif unseen := take_unseen(fact, raw, deliveries):
         (rows, intake), before = unseen, fact.version().marks
-        staged = materialize(stage_trips(rows, year), "new-trips")
-        trips, run = staged.count(), before["load_run"] + 1
-        numbered = number_trips(staged, first=before["last_id"] + 1, rows=trips).withColumn("load_run", F.lit(run))
+        new = materialize(stage_trips(rows, year), "new-trips")
+        trips, run = new.count(), before["load_run"] + 1
+        numbered = number_trips(new, first=before["last_id"] + 1, rows=trips).withColumn("load_run", F.lit(run))
         fact.append(numbered, marks={"load_run": run, "last_id": before["last_id"] + trips, **intake})
 
 
-def merge_new_trips(daily: Table, raw: DataFrame, year: int = YEAR) -> None:
+def merge_new_trips(
+    daily: Table, raw: DataFrame, year: int = YEAR, staged: DataFrame | None = None, deliveries: DataFrame | None = None
+) -> None:
     """Add the trips that the daily table has not seen to the figures of their days."""
     if not daily.exists():
-        publish_daily_trips(daily, fact_rows(stage_trips(raw, year)), deliveries_of(raw), year)
-    elif unseen := take_unseen(daily, raw):
+        staged = stage_trips(raw, year) if staged is None else staged
+        publish_daily_trips(daily, fact_rows(staged), deliveries_of(raw) if deliveries is None else deliveries, year)
+    elif unseen := take_unseen(daily, raw, deliveries):
         rows, intake = unseen
         days = daily_trips(fact_rows(stage_trips(rows, year)))
         totals = F.sum("trips").alias("trips"), rounded_sum("revenue").alias("revenue")

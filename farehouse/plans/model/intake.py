@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from farehouse.functions.numbers import or_zero
 from farehouse.functions.times import clock_time
-from farehouse.operators.joins import lookup_join
+from farehouse.operators.joins import lookup_join, union_all
 from farehouse.session import materialize
 from farehouse.sources.tables import Marks, Table
 
@@ -28,15 +29,20 @@ def staged_before(moment: datetime) -> Column:
 
 
 def deliveries_of(raw: DataFrame) -> DataFrame:
-    """Each ``delivery`` of raw trips with its ``count`` of records. Only two columns are read."""
-    files = raw.withColumnRenamed("file_name", "source_file").groupBy("source_file", "staged_at").count()
-    return files.select(F.struct("source_file", "staged_at").alias("delivery"), "count")
+    """Each ``delivery`` of raw trips with its ``count`` of records. No trip column is read.
+
+    ``first_run`` is the earliest load that brought any of them, or 0 where that is not known.
+    """
+    load_run = or_zero("load_run") if "load_run" in raw.columns else F.lit(0)
+    files = raw.withColumnRenamed("file_name", "source_file").groupBy("source_file", "staged_at")
+    files = files.agg(F.count("*").alias("count"), F.min(load_run).alias("first_run"))
+    return files.select(F.struct("source_file", "staged_at").alias("delivery"), "count", "first_run")
 
 
 def record_intake(mart: Table, deliveries: DataFrame) -> Marks:
     """Store a new list of deliveries, and return the marks under which the mart's next commit adopts it."""
     lists = _lists(mart)
-    lists.replace(deliveries)
+    lists.replace(deliveries.select("delivery", "count"))
     return {"intake": lists.version().number}
 
 
@@ -48,20 +54,41 @@ def intake_of(mart: Table) -> DataFrame:
     return _lists(mart).read(marks["intake"])
 
 
-def take_unseen(mart: Table, raw: DataFrame) -> tuple[DataFrame, Marks] | None:
-    """The raw rows that an existing mart lacks and the marks to commit them with, or None if it lacks none."""
-    present, taken = materialize(deliveries_of(raw), "deliveries"), intake_of(mart)
-    if changed := taken.subtract(present).first():
-        raise RebuildNeededError(f"{changed.delivery.source_file} has changed or gone since {mart.path} took it in")
-    due, arrival = present.join(taken, "delivery", "left_anti"), F.col("delivery.staged_at")
-    count, earliest, latest = due.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+def take_unseen(mart: Table, raw: DataFrame, deliveries: DataFrame | None = None) -> tuple[DataFrame, Marks] | None:
+    """The raw rows that an existing mart lacks and the marks to commit them with, or None if it lacks none.
+
+    ``deliveries`` are those of ``raw``, if they are already at hand.
+    """
+    present = materialize(deliveries_of(raw), "deliveries") if deliveries is None else deliveries
+    taken = intake_of(mart)
+    changed, count, earliest, latest, first_run = _gap(present, taken)
+    if changed:
+        raise RebuildNeededError(f"{changed.source_file} has changed or gone since {mart.path} took it in")
     if not count:
         return None
-    # The range of arrival times reaches the scan, which then skips most files of earlier runs.
     in_range = F.col("staged_at").between(clock_time(earliest), clock_time(latest)) if earliest else F.lit(False)
     recent = raw.where(F.isnull("staged_at") | in_range).withColumn("delivery", F.struct("source_file", "staged_at"))
+    if first_run > 0:
+        # This lets the scan skip the files of earlier loads, whatever their times of arrival.
+        recent = recent.where(F.col("load_run") >= first_run)
+    due = present.join(taken, "delivery", "left_anti")
     return lookup_join(recent, due, ["delivery"], "left_semi").select(raw.columns), record_intake(mart, present)
 
 
+def _gap(present: DataFrame, taken: DataFrame) -> Row:
+    """A taken delivery that has changed or gone, then the count, span of arrival and first load of those not taken."""
+    lists = union_all([present, taken.withColumnRenamed("count", "taken")])
+    both = lists.groupBy("delivery").agg(*[F.max(name).alias(name) for name in ("count", "taken", "first_run")])
+    is_due = F.isnull("taken")
+    arrival = F.when(is_due, F.col("delivery.staged_at"))
+    return both.agg(
+        F.min(F.when(F.col("taken") != or_zero("count"), F.col("delivery"))),
+        F.count_if(is_due),
+        F.min(arrival),
+        F.max(arrival),
+        F.min(F.when(is_due, F.col("first_run"))),
+    ).first()
+
+
 def _lists(mart: Table) -> Table:
     return Table(mart.spark, f"{mart.path}/intake")

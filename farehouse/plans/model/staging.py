@@ -71,9 +71,10 @@ def read_clean(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFram
     return stage_trips(read_input(spark, data_dir, "raw_trips"), year)
 
 
-def publish_staging(table: Table, raw: DataFrame, year: int = YEAR) -> DataFrame:
-    """Replace the staging table, and note which deliveries it holds."""
-    return table.replace(stage_trips(raw, year), marks=record_intake(table, deliveries_of(raw)))
+def publish_staging(table: Table, raw: DataFrame, year: int = YEAR, deliveries: DataFrame | None = None) -> DataFrame:
+    """Replace the staging table, and note which ``deliveries`` it holds. Unless given, they are found in ``raw``."""
+    deliveries = deliveries_of(raw) if deliveries is None else deliveries
+    return table.replace(stage_trips(raw, year), marks=record_intake(table, deliveries))
 
 
 def clean_trips(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, year: int = YEAR) -> DataFrame:

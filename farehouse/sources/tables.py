@@ -117,6 +117,23 @@ class Table:
         parts = [part for part in state.parts if partitions is None or part.partition in partitions]
         return self._scan(StructType.fromJson(state.schema), parts)
 
+    def read_versions(self, versions: Mapping[int, int]) -> dict[tuple[int, ...], DataFrame]:
+        """The rows of several versions, in pieces that read no shared folder twice.
+
+        ``versions`` gives each a label. A piece comes under the labels of all versions that hold it.
+        """
+        states = {label: self._existing(number) for label, number in versions.items()}
+        parts, holders = {}, defaultdict(list)
+        for label, state in states.items():
+            for part in state.parts:
+                parts[part.folder, part.kept_rows] = part
+                holders[part.folder, part.kept_rows].append(label)
+        pieces = {(label,): [] for label, state in states.items() if not state.parts}
+        for key, labels in holders.items():
+            pieces.setdefault(tuple(labels), []).append(parts[key])
+        schemas = {label: StructType.fromJson(state.schema) for label, state in states.items()}
+        return {labels: self._scan(schemas[labels[0]], piece) for labels, piece in pieces.items()}
+
     def read_as_of(self, moment: datetime) -> DataFrame:
         """The rows as they were at a moment. One without a time zone is taken as system time."""
         state = self.version()

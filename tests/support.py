@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import uuid
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -86,6 +87,23 @@ def plan_of(df, mode="formatted"):
     return printed.getvalue()
 
 
+def work_of(spark, step):
+    """Run a step, and count its ``stages`` and the rows that they have ``read`` from files and ``shuffled``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        step()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store, work = context.statusTracker(), context._jsc.sc().statusStore(), Counter()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, numbers)):
+        if stage.numCompleteTasks():
+            work.update(stages=1, read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    return work
+
+
 def parquet_files(folder):
     """All Parquet files below a local folder."""
     return set(Path(str(folder).removeprefix("file:")).rglob("part-*.parquet"))

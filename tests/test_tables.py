@@ -185,3 +185,17 @@ def test_registered_tables_answer_sql_by_layer_and_name(spark, table, by_tens, w
     table.drop()
     warehouse.register()
     assert not spark.catalog.tableExists("marts.numbers")
+
+
+def test_versions_that_are_read_together_share_their_folders(warehouse, rows):
+    table = warehouse.table("marts.numbers")
+    table.create(rows().schema)
+    table.append(rows(1, 1, None))
+    table.append(rows(2))
+    table.delete("n = 1")
+    table.replace(rows(3))
+    pieces = table.read_versions({10: 1, 20: 2, 30: 3, 31: 3, 40: 4, 50: 5})
+    expected = {(10,): [], (20, 30, 31): [1, 1, None], (30, 31): [2], (40,): [None, 2], (50,): [3]}
+    assert pieces.keys() == expected.keys()
+    for labels, numbers in expected.items():
+        assert_holds(pieces[labels], *numbers)
