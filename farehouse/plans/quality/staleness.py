reconcile_stored_staging: shuffle trips only for stale staging

Symptom: Each stage and form cleaned, hashed and shuffled the raw table anew, even where staging was current, and raw was scanned once more to count it.
Evidence: For 3M trips the job read 39,272,790 rows and shuffled 389 MB. The comparisons alone made up 24.9M of those rows and all of the shuffle.
Fix: Count each stored version and sum its trip hashes once, take raw's size from the count of its deliveries, and compare copy by copy only where count or sum differs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1014 -> 806 s, shuffle 4.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 6.18 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4050 -> 2940 s, shuffle 24.24 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 42.71 -> 37.04 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1008 -> 762 s, shuffle 4.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 6.17 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,45 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import or_zero, percentage
 from farehouse.operators.joins import union_all
 from farehouse.plans import MID_YEAR, YEAR
 from farehouse.plans.ingest.staged_files import RAW_TABLE
-from farehouse.plans.model.intake import staged_before
+from farehouse.plans.model.intake import deliveries_of, staged_before
 from farehouse.plans.model.staging import STAGING_TABLE, publish_staging, stage_trips, staging_query
+from farehouse.session import materialize
 from farehouse.sources.conversion import conform
 from farehouse.sources.inputs import read_input
-from farehouse.sources.schemas import RAW_TRIP
+from farehouse.sources.schemas import BIGINT, RAW_TRIP
 from farehouse.sources.warehouse import SOURCE, Warehouse
 
 STAGING_VIEW = f"{STAGING_TABLE}_view"
 
 
-def compare_with_raw(raw: DataFrame, published: DataFrame, year: int = YEAR) -> DataFrame:
-    """One row: the sizes of both, the clean trips that are ``missing_trips``, and whether staging ``is_current``.
+def control_totals(raw: DataFrame, published: DataFrame, deliveries: DataFrame, year: int = YEAR) -> DataFrame:
+    """One row: the ``total`` of raw's ``deliveries``, and ``trips`` and ``checksum`` as ``wanted`` and as ``held``.
 
-    Trips are compared copy by copy, by their pickup and a hash of all their values. Only those are shuffled.
+    A checksum is the exact sum of the trips' hashes, so every copy counts and the order does not. Other trips
+    are no more likely to give the same sum than two trips are to share a hash.
     """
-    values = [*published.columns, *map(F.isnull, published.columns)]
+    sums = F.struct(F.count("*").alias("trips"), F.sum(F.col("values").cast("decimal(20,0)")).alias("checksum"))
+    sides = [rows.agg(sums.alias(side)) for side, rows in _hashed_sides(raw, published, year).items()]
+    figures = union_all([deliveries.agg(or_zero(F.sum("count")).alias("total")), *sides])
+    return figures.agg(*[F.max(name).alias(name) for name in figures.columns])
+
 
-    def counted(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("pickup_at", F.xxhash64(*values).alias("values"), F.lit(True).alias(side))
+def compare_with_raw(raw: DataFrame, published: DataFrame, year: int = YEAR, totals: Row | None = None) -> DataFrame:
+    """One row: the sizes of both, the clean trips that are ``missing_trips``, and whether staging ``is_current``.
 
-    sides = union_all([counted(stage_trips(raw, year), "wanted"), counted(published, "held")])
-    surplus = F.count("held") - F.count("wanted")
-    trips = sides.groupBy("pickup_at", "values").agg(F.count("held").alias("held"), surplus.alias("surplus"))
-    total, held = F.sum("total"), or_zero(F.sum("held"))
-    return union_all([trips, raw.selectExpr("count(*) AS total")]).agg(
+    If their :func:`control_totals` differ, trips are compared copy by copy, by their pickup and a hash of all their
+    values. Only those are shuffled. A caller that has the ``totals`` saves a pass by giving them.
+    """
+    totals = totals or control_totals(raw, published, deliveries_of(raw), year).first()
+    sides = union_all(rows.withColumn(side, F.lit(True)) for side, rows in _hashed_sides(raw, published, year).items())
+    doubtful = sides.where(F.lit(totals.wanted != totals.held))
+    trips = doubtful.groupBy("pickup_at", "values").agg((F.count("held") - F.count("wanted")).alias("surplus"))
+    total, held = F.lit(totals.total).cast(BIGINT), F.lit(totals.held.trips).cast(BIGINT)
+    return trips.agg(
         total.alias("total_trips"),
         held.alias("staging_trips"),
         (total - held).alias("dropped_trips"),
         percentage(total - held, total).alias("pct_dropped"),
-        F.sum(F.greatest(-F.col("surplus"), F.lit(0))).alias("missing_trips"),
+        or_zero(F.sum(F.greatest(-F.col("surplus"), F.lit(0)))).alias("missing_trips"),
         (F.count_if(F.col("surplus") != 0) == 0).alias("is_current"),
     )
 
@@ -62,15 +73,34 @@ def reconcile_stored_staging(
     raw, table = warehouse.table(RAW_TABLE), warehouse.table(STAGING_TABLE)
     rows = conform(read_input(spark, data_dir, "raw_trips").withColumnRenamed("source_file", "file_name"), RAW_TRIP)
 
-    def figures(stage: str) -> list[DataFrame]:
-        forms = {"table": table.read(), "view": warehouse.read(STAGING_VIEW)}
-        labels = {form: (F.lit(stage).alias("stage"), F.lit(form).alias("form")) for form in forms}
-        return [compare_with_raw(raw.read(), forms[form], year).select(*labels[form], "*") for form in forms]
+    def forms(stage: str, deliveries: DataFrame) -> dict[tuple[str, str], tuple[DataFrame, DataFrame, DataFrame]]:
+        published = {"table": table.read(), "view": warehouse.read(STAGING_VIEW)}
+        return {(stage, form): (raw.read(), published[form], deliveries) for form in published}
 
-    publish_staging(table, raw.replace(rows.where(staged_before(first_run_at))), year)
+    raw.replace(rows.where(staged_before(first_run_at)))
+    deliveries = materialize(deliveries_of(raw.read()), "deliveries")
+    publish_staging(table, raw.read(), year, deliveries)
     warehouse.publish_view(STAGING_VIEW, staging_query(SOURCE, year), source=RAW_TABLE)
-    stages = figures("built")
+    stages = forms("built", deliveries)
     raw.append(rows.where(~staged_before(first_run_at)))
-    stages += figures("loaded")
-    publish_staging(table, raw.read(), year)
-    return union_all(stages + figures("refreshed"))
+    deliveries = materialize(deliveries_of(raw.read()), "deliveries")
+    stages |= forms("loaded", deliveries)
+    publish_staging(table, raw.read(), year, deliveries)
+    return _figures(stages | forms("refreshed", deliveries), year)
+
+
+def _figures(stages: Mapping[tuple[str, str], tuple[DataFrame, DataFrame, DataFrame]], year: int) -> DataFrame:
+    """Compare every form at every stage. The totals are one query, so Spark sums a version that recurs only once."""
+    labels = {(stage, form): (F.lit(stage).alias("stage"), F.lit(form).alias("form")) for stage, form in stages}
+    summed = union_all(control_totals(*tables, year).select(*labels[key], "*") for key, tables in stages.items())
+    totals = {(row.stage, row.form): row for row in summed.collect()}
+    return union_all(
+        compare_with_raw(raw, published, year, totals[key]).select(*labels[key], "*")
+        for key, (raw, published, _) in stages.items()
+    )
+
+
+def _hashed_sides(raw: DataFrame, published: DataFrame, year: int) -> dict[str, DataFrame]:
+    values = F.xxhash64(*published.columns, *map(F.isnull, published.columns)).alias("values")
+    sides = {"wanted": stage_trips(raw, year), "held": published}
+    return {side: rows.select("pickup_at", values) for side, rows in sides.items()}

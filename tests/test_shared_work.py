@@ -6,18 +6,22 @@ from farehouse.plans.ingest.staged_files import RAW_TABLE
 from farehouse.plans.model.advance import catch_up, warehouse_incremental_build
 from farehouse.plans.model.fact import FACT_TABLE
 from farehouse.plans.model.intake import RebuildNeededError
-from farehouse.plans.model.staging import STAGING_TABLE
+from farehouse.plans.model.staging import STAGING_TABLE, stage_trips
+from farehouse.plans.quality.staleness import compare_with_raw, reconcile_stored_staging
 from farehouse.plans.reporting.tables import DAILY_TABLE
 from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import DROPOFF, PICKUP, RAW_TRIP
-from tests.support import assert_matches_sql, assert_same_rows, trip, work_of, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, at, trip, work_of, write_inputs
 
 MANY = 5_000
 
 
+def raw_rows(spark, trips):
+    return constant_rows(spark, RAW_TRIP, [[each.get(name) for name in RAW_TRIP.names] for each in trips])
+
+
 def load(warehouse, trips):
-    rows = [[each.get(name) for name in RAW_TRIP.names] for each in trips]
-    warehouse.table(RAW_TABLE).append(constant_rows(warehouse.spark, RAW_TRIP, rows))
+    warehouse.table(RAW_TABLE).append(raw_rows(warehouse.spark, trips))
 
 
 def test_catching_up_goes_through_earlier_loads_once(spark, empty, warehouse):
@@ -49,3 +53,36 @@ def test_the_figures_of_all_runs_read_each_stored_trip_once(spark, tmp_path):
     figures = warehouse_incremental_build(spark, inputs)
     assert 3 * MANY <= work_of(spark, figures.collect)["read"] < 4 * MANY
     assert_matches_sql(figures, warehouse_incremental_build, inputs)
+
+
+def test_only_stale_staging_is_compared_trip_by_trip(spark, tmp_path):
+    late = [trip(source_file=None, vendorid=None, staged_at=at("2024-08-01"))] * 2
+    trips = [*(trip(minutes=minutes) for minutes in range(MANY)), trip(None), trip(staged_at=None), *late]
+    inputs = write_inputs(tmp_path, raw_trips=trips)
+    first, whole = (MANY + 2, MANY, 2, 0.04, 0, True), (MANY + 4, MANY + 2, 2, 0.04, 0, True)
+    expected = [
+        ("built", "table", *first),
+        ("built", "view", *first),
+        ("loaded", "table", MANY + 4, MANY, 4, 0.08, 2, False),
+        ("loaded", "view", *whole),
+        ("refreshed", "table", *whole),
+        ("refreshed", "view", *whole),
+    ]
+    work = work_of(spark, lambda: assert_same_rows(reconcile_stored_staging(spark, inputs), expected))
+    assert work["read"] < 15 * MANY
+    assert MANY < work["shuffled"] < 3 * MANY
+
+
+PLAIN, OTHER = trip(), trip(vendorid=2)
+COMPARISONS = {
+    "another order": ([PLAIN, PLAIN, OTHER], [OTHER, PLAIN, PLAIN], (3, 3, 0, 0.0, 0, True)),
+    "other numbers of copies": ([PLAIN] * 3 + [OTHER], [PLAIN] + [OTHER] * 3, (4, 4, 0, 0.0, 2, False)),
+    "a null in another column": ([trip(vendorid=None)], [trip(ratecodeid=None)], (1, 1, 0, 0.0, 1, False)),
+    "no raw trip": ([], [PLAIN], (0, 1, -1, None, 0, False)),
+    "no clean trip": ([trip(None)], [], (1, 0, 1, 100.0, 0, True)),
+}
+
+
+@pytest.mark.parametrize("raw, held, expected", COMPARISONS.values(), ids=list(COMPARISONS))
+def test_staging_is_current_only_with_the_same_copies(spark, raw, held, expected):
+    assert_same_rows(compare_with_raw(raw_rows(spark, raw), stage_trips(raw_rows(spark, held))), [expected])
