@@ -13,12 +13,14 @@ from farehouse.plans import YEAR
 from farehouse.plans.ingest.staged_files import RAW_TABLE
 from farehouse.plans.model.dimensions import CODE_LISTS, all_dimensions
 from farehouse.plans.model.fact import FACT_TABLE, publish_fact
+from farehouse.plans.model.intake import intake_of
 from farehouse.plans.model.staging import STAGING_TABLE, publish_staging, stage_trips, staging_query
 from farehouse.plans.quality.profiles import defect_profile, reconcile
 from farehouse.plans.reporting.tables import publish_reports
 from farehouse.session import run_together
 from farehouse.sources.conversion import conform
 from farehouse.sources.inputs import has_input, input_query, read_input
+from farehouse.sources.literals import constant_rows
 from farehouse.sources.schemas import RAW_TRIP
 from farehouse.sources.warehouse import SOURCE, Warehouse
 
@@ -34,12 +36,21 @@ KEY_TESTS = (
 
 
 def publish_star(
-    raw: DataFrame, staged: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = YEAR
+    raw: DataFrame,
+    staged: DataFrame,
+    zones: DataFrame,
+    warehouse: Warehouse,
+    year: int = YEAR,
+    deliveries: DataFrame | None = None,
+    size: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the fact table and the five dimensions, and return the stored tables by name."""
+    """Replace the fact table and the five dimensions, and return the stored tables by name.
+
+    A caller that knows the ``deliveries`` of ``raw`` or the ``size`` of ``staged`` saves a pass for each.
+    """
     fact, dimensions = run_together(
         warehouse.spark,
-        lambda: publish_fact(warehouse.table(FACT_TABLE), raw, year, staged),
+        lambda: publish_fact(warehouse.table(FACT_TABLE), raw, year, staged, deliveries, size),
         lambda: warehouse.replace_tables("marts", all_dimensions(zones, year)),
     )
     return {"fct_trips": fact, **dimensions}
@@ -65,25 +76,26 @@ def build_from_raw(warehouse: Warehouse, zones: DataFrame, year: int = YEAR) ->
     The result lists the raw, staging and mart tables with their rows and revenue as read back. The
     profile of the raw table, its reconciliation with staging and the key tests go to the audit layer.
     """
-    raw = warehouse.table(RAW_TABLE).read()
-    staged, _ = run_together(
+    raw, staging = warehouse.table(RAW_TABLE).read(), warehouse.table(STAGING_TABLE)
+    staged, raw_size, _ = run_together(
         warehouse.spark,
-        lambda: publish_staging(warehouse.table(STAGING_TABLE), raw, year),
+        lambda: publish_staging(staging, raw, year),
+        lambda: _read_back(RAW_TABLE, raw),
         lambda: warehouse.table("audit.raw_profile").replace(defect_profile(raw, year)),
     )
+    staged_size = _read_back(STAGING_TABLE, staged)
     star, _ = run_together(
         warehouse.spark,
-        lambda: publish_star(raw, staged, zones, warehouse, year),
-        lambda: warehouse.table("audit.reconciliation").replace(reconcile(raw, staged)),
+        lambda: publish_star(raw, staged, zones, warehouse, year, intake_of(staging), staged_size.first().row_count),
+        lambda: warehouse.table("audit.reconciliation").replace(reconcile(raw_size, staged_size, "sum(row_count)")),
     )
     reports, _ = run_together(
         warehouse.spark,
         lambda: publish_reports(star, warehouse, year),
         lambda: record_key_tests(star, warehouse),
     )
-    marts = {f"marts.{name}": rows for name, rows in (star | reports).items()}
-    tables = {RAW_TABLE: raw, STAGING_TABLE: staged, **marts}
-    return union_all(_size_and_revenue(name, rows) for name, rows in tables.items())
+    marts = [_size_and_revenue(f"marts.{name}", rows) for name, rows in (star | reports).items()]
+    return union_all([raw_size, staged_size, *marts])
 
 
 def warehouse_full_build(
@@ -120,6 +132,12 @@ def build_models_and_test(
     return record_key_tests(star, warehouse)
 
 
+def _read_back(name: str, rows: DataFrame) -> DataFrame:
+    """A table's row of the result, computed now, so that other steps can use its size without a scan."""
+    figures = _size_and_revenue(name, rows)
+    return constant_rows(rows.sparkSession, figures.schema, figures.collect())
+
+
 def _size_and_revenue(name: str, rows: DataFrame) -> DataFrame:
     layer, table = name.split(".")
     money = [F.sum(column) for column in ("total_amount", "revenue") if column in rows.columns]

@@ -59,14 +59,18 @@ def publish_fact(
     year: int = YEAR,
     staged: DataFrame | None = None,
     deliveries: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Replace the fact table, provided that it has as many rows as staging, and note where appends go on.
 
-    ``staged`` are the clean trips of ``raw`` and ``deliveries`` its deliveries, if they are already at hand.
+    What is already at hand need not be read again: the ``deliveries`` of ``raw``, its clean trips as ``staged``,
+    and their number as ``size``.
     """
     staged = stage_trips(raw, year) if staged is None else staged
     deliveries = deliveries_of(raw) if deliveries is None else deliveries
-    trips, intake = run_together(table.spark, staged.count, lambda: record_intake(table, deliveries))
+    trips, intake = run_together(
+        table.spark, lambda: staged.count() if size is None else size, lambda: record_intake(table, deliveries)
+    )
     return table.replace(
         number_trips(staged, rows=trips).withColumn("load_run", F.lit(1)),
         marks={"load_run": 1, "last_id": trips, "year": year, **intake},

@@ -34,9 +34,12 @@ def defect_profile(raw: DataFrame, year: int = YEAR) -> DataFrame:
     return both.withColumns({name: F.when(is_count, F.col(name)).otherwise(share) for name, share in shares.items()})
 
 
-def reconcile(raw: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row: the trips in the raw table and in staging, and the difference."""
-    sizes = union_all([raw.selectExpr("count(*) AS total_trips"), staged.selectExpr("count(*) AS clean_trips")])
+def reconcile(raw: DataFrame, staged: DataFrame, size: str = "count(*)") -> DataFrame:
+    """One row: the trips in the raw table and in staging, and the difference.
+
+    If both come already summed up, ``size`` is the SQL aggregate that gives their number of trips.
+    """
+    sizes = union_all([raw.selectExpr(f"{size} AS total_trips"), staged.selectExpr(f"{size} AS clean_trips")])
     return (
         sizes.agg(*[F.sum(name).alias(name) for name in sizes.columns])
         .withColumn("dropped_trips", F.expr("total_trips - clean_trips"))

@@ -4,13 +4,14 @@ import pytest
 
 from farehouse.plans.ingest.staged_files import RAW_TABLE
 from farehouse.plans.model.advance import catch_up, warehouse_incremental_build
+from farehouse.plans.model.build import build_from_raw
 from farehouse.plans.model.fact import FACT_TABLE
-from farehouse.plans.model.intake import RebuildNeededError
+from farehouse.plans.model.intake import RebuildNeededError, intake_of
 from farehouse.plans.model.staging import STAGING_TABLE, stage_trips
 from farehouse.plans.quality.staleness import compare_with_raw, reconcile_stored_staging
 from farehouse.plans.reporting.tables import DAILY_TABLE
 from farehouse.sources.literals import constant_rows
-from farehouse.sources.schemas import DROPOFF, PICKUP, RAW_TRIP
+from farehouse.sources.schemas import DROPOFF, PICKUP, RAW_TRIP, ZONE
 from tests.support import assert_matches_sql, assert_same_rows, at, trip, work_of, write_inputs
 
 MANY = 5_000
@@ -55,6 +56,18 @@ def test_the_figures_of_all_runs_read_each_stored_trip_once(spark, tmp_path):
     assert_matches_sql(figures, warehouse_incremental_build, inputs)
 
 
+def test_a_full_build_lists_and_counts_the_raw_trips_once(spark, warehouse):
+    load(warehouse, [*[trip(minutes=0, file_name="first")] * MANY, *[trip(staged_at=None)] * 2])
+    zones, tables = constant_rows(spark, ZONE), []
+    work = work_of(spark, lambda: tables.extend(build_from_raw(warehouse, zones).collect()))
+    # One pass each for the deliveries, the profile, cleaning, and rows and revenue.
+    assert work["read"] < 5 * MANY
+    assert_same_rows(tables[:2], [("raw", "yellow_trips", MANY + 2, 60024.0), ("staging", "trips_clean", 2, 24.0)])
+    assert_same_rows(warehouse.table("audit.reconciliation").read(), [(MANY + 2, 2, MANY, 99.96)])
+    deliveries = intake_of(warehouse.table(FACT_TABLE)).select("delivery.*", "count")
+    assert_same_rows(deliveries, [("first", at("2024-06-01"), MANY), (None, None, 2)])
+
+
 def test_only_stale_staging_is_compared_trip_by_trip(spark, tmp_path):
     late = [trip(source_file=None, vendorid=None, staged_at=at("2024-08-01"))] * 2
     trips = [*(trip(minutes=minutes) for minutes in range(MANY)), trip(None), trip(staged_at=None), *late]
