warehouse_incremental_build: test all keys in shared stages

Symptom: After every run, each of the five whole-number keys went through its own chain of aggregates and its own broadcast.
Evidence: For 3.6M trips the key tests took about 15 stages a run. The job ran 257 and 267 stages in two runs, and read 92.7M and 99.1M rows.
Fix: Stack the whole-number keys into one column, tagged by their origin, and test them together. Every test still covers its whole table after every run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1487 -> 1171 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 4.90 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5064 -> 4245 s, shuffle 14.96 -> 14.96 GB, spill 0.00 -> 0.00 GB, read 63.48 -> 28.89 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1271 -> 1122 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 4.89 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from farehouse.functions.numbers import or_zero
-from farehouse.operators.joins import lookup_join
+from farehouse.operators.joins import lookup_join, union_all
 
 
 class ExpectationError(Exception):
@@ -35,7 +34,10 @@ def run_data_tests(tables: Mapping[str, DataFrame], declared: Sequence[ColumnTes
     ``unique`` counts the values that occur more than once, ``not_null`` the rows with null, and
     ``relationships`` the rows whose value is missing from the column that should list it.
     """
-    results = reduce(DataFrame.unionByName, [_test_column(tables, tests) for tests in declared])
+    # The whole-number keys are stacked into one column, so that they share their stages and their broadcast.
+    keys = [tests for tests in declared if _is_number_key(tables, tests)]
+    stacks = [keys, *([tests] for tests in declared if tests not in keys)]
+    results = union_all(_test_column(tables, stack) for stack in stacks if stack)
     return results.withColumn("passed", F.col("failures") == 0)
 
 
@@ -48,36 +50,50 @@ def expect_rows(df: DataFrame, what: str, *, exactly: int | None = None, at_most
         raise ExpectationError(f"{what}: expected at most {at_most} rows, found {rows}")
 
 
-def _test_column(tables: Mapping[str, DataFrame], tests: ColumnTests) -> DataFrame:
-    """All tests of a column from one count of its values, which also defuses hot ones."""
-    value, rows = F.col("value"), F.col("count")
-    values = tables[tests.model].select(F.col(tests.column).alias("value"))
-    if tests.unique and not tests.listed_in and isinstance(values.schema["value"].dataType, IntegralType):
+def _is_number_key(tables: Mapping[str, DataFrame], tests: ColumnTests) -> bool:
+    (column,) = tables[tests.model].select(tests.column).schema
+    return tests.unique and not tests.listed_in and isinstance(column.dataType, IntegralType)
+
+
+def _test_column(tables: Mapping[str, DataFrame], stack: Sequence[ColumnTests]) -> DataFrame:
+    """All tests of a column, or of a stack of keys, from one count of its values, which also defuses hot ones."""
+    values = union_all(
+        tables[tests.model].select(F.lit(origin).alias("origin"), F.col(tests.column).alias("value"))
+        for origin, tests in enumerate(stack)
+    )
+    if _is_number_key(tables, stack[0]):
         values = _doubtful_keys(values)
-    counts = values.groupBy("value").count()
+    counts = values.groupBy("origin", "value").count()
+    if stack[0].listed_in:
+        parent, parent_column = stack[0].listed_in
+        valid = tables[parent].select(F.col(parent_column).alias("value"), F.lit(True).alias("listed")).distinct()
+        counts = counts.join(valid, "value", "left")
+    results = [result for origin, tests in enumerate(stack) for result in _results(tests, origin)]
+    return counts.agg(F.array(results).alias("results")).select(F.inline("results"))
+
+
+def _results(tests: ColumnTests, origin: int) -> list[Column]:
+    """Aggregates: the row of each test, from the counted values of one ``origin``."""
+    value, rows = F.col("value"), F.when(F.col("origin") == origin, F.col("count"))
     failures = {}
     if tests.unique:
         failures["unique"] = F.count_if(value.isNotNull() & (rows > 1))
     if tests.not_null:
         failures["not_null"] = F.sum(F.when(value.isNull(), rows))
     if tests.listed_in:
-        parent, parent_column = tests.listed_in
-        valid = tables[parent].select(F.col(parent_column).alias("value"), F.lit(True).alias("listed")).distinct()
-        counts = counts.join(valid, "value", "left")
         failures["relationships"] = F.sum(F.when(value.isNotNull() & F.col("listed").isNull(), rows))
-    totals = counts.agg(*[or_zero(count).alias(test) for test, count in failures.items()])
-    return totals.unpivot([], list(failures), "test", "failures").select(
-        F.lit(tests.model).alias("model"), F.lit(tests.column).alias("column_name"), "test", "failures"
-    )
+    names = F.lit(tests.model).alias("model"), F.lit(tests.column).alias("column_name")
+    return [F.struct(*names, F.lit(test).alias("test"), or_zero(failures[test]).alias("failures")) for test in failures]
 
 
 def _doubtful_keys(values: DataFrame) -> DataFrame:
-    """Every row whose whole number ``value`` is null or repeated, and the others in its range of 64 numbers.
+    """Every row whose whole number ``value`` is null or repeated in its ``origin``, and the others in its range of 64.
 
     Counting a key's values takes an entry in memory for each row. Here a value takes one bit of its range,
     and a range that has as many bits as rows is proven to be sound.
     """
     ranged = values.withColumn("_range", F.shiftright(or_zero(F.col("value")), 6))
     distinct = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(value & 63))")))
-    ranges = ranged.groupBy("_range").agg((F.count("*") - or_zero(distinct)).alias("_surplus"))
-    return lookup_join(ranged, ranges.where("_surplus > 0"), ["_range"], "left_semi").select("value")
+    ranges = ranged.groupBy("origin", "_range").agg((F.count("*") - or_zero(distinct)).alias("_surplus"))
+    doubtful = ranges.where("_surplus > 0").drop("_surplus")
+    return lookup_join(ranged, doubtful, ["origin", "_range"]).select(values.columns)

@@ -5,7 +5,7 @@ import pytest
 from farehouse.operators import joins
 from farehouse.operators.data_tests import ColumnTests, ExpectationError, expect_rows, run_data_tests
 from farehouse.session import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, work_of
 
 KEY = [ColumnTests("keys", "id", unique=True, not_null=True)]
 
@@ -52,6 +52,16 @@ def test_every_repeated_or_missing_key_is_found(spark, monkeypatch, kind, bits,
     assert_same_rows(run_data_tests({"keys": keys}, KEY).select("test", "failures"), [("unique", 6), ("not_null", 2)])
 
 
+def test_several_keys_share_their_stages_but_not_their_failures(spark):
+    ids = {"tinyint": [1, 2, 3], "smallint": [1, 1, 2, 2], "int": [0, 3, None, None, None], "bigint": []}
+    tables = {kind: spark.createDataFrame([(key,) for key in keys], f"id {kind}") for kind, keys in ids.items()}
+    results = run_data_tests(tables, [ColumnTests(kind, "id", unique=True, not_null=True) for kind in ids])
+    failures = {("smallint", "unique"): 2, ("int", "not_null"): 3}
+    expected = [(kind, test, failures.get((kind, test), 0)) for kind in ids for test in ("unique", "not_null")]
+    work = work_of(spark, lambda: assert_same_rows(results.select("model", "test", "failures"), expected))
+    assert 0 < work["stages"] <= 5
+
+
 def test_a_key_of_nothing_but_nulls_is_missing_and_not_repeated(spark):
     keys = spark.range(3).selectExpr("nullif(id, id) AS id")
     assert_same_rows(run_data_tests({"keys": keys}, KEY).select("test", "failures"), [("unique", 0), ("not_null", 3)])
